@@ -1,0 +1,9 @@
+"""Vector columns inside Arrow tasks."""
+
+import numpy as np
+import pyarrow as pa
+
+
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A non-empty column of equally long vectors as a matrix of doubles, one row each."""
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
