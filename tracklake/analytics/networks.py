@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.text import has_text, normalise, split_artists
+from tracklake.functions.text import split_artists
 from tracklake.operators.features import track_ids
 from tracklake.operators.graphs import connected_components, page_rank
 from tracklake.operators.joins import lookup_join
+from tracklake.operators.names import NAME, normal_names
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
 
@@ -17,12 +18,10 @@ def group_recordings(tracks: DataFrame) -> DataFrame:
     The ids of one name are linked to the first of them, not to each other, so a common name costs one edge
     per id.
     """
-    spellings = materialize(tracks.dropna(subset="track_id").select("track_id", "track_name", "artists_name").distinct())
-    title, artists = F.col("track_name"), F.col("artists_name")
-    name = F.struct(normalise(title).alias("title"), normalise(artists).alias("artists")).alias("name")
-    names = materialize(spellings.where(has_text(title) & has_text(artists)).select(F.col("track_id").alias("node"), name))
-    first_ids = names.groupBy("name").agg(F.min("node").alias("neighbour"))
-    linked = connected_components(lookup_join(names, first_ids, "name")).toDF("track_id", "recording_id")
+    spellings = materialize(tracks.dropna(subset="track_id").select("track_id", *NAME).distinct())
+    names = materialize(normal_names(spellings).withColumnRenamed("track_id", "node"))
+    first_ids = names.groupBy(*NAME).agg(F.min("node").alias("neighbour"))
+    linked = connected_components(lookup_join(names, first_ids, NAME)).toDF("track_id", "recording_id")
 
     sizes = linked.groupBy("recording_id").agg((F.count("*") + 1).alias("group_size"))
     firsts = track_ids(spellings).join(linked, "track_id", "left_anti").withColumn("recording_id", F.col("track_id"))

@@ -66,14 +66,16 @@ def heavy_tracks(tracks: DataFrame, share: float = 0.001) -> DataFrame:
     found, and none that holds less than half of ``share``.
     """
     counters, most = math.ceil(12 / share), math.ceil(2 / share)
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("track_id", "estimated_rows")
     return (
         tracks.where(F.col("track_id").isNotNull())
         .select("track_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(track_id, {counters})").alias("sketch"), F.count("*").alias("rows"))
+        # Without a grouping key an empty task would emit an empty sketch, which Spark cannot serialise.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows"))
-        .where(F.col("total_rows") > 0)
-        .select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("track_id", "estimated_rows"), "total_rows")
+        .select(estimates, "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
     )
 

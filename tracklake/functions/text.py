@@ -31,8 +31,3 @@ def normalise(text: Column) -> Column:
     Spark has no built-in for NFC, so this passes through Python: reduce to distinct texts first.
     """
     return F.trim(F.regexp_replace(F.lower(_compose(text)), " {2,}", " "))
-
-
-def has_text(text: Column) -> Column:
-    """Whether anything is left of a text once it is normalised."""
-    return F.trim(text) != ""

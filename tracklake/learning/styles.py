@@ -6,27 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.features import sound_vectors
-from tracklake.schemas import DOUBLE, INT, LONG, STRING, UNIT_FEATURES, schema_of
+from tracklake.schemas import UNIT_FEATURES
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
-from tracklake.sources.tables import empty_frame
 
-CLUSTERED_TRACKS = schema_of(track_id=STRING, cluster=INT, cluster_size=LONG, distance=DOUBLE)
+
+def _assign(vectors: DataFrame, styles: int, seed: int) -> DataFrame:
+    # Spark's k-means fails unless there are two different points.
+    if not vectors.agg(F.min("vector") < F.max("vector")).first()[0]:
+        return vectors.withColumn("cluster", F.lit(0))
+    points = vectors.withColumn("features", array_to_vector("vector"))
+    return KMeans(k=styles, predictionCol="cluster", maxIter=50, tol=1e-3, seed=seed).fit(points).transform(points)
 
 
 def cluster_tracks(features: DataFrame, styles: int = 8, seed: int = 0) -> DataFrame:
     """Each track's ``cluster``, that cluster's size, and the track's distance from the mean of its tracks."""
-    vectors = materialize(sound_vectors(features)).withColumn("features", array_to_vector("vector"))
-    if vectors.isEmpty():
-        return empty_frame(features.sparkSession, CLUSTERED_TRACKS)
-    learner = KMeans(k=styles, predictionCol="cluster", maxIter=50, tol=1e-3, seed=seed)
-    assigned = learner.fit(vectors).transform(vectors)
+    assigned = _assign(materialize(sound_vectors(features)), styles, seed)
     dimensions = range(len(UNIT_FEATURES))
     mean = F.array(*(F.avg(F.col("vector")[index]) for index in dimensions))
     one_row_per_style = assigned.groupBy("cluster").agg(F.count("*").alias("cluster_size"), mean.alias("mean"))
     distance = F.sqrt(sum((F.col("vector")[index] - F.col("mean")[index]) ** 2 for index in dimensions))
-    measured = assigned.join(F.broadcast(one_row_per_style), "cluster").withColumn("distance", distance)
-    return measured.select(CLUSTERED_TRACKS.names)
+    measured = assigned.join(F.broadcast(one_row_per_style), "cluster")
+    return measured.select("track_id", "cluster", "cluster_size", distance.alias("distance"))
 
 
 def sound_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.csv_cells import cell_number, split_cells
 from tracklake.functions.numbers import finite
-from tracklake.functions.text import ARTIST_SEPARATOR, has_text, normalise
+from tracklake.functions.text import ARTIST_SEPARATOR
 from tracklake.operators.columns import with_column_once
-from tracklake.operators.features import track_ids
+from tracklake.operators.features import absent_from, track_ids
 from tracklake.operators.joins import broadcast_if_few, lookup_join
+from tracklake.operators.names import NAME, normal_names
 from tracklake.operators.ranking import greatest_row
 from tracklake.operators.responses import accepted, parse_features
 from tracklake.schemas import FEATURE_TYPES, FEATURES, UNIT_FEATURES
@@ -79,27 +80,16 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _normalised(named: DataFrame) -> DataFrame:
-    return named.withColumns({name: normalise(F.col(name)) for name in ("track_name", "artists_name")})
-
-
 def match_by_name(tracks: DataFrame, lines: DataFrame) -> DataFrame:
     """For each listed track whose id the CSV lacks: how many lines have its title and artists, and the first."""
-    name = ["track_name", "artists_name"]
-    is_named = has_text(F.col("track_name")) & has_text(F.col("artists_name"))
     credit = F.replace("artists", F.lit(CSV_ARTIST_SEPARATOR), F.lit(ARTIST_SEPARATOR)).alias("artists_name")
     records = materialize(accepted_lines(lines).select("file_name", "line_no", "track_id", "track_name", credit))
     place = F.struct("file_name", "line_no", F.col("track_id").alias("csv_track_id"))
-    lines_by_name = (
-        _normalised(records.where(is_named))
-        .groupBy(F.struct(*name).alias("name"))
-        .agg(F.count("*").alias("lines"), F.min(place).alias("first"))
-    )
-    spellings = tracks.where(is_named & F.col("track_id").isNotNull()).select("track_id", *name).distinct()
-    wanted = _normalised(spellings.join(track_ids(records), "track_id", "left_anti"))
-    names = materialize(wanted.select("track_id", F.struct(*name).alias("name")).distinct())
+    lines_by_name = normal_names(records).groupBy(*NAME).agg(F.count("*").alias("lines"), F.min(place).alias("first"))
+    spellings = tracks.dropna(subset="track_id").select("track_id", *NAME).distinct()
+    wanted = materialize(normal_names(absent_from(spellings, records)).distinct())
     return (
-        lookup_join(names, lines_by_name, "name")
+        lookup_join(wanted, lines_by_name, NAME)
         .groupBy("track_id")
         .agg(F.sum("lines").alias("candidates"), F.min("first").alias("first"))
         .select("track_id", "candidates", "first.*")

@@ -23,9 +23,13 @@ def track_ids(rows: DataFrame) -> DataFrame:
     return rows.select("track_id").dropna().distinct()
 
 
-def without_features(per_track: DataFrame, features: DataFrame) -> DataFrame:
-    """Of a frame with a few rows per track, those whose track has no feature row."""
-    return per_track.join(track_ids(features), "track_id", "left_anti")
+def absent_from(per_track: DataFrame, other: DataFrame) -> DataFrame:
+    """Of an aggregate with a few rows per track, those whose ``track_id`` does not occur in ``other``.
+
+    This is an outer join because Spark would move an anti join below the aggregation, onto the skewed rows.
+    """
+    present = track_ids(other).withColumn("present", F.lit(True))
+    return per_track.join(present, "track_id", "left").where(F.col("present").isNull()).drop("present")
 
 
 def feature_periods(features: DataFrame) -> DataFrame:

@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.002
-HOT_KEY_SAMPLE = 0.01
+HOT_KEY_ROWS = 50_000
+HOT_KEY_SAMPLE = 0.001
+
+# A key that is not among this many largest holds less than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+
 TILE_ROWS = 1000
 
 
@@ -30,26 +34,33 @@ def broadcast_if_few(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """At most ``1 / HOT_SHARE`` keys, among them those that hold over ``HOT_SHARE`` of a sample of the rows."""
-    sample = rows.select(key).dropna().sample(fraction=HOT_KEY_SAMPLE, seed=0)
-    return sample.stat.freqItems([key], HOT_SHARE).first()[0]
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the keys that have over ``HOT_KEY_ROWS`` rows, going by a sample."""
+    sample = rows.select(key_hash.alias("hash")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    frequent = sample.groupBy("hash").count().where(F.col("count") > HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+    return [row["hash"] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, key, how)`` for an inner, left, semi or anti join whose left side may be skewed.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, on, how)`` for an inner, left, semi or anti join whose left side may be skewed.
 
-    A lookup table that is small enough is broadcast. Otherwise the rows of each hot key, and those without
-    a key, are spread over all shuffle partitions, and only the hot keys' lookup rows are replicated.
+    A lookup table that is small enough is broadcast. Otherwise the rows of each hot key, null included, are
+    spread over all shuffle partitions, and only the hot keys' lookup rows are replicated. Finding the hot
+    keys takes a pass over the key columns, so ``rows`` should be cheap to read.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    salts = task_count(rows.sparkSession)
-    is_hot = F.col(key).isin(hot_keys(rows, key))
+        return rows.join(F.broadcast(lookup), keys, how)
+    # Equal keys of different types hash differently, so both sides hash them in the type that they are compared in.
+    compared = rows.select(keys).union(lookup.select(keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in compared))
+    if not (hot := _hot_hashes(rows, key_hash)):
+        return rows.join(lookup, keys, how)
+    salts = F.when(key_hash.isin(hot), task_count(rows.sparkSession)).otherwise(1)
     # The partition number spreads even exact copies of one row, and is the same when a task is retried.
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    replicas = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return rows.withColumn("salt", salt).join(lookup.withColumn("salt", replicas), [key, "salt"], how).drop("salt")
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(replicated, [*keys, "salt"], how).drop("salt")
 
 
 def tile_count(size: Column, tile_rows: int = TILE_ROWS) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_literal
-from tracklake.operators.features import without_features
+from tracklake.operators.features import absent_from
 from tracklake.sources.catalog import read_source, tracks_and_features
 
 
@@ -54,7 +54,7 @@ def find_missed(tracks: DataFrame, features: DataFrame) -> DataFrame:
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    return without_features(reach.where(is_missed), features)
+    return absent_from(reach.where(is_missed), features)
 
 
 def high_water_mark(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,28 +37,28 @@ def _latest_features(candidates: DataFrame) -> DataFrame:
     return greatest_row(candidates, ["track_id"], ["loaded_at", "response_id", *FEATURES, "source"])
 
 
-def merge_feature_rows(table: KeyedTable, features: DataFrame) -> None:
+def merge_feature_rows(table: KeyedTable, features: DataFrame, label: str = "") -> None:
     """Merge rows of the raw features table."""
     candidates = features.withColumns({"source": F.lit("table"), "response_id": F.lit(None).cast("long")})
-    table.merge(candidates.dropna(subset="track_id"), _latest_features)
+    table.merge(candidates.dropna(subset="track_id"), _latest_features, label)
 
 
-def merge_feature_responses(table: KeyedTable, responses: DataFrame) -> None:
+def merge_feature_responses(table: KeyedTable, responses: DataFrame, label: str = "") -> None:
     """Merge the usable answers of the service. Failed ones change nothing."""
-    answers = accepted(parse_features(responses))
-    table.merge(answers.withColumns({"source": F.lit("api"), "loaded_at": F.col("fetched_at")}), _latest_features)
+    answers = accepted(parse_features(responses)).withColumnRenamed("fetched_at", "loaded_at")
+    table.merge(answers.withColumn("source", F.lit("api")), _latest_features, label)
 
 
 def _latest_tracks(candidates: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("last_loaded_at", "popularity", "track_name", "artists_name"))
-    merged = candidates.groupBy("track_id").agg(F.min("first_loaded_at").alias("first_loaded_at"), latest.alias("latest"))
+    latest = F.max(F.struct("last_loaded_at", "popularity", "track_name", "artists_name")).alias("latest")
+    merged = candidates.groupBy("track_id").agg(F.min("first_loaded_at").alias("first_loaded_at"), latest)
     return merged.select("track_id", "first_loaded_at", "latest.*")
 
 
-def merge_tracks(table: KeyedTable, tracks: DataFrame) -> None:
+def merge_tracks(table: KeyedTable, tracks: DataFrame, label: str = "") -> None:
     """Merge track rows. A late older snapshot can lower ``first_loaded_at`` but overwrites nothing newer."""
     candidates = tracks.withColumns({"first_loaded_at": F.col("loaded_at"), "last_loaded_at": F.col("loaded_at")})
-    table.merge(candidates.dropna(subset="track_id"), _latest_tracks)
+    table.merge(candidates.dropna(subset="track_id"), _latest_tracks, label)
 
 
 def build_track_dimension(table: KeyedTable, tracks: DataFrame, recent_days: int = 14) -> None:
@@ -68,6 +68,23 @@ def build_track_dimension(table: KeyedTable, tracks: DataFrame, recent_days: int
     merge_tracks(table, tracks.where((F.col("loaded_at") <= since) | F.col("loaded_at").isNull()))
 
 
+def update_dimensions(lake: Lake) -> int:
+    """Merge into both tables what was written to the raw tables since the last update; returns how many writes."""
+    feeds = (
+        ("tracks", lake.top_tracks, track_dimension(lake), merge_tracks),
+        ("features", lake.audio_features, current_features(lake), merge_feature_rows),
+        ("responses", lake.feature_responses, current_features(lake), merge_feature_responses),
+    )
+    merged = 0
+    for name, raw, table, merge in feeds:
+        # A merge is labelled with the number of the last raw change that it took in.
+        done = [int(label.removeprefix(f"{name}-")) for label in table.labels() if label.startswith(f"{name}-")]
+        if new := [change for change in raw.changes() if change.number > max(done, default=0)]:
+            merge(table, raw.read([change.path for change in new]), f"{name}-{new[-1].number}")
+            merged += len(new)
+    return merged
+
+
 def features_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row of features per track, from the raw table and the logged lookups."""
     table = current_features(Lake.scratch(spark))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.features import track_ids, without_features
+from tracklake.operators.features import absent_from, track_ids
 from tracklake.operators.pending import find_pending
 from tracklake.operators.responses import accepted, parse_features, parse_lists, rejected, track_rows
 from tracklake.schemas import AUDIO_FEATURES, INT, STRING, schema_of
@@ -53,7 +53,7 @@ def backfill_features(lake: Lake, tracks: DataFrame, features: DataFrame, client
         .when(reason.isin("bad_body", "empty"), "unusable_body")
         .otherwise(F.coalesce(reason, F.lit("ok")))
     )
-    answers = parse_features(fetch_features(lake, without_features(track_ids(tracks), features), client))
+    answers = parse_features(fetch_features(lake, absent_from(track_ids(tracks), features), client))
     body = F.when(reason.isNull(), F.col("body"))
     return answers.select("track_id", outcome.alias("outcome"), "status", body.alias("body"))
 
@@ -87,7 +87,7 @@ def fetch_lists_and_features(lake: Lake, requests: DataFrame, client: ServiceCli
     lists = parse_lists(fetch_lists(lake, requests, client))
     listed = track_rows(parse_lists(lake.list_responses.read().join(requests, "request_id", "left_semi")))
     known = accepted(parse_features(lake.feature_responses.read()))
-    lookups = parse_features(fetch_features(lake, without_features(track_ids(listed), known), client))
+    lookups = parse_features(fetch_features(lake, absent_from(track_ids(listed), known), client))
     outcome = ["fetched_at", "status", F.coalesce("reason", F.lit("ok")).alias("outcome")]
     list_calls = lists.select(F.lit("list").alias("endpoint"), "request_id", "listener_id", *outcome)
     feature_calls = lookups.select(F.lit("features").alias("endpoint"), "track_id", *outcome)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.functions.times import time_literal
 from tracklake.operators.responses import (
     LIST_LIMIT,
     daily_responses,
@@ -49,6 +50,14 @@ class IngestReport:
     load: LoadReport
 
 
+def _open_runs(responses: DataFrame, ingest_log: Table) -> DataFrame:
+    """The responses from the earliest run that has a new one. Finding that run reads no bodies."""
+    if not ingest_log.changes():
+        return responses
+    since = responses.join(ingest_log.read(), "request_id", "left_anti").agg(F.min("run_at")).first()[0]
+    return responses.limit(0) if since is None else responses.where(F.col("run_at") >= time_literal(since))
+
+
 def land_responses(lake: Lake, responses: DataFrame, limit: int = LIST_LIMIT) -> LandingReport:
     """Write the tracks of the daily lists that were not landed before to the stage, one snapshot per run.
 
@@ -57,7 +66,7 @@ def land_responses(lake: Lake, responses: DataFrame, limit: int = LIST_LIMIT) ->
     the ingest log, which also keeps the reason and body of each one that gave no rows.
     """
     new = materialize(
-        lists_to_store(daily_responses(responses), limit)
+        lists_to_store(_open_runs(daily_responses(responses), lake.ingest_log), limit)
         .join(lake.ingest_log.read(), "request_id", "left_anti")
         .withColumn("records", F.coalesce(F.array_size("items"), F.lit(0)))
     )

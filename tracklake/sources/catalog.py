@@ -1,4 +1,8 @@
-"""Logical source names, resolved to the raw tables that they stand for."""
+"""Logical source names, resolved to the raw tables that they stand for.
+
+A source folder, ``sf_dir`` throughout the library, holds each table as ``NAME.parquet``. The root of a lake
+can stand in for one, so that every report also runs on the tables that the jobs maintain.
+"""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -8,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tracklake.schemas import SOURCE_SCHEMAS
 from tracklake.sources import files
+from tracklake.sources.lake import Lake
 
 Sources = Callable[[str], DataFrame]
 """Gives the rows behind a logical name such as ``top_tracks``."""
@@ -27,6 +32,8 @@ def source_path(sf_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """Read one table of a source folder with its declared schema."""
+    if Lake.lies_at(spark, sf_dir):
+        return Lake(spark, sf_dir).source(name).select(source_schema(name).names)
     return spark.read.schema(source_schema(name)).parquet(files.literal(source_path(sf_dir, name)))
 
 

@@ -42,6 +42,11 @@ class Lake:
         """An empty lake in the shared working folder, for a run that must leave its sources as they are."""
         return cls(spark, scratch_folder(spark, "lake"))
 
+    @staticmethod
+    def lies_at(spark: SparkSession, folder: str) -> bool:
+        """Whether a folder is the root of a lake that has raw tables."""
+        return files.exists(spark, files.child(folder, "raw"))
+
     def path(self, *names: str) -> str:
         """A path below the root."""
         return files.child(self.root, *names)
@@ -54,6 +59,8 @@ class Lake:
             "list_responses": self.list_responses,
             "feature_responses": self.feature_responses,
         }
+        if name not in raw:
+            raise ValueError(f"A lake has no source {name!r}; its sources are {', '.join(raw)}.")
         return raw[name].read()
 
 

@@ -10,6 +10,8 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -66,7 +68,9 @@ def typed_content(rows: DataFrame) -> list[Column]:
     return [typed(field).alias(field.name) for field in LANDING_FILE]
 
 
-def _footer(file_system: pyarrow.fs.FileSystem, path: str) -> dict[str, str | None]:
+def _footer(uri: str) -> dict[str, str | None]:
+    # Hadoop leaves letters outside ASCII unescaped and has its own names for the S3 scheme; Arrow takes neither.
+    file_system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=punctuation))
     try:
         stored = [field for field in pq.read_schema(path, filesystem=file_system) if field.name in LANDING_FILE.names]
     except pa.ArrowInvalid:
@@ -79,9 +83,7 @@ def _footer(file_system: pyarrow.fs.FileSystem, path: str) -> dict[str, str | No
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(name, pa.string()) for name in _FOOTERS.names])
     for batch in batches:
-        listed = batch.to_pylist()
-        places = (pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file["uri"])) for file in listed)
-        yield pa.RecordBatch.from_pylist([file | _footer(*place) for file, place in zip(listed, places)], schema)
+        yield pa.RecordBatch.from_pylist([file | _footer(file["uri"]) for file in batch.to_pylist()], schema)
 
 
 def inspect_files(listed: DataFrame) -> DataFrame:

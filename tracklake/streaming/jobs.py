@@ -42,7 +42,7 @@ def replay_source(
     """
     rows = read_source(spark, sf_dir, name).select(*columns)
     folder, file_count = source_path(sf_dir, name), len(rows.inputFiles())
-    if file_count < batches:
+    if file_count < batches or not files.exists(spark, folder):
         folder = scratch_folder(spark, name)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
         file_count = len(files.matching(spark, folder, "*.parquet"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.features import without_features
+from tracklake.operators.features import absent_from
 from tracklake.operators.profiles import (
     MEAN_TYPES,
     TOTAL_TYPES,
@@ -58,7 +58,7 @@ def enrichment_queue_job(lake: Lake, tracks: DataFrame, features: DataFrame) ->
             F.count("*").alias("sightings"),
         )
     )
-    return StreamJob(seen, table, lambda batch, label: table.upsert(without_features(batch, features), label), "update")
+    return StreamJob(seen, table, lambda batch, label: table.upsert(absent_from(batch, features), label), "update")
 
 
 def _newest_lists(rows: DataFrame) -> DataFrame:
