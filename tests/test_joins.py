@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.building import settings
 from tests.comparing import assert_rows, rows_of
-from tracklake.operators.columns import with_row_numbers
 from tracklake.operators.joins import lookup_join, tiled_join
+from tracklake.operators.ranking import number_rows
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -48,6 +48,9 @@ def test_a_tiled_join_equals_the_plain_join_and_splits_a_large_group(spark):
     assert largest_task_share(joined) < 0.35
 
 
-def test_rows_are_numbered_without_gaps_across_uneven_tasks(spark):
+def test_rows_are_numbered_in_order_across_tasks(spark):
     rows = spark.range(1000, numPartitions=9).where("id % 7 = 0 AND id NOT BETWEEN 200 AND 600")
-    assert_rows(with_row_numbers(rows, "number").select("number"), [(number,) for number in range(rows.count())])
+    with settings(spark, UNMERGED_TASKS):
+        numbered = number_rows(rows, [F.desc("id")], "number")
+    assert len(numbered.inputFiles()) > 1
+    assert_rows(numbered.select("number", "id"), enumerate(sorted((row.id for row in rows.collect()), reverse=True)))

@@ -3,7 +3,6 @@
 from pathlib import Path
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,10 +29,10 @@ def quality(query, spark, sf_dir):
     return MODELS[query](query(spark, sf_dir), sf_dir)
 
 
-def assert_same_scores(left, right, tolerance=1e-6):
+def assert_same_scores(left, right):
     """Both frames have the same keys, and nearly the same score in their last column."""
     found, expected = ({row[:-1]: row[-1] for row in rows_of(rows)} for rows in (left, right))
-    assert found and found == pytest.approx(expected, abs=tolerance)
+    assert found and found == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize("query", MODELS)
@@ -116,27 +115,35 @@ def test_rows_after_the_cutoff_do_not_change_a_recommendation(spark, small_dir):
     is_late = F.col("loaded_at") > days_before_latest(tracks, 14)
     altered = tracks.withColumn("track_id", F.when(is_late, "other").otherwise(F.col("track_id")))
     recommended = [recommendations.recommend(rows) for rows in (tracks, altered)]
-    assert_same_scores(*(rows.select("listener_id", "position", "score") for rows in recommended), tolerance=1e-4)
+    assert_same_scores(*(rows.drop("hit") for rows in recommended))
 
 
-@pytest.mark.parametrize("block_size", [16, 30, 1000])
-def test_scoring_in_blocks_finds_the_exact_best_tracks(spark, block_size):
-    random = np.random.default_rng(0)
-    # Small whole numbers make many scores and lengths tie.
-    listeners = {number: random.integers(-2, 3, 3).astype(float).tolist() for number in range(12)}
-    tracks = {f"t{number}": random.integers(-3, 4, 3).astype(float).tolist() for number in range(60)}
-    known = {(listener, name) for listener in listeners for name in list(tracks)[: listener * 6]}
+@pytest.mark.usefixtures("without_broadcast")
+def test_the_tops_of_the_charts_give_the_same_tracks_as_scoring_them_all(spark):
+    random = Random(0)
+    catalog = [f"t{number}" for number in range(60)]
+    # One listener knows every track, one nearly all, and the last three are communities of their own.
+    sizes = [60, 58, *(random.randint(1, 12) for _ in range(15)), 1, 20, 59]
+    known = {listener: set(random.sample(catalog, size)) for listener, size in enumerate(sizes)}
+    community = {listener: listener % 3 if listener < 17 else listener for listener in known}
+    listed = [(listener, name) for listener in known for name in known[listener]]
+    members = [(listener, len(known[listener]), community[listener]) for listener in known]
     found = recommendations.best_unknown_tracks(
-        spark.createDataFrame(listeners.items(), "listener_id long, factor array<float>"),
-        spark.createDataFrame(tracks.items(), "track_id string, factor array<float>"),
-        spark.createDataFrame(list(known), "listener_id long, track_id string"),
-        k=3,
-        block_size=block_size,
+        spark.createDataFrame(listed, "listener_id long, track_id string"),
+        spark.createDataFrame(members, "listener_id long, links long, community long"),
+        k=4,
+        tile_rows=7,
     )
+
+    def score(listener, name):
+        peers = [other for other in known if community[other] == community[listener]]
+        overall = sum(name in tracks for tracks in known.values()) / len(known)
+        return (sum(name in known[peer] for peer in peers) + overall) / (len(peers) + 1)
+
     expected = []
-    for listener, taste in listeners.items():
-        scored = sorted((-np.dot(taste, tracks[name]), name) for name in tracks if (listener, name) not in known)
-        expected += [(listener, name, -score, position) for position, (score, name) in enumerate(scored[:3], 1)]
+    for listener in known:
+        scored = sorted((-score(listener, name), name) for name in catalog if name not in known[listener])
+        expected += [(listener, name, -value, position) for position, (value, name) in enumerate(scored[:4], 1)]
     assert_rows(found, expected)
 
 

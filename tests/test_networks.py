@@ -38,7 +38,7 @@ def test_slicing_a_hub_changes_no_rank(spark):
     assert sliced.agg(F.sum("score")).first()[0] == pytest.approx(1)
 
 
-@pytest.mark.parametrize("wide_listeners", [1, 2, 5])
+@pytest.mark.parametrize("wide_listeners", [1, 2, 5, 70])
 def test_wide_baskets_are_counted_exactly(spark, tmp_path, wide_listeners):
     random = Random(wide_listeners)
     sizes = [70] * wide_listeners + [6] * 60
@@ -49,7 +49,7 @@ def test_wide_baskets_are_counted_exactly(spark, tmp_path, wide_listeners):
     ]
     rows += [track(f"twin {number}", listener_id=listener) for number in range(30) for listener in range(4)]
     write_source(tmp_path, "top_tracks", rows)
-    found = baskets.listed_together(read_source(spark, str(tmp_path), "top_tracks"), wide_basket=40)
+    found = baskets.listed_together(read_source(spark, str(tmp_path), "top_tracks"), wide_basket=40, hit_audience=8)
     assert_matches_sql(found, baskets_sql.TRACKS_LISTED_TOGETHER, str(tmp_path))
 
 

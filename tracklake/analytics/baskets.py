@@ -4,74 +4,92 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import TILE_ROWS, lookup_join, tiled_join
+from tracklake.operators.joins import HOT_KEY_ROWS, TILE_ROWS, every_tile, lookup_join, own_tile, spread
 from tracklake.operators.lists import listener_tracks
-from tracklake.operators.ranking import top_k
+from tracklake.operators.ranking import number_rows, top_k
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
 
+MASK_BITS = 63
 
-def _count_listeners(listed: DataFrame) -> int:
-    return listed.select("listener_id").distinct().count()
 
+def _basket_sizes(listed: DataFrame) -> DataFrame:
+    return listed.groupBy("listener_id").agg(F.count("*").alias("basket"))
 
-def _with_audience(listed: DataFrame, at_least: int) -> DataFrame:
-    """The pairs whose track has enough listeners to matter, with that ``audience``."""
-    audiences = listed.groupBy("track_id").agg(F.count("*").alias("audience"))
-    return lookup_join(listed, audiences.where(F.col("audience") >= at_least), "track_id")
 
+def _listener_bits(sizes: DataFrame, wide_basket: int) -> Column:
+    """A bit of their own for each of the listeners with the widest baskets, and 0 for all others."""
+    widest = sizes.where(F.col("basket") > wide_basket).orderBy(F.desc("basket"), "listener_id").take(MASK_BITS)
+    bits = [F.when(F.col("listener_id") == row.listener_id, 1 << place) for place, row in enumerate(widest)]
+    return F.coalesce(*bits, F.lit(0).cast("long"))
 
-def _count_partners(probes: DataFrame, members: DataFrame, tile_rows: int) -> DataFrame:
-    """For each track, the other tracks in the baskets that it probes, and in how many of them."""
-    partners = members.withColumnsRenamed({"track_id": "other_track_id", "audience": "other_audience"})
-    return (
-        tiled_join(probes, partners, ["listener_id"], "other_track_id", "basket", tile_rows)
-        .where(F.col("track_id") != F.col("other_track_id"))
-        .groupBy("track_id", "audience", "other_track_id", "other_audience")
-        .agg(F.count("*").alias("shared_listeners"))
+
+def _baskets_of_tracks(members: DataFrame, partners: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each member its listener's ``partners`` as arrays; a large basket comes in tiles, from many tasks."""
+    large = materialize(_basket_sizes(partners).where(F.col("basket") > tile_rows))
+    size = F.coalesce("basket", F.lit(1))
+    tiles = (
+        lookup_join(partners, large, "listener_id", "left")
+        .groupBy("listener_id", own_tile(F.col("track"), size, tile_rows).alias("tile"))
+        .agg(F.collect_list("track").alias("partners"))
     )
+    wanted = lookup_join(members, large, "listener_id", "left").withColumn("tile", every_tile(size, tile_rows))
+    return wanted.join(tiles, ["listener_id", "tile"])
 
 
-def _shared_listeners(members: DataFrame, min_shared: int, wide_basket: int) -> DataFrame:
-    """Exact counts for at least those pairs of tracks that share ``min_shared`` listeners.
+def _count_partners(baskets: DataFrame, hit_audience: int) -> DataFrame:
+    """Per track and ``other`` track, the baskets without a bit that hold both.
 
-    A wide basket would make a number of pairs that is quadratic in its size. But a partner that counts
-    is still found when a track skips ``min_shared - 1`` of its listeners. So each track skips its widest
-    baskets, and only the partners found elsewhere are then looked up in them.
+    All baskets of a track go to one task, which counts its partners without shuffling a pair. A hit has too
+    many baskets for that: its partners are counted where the baskets lie, and those counts are added up.
     """
-    is_wide = F.col("basket") > wide_basket
-    wide = members.where(is_wide)
-    if wide.isEmpty():
-        return _count_partners(members, members, wide_basket)
-    pair = ["track_id", "listener_id"]
-    skipped = materialize(top_k(wide, ["track_id"], [F.desc("basket"), "listener_id"], min_shared - 1).select(pair))
-    probes = members.where(~is_wide).unionByName(wide.join(skipped, pair, "left_anti"))
-    found = materialize(_count_partners(probes, members, wide_basket))
-    held = wide.select("listener_id", F.col("track_id").alias("other_track_id"))
-    in_skipped = lookup_join(found, skipped, "track_id").join(held, held.columns, "left_semi")
-    return (
-        found.unionByName(in_skipped.drop("listener_id").withColumn("shared_listeners", F.lit(1)))
-        .groupBy("track_id", "audience", "other_track_id", "other_audience")
-        .agg(F.sum("shared_listeners").alias("shared_listeners"))
-    )
 
+    def count(rows: DataFrame) -> DataFrame:
+        found = rows.select("track", "mask", "bit", F.explode("partners").alias("other"))
+        return found.groupBy("track", "mask", "other").agg(F.count_if(F.col("bit") == 0).alias("counted"))
+
+    is_hit = F.col("audience") > hit_audience
+    return count(spread(baskets.where(~is_hit), ["track"])).unionByName(count(baskets.where(is_hit)))
 
-def listed_together(tracks: DataFrame, k: int = 10, min_shared: int = 3, wide_basket: int = TILE_ROWS) -> DataFrame:
-    """For each track, the ``k`` tracks that share the most listeners with it. The counts are exact.
+
+def listed_together(
+    tracks: DataFrame, k: int = 10, min_shared: int = 3, wide_basket: int = TILE_ROWS, hit_audience: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """For each track, the ``k`` tracks that share the most listeners with it. The result is exact.
 
     ``lift`` is how many times more listeners the two share than they would by chance.
+
+    The work on a basket grows with the square of its size, so the widest baskets are not counted through.
+    Each track has a ``mask`` of those that hold it, and two tracks share as many as their masks share bits.
+    Tracks with equal masks tie on these baskets, so only the first ``k + 1`` of them can become anyone's
+    partner through these baskets alone.
     """
     listed = materialize(listener_tracks(tracks))
-    eligible = materialize(_with_audience(listed, min_shared))
-    baskets = eligible.groupBy("listener_id").agg(F.count("*").alias("basket"))
-    members = materialize(lookup_join(eligible, baskets, "listener_id"))
+    sizes = _basket_sizes(listed)
+    listed = listed.withColumn("bit", _listener_bits(sizes, wide_basket))
+    described = listed.groupBy("track_id").agg(F.count("*").alias("audience"), F.bit_or("bit").alias("mask"))
+    # Tracks are numbered in the order that breaks ties.
+    catalog = number_rows(described.where(F.col("audience") >= min_shared), ["audience", "track_id"], "track")
+
+    is_narrow, mask_suffices = F.col("bit") == 0, F.bit_count("mask") >= min_shared
+    members = materialize(lookup_join(listed, catalog, "track_id").where(is_narrow | mask_suffices).drop("track_id"))
+    leaders = top_k(catalog.where(mask_suffices), ["mask"], ["track"], k + 1)
+    partners = members.where(is_narrow).unionByName(members.where(~is_narrow).join(leaders, "track", "left_semi"))
+
+    others = catalog.select("track", "track_id", "audience", "mask").toDF("other", "other_track_id", "reach", "bits")
     shared = F.col("shared_listeners")
-    pairs = _shared_listeners(members, min_shared, wide_basket).where(shared >= min_shared)
-    lift = shared * float(_count_listeners(listed)) / (F.col("audience").cast("double") * F.col("other_audience"))
-    best = top_k(pairs, ["track_id"], [shared.desc(), "other_audience", "other_track_id"], k)
+    pairs = (
+        _count_partners(_baskets_of_tracks(members, partners, wide_basket), hit_audience)
+        .where((F.col("track") != F.col("other")) & (F.col("counted") + F.bit_count("mask") >= min_shared))
+        .join(others, "other")
+        .withColumn("shared_listeners", F.col("counted") + F.bit_count(F.col("mask").bitwiseAND(F.col("bits"))))
+        .where(shared >= min_shared)
+    )
+    lift = shared * float(sizes.count()) / (F.col("audience").cast("double") * F.col("reach"))
+    best = top_k(pairs, ["track"], [shared.desc(), "other"], k).join(catalog, "track")
     return best.select("track_id", "position", "other_track_id", shared, lift.alias("lift"))
 
 
@@ -85,15 +103,16 @@ def frequent_sets(
     Unlike FP-growth it stops at ``max_size``, so listeners with the same long list do not make it explode.
     """
     listed = materialize(listener_tracks(tracks))
-    listeners = _count_listeners(listed)
+    listeners = _basket_sizes(listed).count()
     needed = max(min_listeners, math.ceil(listeners * min_support))
-    frequent = _with_audience(listed, needed)
+    frequent_tracks = materialize(listed.groupBy("track_id").count().where(F.col("count") >= needed))
+    frequent = lookup_join(listed, frequent_tracks, "track_id", "left_semi")
     baskets = materialize(frequent.groupBy("listener_id").agg(F.array(F.collect_set("track_id")).alias("sequence")))
-    # PrefixSpan takes a share of the baskets that it sees, and rounds the count up.
+    # PrefixSpan takes a share of the baskets that it sees, and takes the next whole number.
     miner = PrefixSpan(minSupport=(needed - 0.5) / max(baskets.count(), needed), maxPatternLength=max_size)
     track_ids = F.array_sort(F.col("sequence")[0])
     return (
-        miner.findFrequentSequentialPatterns(baskets)
+        miner.findFrequentSequentialPatterns(spread(baskets, ["listener_id"]))
         .select(
             track_ids.alias("track_ids"),
             F.array_size(track_ids).alias("set_size"),

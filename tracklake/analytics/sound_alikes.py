@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.vectors import as_matrix
 from tracklake.operators.features import sound_vectors
 from tracklake.operators.joins import task_count
 from tracklake.operators.ranking import top_k
@@ -29,6 +28,11 @@ _PLACES = "curve int, coarse long, fine long, track_id string, vector array<doub
 _NEIGHBOURS = "track_id string, neighbour_id string, distance double"
 
 
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """A non-empty column of equally long vectors as a matrix, one row each."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def z_order(points: np.ndarray, curve: int) -> tuple[np.ndarray, np.ndarray]:
     """The places of points of the unit cube on one curve, as a coarse and a fine 63-bit word."""
     dimensions = points.shape[1]

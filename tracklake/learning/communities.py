@@ -9,30 +9,33 @@ number of communities is found, not given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import lookup_join
+from tracklake.operators.joins import SkewedRows, lookup_join
 from tracklake.operators.lists import listener_tracks
 from tracklake.operators.ranking import greatest_row
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
 
-# How much of a listener's own membership their tracks may echo back to them. With all of it nobody would
+# How much of a listener's own membership their tracks may echo back to them. With all of it few would
 # ever move, and with none two listeners could swap places for ever.
 OWN_ECHO = 0.2
 
 
-def _track_voices(edges: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """Per track: the ``community`` that is most over-represented in its audience, and by what ``excess`` share."""
-    shares = members.groupBy("community").agg((F.sum("links") / total).alias("expected"))
-    present = lookup_join(edges, members.select("listener_id", "community"), "listener_id")
-    counted = present.groupBy("track_id", "audience", "community").count()
+def _with_audience(listed: DataFrame) -> DataFrame:
+    return lookup_join(listed, listed.groupBy("track_id").agg(F.count("*").alias("audience")), "track_id")
+
+
+def _track_voices(by_listener: SkewedRows, members: DataFrame, links: int) -> DataFrame:
+    """Per track: the community that it speaks for, ``offered``, and that one's ``excess`` share of its audience."""
+    shares = members.groupBy("community").agg((F.sum("links") / links).alias("expected"))
+    present = by_listener.join(lookup_join(members, shares, "community"))
+    counted = present.groupBy("track_id", "audience", F.col("community").alias("offered"), "expected").count()
     excess = (F.col("count") / F.col("audience") - F.col("expected")).alias("excess")
-    order = [excess, F.xxhash64("community").alias("draw"), "community"]
-    return greatest_row(lookup_join(counted, shares, "community"), ["track_id"], order).drop("draw")
+    return greatest_row(counted, ["track_id"], [excess, F.xxhash64("offered").alias("draw"), "offered"]).drop("draw")
 
 
-def _move_listeners(edges: DataFrame, members: DataFrame, voices: DataFrame) -> DataFrame:
+def _move_listeners(by_track: SkewedRows, members: DataFrame, voices: DataFrame) -> DataFrame:
     heard = (
-        lookup_join(edges, voices.withColumnRenamed("community", "offered"), "track_id")
+        by_track.join(voices)
         .groupBy("listener_id", "offered")
         .agg(F.sum("excess").alias("support"), F.sum(1 / F.col("audience")).alias("echo"))
     )
@@ -41,38 +44,44 @@ def _move_listeners(edges: DataFrame, members: DataFrame, voices: DataFrame) ->
     order = [F.round(F.col("support") - own_part, 9).alias("support"), F.xxhash64("offered").alias("draw"), "offered"]
     chosen = greatest_row(members.join(heard, "listener_id", "left"), ["listener_id", "links", "community"], order)
     joined = F.coalesce("offered", "community")
-    return chosen.select("listener_id", "links", joined.alias("community"), (joined != F.col("community")).alias("moved"))
+    return chosen.select("listener_id", "links", joined.alias("community"), F.col("community").alias("left"))
 
 
-def find_communities(tracks: DataFrame, max_steps: int = 8, settled_share: float = 0.02) -> DataFrame:
-    """One row per listener and per track, with its ``community``, which is named by its first listener.
+def listener_communities(listed: DataFrame, max_steps: int = 8, settled_share: float = 0.05) -> DataFrame:
+    """Each listener of some stored distinct pairs with their number of ``links`` and a ``community`` label.
 
-    ``links`` counts a listener's tracks or a track's listeners, and ``inside_links`` those in the same
-    community. Propagation ends when at most ``settled_share`` of the listeners moved.
+    Propagation ends when at most ``settled_share`` of the listeners moved in a step.
     """
-    listed = materialize(listener_tracks(tracks))
-    audiences = listed.groupBy("track_id").agg(F.count("*").alias("audience"))
-    edges = materialize(lookup_join(listed, audiences, "track_id"))
-    total = max(edges.count(), 1)
-    alone = edges.groupBy("listener_id").agg(F.count("*").alias("links")).withColumn("community", F.col("listener_id"))
+    # A track with one listener links nobody. Hashed ids make every step's shuffles smaller.
+    shared = _with_audience(listed).where(F.col("audience") > 1)
+    edges = materialize(shared.withColumn("track_id", F.xxhash64("track_id")))
+    by_listener, by_track, links = SkewedRows(edges, "listener_id"), SkewedRows(edges, "track_id"), listed.count()
+    alone = listed.groupBy("listener_id").agg(F.count("*").alias("links"), F.col("listener_id").alias("community"))
     members = materialize(alone)
-
-    shared = edges.where(F.col("audience") > 1)
+    moved_share = F.avg((F.col("community") != F.col("left")).cast("int"))
     for _ in range(max_steps):
-        members = materialize(_move_listeners(shared, members, materialize(_track_voices(shared, members, total))))
-        if (members.agg(F.avg(F.col("moved").cast("int"))).first()[0] or 0) <= settled_share:
+        members = materialize(_move_listeners(by_track, members, _track_voices(by_listener, members, links)))
+        if (members.agg(moved_share).first()[0] or 0) <= settled_share:
             break
-    return _describe(edges, members, materialize(_track_voices(edges, members, total)))
+    return members.drop("left")
 
 
-def _describe(edges: DataFrame, members: DataFrame, voices: DataFrame) -> DataFrame:
-    with_track = lookup_join(edges, voices.select("track_id", F.col("community").alias("track_community")), "track_id")
-    labelled = lookup_join(with_track, members.select("listener_id", "community"), "listener_id")
-    inside = F.count_if(F.col("community") == F.col("track_community")).alias("inside_links")
-    counts = [F.count("*").alias("links"), inside]
-    listeners = labelled.groupBy(F.lit("listener").alias("kind"), "listener_id", F.col("community").alias("label"))
-    tracks = labelled.groupBy(F.lit("track").alias("kind"), "track_id", F.col("track_community").alias("label"))
-    nodes = materialize(listeners.agg(*counts).unionByName(tracks.agg(*counts), allowMissingColumns=True))
+def find_communities(tracks: DataFrame) -> DataFrame:
+    """One row per listener and per track, with its ``community``, which is named by its first listener.
+
+    ``links`` counts a listener's tracks or a track's listeners, and ``inside_links`` those in the same
+    community. A track belongs to the community that it speaks for.
+    """
+    listed = materialize(listener_tracks(tracks))
+    members = listener_communities(listed)
+    edges = materialize(_with_audience(listed))
+    voices = _track_voices(SkewedRows(edges, "listener_id"), members, listed.count())
+    labelled = lookup_join(materialize(lookup_join(edges, voices, "track_id")), members.drop("links"), "listener_id")
+
+    counts = [F.count("*").alias("links"), F.count_if(F.col("community") == F.col("offered")).alias("inside_links")]
+    by_listener = labelled.groupBy(F.lit("listener").alias("kind"), "listener_id", F.col("community").alias("label"))
+    by_track = labelled.groupBy(F.lit("track").alias("kind"), "track_id", F.col("offered").alias("label"))
+    nodes = materialize(by_listener.agg(*counts).unionByName(by_track.agg(*counts), allowMissingColumns=True))
     names = members.groupBy(F.col("community").alias("label")).agg(
         F.min("listener_id").alias("community"), F.count("*").alias("community_listeners")
     )

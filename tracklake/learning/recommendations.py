@@ -1,116 +1,73 @@
-"""Tracks that a listener may like next, from an implicit-feedback matrix factorisation (ALS).
+"""Tracks that a listener may like next: those that most of their taste community lists.
 
-Spark's own ``recommendForAllUsers`` scores every track for every listener, and cannot leave out what they
-know. Here tracks are scored in blocks, longest factor first. A score is at most the product of the two
-factors' lengths, so a listener is finished, with the exact best tracks, once no later block can beat them.
+A track's score is the share of the community that lists it, with one average listener added, so that overall
+popularity decides where the community is silent. Communities multiply as listeners do. A factorisation of
+fixed rank has to merge them, and on large tables does little better than the overall chart.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.vectors import as_matrix
-from tracklake.operators.columns import with_row_numbers
-from tracklake.operators.joins import lookup_join, spread
+from tracklake.learning.communities import listener_communities
+from tracklake.operators.joins import TILE_ROWS, every_tile, lookup_join, spread
 from tracklake.operators.lists import days_before_latest, identified
-from tracklake.operators.ranking import top_k
-from tracklake.schemas import DOUBLE, INT, LONG, STRING, schema_of
+from tracklake.operators.ranking import number_rows, top_k
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
-from tracklake.sources.tables import empty_frame
-
-TRACKS_PER_BLOCK = 100_000
-LISTENERS_PER_PRODUCT = 64
-
-_SCORED = schema_of(listener_id=LONG, track_id=STRING, score=DOUBLE)
-_RANKED = schema_of(listener_id=LONG, track_id=STRING, score=DOUBLE, position=INT)
-
-
-def _length(vector: str) -> Column:
-    return F.sqrt(F.aggregate(F.col(vector).cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x))
-
-
-def learn_factors(listed: DataFrame, rank: int = 32, steps: int = 8, seed: int = 0) -> tuple[DataFrame, DataFrame]:
-    """A ``factor`` for each listener and for each track of the distinct pairs in ``listed``."""
-    numbers = {name: with_row_numbers(listed.select(name).distinct(), "id") for name in ("listener_id", "track_id")}
-    ratings = listed
-    for name, role in (("listener_id", "user"), ("track_id", "item")):
-        ratings = lookup_join(ratings, numbers[name].withColumnRenamed("id", role), name)
-    blocks = listed.sparkSession.sparkContext.defaultParallelism
-    learner = ALS(rank=rank, maxIter=steps, implicitPrefs=True, alpha=10.0, regParam=1.0, seed=seed).setNumBlocks(blocks)
-    model = learner.fit(ratings.select("user", "item", F.lit(1.0).alias("rating")))
 
-    def named(factors: DataFrame, name: str) -> DataFrame:
-        return materialize(factors.join(numbers[name], "id").select(name, F.col("features").alias("factor")))
 
-    return named(model.userFactors, "listener_id"), named(model.itemFactors, "track_id")
-
-
-def _score_block(batches: Iterator[pa.RecordBatch], block: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
-    """Each listener's best unknown tracks of a block. The block is sorted by id, so ties go to the first id."""
-    ids = block.value["track_id"].combine_chunks()
-    factors = as_matrix(block.value["factor"].combine_chunks())
-    for batch in batches:
-        for start in range(0, batch.num_rows, LISTENERS_PER_PRODUCT):
-            listeners = batch.slice(start, LISTENERS_PER_PRODUCT)
-            scores = as_matrix(listeners["factor"]) @ factors.T
-            known = listeners["known"]
-            scores[pc.list_parent_indices(known).to_numpy(), pc.index_in(known.flatten(), ids).to_numpy()] = -np.inf
-            best = [_best_of(row, k) for row in scores]
-            rows, columns = np.repeat(np.arange(len(best)), [len(found) for found in best]), np.concatenate(best)
-            chosen = [listeners["listener_id"].take(rows), ids.take(columns), scores[rows, columns]]
-            yield pa.record_batch(chosen, names=_SCORED.names)
-
-
-def _best_of(scores: np.ndarray, k: int) -> np.ndarray:
-    bar = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
-    contenders = np.flatnonzero((scores >= bar) & np.isfinite(scores))
-    return contenders[np.argsort(-scores[contenders], kind="stable")[:k]]
-
-
-def best_unknown_tracks(
-    listeners: DataFrame, tracks: DataFrame, listed: DataFrame, k: int, block_size: int = TRACKS_PER_BLOCK
-) -> DataFrame:
-    """For each listener, the ``k`` tracks outside ``listed`` with the greatest inner product of factors."""
-    spark = listed.sparkSession
-    best, remaining = empty_frame(spark, _RANKED), tracks.withColumn("length", _length("factor"))
-    while (block := remaining.orderBy(F.desc("length"), "track_id").limit(block_size).toArrow()).num_rows:
-        in_block = F.broadcast(spark.createDataFrame(block.select(["track_id"])))
-        known = listed.join(in_block, "track_id").groupBy("listener_id").agg(F.collect_list("track_id").alias("known"))
-        score = partial(_score_block, block=spark.sparkContext.broadcast(block.sort_by("track_id")), k=k)
-        scored = spread(listeners, ["listener_id"]).join(known, "listener_id", "left").mapInArrow(score, _SCORED)
-        best = top_k(scored.unionByName(best.drop("position")), ["listener_id"], [F.desc("score"), "track_id"], k)
-        if block.num_rows < block_size:
-            break
-        best = materialize(best)
-        length, last_id = block["length"][-1].as_py(), block["track_id"][-1].as_py()
-        bars = best.where(F.col("position") == k).select("listener_id", "score")
-        can_improve = F.col("score").isNull() | (F.col("score") <= _length("factor") * length)
-        listeners = materialize(listeners.join(bars, "listener_id", "left").where(can_improve).drop("score"))
-        if listeners.isEmpty():
-            break
-        is_shorter, is_as_long = F.col("length") < length, F.col("length") == length
-        remaining = remaining.where(is_shorter | (is_as_long & (F.col("track_id") > last_id)))
-    return best
+def _charts(listed: DataFrame, members: DataFrame) -> DataFrame:
+    """The overall chart, whose ``community`` is null, and then each community's chart, in one run of ``place`` numbers."""
+    overall = materialize(listed.groupBy("track_id").agg(F.count("*").alias("audience")))
+    labelled = lookup_join(listed, members.select("listener_id", "community"), "listener_id")
+    local = materialize(labelled.groupBy("community", "track_id").agg(F.count("*").alias("peers")))
+    entries = lookup_join(local, overall, "track_id").unionByName(overall, allowMissingColumns=True).fillna(0, "peers")
+    return number_rows(entries, ["community", F.desc("peers"), F.desc("audience"), "track_id"], "place")
+
+
+def _places_to_read(members: DataFrame, charts: DataFrame, k: int, tile_rows: int) -> DataFrame:
+    """The places at the top of a listener's own chart, and of the overall chart where their own is too short."""
+    spans = charts.groupBy("community").agg(F.min("place").alias("start"), F.count("*").alias("length"))
+    sizes = members.groupBy("community").agg(F.count("*").alias("community_listeners"))
+    needed = F.col("links") + k
+    own = F.struct("start", F.least("length", needed).alias("count"))
+    overall = F.struct(F.lit(0).cast("long").alias("start"), needed.alias("count"))
+    stretches = F.when(F.col("length") >= needed, F.array(own)).otherwise(F.array(own, overall))
+    tiles = materialize(
+        lookup_join(members, spans.join(sizes, "community"), "community")
+        .select("listener_id", "community_listeners", F.inline(stretches))
+        .withColumn("tile", every_tile(F.col("count"), tile_rows))
+    )
+    first = F.col("start") + F.col("tile").cast("long") * tile_rows
+    end = F.least(first + tile_rows, F.col("start") + F.col("count"))
+    place = F.explode(F.sequence(first, end - 1)).alias("place")
+    return spread(tiles, ["listener_id", "tile"]).select("listener_id", "community_listeners", place)
+
+
+def best_unknown_tracks(listed: DataFrame, members: DataFrame, k: int, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Each listener's ``k`` best-scored tracks outside ``listed``, exactly as if all tracks had been scored.
+
+    The first ``k`` places of a chart and one more for each track that the listener knows must hold the ``k``
+    best unknown ones. So the work grows with the pairs in ``listed``, not with listeners times tracks.
+    """
+    charts = _charts(listed, members)
+    candidates = lookup_join(_places_to_read(members, charts, k, tile_rows), charts, "place")
+    score = (F.col("peers") + F.col("audience") / max(members.count(), 1)) / (F.col("community_listeners") + 1)
+    unknown = candidates.join(listed, ["listener_id", "track_id"], "left_anti")
+    scored = unknown.groupBy("listener_id", "track_id").agg(F.max(score).alias("score"))
+    return top_k(scored, ["listener_id"], [F.desc("score"), "track_id"], k)
 
 
 def recommend(tracks: DataFrame, k: int = 10, test_days: int = 14) -> DataFrame:
-    """Recommend from the rows before the last days, and mark as a ``hit`` what the listener went on to list."""
+    """Recommend from the rows before the last days, and mark as a ``hit`` what the listener went on to list.
+
+    With ``test_days=0`` the model learns from all rows, for recommendations that are to be served.
+    """
     rows = identified(tracks)
     is_early = F.col("loaded_at") <= days_before_latest(rows, test_days)
     pairs = materialize(rows.groupBy("listener_id", "track_id").agg(F.bool_or(is_early).alias("early")))
     training = pairs.where("early").drop("early")
-    if training.isEmpty():
-        best = empty_frame(tracks.sparkSession, _RANKED)
-    else:
-        best = best_unknown_tracks(*learn_factors(training), training, k)
+    best = best_unknown_tracks(training, listener_communities(training), k)
     checked = best.join(pairs.where(~F.col("early")), ["listener_id", "track_id"], "left")
     return checked.select("listener_id", "track_id", "position", "score", F.col("early").isNotNull().alias("hit"))
 

@@ -1,13 +1,8 @@
-"""Columns that a plain ``withColumn`` would add at too high a price."""
+"""Adding a column that is expensive to compute."""
 
-from itertools import accumulate
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.sources.scratch import materialize
-
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` that computes the value once per row.
@@ -16,14 +11,3 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     CSV line several times. It does not copy a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
-    """Number the rows from 0 without gaps, in no particular order, and without a window over all of them."""
-    marked = materialize(rows.withColumns({"task": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    tasks = marked.groupBy("task").agg(F.min(name).alias("first"), F.count("*").alias("rows")).orderBy("task").collect()
-    starts = accumulate((task.rows for task in tasks), initial=0)
-    shifts = np.zeros(tasks[-1].task + 1 if tasks else 1, np.int64)
-    for task, start in zip(tasks, starts):
-        shifts[task.task] = start - task.first
-    return marked.withColumn(name, F.col(name) + F.lit(shifts)[F.col("task")]).drop("task")

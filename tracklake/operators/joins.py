@@ -5,6 +5,7 @@ A lookup table that was just aggregated by the join key does not, so hot keys ar
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,33 +35,47 @@ def broadcast_if_few(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= max_rows else frame
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """The hashes of the keys that have over ``HOT_KEY_ROWS`` rows, going by a sample."""
-    sample = rows.select(key_hash.alias("hash")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
-    frequent = sample.groupBy("hash").count().where(F.col("count") > HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    return [row["hash"] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+class SkewedRows:
+    """The large side of joins on some keys. Its hot keys are found once, however often it is joined.
 
+    Finding them takes a pass over the key columns, so the rows should be cheap to read.
+    """
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """``rows.join(lookup, on, how)`` for an inner, left, semi or anti join whose left side may be skewed.
+    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+        self.rows = rows
+        self.keys = [on] if isinstance(on, str) else list(on)
+
+    @cached_property
+    def _key_hash(self) -> Column:
+        # Equal keys of different types hash differently, so a lookup's keys are hashed in the rows' types.
+        return F.xxhash64(*(F.col(key).try_cast(self.rows.schema[key].dataType) for key in self.keys))
+
+    @cached_property
+    def _hot_hashes(self) -> list[int]:
+        sample = self.rows.select(self._key_hash.alias("hash")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+        frequent = sample.groupBy("hash").count().where(F.col("count") > HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+        return [row["hash"] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join with a table that has few rows per key.
+
+        A lookup table that is small enough is broadcast. Otherwise the rows of each hot key, null included,
+        are spread over all shuffle partitions, and only the hot keys' lookup rows are replicated.
+        """
+        if fits_broadcast(lookup):
+            return self.rows.join(F.broadcast(lookup), self.keys, how)
+        if fits_broadcast(self.rows) or not self._hot_hashes:
+            return self.rows.join(lookup, self.keys, how)
+        salts = F.when(self._key_hash.isin(self._hot_hashes), task_count(lookup.sparkSession)).otherwise(1)
+        # The partition number spreads even exact copies of one row, and is the same when a task is retried.
+        salted = self.rows.withColumn("salt", F.spark_partition_id() % salts)
+        replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(replicated, [*self.keys, "salt"], how).drop("salt")
 
-    A lookup table that is small enough is broadcast. Otherwise the rows of each hot key, null included, are
-    spread over all shuffle partitions, and only the hot keys' lookup rows are replicated. Finding the hot
-    keys takes a pass over the key columns, so ``rows`` should be cheap to read.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    # Equal keys of different types hash differently, so both sides hash them in the type that they are compared in.
-    compared = rows.select(keys).union(lookup.select(keys)).schema
-    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in compared))
-    if not (hot := _hot_hashes(rows, key_hash)):
-        return rows.join(lookup, keys, how)
-    salts = F.when(key_hash.isin(hot), task_count(rows.sparkSession)).otherwise(1)
-    # The partition number spreads even exact copies of one row, and is the same when a task is retried.
-    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-    replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "salt"], how).drop("salt")
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """``rows.join(lookup, on, how)`` for a left side that may be skewed; see :class:`SkewedRows`."""
+    return SkewedRows(rows, on).join(lookup, how)
 
 
 def tile_count(size: Column, tile_rows: int = TILE_ROWS) -> Column:

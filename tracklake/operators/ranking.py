@@ -1,10 +1,14 @@
-"""Picking the best rows of each group without bringing a whole group into one task."""
+"""Ordering rows and picking the best of each group, without bringing a whole group into one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklake.sources.scratch import materialize
+
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``position``.
@@ -18,3 +22,18 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
 def greatest_row(rows: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
     """The keys of each group with its greatest ``columns``, compared in order; null is lowest and NaN highest."""
     return rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("greatest")).select(*keys, "greatest.*")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in the given order. The result is stored, and so cheap to read again.
+
+    A window would do this in one task. Here each task of a distributed sort numbers its own rows, and only
+    the tasks' row counts are collected, to shift those numbers.
+    """
+    in_task = {"task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    marked = materialize(rows.orderBy(*order).withColumns(in_task))
+    tasks = sorted(marked.groupBy("task").agg(F.min(name).alias("first"), F.count("*").alias("rows")).collect())
+    shifts = np.zeros(tasks[-1].task + 1 if tasks else 1, np.int64)
+    for task, start in zip(tasks, accumulate((task.rows for task in tasks), initial=0)):
+        shifts[task.task] = start - task.first
+    return marked.withColumn(name, F.col(name) + F.lit(shifts)[F.col("task")]).drop("task")
