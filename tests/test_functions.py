@@ -75,11 +75,21 @@ def test_normal_form_folds_case_composition_and_spaces_only(spark):
     assert_maps(spark, text.normalise, "string", cases)
 
 
-def test_only_a_whole_json_object_has_keys(spark):
+def test_only_a_whole_json_object_is_decoded(spark):
     # Made-up bodies, most of them broken on purpose.
     not_objects = [None, "", "null", "[]", '[{"a":1}]', '"{}"', '{"a":', '{"a":1} x', '{"a":1}]', "{},{}", "{'a':1}"]
-    cases = {' {\n"a": null}\n': ["a"], "{}": []} | dict.fromkeys(not_objects)
-    assert_maps(spark, lambda body: json_bodies.object_keys(json_bodies.decode_body(body)), "string", cases)
+    not_objects += ['{"a":1}]}', '{"a":NaN}', '""', "7"]
+    cases = dict.fromkeys([' {\n"a": null}\n', "{}", '{"a":[]}'], True) | dict.fromkeys(not_objects, False)
+    assert_maps(spark, lambda body: json_bodies.decode_body(body, "a double").isNotNull(), "string", cases)
+
+
+def test_a_value_of_the_wrong_type_spoils_only_itself(spark):
+    cases = {'{"a":[1,2]}': [1, 2], '{"b":{},"a":[1,[],3]}': [1, None, 3], '{"A":[1]}': None}
+    assert_maps(spark, lambda body: json_bodies.decode_body(body, "a array<int>, b int")["a"], "string", cases)
+
+
+def test_an_object_is_empty_whatever_its_white_space(spark):
+    assert_maps(spark, json_bodies.is_empty_object, "string", {"{}": True, " {\n} ": True, '{"a":{}}': False})
 
 
 def test_a_cell_is_a_number_only_in_plain_notation(spark):

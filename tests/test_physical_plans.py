@@ -56,7 +56,7 @@ def test_a_top_list_is_cut_before_its_shuffle(spark, small_dir, query):
 )
 def test_a_body_is_parsed_once_and_never_shuffled(spark, small_dir, query):
     plan = plan_of(query(spark, small_dir))
-    assert plan.count("parseJson") == 1
+    assert len(re.findall(r"from_json\([^ ]*StructField\((?:popularity|energy),", plan)) == 1
     assert not re.search(r"Exchange\nInput.*\b(body|document)#", plan)
 
 

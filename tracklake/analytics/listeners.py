@@ -42,7 +42,7 @@ def summarise_taste(tracks: DataFrame) -> DataFrame:
 
 def compare_time_ranges(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
     """The overlap of each listener's latest short-term list with their latest medium- and long-term lists."""
-    first_ids = F.array_distinct(F.array_compact(F.slice("items.track_id", 1, limit)))
+    first_ids = F.array_distinct(F.array_compact(F.slice("items.id", 1, limit)))
     wanted = responses.where(F.col("time_range").isin(DAILY_TIME_RANGE, *LONGER_TIME_RANGES))
     lists = parse_lists(wanted).dropna(subset="items")
     latest = greatest_row(lists, ["listener_id", "time_range"], ["fetched_at", "request_id", first_ids.alias("ids")])

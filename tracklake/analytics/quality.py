@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions import json_bodies
 from tracklake.functions.calls import DENIED, THROTTLED, transport_failed
+from tracklake.functions.json_bodies import OPEN_LIST_BODY
 from tracklake.functions.times import day_of
 from tracklake.operators.features import track_ids
 from tracklake.operators.responses import decode_responses
@@ -140,11 +140,11 @@ def count_calls(list_responses: DataFrame, feature_responses: DataFrame) -> Data
 
 def count_item_keys(responses: DataFrame) -> DataFrame:
     """For every day and every key that an item ever had: the day's items that have it, and those where it is null."""
-    items = F.array_compact(json_bodies.list_items(F.col("document"), json_bodies.OPEN_ITEMS))
-    shapes = F.transform(items, lambda item: F.map_entries(F.transform_values(item, lambda _, v: F.is_variant_null(v))))
+    items = F.array_compact("document.items")
+    shapes = F.transform(items, lambda item: F.map_entries(F.transform_values(item, lambda _, value: value.isNull())))
     # Items come in few shapes, so the shapes are counted before they are taken apart into keys.
     counted = materialize(
-        decode_responses(responses)
+        decode_responses(responses, OPEN_LIST_BODY)
         .select("request_id", day_of("run_at").alias("day"), shapes.alias("shapes"))
         .dropDuplicates(["request_id"])
         .select("day", F.explode("shapes").alias("shape"))

@@ -1,64 +1,66 @@
-"""Declared schemas of the service's JSON bodies, and strict decoding into them.
+"""Declared schemas of the service's JSON bodies, and strict decoding into them."""
 
-Bodies are decoded as variants and then cast, because ``from_json`` cannot tell a missing key from a null
-value. The difference decides whether a list is accepted.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklake.schemas import FEATURE_TYPES, schema_of
+from tracklake.schemas import FEATURE_TYPES
 
-# A variant field is SQL null where its key is missing, and a variant null where the key holds null.
-LIST_ITEMS = "array<struct<id:variant,name:variant,popularity:variant,artists:array<struct<name:string>>>>"
-OPEN_ITEMS = "array<map<string,variant>>"
-OPEN_OBJECT = "map<string,variant>"
-FEATURE_BODY = schema_of(**FEATURE_TYPES).simpleString()
+# The keys that every item of a list must have beside its artists, though their values may be null.
+REQUIRED_KEYS = ("id", "name", "popularity")
 
-_END_MARK = "end of body"
+LIST_BODY = "items array<struct<id string, name string, popularity bigint, artists array<struct<name string>>>>"
+FEATURE_BODY = ", ".join(f"{name} {data_type.simpleString()}" for name, data_type in FEATURE_TYPES.items())
 
+# A list body whose items keep whatever keys they have.
+OPEN_LIST_BODY = "items array<map<string, string>>"
 
-def decode_body(body: Column) -> Column:
-    """A body as a variant; null unless the whole text is one JSON value.
+_END = "end_of_wrapped_body"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
-    Spark's parser ignores whatever follows the first value. Parsing the body as the first element of an
-    array, with a mark as the second, makes such trailing text an error.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
 
-    def unwrap(pair: Column) -> Column:
-        ends_cleanly = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(ends_cleanly, F.try_variant_get(pair, "$[0]", "variant"))
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """An expression that uses a value several times but computes it once."""
+    return F.transform(F.array(value), expression)[0]
+
 
-    return F.transform(F.array(wrapped), unwrap)[0]
+def decode_body(body: Column, fields: str) -> Column:
+    """A body as a struct of the declared fields; null unless the whole text is one JSON object.
 
+    Spark's parsers ignore whatever follows the first value. So the body is parsed as the first element of
+    an array with a mark as the second, which makes trailing text an error. ``from_json`` is fast but gives
+    up at a value of the wrong type; such a body is read again as a variant, where only that value is null.
+    """
+    wrapped = F.concat(F.lit('{"parts":['), body, F.lit(f',{{"{_END}":true}}]}}'))
+    parts = f"array<struct<{fields}, {_END} boolean>>"
+    strict = F.from_json(wrapped, f"parts {parts}, corrupt string", _STRICT)
+    found = F.coalesce(
+        _using(strict, lambda parsed: F.when(parsed["corrupt"].isNull(), parsed["parts"])),
+        F.try_variant_get(F.try_parse_json(wrapped), "$.parts", parts),
+    )
+    return _using(found, lambda pair: F.when(F.get(pair, 1)[_END], pair[0]))
 
-def object_keys(document: Column) -> Column:
-    """The keys of a decoded body, null if it is no JSON object."""
-    return F.map_keys(F.try_variant_get(document, "$", OPEN_OBJECT))
 
+def is_empty_object(body: Column) -> Column:
+    """Whether a body that is a JSON object has no keys."""
+    return body.rlike(r"\A\s*\{\s*\}")
 
-def list_items(document: Column, schema: str = LIST_ITEMS) -> Column:
-    """The ``items`` of a decoded list body; null if there is no such array. An element that is no object is null."""
-    return F.try_variant_get(document, "$.items", schema)
 
+def has_faulty_item(body: Column, items: Column, limit: int) -> Column:
+    """Whether one of a list's first items lacks a required key, its artists array or an artist's name.
 
-def is_faulty_item(item: Column) -> Column:
-    """Whether an item lacks a required key, its artists array or an artist's name."""
-    lacks_key = item["id"].isNull() | item["name"].isNull() | item["popularity"].isNull()
-    return lacks_key | item["artists"].isNull() | F.exists(item["artists"], lambda artist: artist["name"].isNull())
+    A typed item does not tell a missing key from a null value, so only a list with such a null is read again.
+    """
 
+    def lacks_artist(item: Column) -> Column:
+        return item["artists"].isNull() | F.exists(item["artists"], lambda artist: artist["name"].isNull())
 
-def typed_item(item: Column) -> Column:
-    """An item as ``(track_id, track_name, popularity, artists)``; artists without a name keep their place."""
-    return F.struct(
-        item["id"].try_cast("string").alias("track_id"),
-        item["name"].try_cast("string").alias("track_name"),
-        item["popularity"].try_cast("long").alias("popularity"),
-        item["artists"]["name"].alias("artists"),
-    )
+    def has_null(item: Column) -> Column:
+        return F.greatest(*(item[key].isNull() for key in REQUIRED_KEYS))
 
+    def lacks_key(item: Column) -> Column:
+        return ~F.least(*(F.map_contains_key(item, key) for key in REQUIRED_KEYS))
 
-def feature_values(document: Column) -> Column:
-    """The 13 features of a decoded feature body as a struct; absent keys give null."""
-    return F.try_variant_get(document, "$", FEATURE_BODY)
+    kept, as_sent = F.slice(items, 1, limit), F.slice(decode_body(body, OPEN_LIST_BODY)["items"], 1, limit)
+    return F.exists(kept, lacks_artist) | (F.exists(kept, has_null) & F.exists(as_sent, lacks_key))

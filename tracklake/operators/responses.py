@@ -12,6 +12,7 @@ from tracklake.functions.calls import call_failed, call_fault
 from tracklake.functions.text import join_artists
 from tracklake.operators.columns import with_column_once
 from tracklake.operators.ranking import greatest_row
+from tracklake.schemas import FEATURES
 from tracklake.sources.catalog import read_source
 
 # The list that the daily run stores: its time range, and how many of its tracks are kept.
@@ -21,9 +22,10 @@ LIST_LIMIT = 25
 FAILED_REASONS = ("transport_error", "http_error", "bad_body")
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
-    """Add ``document``: the decoded body of a successful call, null for a failed call or broken JSON."""
-    return with_column_once(responses, "document", F.when(~call_failed(), json_bodies.decode_body(F.col("body"))))
+def decode_responses(responses: DataFrame, fields: str) -> DataFrame:
+    """Add ``document``: the declared fields of the body; null for a failed call or a body that is no JSON object."""
+    document = F.when(~call_failed(), json_bodies.decode_body(F.col("body"), fields))
+    return with_column_once(responses, "document", document)
 
 
 def parse_lists(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
@@ -32,18 +34,16 @@ def parse_lists(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
     ``items`` is the whole list, unvalidated, or null if there is none. ``reason`` is null for a list that
     can be loaded. It looks at the first ``limit`` items, and one faulty item among them rejects the list.
     """
-    keys, items = json_bodies.object_keys(F.col("document")), F.col("raw_items")
+    items = F.col("items")
     reason = (
         call_fault()
-        .when(keys.isNull(), "bad_body")
-        .when(~F.array_contains(keys, "items") | (F.array_size(items) == 0), "empty")
-        .when(items.isNull() | F.exists(F.slice(items, 1, limit), json_bodies.is_faulty_item), "bad_items")
-    )
-    return (
-        with_column_once(decode_responses(responses), "raw_items", json_bodies.list_items(F.col("document")))
-        .withColumns({"reason": reason, "items": F.transform(items, json_bodies.typed_item)})
-        .drop("document", "raw_items")
+        .when(F.col("document").isNull(), "bad_body")
+        .when(items.isNull() & F.array_contains(F.json_object_keys("body"), "items"), "bad_items")
+        .when(items.isNull() | (F.array_size(items) == 0), "empty")
+        .when(json_bodies.has_faulty_item(F.col("body"), items, limit), "bad_items")
     )
+    decoded = decode_responses(responses, json_bodies.LIST_BODY).withColumn("items", F.col("document.items"))
+    return with_column_once(decoded, "reason", reason).drop("document")
 
 
 def lists_to_store(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
@@ -55,13 +55,10 @@ def lists_to_store(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
 
 def parse_features(responses: DataFrame) -> DataFrame:
     """Add to each feature response the 13 features and the ``reason`` why it is unusable, null if it is usable."""
-    keys = json_bodies.object_keys(F.col("document"))
-    reason = call_fault().when(keys.isNull(), "bad_body").when(F.array_size(keys) == 0, "empty")
-    return (
-        decode_responses(responses)
-        .withColumns({"reason": reason, "values": json_bodies.feature_values(F.col("document"))})
-        .select(*responses.columns, "reason", "values.*")
-    )
+    is_empty = json_bodies.is_empty_object(F.col("body"))
+    reason = call_fault().when(F.col("document").isNull(), "bad_body").when(is_empty, "empty")
+    decoded = decode_responses(responses, json_bodies.FEATURE_BODY)
+    return decoded.select(*responses.columns, reason.alias("reason"), *(f"document.{name}" for name in FEATURES))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -83,7 +80,14 @@ def item_rows(parsed: DataFrame, *columns: str) -> DataFrame:
     """One row per item, with the given columns of its response and its ``list_rank`` from 1."""
     # The outer form keeps Spark from computing the array a second time to filter out the empty ones.
     exploded = parsed.select(*columns, F.posexplode_outer("items").alias("index", "item"))
-    return exploded.where(F.col("index").isNotNull()).select(*columns, (F.col("index") + 1).alias("list_rank"), "item.*")
+    return exploded.where(F.col("index").isNotNull()).select(
+        *columns,
+        (F.col("index") + 1).alias("list_rank"),
+        F.col("item.id").alias("track_id"),
+        F.col("item.name").alias("track_name"),
+        F.col("item.popularity"),
+        F.col("item.artists.name").alias("artists"),
+    )
 
 
 def track_rows(parsed: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
