@@ -32,7 +32,8 @@ def track(track_id: str | None, loaded_at: datetime | None = T1, listener_id: in
 
 def item(track_id: str | None, *artists: str | None, **more) -> dict:
     """An element of a list body."""
-    return {"id": track_id, "name": f"Song {track_id}", "popularity": 50, "artists": [{"name": a} for a in artists]} | more
+    credited = [{"name": name} for name in artists]
+    return {"id": track_id, "name": f"Song {track_id}", "popularity": 50, "artists": credited} | more
 
 
 def list_response(request_id: int, items: object = (), run_at: datetime = T1, **more) -> dict:
@@ -47,15 +48,19 @@ def feature_response(response_id: int, track_id: str, values: object, **more) ->
     return call | {"fetched_at": T1, "status": 200, "body": json.dumps(values)} | more
 
 
+def _arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_SCHEMAS[name]))
+
+
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """Rows of a source table; the columns that a row leaves out are null."""
-    return spark.createDataFrame(list(rows), SOURCE_SCHEMAS[name])
+    return spark.createDataFrame(_arrow_table(name, rows), SOURCE_SCHEMAS[name])
 
 
 def write_rows(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Write rows of a source table as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_SCHEMAS[name])), path)
+    pq.write_table(_arrow_table(name, rows), path)
 
 
 def write_source(folder: Path, name: str, rows: Iterable[Mapping]) -> None:

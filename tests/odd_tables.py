@@ -23,8 +23,14 @@ SNAPSHOTS = [
     IN_DAYLIGHT_GAP,
     None,
 ]
-RUNS = [IN_DAYLIGHT_GAP, datetime(2025, 3, 10, 0, 0, 0, 900_000), datetime(2025, 3, 11, 23, 59, 58), datetime(2025, 3, 13)]
-BROKEN_BODIES = [None, "", "null", "[]", "{}", "<html>\n</html>", '{"items":[{"id":"a"', '{"items":[]} x', "{'items':[]}"]
+RUNS = [
+    IN_DAYLIGHT_GAP,
+    datetime(2025, 3, 10, 0, 0, 0, 900_000),
+    datetime(2025, 3, 11, 23, 59, 58),
+    datetime(2025, 3, 13),
+]
+BROKEN_BODIES = [None, "", "null", "[]", "{}", "<html>\n</html>"]
+BROKEN_BODIES += ['{"items":[{"id":"a"', '{"items":[]} x', "{'items':[]}"]
 STAGED_PATHS = [
     "top-tracks/2024/12/25/top-tracks_20241225_000000.parquet",
     "top-tracks/2024/12/26/top-tracks_20241226_000001.parquet",
@@ -70,7 +76,8 @@ def _top_tracks(random: Random) -> list[dict]:
 
 def _feature_values(random: Random, odd_doubles: list) -> dict:
     doubles = [0.0, 0.1, 0.25, 0.7, 1.0] * 12 + odd_doubles
-    return {name: random.choice(doubles if kind == DOUBLE else [-1, 0, 1, 4] * 3 + [None]) for name, kind in FEATURE_TYPES.items()}
+    integers = [-1, 0, 1, 4] * 3 + [None]
+    return {name: random.choice(doubles if kind == DOUBLE else integers) for name, kind in FEATURE_TYPES.items()}
 
 
 def _audio_features(random: Random) -> list[dict]:
@@ -134,7 +141,8 @@ def _feature_responses(random: Random) -> list[dict]:
 
 def _csv_cell(random: Random, name: str) -> str:
     if name in FEATURES:
-        unusual = ["", " ", " 1 ", "+1", "1.0", ".5", "5.", "1e-3", "1e999", "NaN", "n/a", "0,5", "1d", "55", "3000000000"]
+        unusual = ["", " ", " 1 ", "+1", "1.0", ".5", "5.", "1e-3"]
+        unusual += ["1e999", "NaN", "n/a", "0,5", "1d", "55", "3000000000"]
         text = random.choice(unusual) if random.random() < 0.06 else random.choice(["0", "1"])
     else:
         pools = {"track_id": IDS[12:], "track_name": [*TITLES, "song T1", "Song t2"], "artists": ["ANA", "Ana;Bo", ""]}

@@ -39,7 +39,10 @@ def test_a_day_from_import_to_upkeep(run, small_dir, tmp_path):
     assert run("enrich", *lake, "--replay", small_dir)["status"] == "nothing_pending"
     assert run("dimensions", *lake)["merged_changes"] > 0
     assert run("repair", *lake)["days"] > 0
+    assert run("update-profile", *lake).keys() == {"inserted"}
+    assert run("backfill", *lake, "--replay", small_dir)["ok"] > 0
     rows = run("compact", *lake)["rows"]
+    assert any("raw/top_tracks" in folder for folder in run("superseded", *lake)["folders"])
     assert run("refresh", *lake, "--select", models.STAGED_TRACKS) == {models.STAGED_TRACKS: rows}
 
 
@@ -67,7 +70,7 @@ def test_a_report_runs_on_a_lake(run, spark, small_dir, tmp_path):
 def test_a_stream_catches_up_and_ends(run, tmp_path):
     write_rows(tmp_path / "top_tracks.parquet" / "first.parquet", "top_tracks", [track("a")])
     outcome = run("stream", "current-lists", "--lake", tmp_path / "lake", "--sources", tmp_path)
-    assert list(Path(outcome["table"]).glob("change=*/_COMMITTED"))
+    assert list(Path(outcome["table"]).glob("_changes/*.batch-0"))
 
 
 def test_an_unknown_report_is_refused(run, small_dir):

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tests import error_bounds
 from tests.building import T1, track, write_source
-from tracklake.analytics import similar_listeners, sketches, sound_alikes
+from tests.comparing import assert_rows
+from tracklake.analytics import quantiles, similar_listeners, sketches, sound_alikes
 from tracklake.functions.times import time_literal
-from tracklake.schemas import TOP_TRACKS, UNIT_FEATURES
-from tracklake.sources.catalog import read_source
+from tracklake.schemas import AUDIO_FEATURES, TOP_TRACKS, UNIT_FEATURES
+from tracklake.sources.catalog import read_source, tracks_and_features
 
 ESTIMATES = {
     sketches.approx_artist_reach: error_bounds.check_artist_reach,
-    sketches.approx_feature_quantiles: error_bounds.check_quantiles,
+    quantiles.approx_feature_quantiles: error_bounds.check_quantiles,
     sketches.approx_heavy_tracks: error_bounds.check_heavy_tracks,
     similar_listeners.approx_similar_listeners: error_bounds.check_similar_listeners,
     sound_alikes.approx_sound_alike_tracks: error_bounds.check_sound_alikes,
@@ -48,6 +49,19 @@ def test_within_bounds_when_the_sketches_are_full(spark, tmp_path, query):
     ESTIMATES[query](query(spark, str(tmp_path)), str(tmp_path))
 
 
+@pytest.mark.usefixtures("without_broadcast")
+def test_counted_quantiles_are_within_bounds_on_odd_rows(spark, odd_dir):
+    counted = quantiles.estimate_quantiles(*tracks_and_features(spark, odd_dir), few_feature_rows=0)
+    error_bounds.check_quantiles(counted, odd_dir)
+
+
+def test_a_hit_with_very_many_feature_rows_is_not_paired_up(spark):
+    rows = spark.range(100_000).withColumns({"track_id": F.lit("hit"), "loaded_at": time_literal(T1)})
+    features = rows.withColumn("tempo", F.col("id") % 100 + 1.0).to(AUDIO_FEATURES)
+    found = quantiles.estimate_quantiles(rows.to(TOP_TRACKS), features)
+    assert_rows(found, [(T1, "tempo", percent, float(percent), 10**10) for percent in quantiles.PERCENTS])
+
+
 def test_a_hit_pairs_nobody_and_equal_sets_pair_everybody(spark, tmp_path):
     random = Random(0)
     sets = [["hit", *(f"t{number}" for number in random.sample(range(5000), 11))] for _ in range(300)]

@@ -1,12 +1,13 @@
 """The joins for skewed data return what a plain join returns, and spread the hot keys."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.building import settings
 from tests.comparing import assert_rows, rows_of
 from tracklake.operators.joins import lookup_join, tiled_join
-from tracklake.operators.ranking import number_rows
+from tracklake.operators.ranking import number_rows, running_totals
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
 UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -16,7 +17,8 @@ UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def skewed(spark):
     """A third of the rows have the key 7 and a third have none."""
     third = F.col("id") % 3
-    return spark.range(300_000, numPartitions=32).select(F.when(third == 0, 7).when(third == 1, F.col("id")).alias("key"))
+    key = F.when(third == 0, 7).when(third == 1, F.col("id"))
+    return spark.range(300_000, numPartitions=32).select(key.alias("key"))
 
 
 def largest_task_share(rows):
@@ -27,7 +29,8 @@ def largest_task_share(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("key_type", ["long", "int"])
 def test_a_lookup_equals_the_plain_join(spark, skewed, how, key_type):
-    lookup = spark.createDataFrame([(7, "a"), (7, "b"), (4, "c"), (5, "d"), (None, "e")], f"key {key_type}, value string")
+    rows = [(7, "a"), (7, "b"), (4, "c"), (5, "d"), (None, "e")]
+    lookup = spark.createDataFrame(rows, f"key {key_type}, value string")
     found, expected = lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how)
     assert found.columns == expected.columns
     assert found.exceptAll(expected).isEmpty() and found.count() == expected.count()
@@ -54,3 +57,12 @@ def test_rows_are_numbered_in_order_across_tasks(spark):
         numbered = number_rows(rows, [F.desc("id")], "number")
     assert len(numbered.inputFiles()) > 1
     assert_rows(numbered.select("number", "id"), enumerate(sorted((row.id for row in rows.collect()), reverse=True)))
+
+
+def test_running_totals_equal_those_of_a_plain_window(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id") % 50))
+    rows, amount = rows.toDF("id", "key"), F.col("id") % 7
+    group = Window.partitionBy("key")
+    expected = rows.select("*", F.sum(amount).over(group.orderBy("id")), F.sum(amount).over(group))
+    with settings(spark, UNMERGED_TASKS):
+        assert_rows(running_totals(rows, ["key"], ["id"], {"amount": amount}), rows_of(expected))

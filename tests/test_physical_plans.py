@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.building import T1, T2, frame, track
-from tracklake.analytics import charts, quality
+from tracklake.analytics import charts, monitoring
 from tracklake.operators import feature_csv, lists, pending, profiles, responses, stage_state
 from tracklake.sources.catalog import read_source, tracks_and_features
 
@@ -33,6 +33,14 @@ def test_a_few_snapshots_are_read_without_the_rest_of_the_history(spark, small_d
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(loaded_at.*LessThanOrEqual\(loaded_at", plan)
 
 
+def test_the_daily_jobs_skip_the_files_of_a_lakes_other_days(spark, lake):
+    recent = frame(spark, "top_tracks", [track("a", T2)])
+    lake.top_tracks.append(recent)
+    tracks = lake.top_tracks.read_dated()
+    assert re.search(r"PartitionFilters: .*load_date#\d+ >= 2025-05-05", plan_of(pending.after_mark(tracks, T1)))
+    assert re.search(r"PartitionFilters: .*load_date#\d+ = 2025-05-06", plan_of(stage_state.rows_at(tracks, recent)))
+
+
 def test_the_profile_reads_only_its_columns_and_broadcasts_small_features(spark, small_dir):
     profile = profiles.profile_by_snapshot(*tracks_and_features(spark, small_dir))
     assert columns_read(profile) == [{"track_id", "popularity", "loaded_at"}, {"track_id", *profiles.PROFILE_FEATURES}]
@@ -61,7 +69,7 @@ def test_a_body_is_parsed_once_and_never_shuffled(spark, small_dir, query):
 
 
 def test_monitoring_the_calls_reads_no_bodies(spark, small_dir):
-    assert not any("body" in columns for columns in columns_read(quality.api_health_daily(spark, small_dir)))
+    assert not any("body" in columns for columns in columns_read(monitoring.api_health_daily(spark, small_dir)))
 
 
 @pytest.mark.parametrize("query", [responses.flatten_list_items, feature_csv.features_with_csv_fallback])

@@ -53,7 +53,8 @@ def test_nan_spoils_only_its_own_mean(spark, tracks):
 
 
 def test_a_week_averages_rows_and_not_snapshots(tracks, features):
-    weekly = profiles.profile_by_week(tracks, features).select("week_start", "listener_id", "snapshots", "avg_popularity")
+    columns = ["week_start", "listener_id", "snapshots", "avg_popularity"]
+    weekly = profiles.profile_by_week(tracks, features).select(columns)
     assert_rows(weekly, [(date(2025, 5, 5), listener, 3, 355 / 8) for listener in (1, None)])
 
 

@@ -2,22 +2,24 @@
 
 import json
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from pathlib import Path
 from unittest import mock
+from urllib.parse import parse_qsl
 
 import pytest
 import requests
 
-from tests.building import T1, T2, T3, feature_response, frame, item, track
+from tests.building import T1, T2, T3, Stopped, feature_response, frame, item, track
 from tests.comparing import assert_rows, rows_of
 from tracklake.plans import fetch
-from tracklake.sources import service
+from tracklake.sources import service, tokens
 from tracklake.sources.service import Limits, PacedSender, ServiceClient
 from tracklake.sources.transports import Answer, Call, HttpTransport, ReplayTransport
 
 BASE_URL = "https://music.invalid/v1"
+TOKEN_URL = "https://accounts.invalid/token"
 CALL = Call("path", {}, 10.0, "made-up-token", {})
 
 
@@ -45,6 +47,28 @@ class RecordingAdapter(requests.adapters.BaseAdapter):
         return [json.loads(line) for line in self.log.read_text().splitlines()] if self.log.exists() else []
 
 
+class GrantingAdapter(requests.adapters.BaseAdapter):
+    """Answers like the token endpoint. The refresh token of listener 1 has been revoked."""
+
+    def __init__(self):
+        self.forms = []
+
+    def send(self, request, **_):
+        self.forms.append(dict(parse_qsl(request.body)))
+        refresh_token = self.forms[-1]["refresh_token"]
+        granted = {"access_token": f"{refresh_token}-access", "expires_in": 3600}
+        response = requests.Response()
+        response.status_code = 400 if refresh_token == "made-up-1" else 200
+        response._content = json.dumps(granted if response.ok else {"error": "invalid_grant"}).encode()
+        return response
+
+
+def renewing_tokens(granting: GrantingAdapter) -> tokens.RenewingTokens:
+    session = requests.Session()
+    session.mount(TOKEN_URL, granting)
+    return tokens.RenewingTokens(TOKEN_URL, "made-up-{}".format, session)
+
+
 @pytest.fixture
 def adapter(tmp_path):
     return RecordingAdapter(tmp_path / "calls.jsonl")
@@ -59,7 +83,7 @@ def client(adapter):
 
 def list_requests(spark, count):
     call = {"time_range": "long_term", "list_limit": 50, "run_at": T1}
-    return frame(spark, "list_requests", [{"request_id": index, "listener_id": index, **call} for index in range(count)])
+    return frame(spark, "list_requests", [{"request_id": n, "listener_id": n, **call} for n in range(count)])
 
 
 def test_each_request_is_one_call_with_its_listeners_token(spark, lake, client, adapter):
@@ -91,7 +115,8 @@ def test_a_full_fetch_goes_on_after_failures_and_later_repeats_only_those(spark,
 
 
 def test_enrichment_calls_once_per_track_and_answers_once_per_load(spark, lake, client, adapter):
-    tracks = frame(spark, "top_tracks", [track("a", T2), track("a", T3), track("gone", T3), track(None, T3), track("old")])
+    rows = [track("a", T2), track("a", T3), track("gone", T3), track(None, T3), track("old")]
+    tracks = frame(spark, "top_tracks", rows)
     outcome = fetch.enrich_pending(lake, tracks, frame(spark, "audio_features", [{"loaded_at": T1}]), client)
     assert outcome.status == "partial"
     assert_rows(outcome.features.select("track_id", "energy", "loaded_at"), [("a", 0.5, T2), ("a", 0.5, T3)])
@@ -138,8 +163,65 @@ def test_a_throttled_call_waits_as_told_and_is_given_up_in_the_end(waits):
 
 def test_tokens_come_from_the_environment_and_stay_out_of_messages(monkeypatch, tmp_path):
     (tmp_path / "7").write_text("made-up-seven\n")
-    monkeypatch.setenv(service.TOKEN_VARIABLE, "made-up-shared")
-    assert service.environment_token(7) == "made-up-shared"
-    monkeypatch.setenv(service.TOKEN_FOLDER_VARIABLE, str(tmp_path))
-    assert [service.environment_token(listener) for listener in (7, 8, None)] == ["made-up-seven", None, "made-up-shared"]
+    monkeypatch.setenv(tokens.TOKEN_VARIABLE, "made-up-shared")
+    assert tokens.environment_token(7) == "made-up-shared"
+    monkeypatch.setenv(tokens.TOKEN_FOLDER_VARIABLE, str(tmp_path))
+    assert list(map(tokens.environment_token, (7, 8, None))) == ["made-up-seven", None, "made-up-shared"]
     assert "made-up" not in repr(CALL)
+
+
+def test_an_access_token_is_reused_until_shortly_before_it_runs_out(monkeypatch):
+    monkeypatch.setenv(tokens.CLIENT_VARIABLES["client_id"], "made-up-client")
+    granting = GrantingAdapter()
+    token_of = renewing_tokens(granting)
+    for now, trades in ((0, 1), (3500, 1), (3550, 2)):
+        with mock.patch.object(tokens, "time", mock.Mock(monotonic=mock.Mock(return_value=now))):
+            assert token_of(7) == "made-up-7-access" and len(granting.forms) == trades
+    sent = {"grant_type": "refresh_token", "refresh_token": "made-up-7", "client_id": "made-up-client"}
+    assert granting.forms[0] == sent and "made-up-7" not in repr(token_of)
+
+
+def test_a_revoked_token_fails_only_its_listener(spark, lake, client, adapter):
+    renewing = replace(client, tokens=renewing_tokens(GrantingAdapter()))
+    stored = fetch.fetch_lists(lake, list_requests(spark, 3), renewing).select("listener_id", "status", "error")
+    assert_rows(stored, [(0, 200, None), (1, None, "token_refused"), (2, 200, None)])
+    assert {call["token"] for call in adapter.calls()} == {"Bearer made-up-0-access", "Bearer made-up-2-access"}
+
+
+def test_the_live_client_takes_its_settings_from_the_environment():
+    environment = {service.URL_VARIABLE: BASE_URL, service.TOKEN_URL_VARIABLE: TOKEN_URL, service.RATE_VARIABLE: "2"}
+    live = ServiceClient.from_environment(environment)
+    assert (live.tokens.url, live.limits.calls_per_second, live.limits.calls_per_write) == (TOKEN_URL, 2, 1800)
+    with pytest.raises(ValueError, match=service.URL_VARIABLE):
+        ServiceClient.from_environment({})
+
+
+def test_a_stopped_run_calls_only_the_listeners_that_are_left(spark, lake, client, adapter):
+    client = replace(client, limits=Limits(max_in_flight=2, calls_per_write=10))
+    listeners = frame(spark, "top_tracks", [track("a", listener_id=number % 20) for number in range(30)])
+
+    def run(run_at):
+        return fetch.fetch_lists(lake, fetch.plan_requests(lake, listeners, run_at), client)
+
+    first_then_stop = [mock.DEFAULT, Stopped]
+    with mock.patch.object(lake.list_responses, "append", wraps=lake.list_responses.append) as append:
+        append.side_effect = first_then_stop
+        with pytest.raises(Stopped):
+            run(T1)
+    assert 0 < len(adapter.calls()) < 20
+    run(T1)
+    assert len(adapter.calls()) == 20 and run(T1).isEmpty()
+    assert {call["url"] for call in adapter.calls()} == {f"{BASE_URL}/me/top/tracks?time_range=short_term&limit=25"}
+    assert run(T2).count() == 20 and lake.list_responses.read().select("request_id").distinct().count() == 40
+
+
+def test_lookups_in_instalments_get_different_ids(spark, lake, client):
+    tracks = frame(spark, "top_tracks", [track(f"t{number}") for number in range(12)])
+    stored = fetch.fetch_features(lake, tracks, replace(client, limits=Limits(max_in_flight=2, calls_per_write=4)))
+    assert len(lake.feature_responses.changes()) == 3 and stored.select("response_id").distinct().count() == 12
+
+
+@pytest.mark.parametrize(("time_range", "limit"), [("weekly", 25), ("long_term", 51), ("short_term", 0)])
+def test_a_list_that_the_service_does_not_offer_is_not_planned(spark, lake, time_range, limit):
+    with pytest.raises(ValueError, match=time_range):
+        fetch.plan_requests(lake, list_requests(spark, 1), T1, time_range, limit)

@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.building import IN_DAYLIGHT_GAP, T1, T2, T3, Stopped, frame, stage_file, stop_before_commit, track
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 from tracklake.plans.load import LoadReport, load_stage
 from tracklake.schemas import LANDING_FILE
 from tracklake.sources.lake import confirmed_entries
 from tracklake.sources.landing import export_snapshots, read_manifest
-from tracklake.sources.stage import scan_stage
+from tracklake.sources.stage import STAGED_SUFFIX, inspect_files, list_files, scan_stage
 
 FIRST = "top-tracks/2025/05/05/top-tracks_20250505_000001.parquet"
 SECOND = "top-tracks/year=2025/month=05/day=06/snapshot=20250506_000002/part-0.parquet"
@@ -43,6 +43,17 @@ def test_files_of_differing_types_and_column_orders_read_as_one_table(spark, lak
     )
 
 
+def test_many_footers_are_read_by_a_job_with_the_same_outcome(spark, lake):
+    stage_file(lake.stage, FIRST, track_id=["a"], popularity=[1])
+    stage_file(lake.stage, "é.parquet", track_id=["b"], popularity=[1.5])
+    # A made-up file that is no Parquet.
+    Path(lake.stage, "broken.parquet").write_text("cut off")
+    listed = list_files(spark, lake.stage, STAGED_SUFFIX)
+    by_job = inspect_files(listed, max_direct=2)
+    assert_rows(by_job, rows_of(inspect_files(listed)))
+    assert by_job.select("layout").distinct().count() == 3
+
+
 def test_an_export_reads_back_and_holds_its_time_only_in_the_path(spark, lake):
     times = [T1, T1 + timedelta(milliseconds=900), IN_DAYLIGHT_GAP, None]
     assert export_snapshots(frame(spark, "top_tracks", [track("a", time) for time in times]), lake.stage) == 1

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -61,6 +62,16 @@ def test_replacing_days_keeps_the_files_of_the_others(table, rows):
     assert untouched <= set(table.read().inputFiles())
 
 
+def test_only_folders_without_current_rows_are_superseded(table, rows):
+    first = table.append(rows(("a", 1, T1), ("b", 2, T2)), "first")
+    second = table.append(rows(("c", 3, T2)))
+    table.replace_days(rows(("d", 4, T2)))
+    assert table.superseded_folders() == [second.path]
+    assert_rows(table.read_after(first.number), [("d", 4, T2)])
+    table.replace(table.read())
+    assert len(table.superseded_folders()) == 3 and table.changes("first") == [first]
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_folding(spark, tmp_path, rows):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], fold_after=2)
     table.upsert(rows(("a", 1, T1), ("a", 2, T1), ("b", 3, T1), (None, 4, T1)), "first")
@@ -73,7 +84,7 @@ def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_folding(spark,
 
 def session_like(master, folder):
     session = mock.Mock()
-    session.conf.get.return_value = folder
+    session.conf = {scratch.SHARED_FOLDER_SETTING: folder}
     session.sparkContext.configure_mock(master=master, **{"getCheckpointDir.return_value": None})
     return session
 
@@ -86,3 +97,15 @@ def test_working_files_go_to_the_folder_that_the_cluster_names():
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session_like(master, None))
+
+
+def test_a_working_space_removes_its_own_files_and_no_others(spark, rows):
+    def stored_file() -> Path:
+        return Path(urlparse(scratch.materialize(rows(("a", 1, T1))).inputFiles()[0]).path)
+
+    outside = stored_file()
+    with pytest.raises(Stopped), scratch.working_space(spark):
+        inside = stored_file()
+        assert inside.exists()
+        raise Stopped
+    assert not inside.exists() and outside.exists() and stored_file().exists()

@@ -53,6 +53,14 @@ def test_compaction_leaves_one_file_a_day_and_keeps_counting_copies(spark, lake)
     assert lake.top_tracks.read().count() == 3 and len(compacted.inputFiles()) == 2
 
 
+def test_a_compaction_since_a_day_leaves_the_files_of_earlier_days(spark, lake):
+    lake.top_tracks.append(frame(spark, "top_tracks", [track("a", time) for time in (T1, T2, None)] * 2))
+    earlier = {file for file in lake.top_tracks.read().inputFiles() if str(T2.date()) not in file}
+    compacted = maintenance.compact_tracks(lake, since=T2.date())
+    assert_rows(compacted.select("loaded_at", "copies"), [(T1, None), (None, None)] * 2 + [(T2, 2)])
+    assert earlier <= set(compacted.inputFiles())
+
+
 def test_a_rewrite_that_does_not_add_up_leaves_the_old_table(spark, lake):
     lake.top_tracks.append(frame(spark, "top_tracks", [track("a")] * 2))
     with mock.patch.object(maintenance, "_loaded_rows", side_effect=[2, 1]):
@@ -90,6 +98,19 @@ def test_a_refresh_recomputes_only_the_snapshots_that_gained_rows(spark, lake):
     merged = maintenance.refresh_snapshots(profile, old.union(new), features, new)
     expected = [(T1, "updated", 20.0), (T2, "kept", 10.0), (T3, "inserted", 30.0), (None, "updated", 20.0)]
     assert_rows(merged.select("loaded_at", "change", "avg_popularity"), expected)
-    assert profile.read([profile.changes()[-1].path]).count() == 3
+    assert profile.rows_of(profile.changes()[-1]).count() == 3
     again = maintenance.refresh_snapshots(profile, old.union(new), features, new)
     assert_rows(again.select("loaded_at", "avg_popularity"), [(time, mean) for time, _, mean in expected])
+
+
+def test_a_lakes_profile_follows_its_raw_tables(spark, lake):
+    def update():
+        return maintenance.update_profile(lake).select("loaded_at", "change", "avg_popularity", "avg_energy")
+
+    lake.top_tracks.append(frame(spark, "top_tracks", [track("a", time, popularity=10) for time in (T1, T2)]))
+    update()
+    lake.top_tracks.append(frame(spark, "top_tracks", [track("b", time, popularity=30) for time in (T2, None)]))
+    assert_rows(update(), [(T1, "kept", 10.0, None), (T2, "updated", 20.0, None), (None, "inserted", 30.0, None)])
+    assert_rows(update().select("change"), [("kept",)] * 3)
+    lake.audio_features.append(frame(spark, "audio_features", [{"track_id": "a", "energy": 0.5}]))
+    assert_rows(update(), [(T1, "updated", 10.0, 0.5), (T2, "updated", 20.0, 0.5), (None, "updated", 30.0, None)])

@@ -24,6 +24,7 @@ held(listener_id, track_ids) AS (
     WHERE len(track_ids) = 0 OR len(track_ids) < 4 AND track_id > track_ids[-1]
     QUALIFY 50 * count(*) OVER (PARTITION BY track_ids, track_id) >= greatest(250, (SELECT total FROM baskets))
 )
-SELECT track_ids, len(track_ids)::INT AS set_size, count(*) AS listeners, count(*) / (SELECT total FROM baskets) AS support
+SELECT track_ids, len(track_ids)::INT AS set_size, count(*) AS listeners,
+       count(*) / (SELECT total FROM baskets) AS support
 FROM held WHERE len(track_ids) >= 2 GROUP BY track_ids
 """

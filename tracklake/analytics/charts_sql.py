@@ -31,7 +31,8 @@ reach AS (
     FROM credits WHERE loaded_at IS NOT NULL GROUP BY ALL
 )
 SELECT week_start,
-       row_number() OVER (PARTITION BY week_start ORDER BY listeners DESC, track_rows DESC, artist_name)::INT AS position,
+       row_number() OVER (PARTITION BY week_start ORDER BY listeners DESC, track_rows DESC, artist_name)::INT
+           AS position,
        artist_name, listeners, tracks, track_rows
 FROM reach QUALIFY position <= 50
 """

@@ -85,7 +85,8 @@ def retention(tracks: DataFrame) -> DataFrame:
     """
     weeks = identified(tracks).select("listener_id", "track_id", week_of("loaded_at").alias("week")).distinct()
     cohort_week = F.min("week").over(Window.partitionBy("listener_id", "track_id"))
-    listed = materialize(weeks.withColumn("cohort_week", cohort_week).groupBy("listener_id", "cohort_week", "week").count())
+    in_cohorts = weeks.withColumn("cohort_week", cohort_week)
+    listed = materialize(in_cohorts.groupBy("listener_id", "cohort_week", "week").count())
 
     # From here on a listener has at most one row per pair of weeks.
     cohorts = listed.where(F.col("week") == F.col("cohort_week")).drop("week")

@@ -5,7 +5,8 @@ from tracklake.operators.lists_sql import IDENTIFIED
 _CHANGES = f"""{IDENTIFIED},
 entries AS (SELECT listener_id, loaded_at, track_id, min(list_rank) AS list_rank FROM identified GROUP BY ALL),
 lists AS (
-    SELECT listener_id, loaded_at, lag(loaded_at) OVER (PARTITION BY listener_id ORDER BY loaded_at) AS previous_loaded_at
+    SELECT listener_id, loaded_at,
+           lag(loaded_at) OVER (PARTITION BY listener_id ORDER BY loaded_at) AS previous_loaded_at
     FROM entries GROUP BY listener_id, loaded_at
 ),
 previous AS (
@@ -40,7 +41,8 @@ TRACK_STREAKS = f"""
 WITH {_CHANGES},
 numbered AS (
     SELECT *, max(loaded_at) OVER (PARTITION BY listener_id) AS latest,
-           count(*) FILTER (previous_rank IS NULL) OVER (PARTITION BY listener_id, track_id ORDER BY loaded_at) AS streak
+           count(*) FILTER (previous_rank IS NULL)
+               OVER (PARTITION BY listener_id, track_id ORDER BY loaded_at) AS streak
     FROM changes WHERE list_rank IS NOT NULL
 )
 SELECT listener_id, track_id, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
@@ -71,7 +73,9 @@ numbered AS (
             - row_number() OVER (PARTITION BY track_id, popularity ORDER BY day) AS period
     FROM days
 ),
-periods AS (SELECT track_id, popularity, period, min(day) AS valid_from, count(*) AS days_seen FROM numbered GROUP BY ALL)
+periods AS (
+    SELECT track_id, popularity, period, min(day) AS valid_from, count(*) AS days_seen FROM numbered GROUP BY ALL
+)
 SELECT track_id, valid_from, lead(valid_from) OVER track AS valid_to, popularity,
        popularity - lag(popularity) OVER track AS step, days_seen
 FROM periods WINDOW track AS (PARTITION BY track_id ORDER BY valid_from)

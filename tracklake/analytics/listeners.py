@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.operators.ranking import greatest_row
-from tracklake.operators.responses import DAILY_TIME_RANGE, LIST_LIMIT, parse_lists
+from tracklake.operators.responses import DAILY_TIME_RANGE, LIST_LIMIT, LONGER_TIME_RANGES, decode_lists
 from tracklake.sources.catalog import read_source
 
-LONGER_TIME_RANGES = ("medium_term", "long_term")
-
 
 def summarise_taste(tracks: DataFrame) -> DataFrame:
     """Per listener: how much they listed, how mainstream it is and how far it centres on one act.
@@ -44,7 +42,7 @@ def compare_time_ranges(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFr
     """The overlap of each listener's latest short-term list with their latest medium- and long-term lists."""
     first_ids = F.array_distinct(F.array_compact(F.slice("items.id", 1, limit)))
     wanted = responses.where(F.col("time_range").isin(DAILY_TIME_RANGE, *LONGER_TIME_RANGES))
-    lists = parse_lists(wanted).dropna(subset="items")
+    lists = decode_lists(wanted).dropna(subset="items")
     latest = greatest_row(lists, ["listener_id", "time_range"], ["fetched_at", "request_id", first_ids.alias("ids")])
     is_short = F.col("time_range") == DAILY_TIME_RANGE
     short_ids = F.max(F.when(is_short, F.col("ids"))).over(Window.partitionBy("listener_id"))

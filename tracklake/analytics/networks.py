@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import split_artists
-from tracklake.operators.features import track_ids
+from tracklake.operators.features import absent_from, track_ids
 from tracklake.operators.graphs import connected_components, page_rank
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.names import NAME, normal_names
-from tracklake.sources.catalog import read_source
+from tracklake.operators.ranking import greatest_row
+from tracklake.schemas import FEATURES
+from tracklake.sources.catalog import read_source, tracks_and_features
 from tracklake.sources.scratch import materialize
 
 
@@ -29,6 +31,18 @@ def group_recordings(tracks: DataFrame) -> DataFrame:
     return grouped.select("track_id", "recording_id", "group_size")
 
 
+def share_features(tracks: DataFrame, features: DataFrame) -> DataFrame:
+    """For each listed track without features, the latest feature row of any other id of the same recording.
+
+    ``donor_id`` names that id. Of rows loaded at the same time, the greatest id and then the greatest features win.
+    """
+    grouped = materialize(group_recordings(tracks).where(F.col("group_size") > 1).drop("group_size"))
+    offered = lookup_join(features, grouped, "track_id").withColumnRenamed("track_id", "donor_id")
+    donors = greatest_row(offered, ["recording_id"], ["loaded_at", "donor_id", *FEATURES])
+    shared = lookup_join(absent_from(grouped, features), materialize(donors), "recording_id")
+    return shared.select("track_id", "recording_id", "donor_id", *FEATURES, "loaded_at")
+
+
 def rank_collaborators(tracks: DataFrame, steps: int = 20) -> DataFrame:
     """The PageRank of every artist who shares a credit. Each distinct credit is taken apart once."""
     credits = tracks.select("artists_name").distinct().select(split_artists(F.col("artists_name")).alias("artists"))
@@ -45,6 +59,11 @@ def recording_identity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return group_recordings(read_source(spark, sf_dir, "top_tracks"))
 
 
+def recording_shared_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gaps in feature coverage that need no lookup, because a re-release has the features."""
+    return share_features(*tracks_and_features(spark, sf_dir))
+
+
 def artist_collaboration_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How central each artist is in the network of shared credits."""
     return rank_collaborators(read_source(spark, sf_dir, "top_tracks"))

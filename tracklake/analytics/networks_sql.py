@@ -2,6 +2,7 @@
 
 from tracklake.analytics.charts_sql import CREDITS
 from tracklake.operators.feature_csv_sql import normalised
+from tracklake.operators.features_sql import FEATURE_LIST, GREATEST_FEATURES_FIRST
 
 RECORDING_IDENTITY_GROUPS = f"""
 WITH RECURSIVE names AS (
@@ -17,6 +18,18 @@ reached(track_id, other) AS (
 SELECT track_id, min(other) AS recording_id, count(*) AS group_size FROM reached GROUP BY track_id
 """
 
+RECORDING_SHARED_FEATURES = f"""
+WITH recordings AS ({RECORDING_IDENTITY_GROUPS}),
+donors AS (
+    SELECT recording_id, track_id AS donor_id, {FEATURE_LIST}, loaded_at
+    FROM audio_features JOIN recordings USING (track_id)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY recording_id ORDER BY loaded_at DESC NULLS LAST, track_id DESC, {GREATEST_FEATURES_FIRST}
+    )
+)
+SELECT track_id, donors.* FROM recordings ANTI JOIN audio_features USING (track_id) JOIN donors USING (recording_id)
+"""
+
 ARTIST_COLLABORATION_RANK = f"""
 WITH RECURSIVE {CREDITS},
 members AS (SELECT DISTINCT artists_name, artist_name FROM credits),

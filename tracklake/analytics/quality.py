@@ -1,20 +1,26 @@
-"""Checks on the raw tables, the schedule and the service, to be read before the models are trusted."""
+"""Checks on the raw tables and the schedule, to be read before the models are trusted."""
 
 from collections.abc import Mapping
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.functions.calls import DENIED, THROTTLED, transport_failed
-from tracklake.functions.json_bodies import OPEN_LIST_BODY
 from tracklake.functions.times import day_of
-from tracklake.operators.features import track_ids
-from tracklake.operators.responses import decode_responses
+from tracklake.operators.features import absent_from, track_ids
+from tracklake.operators.joins import lookup_join
 from tracklake.schemas import FEATURES, UNIT_FEATURES
-from tracklake.sources.catalog import read_source, tracks_and_features
+from tracklake.sources.catalog import Sources, folder_sources, read_source, tracks_and_features
 from tracklake.sources.scratch import materialize
 
-CALL_OUTCOMES = ("succeeded", "transport_errors", "throttled", "denied", "server_errors", "other_errors")
+# The sources whose freshness is watched, each with the column that tells when a row came.
+ARRIVAL_TIMES = {
+    "list_responses": "fetched_at",
+    "top_tracks": "loaded_at",
+    "feature_responses": "fetched_at",
+    "audio_features": "loaded_at",
+}
 
 
 def _report(table: str, groups: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
@@ -113,57 +119,38 @@ def find_gaps(tracks: DataFrame) -> DataFrame:
     ).where(F.col("missed_days") > 0)
 
 
-def _calls(responses: DataFrame, endpoint: str, call_id: str) -> DataFrame:
-    status = F.col("status")
-    outcome = (
-        F.when(transport_failed(), "transport_errors")
-        .when(status == THROTTLED, "throttled")
-        .when(status.isin(*DENIED), "denied")
-        .when(status >= 500, "server_errors")
-        .when(status >= 400, "other_errors")
-        .otherwise("succeeded")
-    )
-    day = day_of("fetched_at").alias("day")
-    return responses.select(F.lit(endpoint).alias("endpoint"), F.col(call_id).alias("id"), day, outcome.alias("outcome"))
-
-
-def count_calls(list_responses: DataFrame, feature_responses: DataFrame) -> DataFrame:
-    """Per endpoint and day: the calls by outcome, and the share that failed."""
-    calls = _calls(list_responses, "list", "request_id").unionByName(_calls(feature_responses, "features", "response_id"))
-    return (
-        calls.distinct()
-        .groupBy("endpoint", "day")
-        .agg(F.count("*").alias("calls"), *(F.count_if(F.col("outcome") == name).alias(name) for name in CALL_OUTCOMES))
-        .withColumn("failure_rate", (F.col("calls") - F.col("succeeded")) / F.col("calls"))
-    )
-
-
-def count_item_keys(responses: DataFrame) -> DataFrame:
-    """For every day and every key that an item ever had: the day's items that have it, and those where it is null."""
-    items = F.array_compact("document.items")
-    shapes = F.transform(items, lambda item: F.map_entries(F.transform_values(item, lambda _, value: value.isNull())))
-    # Items come in few shapes, so the shapes are counted before they are taken apart into keys.
-    counted = materialize(
-        decode_responses(responses, OPEN_LIST_BODY)
-        .select("request_id", day_of("run_at").alias("day"), shapes.alias("shapes"))
-        .dropDuplicates(["request_id"])
-        .select("day", F.explode("shapes").alias("shape"))
-        .groupBy("day", "shape")
-        .count()
-    )
-    seen = (
-        counted.select("day", "count", F.inline("shape").alias("item_key", "is_null"))
-        .groupBy("day", "item_key")
-        .agg(F.sum("count").alias("with_key"), F.sum(F.when(F.col("is_null"), F.col("count"))).alias("with_null"))
-    )
-    days = counted.groupBy("day").agg(F.sum("count").alias("item_count"))
-    calendar = days.agg(F.collect_list(F.struct("day", "item_count"))).scalar()
-    every_day = counted.select(F.explode("shape.key").alias("item_key")).distinct().withColumn("days", calendar)
-    return (
-        every_day.select("item_key", F.inline("days"))
-        .join(seen, ["day", "item_key"], "left")
-        .fillna(0, ["with_key", "with_null"])
-    )
+def measure_freshness(
+    sources: Sources, warn_after: timedelta = timedelta(hours=36), fail_after: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """Per source: its latest row, how far that is behind the latest of any source, and ``pass``, ``warn`` or ``fail``.
+
+    The sources feed each other in turn, so one that falls behind shows which step has stopped. A source
+    without any dated row fails.
+    """
+    latest = [
+        sources(name).agg(F.lit(name).alias("source"), F.count("*").alias("row_count"), F.max(time).alias("latest_at"))
+        for name, time in ARRIVAL_TIMES.items()
+    ]
+    rows = F.collect_list(F.struct("source", "row_count", "latest_at")).alias("rows")
+    one_per_source = reduce(DataFrame.unionByName, latest).agg(rows, F.max("latest_at").alias("newest"))
+    behind = F.col("newest") - F.col("latest_at")
+    status = F.when(behind <= F.lit(warn_after), "pass").when(behind <= F.lit(fail_after), "warn").otherwise("fail")
+    judged = {"hours_behind": behind.cast("decimal(24,6)").cast("double") / 3600, "status": status}
+    return one_per_source.select(F.inline("rows"), "newest").withColumns(judged).drop("newest")
+
+
+def find_id_mismatches(tracks: DataFrame, features: DataFrame) -> DataFrame:
+    """The listed tracks without features whose id differs from that of unlisted feature rows only in case or spaces.
+
+    ``candidates`` counts those feature ids and ``feature_track_id`` is the first. Case matters in an id, so
+    this is a list to check at the source; no job joins by it.
+    """
+    loose_id = F.lower(F.trim("track_id")).alias("loose_id")
+    listed = tracks.dropna(subset="track_id").groupBy("track_id").agg(F.count("*").alias("track_rows"))
+    listed = materialize(listed)
+    unlisted = absent_from(track_ids(features), listed).groupBy(loose_id)
+    candidates = unlisted.agg(F.count("*").alias("candidates"), F.min("track_id").alias("feature_track_id"))
+    return lookup_join(absent_from(listed, features).select("*", loose_id), candidates, "loose_id").drop("loose_id")
 
 
 def source_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -182,11 +169,11 @@ def missed_snapshot_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return find_gaps(read_source(spark, sf_dir, "top_tracks"))
 
 
-def api_health_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The daily health of both endpoints of the service."""
-    return count_calls(read_source(spark, sf_dir, "list_responses"), read_source(spark, sf_dir, "feature_responses"))
+def source_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which of the source tables have fallen behind the others."""
+    return measure_freshness(folder_sources(spark, sf_dir))
 
 
-def payload_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Which keys of the service's items appear, vanish or turn null from day to day."""
-    return count_item_keys(read_source(spark, sf_dir, "list_responses"))
+def feature_id_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gaps in coverage that a garbled id in the features table may explain."""
+    return find_id_mismatches(*tracks_and_features(spark, sf_dir))

@@ -1,6 +1,5 @@
 """The quality reports in DuckDB SQL. The tests compare the queries with these."""
 
-from tracklake.operators.responses_sql import LISTS
 from tracklake.schemas import FEATURES, UNIT_FEATURES
 
 _FAILING_ROWS = {
@@ -22,7 +21,8 @@ _FAILING_ROWS = {
 }
 
 SOURCE_QUALITY_CHECKS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{check}' AS check_name, {rows} AS failing_rows, count(*) AS total_rows FROM {table}"
+    f"SELECT '{table}' AS table_name, '{check}' AS check_name, "
+    f"{rows} AS failing_rows, count(*) AS total_rows FROM {table}"
     for table, checks in _FAILING_ROWS.items()
     for check, rows in checks.items()
 )
@@ -48,27 +48,24 @@ SELECT *, (gap_end - gap_start + 1)::INT AS missed_days,
 FROM gaps
 """
 
-API_HEALTH_DAILY = """
-WITH calls AS (
-    SELECT 'list' AS endpoint, request_id, fetched_at, CASE WHEN error IS NULL THEN status END AS code FROM list_responses
-    UNION
-    SELECT 'features', response_id, fetched_at, CASE WHEN error IS NULL THEN status END FROM feature_responses
+SOURCE_FRESHNESS = """
+WITH sources(source, row_count, latest_at) AS (
+    SELECT 'list_responses', count(*), max(fetched_at) FROM list_responses
+    UNION ALL SELECT 'top_tracks', count(*), max(loaded_at) FROM top_tracks
+    UNION ALL SELECT 'feature_responses', count(*), max(fetched_at) FROM feature_responses
+    UNION ALL SELECT 'audio_features', count(*), max(loaded_at) FROM audio_features
 )
-SELECT endpoint, fetched_at::DATE AS day, count(*) AS calls, count(*) FILTER (code < 400) AS succeeded,
-       count(*) FILTER (code IS NULL) AS transport_errors, count(*) FILTER (code = 429) AS throttled,
-       count(*) FILTER (code IN (401, 403)) AS denied, count(*) FILTER (code >= 500) AS server_errors,
-       count(*) FILTER (code BETWEEN 400 AND 499 AND code NOT IN (401, 403, 429)) AS other_errors,
-       (count(*) - succeeded) / count(*) AS failure_rate
-FROM calls GROUP BY endpoint, day
+SELECT *, (epoch_us(max(latest_at) OVER ()) - epoch_us(latest_at)) / 3.6e9 AS hours_behind,
+       CASE WHEN hours_behind <= 36 THEN 'pass' WHEN hours_behind <= 168 THEN 'warn' ELSE 'fail' END AS status
+FROM sources
 """
 
-PAYLOAD_SCHEMA_DRIFT = f"""
-WITH {LISTS},
-objects AS (SELECT run_at::DATE AS day, item FROM elements WHERE json_type(item) = 'OBJECT'),
-fields AS (SELECT day, unnest(json_keys(item)) AS item_key, unnest(json_type(item, '$.*')) AS type FROM objects)
-SELECT day, item_key, item_count, count(type) AS with_key, count(*) FILTER (type = 'NULL') AS with_null
-FROM (SELECT day, count(*) AS item_count FROM objects GROUP BY day)
-CROSS JOIN (SELECT DISTINCT item_key FROM fields)
-LEFT JOIN fields USING (day, item_key)
-GROUP BY ALL
+FEATURE_ID_MISMATCHES = """
+WITH uncovered AS (
+    SELECT track_id, count(*) AS track_rows FROM top_tracks ANTI JOIN audio_features USING (track_id) GROUP BY track_id
+),
+unlisted AS (SELECT DISTINCT track_id AS feature_id FROM audio_features ANTI JOIN top_tracks USING (track_id))
+SELECT track_id, track_rows, count(*) AS candidates, min(feature_id) AS feature_track_id
+FROM uncovered JOIN unlisted ON lower(trim(track_id, ' ')) = lower(trim(feature_id, ' '))
+GROUP BY track_id, track_rows
 """

@@ -54,7 +54,8 @@ def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int) -> Iterator
     for batch in batches:
         points = as_matrix(batch["vector"])
         for curve in range(curves):
-            columns = [np.full(len(points), curve, np.int32), *z_order(points, curve), batch["track_id"], batch["vector"]]
+            place = [np.full(len(points), curve, np.int32), *z_order(points, curve)]
+            columns = [*place, batch["track_id"], batch["vector"]]
             yield pa.record_batch(columns, names=["curve", "coarse", "fine", "track_id", "vector"])
 
 
@@ -71,7 +72,8 @@ def _nearest_in_stretch(stretch: pa.RecordBatch, k: int, block: int) -> Iterator
         order[own - start, own - near[0]] = np.inf
         tracks, neighbours = own.repeat(wanted), near[np.argpartition(order, wanted, axis=1)[:, :wanted]].ravel()
         distances = np.linalg.norm(points[tracks] - points[neighbours], axis=1)
-        yield pa.record_batch({"track_id": ids.take(tracks), "neighbour_id": ids.take(neighbours), "distance": distances})
+        columns = [ids.take(tracks), ids.take(neighbours), distances]
+        yield pa.record_batch(columns, names=["track_id", "neighbour_id", "distance"])
 
 
 def _nearest_on_curves(batches: Iterator[pa.RecordBatch], k: int, block: int) -> Iterator[pa.RecordBatch]:

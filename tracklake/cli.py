@@ -5,11 +5,12 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.functions.times import utc_now
+from tracklake.operators.responses import DAILY_TIME_RANGE, LIST_LIMIT, LONGER_TIME_RANGES
 from tracklake.plans import daily, dimensions, fetch, ingest, load, maintenance, models
 from tracklake.reports import REPORTS
 from tracklake.session import build_session
@@ -17,6 +18,7 @@ from tracklake.sources import files
 from tracklake.sources.catalog import read_source, source_path, source_schema
 from tracklake.sources.lake import Lake, confirmed_entries
 from tracklake.sources.landing import export_snapshots
+from tracklake.sources.scratch import working_space
 from tracklake.sources.service import ServiceClient
 from tracklake.sources.stage import scan_stage
 from tracklake.sources.warehouse import Warehouse, read_new_tracks
@@ -56,12 +58,17 @@ def _client(spark: SparkSession, args: Namespace) -> ServiceClient:
     return fetch.replay_client(spark, args.replay) if args.replay else ServiceClient.from_environment()
 
 
+def _tally(rows: DataFrame, column: str) -> dict:
+    """The number of rows for each of a column's few possible values."""
+    return dict(rows.groupBy(column).count().collect())
+
+
 def _import(spark: SparkSession, args: Namespace) -> dict:
     """Fill the still empty raw tables and load history of a lake from a source folder."""
     lake = _lake(spark, args)
     tables = {"top_tracks": lake.top_tracks, "audio_features": lake.audio_features, "load_history": lake.load_history}
     return {
-        name: table.replace(read_source(spark, args.sources, name)).count()
+        name: table.rows_of(table.replace(read_source(spark, args.sources, name))).count()
         for name, table in tables.items()
         if not table.changes() and files.exists(spark, source_path(args.sources, name))
     }
@@ -71,7 +78,14 @@ def _fetch(spark: SparkSession, args: Namespace) -> dict:
     """Fetch the requested lists and their tracks' features, and store every answer."""
     requests = spark.read.schema(source_schema("list_requests")).parquet(args.requests)
     calls = fetch.fetch_lists_and_features(_lake(spark, args), requests, _client(spark, args))
-    return dict(calls.groupBy("outcome").count().collect())
+    return _tally(calls, "outcome")
+
+
+def _fetch_run(spark: SparkSession, args: Namespace) -> dict:
+    """Fetch one list for every listener. With the same run time, a stopped run goes on where it was."""
+    lake = _lake(spark, args)
+    requests = fetch.plan_requests(lake, spark.read.parquet(args.listeners), args.run_at, args.time_range, args.limit)
+    return {"calls": fetch.fetch_lists(lake, requests, ServiceClient.from_environment()).count()}
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> dict:
@@ -93,10 +107,17 @@ def _load_csv(spark: SparkSession, args: Namespace) -> dict:
 def _enrich(spark: SparkSession, args: Namespace) -> dict:
     """Look up the features of the pending track loads."""
     lake = _lake(spark, args)
-    outcome = fetch.enrich_pending(lake, lake.top_tracks.read(), lake.audio_features.read(), _client(spark, args))
+    outcome = fetch.enrich_pending(lake, lake.top_tracks.read_dated(), lake.audio_features.read(), _client(spark, args))
     return {"status": outcome.status, "records": outcome.features.count(), "failed": outcome.failures.count()}
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> dict:
+    """Look up every listed track that has no features, whenever it was loaded."""
+    lake = _lake(spark, args)
+    calls = fetch.backfill_features(lake, lake.top_tracks.read(), lake.audio_features.read(), _client(spark, args))
+    return _tally(calls, "outcome")
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> dict:
     """Rebuild all model tables or the selected ones."""
     return {name: rows.count() for name, rows in models.refresh(_lake(spark, args), args.select).items()}
@@ -121,9 +142,19 @@ def _dimensions(spark: SparkSession, args: Namespace) -> dict:
     return {"merged_changes": dimensions.update_dimensions(_lake(spark, args))}
 
 
+def _update_profile(spark: SparkSession, args: Namespace) -> dict:
+    """Recompute only those snapshots of the incremental profile that changed since its last update."""
+    return _tally(maintenance.update_profile(_lake(spark, args)), "change")
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> dict:
+    """List the folders that no table needs any more, for the storage's own expiry to remove."""
+    return {"folders": _lake(spark, args).superseded_folders()}
+
+
 def _compact(spark: SparkSession, args: Namespace) -> dict:
     """Rewrite the tracks table without repeated rows and small files."""
-    return {"rows": maintenance.compact_tracks(_lake(spark, args)).count()}
+    return {"rows": maintenance.compact_tracks(_lake(spark, args), args.since).count()}
 
 
 def _repair(spark: SparkSession, args: Namespace) -> dict:
@@ -172,12 +203,17 @@ _OPTIONS = {
     "--stage": {"help": "folder of the landing files; LAKE/stage by default"},
     "--sources": {"required": True, "help": "folder that holds each source table as NAME.parquet"},
     "--requests": {"required": True, "help": "Parquet table of list requests"},
+    "--listeners": {"required": True, "help": "Parquet table with a listener_id column"},
+    "--run-at": {"type": _time, "default": "now", "help": "UTC time of the run, which dates its snapshot"},
+    "--time-range": {"default": DAILY_TIME_RANGE, "choices": (DAILY_TIME_RANGE, *LONGER_TIME_RANGES)},
+    "--limit": {"type": int, "default": LIST_LIMIT, "help": "tracks to ask for in each list"},
     "--responses": {"help": "Parquet log of list responses; by default those that 'fetch' stored"},
     "--replay": {"help": "source folder whose response logs answer in place of the live service"},
     "--csv": {"required": True, "help": "folder of the fallback CSV files"},
     "--only-missing": {"action": "store_true", "help": "add only tracks that have no features yet"},
     "--load-time": {"type": _time, "default": "now", "help": "UTC time to stamp the rows with, or 'now'"},
     "--select": {"nargs": "+", "choices": models.MODELS, "help": "the models to rebuild"},
+    "--since": {"type": date.fromisoformat, "help": "first day to rewrite; all days by default"},
     "--to": {"required": True, "help": "the stage to write to"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
@@ -189,15 +225,19 @@ _LAKE = ("--lake", "--stage")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "import": (_import, [*_LAKE, "--sources"]),
     "fetch": (_fetch, [*_LAKE, "--requests", "--replay"]),
+    "fetch-run": (_fetch_run, [*_LAKE, "--listeners", "--run-at", "--time-range", "--limit"]),
     "ingest": (_ingest, [*_LAKE, "--responses"]),
     "load": (_load, [*_LAKE, "--load-time"]),
     "load-csv": (_load_csv, [*_LAKE, "--csv", "--load-time", "--only-missing"]),
     "enrich": (_enrich, [*_LAKE, "--replay"]),
+    "backfill": (_backfill, [*_LAKE, "--replay"]),
     "refresh": (_refresh, [*_LAKE, "--select"]),
     "daily": (_daily, [*_LAKE, "--responses", "--csv", "--load-time"]),
     "orchestrated": (_orchestrated, [*_LAKE, "--responses", "--load-time"]),
     "dimensions": (_dimensions, _LAKE),
-    "compact": (_compact, _LAKE),
+    "update-profile": (_update_profile, _LAKE),
+    "compact": (_compact, [*_LAKE, "--since"]),
+    "superseded": (_superseded, _LAKE),
     "repair": (_repair, _LAKE),
     "export": (_export, [*_LAKE, "--to"]),
     "stream": (_stream, ["job", *_LAKE, "--sources", "--interval"]),
@@ -225,4 +265,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"tracklake {args.command}")
-    print(json.dumps(args.run(spark, args)))
+    with working_space(spark):
+        print(json.dumps(args.run(spark, args)))

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 THROTTLED = 429
 DENIED = (401, 403)
 
+# The errors of a call that got no answer in a replay, and of one that was not made for want of a token.
+NO_RESPONSE = "no_response"
+TOKEN_REFUSED = "token_refused"
+
 
 def transport_failed() -> Column:
     """No complete answer came. An error counts even beside status 200."""

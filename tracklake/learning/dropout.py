@@ -40,7 +40,8 @@ def predict_dropouts(tracks: DataFrame, test_days: int = 14) -> DataFrame:
     cases = materialize(dropout_cases(tracks))
     is_known = F.col("next_loaded_at") <= cutoff
     probability = fit_logistic(cases.where(is_known), _inputs(), F.col("dropped"))
-    return cases.where(~is_known).select(*LIST_KEY, "track_id", "list_rank", "dropped", probability.alias("drop_probability"))
+    scored = cases.where(~is_known).withColumn("drop_probability", probability)
+    return scored.select(*LIST_KEY, "track_id", "list_rank", "dropped", "drop_probability")
 
 
 def list_dropout_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:

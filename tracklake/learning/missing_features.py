@@ -31,7 +31,8 @@ def _memberships(tracks: DataFrame) -> DataFrame:
         return F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), name).alias("group"))
 
     artists = F.transform(split_artists(F.coalesce("artists_name", F.lit(""))), lambda name: group("artist", name))
-    return listed.select("track_id", F.inline(F.array_append(artists, group("listener", F.col("listener_id"))))).distinct()
+    groups = F.array_append(artists, group("listener", F.col("listener_id")))
+    return listed.select("track_id", F.inline(groups)).distinct()
 
 
 def _signals(tracks: DataFrame, known: DataFrame, overall: Row) -> DataFrame:
@@ -48,8 +49,8 @@ def _signals(tracks: DataFrame, known: DataFrame, overall: Row) -> DataFrame:
     signals = []
     for name in TARGETS:
         weight = F.col(f"n_{name}") - F.col(name).isNotNull().cast("int") + PRIOR_TRACKS
-        offset = (F.col(f"sum_{name}") - F.coalesce(name, F.lit(0.0))) / weight
-        signals += [mean_over(kind, F.coalesce(offset, F.lit(0.0)), 0.0).alias(f"{kind}_{name}") for kind in GROUP_KINDS]
+        offset = F.coalesce((F.col(f"sum_{name}") - F.coalesce(name, F.lit(0.0))) / weight, F.lit(0.0))
+        signals += [mean_over(kind, offset, 0.0).alias(f"{kind}_{name}") for kind in GROUP_KINDS]
         signals.append(mean_over("artist", PRIOR_TRACKS / weight, 1.0).alias(f"doubt_{name}"))
     return lookup_join(members, totals, "group").groupBy("track_id").agg(*signals)
 
@@ -68,7 +69,8 @@ def estimate_features(tracks: DataFrame, features: DataFrame) -> DataFrame:
     for name, span in TARGETS.items():
         artist, listener = F.col(f"artist_{name}"), F.col(f"listener_{name}")
         # Listeners count for more where little is known of the artists.
-        fitted = fit_linear(cases.where(is_training), [artist, listener, listener * F.col(f"doubt_{name}")], F.col(name))
+        inputs = [artist, listener, listener * F.col(f"doubt_{name}")]
+        fitted = fit_linear(cases.where(is_training), inputs, F.col(name))
         estimates[f"est_{name}"] = clamp(F.coalesce(fitted, F.lit(overall[name])), *span)
     return cases.where(F.col("held_out").isNull() | F.col("held_out")).select(
         "track_id",

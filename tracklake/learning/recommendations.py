@@ -17,7 +17,7 @@ from tracklake.sources.scratch import materialize
 
 
 def _charts(listed: DataFrame, members: DataFrame) -> DataFrame:
-    """The overall chart, whose ``community`` is null, and then each community's chart, in one run of ``place`` numbers."""
+    """The overall chart, whose ``community`` is null, and then each community's chart, numbered on in ``place``."""
     overall = materialize(listed.groupBy("track_id").agg(F.count("*").alias("audience")))
     labelled = lookup_join(listed, members.select("listener_id", "community"), "listener_id")
     local = materialize(labelled.groupBy("community", "track_id").agg(F.count("*").alias("peers")))

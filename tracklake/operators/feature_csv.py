@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.csv_cells import cell_number, split_cells
-from tracklake.functions.numbers import finite
 from tracklake.functions.text import ARTIST_SEPARATOR
 from tracklake.operators.columns import with_column_once
 from tracklake.operators.features import absent_from, track_ids
-from tracklake.operators.joins import broadcast_if_few, lookup_join
+from tracklake.operators.gaps import summarise_gaps
+from tracklake.operators.joins import lookup_join
 from tracklake.operators.names import NAME, normal_names
 from tracklake.operators.ranking import greatest_row
 from tracklake.operators.responses import accepted, parse_features
@@ -21,8 +21,6 @@ from tracklake.sources.scratch import materialize
 
 TEXT_COLUMNS = ("track_id", "track_name", "artists")
 CSV_ARTIST_SEPARATOR = ";"
-MAX_BROADCAST_HEADERS = 100_000
-EQUAL_WITHIN = 1e-9
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -37,8 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     ``fault`` is ``malformed``, ``not_a_number`` or null. Empty cells and absent columns are null.
     """
-    headers = broadcast_if_few(_headers(lines), MAX_BROADCAST_HEADERS)
-    records = lines.where(F.col("line_no") != 1).join(headers, "file_name", "left")
+    records = lookup_join(lines.where(F.col("line_no") != 1), materialize(_headers(lines)), "file_name", "left")
     well_formed = F.coalesce(F.array_size("cells") == F.col("width"), F.lit(False))
     cells = with_column_once(records, "cells", split_cells(F.col("line"))).select(
         *lines.columns,
@@ -96,34 +93,9 @@ def match_by_name(tracks: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_values(rows: DataFrame, side: str) -> DataFrame:
-    """Each track's distinct sets of finite feature values, with their number of rows."""
-    values = F.array(*(finite(F.col(name).cast("double")) for name in FEATURES))
-    counted = rows.dropna(subset="track_id").groupBy("track_id", *FEATURES).count()
-    return counted.select("track_id", values.alias(side), F.col("count").alias(f"{side}_rows"))
-
-
 def compare_with_stored(features: DataFrame, lines: DataFrame) -> DataFrame:
     """Per feature: how often and how far CSV lines differ from the stored rows of the same track."""
-    from_csv, stored = _distinct_values(accepted_lines(lines), "csv"), _distinct_values(features, "stored")
-    gaps = from_csv.join(stored, "track_id").select(
-        (F.col("csv_rows") * F.col("stored_rows")).alias("pairs"),
-        F.posexplode(F.zip_with("csv", "stored", lambda a, b: F.abs(a - b))).alias("index", "gap"),
-    )
-    pairs, gap = F.col("pairs"), F.col("gap")
-    differs = gap > EQUAL_WITHIN
-    measured = (
-        gaps.where(gap.isNotNull())
-        .groupBy("index")
-        .agg(
-            F.sum(pairs).alias("compared"),
-            F.sum(F.when(differs, pairs)).alias("differing"),
-            (F.sum(F.when(differs, gap * pairs)) / F.sum(F.when(differs, pairs))).alias("mean_abs_diff"),
-            F.max(F.when(differs, gap)).alias("max_abs_diff"),
-        )
-    )
-    names = features.sparkSession.range(1).select(F.posexplode(F.lit(list(FEATURES))).alias("index", "feature"))
-    return names.join(measured, "index", "left").drop("index").fillna(0, ["compared", "differing"])
+    return summarise_gaps(accepted_lines(lines), features)
 
 
 def choose_features(tracks: DataFrame, responses: DataFrame, lines: DataFrame) -> DataFrame:

@@ -60,7 +60,9 @@ CSV_NAME_MATCH = f"""
 WITH {CSV_LINES},
 matches AS (
     SELECT DISTINCT t.track_id, file_name, line_no, l.track_id AS csv_track_id
-    FROM (SELECT DISTINCT track_id, track_name, artists_name FROM top_tracks ANTI JOIN accepted_lines USING (track_id)) t
+    FROM (
+        SELECT DISTINCT track_id, track_name, artists_name FROM top_tracks ANTI JOIN accepted_lines USING (track_id)
+    ) t
     JOIN accepted_lines l ON {normalised("t.track_name")} = {normalised("l.track_name")}
      AND {normalised("artists_name")} = {normalised("replace(artists, ';', ', ')")}
     WHERE t.track_id IS NOT NULL

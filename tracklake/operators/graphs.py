@@ -63,12 +63,13 @@ def page_rank(
     degrees = materialize(edges.groupBy("node").agg(F.count("*").alias("degree")))
     nodes, degree = max(degrees.count(), 1), F.col("degree")
     own_slice = own_tile(F.col("neighbour"), degree, edges_per_slice).alias("slice")
+    every_slice = every_tile(degree, edges_per_slice).alias("slice")
     sliced = materialize(lookup_join(edges, degrees, "node").select("node", own_slice, "neighbour"))
 
     scores = degrees.withColumn("score", F.lit(1 / nodes))
     for step in range(1, steps + 1):
         scores = (
-            scores.select("node", every_tile(degree, edges_per_slice).alias("slice"), (F.col("score") / degree).alias("share"))
+            scores.select("node", every_slice, (F.col("score") / degree).alias("share"))
             .join(sliced, ["node", "slice"])
             .groupBy(F.col("neighbour").alias("node"))
             .agg(F.count("*").alias("degree"), ((1 - damping) / nodes + damping * F.sum("share")).alias("score"))

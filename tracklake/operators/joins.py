@@ -30,11 +30,6 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def broadcast_if_few(frame: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a frame of narrow rows for broadcast if it has at most ``max_rows``; otherwise leave it to a shuffle."""
-    return F.broadcast(frame) if frame.count() <= max_rows else frame
-
-
 class SkewedRows:
     """The large side of joins on some keys. Its hot keys are found once, however often it is joined.
 
@@ -59,12 +54,10 @@ class SkewedRows:
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with a table that has few rows per key.
 
-        A lookup table that is small enough is broadcast. Otherwise the rows of each hot key, null included,
-        are spread over all shuffle partitions, and only the hot keys' lookup rows are replicated.
+        Spark broadcasts a lookup table that is small enough. Otherwise the rows of each hot key, null
+        included, are spread over all shuffle partitions, and only the hot keys' lookup rows are replicated.
         """
-        if fits_broadcast(lookup):
-            return self.rows.join(F.broadcast(lookup), self.keys, how)
-        if fits_broadcast(self.rows) or not self._hot_hashes:
+        if fits_broadcast(lookup) or fits_broadcast(self.rows) or not self._hot_hashes:
             return self.rows.join(lookup, self.keys, how)
         salts = F.when(self._key_hash.isin(self._hot_hashes), task_count(lookup.sparkSession)).otherwise(1)
         # The partition number spreads even exact copies of one row, and is the same when a task is retried.

@@ -219,7 +219,8 @@ def ms_to_seconds(spark: SparkSession, sf_dir: str) -> DataFrame:
     tracks, features = tracks_and_features(spark, sf_dir)
     mean = _mean("duration_ms")
     totals = profile_totals(tracks, feature_totals(features, ["duration_ms"]), ["loaded_at"])
-    return totals.select("loaded_at", mean.alias("avg_duration_ms"), seconds_from_ms(mean).alias("avg_duration_seconds"))
+    in_seconds = seconds_from_ms(mean).alias("avg_duration_seconds")
+    return totals.select("loaded_at", mean.alias("avg_duration_ms"), in_seconds)
 
 
 def listener_snapshot_profile(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Ordering rows and picking the best of each group, without bringing a whole group into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -37,3 +37,26 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     for task, start in zip(tasks, accumulate((task.rows for task in tasks), initial=0)):
         shifts[task.task] = start - task.first
     return marked.withColumn(name, F.col(name) + F.lit(shifts)[F.col("task")]).drop("task")
+
+
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """Add each of ``sums`` over a group's rows up to and with this one, and as ``NAME_total`` over all of them.
+
+    A plain window would give each group to one task. Here a range partitioning cuts the groups into
+    stretches, and every stretch gets an opening row with the sums of the stretches before it.
+    """
+    in_ranges = rows.withColumns(dict(sums)).repartitionByRange(*keys, *order)
+    stretches = materialize(in_ranges.withColumn("stretch", F.spark_partition_id()))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    openings = (
+        stretches.groupBy(*keys, "stretch")
+        .agg(*(F.sum(name).alias(name) for name in sums), F.lit(True).alias("opens"))
+        .withColumns({f"{name}_total": F.sum(name).over(group) for name in sums})
+        .withColumns({name: F.sum(name).over(earlier) for name in sums})
+    )
+    in_order = Window.partitionBy(*keys, "stretch").orderBy(F.asc_nulls_last("opens"), *order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {column: F.sum(column).over(so_far) for name in sums for column in (name, f"{name}_total")}
+    opened = stretches.unionByName(openings, allowMissingColumns=True)
+    return opened.withColumns(added).where(F.col("opens").isNull()).drop("stretch", "opens")

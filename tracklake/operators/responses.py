@@ -19,6 +19,10 @@ from tracklake.sources.catalog import read_source
 DAILY_TIME_RANGE = "short_term"
 LIST_LIMIT = 25
 
+# What else the service offers.
+LONGER_TIME_RANGES = ("medium_term", "long_term")
+MAX_LIST_LIMIT = 50
+
 FAILED_REASONS = ("transport_error", "http_error", "bad_body")
 
 
@@ -28,11 +32,15 @@ def decode_responses(responses: DataFrame, fields: str) -> DataFrame:
     return with_column_once(responses, "document", document)
 
 
+def decode_lists(responses: DataFrame) -> DataFrame:
+    """Add to each list response its typed ``items``: the whole list, unvalidated, or null if there is none."""
+    return decode_responses(responses, json_bodies.LIST_BODY).withColumn("items", F.col("document.items"))
+
+
 def parse_lists(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
-    """Add to each list response its typed ``items`` and the ``reason`` why it cannot be loaded.
+    """Add to each list response its typed ``items`` and the ``reason`` why it cannot be loaded, null if it can.
 
-    ``items`` is the whole list, unvalidated, or null if there is none. ``reason`` is null for a list that
-    can be loaded. It looks at the first ``limit`` items, and one faulty item among them rejects the list.
+    Only the first ``limit`` items are validated, and one faulty item among them rejects the list.
     """
     items = F.col("items")
     reason = (
@@ -42,8 +50,7 @@ def parse_lists(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
         .when(items.isNull() | (F.array_size(items) == 0), "empty")
         .when(json_bodies.has_faulty_item(F.col("body"), items, limit), "bad_items")
     )
-    decoded = decode_responses(responses, json_bodies.LIST_BODY).withColumn("items", F.col("document.items"))
-    return with_column_once(decoded, "reason", reason).drop("document")
+    return with_column_once(decode_lists(responses), "reason", reason).drop("document")
 
 
 def lists_to_store(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
@@ -108,7 +115,7 @@ def track_rows(parsed: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
 
 def flatten_items(responses: DataFrame) -> DataFrame:
     """Every item of every list, with no limit and no validation, keeping its artists as an array."""
-    lists = parse_lists(responses).dropDuplicates(["request_id"])
+    lists = decode_lists(responses).dropDuplicates(["request_id"])
     return item_rows(lists, "request_id", "listener_id", "time_range", "run_at").select(
         "request_id",
         "list_rank",
@@ -125,7 +132,7 @@ def flatten_items(responses: DataFrame) -> DataFrame:
 
 def credit_artists(responses: DataFrame) -> DataFrame:
     """One row per named artist of each track, from the track's most recently fetched item."""
-    items = item_rows(parse_lists(responses), "fetched_at", "request_id").dropna(subset=["track_id", "artists"])
+    items = item_rows(decode_lists(responses), "fetched_at", "request_id").dropna(subset=["track_id", "artists"])
     order = ["fetched_at", "request_id", (-F.col("list_rank")).alias("earliness"), "artists"]
     return (
         greatest_row(items, ["track_id"], order)
@@ -157,10 +164,6 @@ def summarise_runs(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
     )
 
 
-def _distinct_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return parse_lists(read_source(spark, sf_dir, "list_responses")).dropDuplicates(["request_id"])
-
-
 def parse_json_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable feature response with its body decoded into the 13 typed features."""
     usable = accepted(parse_features(read_source(spark, sf_dir, "feature_responses")))
@@ -175,18 +178,18 @@ def drop_failed_responses(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def explode_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which track stands at which place of every fetched list."""
-    return item_rows(_distinct_lists(spark, sf_dir), "request_id").select("request_id", "list_rank", "track_id")
+    return flatten_list_items(spark, sf_dir).select("request_id", "list_rank", "track_id")
 
 
 def project_track_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The four stored fields of the first 25 tracks of every list that passes validation."""
-    rows = track_rows(_distinct_lists(spark, sf_dir))
+    rows = track_rows(lists_to_store(read_source(spark, sf_dir, "list_responses")))
     return rows.select("request_id", "list_rank", "artists_name", "track_name", "track_id", "popularity")
 
 
 def join_artist_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every distinct credit that a track was fetched with, as it is stored, and the number of names in it."""
-    items = item_rows(parse_lists(read_source(spark, sf_dir, "list_responses"))).dropna(subset="artists")
+    items = item_rows(decode_lists(read_source(spark, sf_dir, "list_responses"))).dropna(subset="artists")
     names = F.array_compact("artists")
     credits = items.select("track_id", join_artists(names).alias("artists_name"), F.array_size(names).alias("artists"))
     return credits.distinct()

@@ -1,4 +1,4 @@
-"""The reconciliation of stage and table in DuckDB SQL. The tests compare the query with it."""
+"""The checks of the stage in DuckDB SQL. The tests compare the queries with these."""
 
 from tracklake.sources.stage_sql import STAGED
 
@@ -18,3 +18,15 @@ SELECT snapshot_at,
        (SELECT count(*) FROM extra x WHERE x.snapshot_at = s.snapshot_at) AS extra_rows
 FROM staged s WHERE snapshot_at IS NOT NULL GROUP BY snapshot_at
 """
+
+STAGE_DUPLICATE_FILES = f"""
+WITH {STAGED},
+contents AS (
+    SELECT file_path, was_loaded, count(*) AS row_count,
+           list_sort(list((artists_name, track_name, track_id, popularity, listener_id, list_rank))) AS content
+    FROM staged GROUP BY file_path, was_loaded
+)
+SELECT file_path, CASE WHEN was_loaded THEN 'loaded' ELSE 'waiting' END AS state,
+       first_value(file_path) OVER (PARTITION BY content ORDER BY was_loaded DESC, file_path) AS copy_of, row_count
+FROM contents QUALIFY copy_of <> file_path
+"""

@@ -4,8 +4,6 @@ Every step finds out from the stored tables what is left to do. So a run keeps n
 after a stop it is simply started again.
 """
 
-import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.plans.ingest import IngestReport, ingest, land_responses
 from tracklake.plans.load import REPLAY_LOAD_TIME, LoadReport, load_feature_csv, load_stage
 from tracklake.plans.models import STAGED_TRACKS, refresh
+from tracklake.plans.steps import retrying, side_by_side
 from tracklake.sources.catalog import read_source
 from tracklake.sources.lake import Lake
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class DailyReport:
@@ -31,28 +28,22 @@ class DailyReport:
 
 def run_daily(lake: Lake, responses: DataFrame, csv_folder: str, load_time: datetime) -> DailyReport:
     """Ingest the responses and waiting files, fill gaps in the features from the CSV files, rebuild the models."""
-    tracks = ingest(lake, responses)
-    features = load_feature_csv(lake, csv_folder, load_time, only_missing=True)
+    tracks, features = side_by_side(
+        lake.spark,
+        lambda: ingest(lake, responses),
+        lambda: load_feature_csv(lake, csv_folder, load_time, only_missing=True),
+    )
     return DailyReport(tracks, features, refresh(lake))
 
 
-def _retrying(task: str, action: Callable, retries: int):
-    for _ in range(retries):
-        try:
-            return action()
-        except Exception:
-            log.exception("Task %r failed and is tried again.", task)
-    return action()
-
-
 def run_orchestrated(lake: Lake, responses: DataFrame, load_time: datetime, retries: int = 1) -> DataFrame:
     """Land the responses, load all waiting files as one snapshot, and return the rebuilt tracks staging table.
 
     A failed task is tried again. If it keeps failing its error is raised, and the later tasks do not run.
     """
-    _retrying("land", lambda: land_responses(lake, responses), retries)
-    _retrying("load", lambda: load_stage(lake, load_time), retries)
-    return _retrying("refresh", lambda: refresh(lake, [STAGED_TRACKS]), retries)[STAGED_TRACKS]
+    retrying("land", lambda: land_responses(lake, responses), retries)
+    retrying("load", lambda: load_stage(lake, load_time), retries)
+    return retrying("refresh", lambda: refresh(lake, [STAGED_TRACKS]), retries)[STAGED_TRACKS]
 
 
 def orchestrated_ingest_run(spark: SparkSession, sf_dir: str, load_time: datetime = REPLAY_LOAD_TIME) -> DataFrame:

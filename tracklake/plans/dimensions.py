@@ -57,8 +57,10 @@ def _latest_tracks(candidates: DataFrame) -> DataFrame:
 
 def merge_tracks(table: KeyedTable, tracks: DataFrame, label: str = "") -> None:
     """Merge track rows. A late older snapshot can lower ``first_loaded_at`` but overwrites nothing newer."""
-    candidates = tracks.withColumns({"first_loaded_at": F.col("loaded_at"), "last_loaded_at": F.col("loaded_at")})
-    table.merge(candidates.dropna(subset="track_id"), _latest_tracks, label)
+    # Picking the greatest row takes a sort. Hashing first leaves it a few variants per track instead of all rows.
+    variants = tracks.dropna(subset="track_id").groupBy("track_id", "track_name", "artists_name", "popularity")
+    spans = variants.agg(F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    table.merge(spans, _latest_tracks, label)
 
 
 def build_track_dimension(table: KeyedTable, tracks: DataFrame, recent_days: int = 14) -> None:
@@ -78,10 +80,10 @@ def update_dimensions(lake: Lake) -> int:
     merged = 0
     for name, raw, table, merge in feeds:
         # A merge is labelled with the number of the last raw change that it took in.
-        done = [int(label.removeprefix(f"{name}-")) for label in table.labels() if label.startswith(f"{name}-")]
-        if new := [change for change in raw.changes() if change.number > max(done, default=0)]:
-            merge(table, raw.read([change.path for change in new]), f"{name}-{new[-1].number}")
-            merged += len(new)
+        done = max((int(change.label.removeprefix(f"{name}-")) for change in table.changes(f"{name}-*")), default=0)
+        if (latest := len(raw.changes())) > done:
+            merge(table, raw.read_after(done), f"{name}-{latest}")
+            merged += latest - done
     return merged
 
 

@@ -1,22 +1,37 @@
 """Jobs that call the service. Every answer is stored before it is read, so no later step calls again."""
 
 import logging
+import math
 import os
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.functions.calls import NO_RESPONSE
+from tracklake.functions.times import time_literal
 from tracklake.operators.features import absent_from, track_ids
 from tracklake.operators.pending import find_pending
-from tracklake.operators.responses import accepted, parse_features, parse_lists, rejected, track_rows
+from tracklake.operators.ranking import number_rows
+from tracklake.operators.responses import (
+    DAILY_TIME_RANGE,
+    LIST_LIMIT,
+    LONGER_TIME_RANGES,
+    MAX_LIST_LIMIT,
+    accepted,
+    parse_features,
+    parse_lists,
+    rejected,
+    track_rows,
+)
 from tracklake.schemas import AUDIO_FEATURES, INT, STRING, schema_of
 from tracklake.sources.catalog import read_source, tracks_and_features
 from tracklake.sources.lake import Lake
 from tracklake.sources.scratch import materialize
 from tracklake.sources.service import URL_VARIABLE, Limits, ServiceClient
 from tracklake.sources.tables import empty_frame
-from tracklake.sources.transports import NO_RESPONSE, ReplayTransport
+from tracklake.sources.transports import ReplayTransport
 
 log = logging.getLogger(__name__)
 
@@ -32,17 +47,48 @@ class Enrichment:
     failures: DataFrame
 
 
+def plan_requests(
+    lake: Lake, listeners: DataFrame, run_at: datetime, time_range: str = DAILY_TIME_RANGE, limit: int = LIST_LIMIT
+) -> DataFrame:
+    """One list request, with an unused id, for each listener who has no stored outcome of this run yet."""
+    if time_range not in (DAILY_TIME_RANGE, *LONGER_TIME_RANGES) or not 1 <= limit <= MAX_LIST_LIMIT:
+        raise ValueError(f"The service has no {time_range!r} list of {limit} tracks.")
+    stored = lake.list_responses.read()
+    call = {"time_range": F.lit(time_range), "list_limit": F.lit(limit), "run_at": time_literal(run_at)}
+    asked = stored.where((F.col("run_at") == call["run_at"]) & (F.col("time_range") == time_range))
+    waiting = materialize(listeners.select("listener_id").distinct()).join(asked, "listener_id", "left_anti")
+    first_id = (stored.agg(F.max("request_id")).first()[0] or 0) + 1
+    numbered = number_rows(waiting, ["listener_id"], "place")
+    return numbered.select((F.col("place") + first_id).alias("request_id"), "listener_id").withColumns(call)
+
+
+def _instalments(calls: DataFrame, key: str, size: int | None) -> list[DataFrame]:
+    """All calls, in parts of about ``size`` that are each stored before the next one starts."""
+    if not size:
+        return [calls]
+    calls = materialize(calls)
+    parts = math.ceil(calls.count() / size)
+    return [calls.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part) for part in range(parts)]
+
+
 def fetch_lists(lake: Lake, requests: DataFrame, client: ServiceClient) -> DataFrame:
     """Make the requests that have no stored outcome yet, and return their outcomes as stored."""
-    unanswered = requests.drop("sent_at").join(lake.list_responses.read(), "request_id", "left_anti")
-    return lake.list_responses.append(client.fetch_lists(unanswered))
+    stored = lake.list_responses
+    unanswered = requests.drop("sent_at").join(stored.read(), "request_id", "left_anti")
+    parts = _instalments(unanswered, "request_id", client.limits.calls_per_write)
+    return stored.rows_of(*(stored.append(client.fetch_lists(part)) for part in parts))
 
 
 def fetch_features(lake: Lake, tracks: DataFrame, client: ServiceClient) -> DataFrame:
     """Look up each distinct track once, and return the outcomes as stored. Later fetches get greater ids."""
-    last_id = lake.feature_responses.read().agg(F.max("response_id")).first()[0] or 0
-    answers = client.fetch_features(track_ids(tracks))
-    return lake.feature_responses.append(answers.withColumn("response_id", F.monotonically_increasing_id() + last_id + 1))
+    stored, written = lake.feature_responses, []
+    last_id, newest = 0, stored.read()
+    for part in _instalments(track_ids(tracks), "track_id", client.limits.calls_per_write):
+        last_id = newest.agg(F.max("response_id")).first()[0] or last_id
+        response_id = F.monotonically_increasing_id() + last_id + 1
+        written.append(stored.append(client.fetch_features(part).withColumn("response_id", response_id)))
+        newest = stored.rows_of(written[-1])
+    return stored.rows_of(*written)
 
 
 def backfill_features(lake: Lake, tracks: DataFrame, features: DataFrame, client: ServiceClient) -> DataFrame:
@@ -70,7 +116,7 @@ def enrich_pending(lake: Lake, tracks: DataFrame, features: DataFrame, client: S
     answers = parse_features(fetch_features(lake, pending, client))
     calls, failed = answers.agg(F.count("*"), F.count("reason")).first()
     if failed:
-        log.warning("%d of %d lookups failed; they are kept by track_id in %s.", failed, calls, lake.feature_responses.path)
+        log.warning("%d of %d lookups failed; their track ids are in %s.", failed, calls, lake.feature_responses.path)
     return Enrichment(
         "ok" if not failed else "partial" if failed < calls else "failed",
         pending.join(accepted(answers), "track_id").select(AUDIO_FEATURES.names),
@@ -96,8 +142,8 @@ def fetch_lists_and_features(lake: Lake, requests: DataFrame, client: ServiceCli
 
 def replay_client(spark: SparkSession, sf_dir: str) -> ServiceClient:
     """A client that answers from a source folder's response logs, as fast as the cluster allows."""
-    logs = ReplayTransport(read_source(spark, sf_dir, "list_responses"), read_source(spark, sf_dir, "feature_responses"))
-    return ServiceClient(logs, Limits(max_in_flight=spark.sparkContext.defaultParallelism))
+    logs = read_source(spark, sf_dir, "list_responses"), read_source(spark, sf_dir, "feature_responses")
+    return ServiceClient(ReplayTransport(*logs), Limits(max_in_flight=spark.sparkContext.defaultParallelism))
 
 
 def ranked_api_source(spark: SparkSession, sf_dir: str) -> DataFrame:

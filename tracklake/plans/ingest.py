@@ -77,7 +77,7 @@ def land_responses(lake: Lake, responses: DataFrame, limit: int = LIST_LIMIT) ->
     if report.responses:
         lake.ingest_log.append(new, delivery)
     if report.rejected:
-        log.warning("%d responses gave no rows; they are kept by request_id in %s.", report.rejected, lake.ingest_log.path)
+        log.warning("%d responses gave no rows; their request ids are in %s.", report.rejected, lake.ingest_log.path)
     return report
 
 
@@ -111,4 +111,5 @@ def ingest_top_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def response_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every logged response that yields no data, with the reason."""
     logs = read_source(spark, sf_dir, "list_responses"), read_source(spark, sf_dir, "feature_responses")
-    return quarantine_responses(Lake.scratch(spark), *logs).select("endpoint", "call_id", "fetched_at", "status", "reason")
+    quarantined = quarantine_responses(Lake.scratch(spark), *logs)
+    return quarantined.select("endpoint", "call_id", "fetched_at", "status", "reason")

@@ -24,6 +24,7 @@ from tracklake.sources.csv_files import CSV_SUFFIX, read_lines
 from tracklake.sources.lake import Lake, confirmed_entries
 from tracklake.sources.landing import delivery_of
 from tracklake.sources.scratch import materialize
+from tracklake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,11 @@ def _history_entries(attempts: DataFrame) -> DataFrame:
     return attempts.withColumns({"attempted_at": time_literal(utc_now()), "status": status}).hint("rebalance")
 
 
+def _append_counted(table: Table, rows: DataFrame, label: str) -> int:
+    """Append rows and return how many were stored, which the footers of the new files tell."""
+    return table.rows_of(table.append(rows, label)).count()
+
+
 def waiting_files(lake: Lake) -> DataFrame:
     """The staged files that are not loaded yet, without those of a landing that never finished."""
     delivery = delivery_of(F.col("file_path"))
@@ -87,8 +93,7 @@ def load_stage(lake: Lake, load_time: datetime | None = None) -> LoadReport:
     dated = rows.withColumnRenamed("snapshot_at", "loaded_at") if load_time is None else stamp(rows, load_time)
     label = uuid.uuid4().hex
     lake.load_history.append(entries, label)
-    appended = lake.top_tracks.append(dated, label)
-    return LoadReport(manifest.num_rows - len(failed), appended.count(), failed)
+    return LoadReport(manifest.num_rows - len(failed), _append_counted(lake.top_tracks, dated, label), failed)
 
 
 def load_feature_csv(lake: Lake, folder: str, load_time: datetime, only_missing: bool = False) -> LoadReport:
@@ -113,11 +118,11 @@ def load_feature_csv(lake: Lake, folder: str, load_time: datetime, only_missing:
     label = uuid.uuid4().hex
     attempts = lake.spark.createDataFrame(waiting).withColumn("error", F.lit(None).cast("string"))
     lake.csv_history.append(_history_entries(attempts), label)
-    rejected_lines = lake.rejected_lines.append(records.where(is_faulty), label).count()
-    appended = lake.audio_features.append(stamp(sound, load_time), label)
+    rejected_lines = _append_counted(lake.rejected_lines, records.where(is_faulty), label)
+    appended = _append_counted(lake.audio_features, stamp(sound, load_time), label)
     if rejected_lines:
         log.warning("%d CSV lines were set aside in %s.", rejected_lines, lake.rejected_lines.path)
-    return LoadReport(waiting.num_rows, appended.count(), rejected_lines=rejected_lines)
+    return LoadReport(waiting.num_rows, appended, rejected_lines=rejected_lines)
 
 
 def quarantined_lines(lake: Lake) -> DataFrame:

@@ -6,13 +6,14 @@ old ones, and the catalog is pointed at them once they are complete.
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.features import feature_periods
 from tracklake.operators.profiles import profile_by_snapshot
+from tracklake.plans.steps import side_by_side
 from tracklake.schemas import AUDIO_FEATURES
 from tracklake.sources.catalog import Sources, folder_sources, read_source
 from tracklake.sources.lake import Lake
@@ -58,14 +59,14 @@ def publish(lake: Lake, database: str, name: str, rows: DataFrame) -> DataFrame:
     """Replace the table ``database.name`` with the given rows, and return them as stored."""
     spark, full_name = lake.spark, f"`{database}`.`{name}`"
     table = Table(spark, lake.path(database, name), rows.schema)
-    stored = table.replace(rows)
-    (location,) = table.live_folders()
+    change = table.replace(rows)
+    stored = table.rows_of(change)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(lake.path(database))}")
     if spark.catalog.tableExists(full_name):
-        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(location)}")
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(change.path)}")
         spark.catalog.refreshTable(full_name)
     else:
-        spark.catalog.createTable(full_name, location, "parquet", stored.schema)
+        spark.catalog.createTable(full_name, change.path, "parquet", stored.schema)
     return stored
 
 
@@ -74,8 +75,11 @@ def refresh(lake: Lake, select: Iterable[str] | None = None, sources: Sources |
     names = list(MODELS if select is None else dict.fromkeys(select))
     if unknown := [name for name in names if name not in MODELS]:
         raise ValueError(f"Unknown models {unknown}; the models are {', '.join(MODELS)}.")
-    source = sources or lake.source
-    return {name: publish(lake, MODELS[name].database, name, MODELS[name].build(source)) for name in names}
+
+    def rebuild(name: str) -> DataFrame:
+        return publish(lake, MODELS[name].database, name, MODELS[name].build(sources or lake.source))
+
+    return dict(zip(names, side_by_side(lake.spark, *(partial(rebuild, name) for name in names))))
 
 
 def describe_models(stored: Mapping[str, DataFrame]) -> DataFrame:

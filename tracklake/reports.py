@@ -5,8 +5,10 @@ from tracklake.analytics import (
     charts,
     history,
     listeners,
+    monitoring,
     networks,
     quality,
+    quantiles,
     similar_listeners,
     sketches,
     sound,
@@ -39,11 +41,15 @@ REPORTS = {
         feature_csv.csv_feature_disagreement,
         feature_csv.features_with_csv_fallback,
         stage_state.stage_load_reconciliation,
+        stage_state.stage_duplicate_files,
         quality.source_quality_checks,
         quality.feature_coverage,
         quality.missed_snapshot_gaps,
-        quality.api_health_daily,
-        quality.payload_schema_drift,
+        quality.source_freshness,
+        quality.feature_id_mismatches,
+        monitoring.api_health_daily,
+        monitoring.payload_schema_drift,
+        monitoring.list_refetch_plan,
         charts.daily_track_chart,
         charts.weekly_artist_chart,
         charts.trending_tracks,
@@ -57,13 +63,14 @@ REPORTS = {
         sound.key_mode_mix,
         sound.feature_correlations,
         sketches.approx_artist_reach,
-        sketches.approx_feature_quantiles,
+        quantiles.approx_feature_quantiles,
         sketches.approx_heavy_tracks,
         baskets.tracks_listed_together,
         baskets.frequent_track_sets,
         similar_listeners.approx_similar_listeners,
         sound_alikes.approx_sound_alike_tracks,
         networks.recording_identity_groups,
+        networks.recording_shared_features,
         networks.artist_collaboration_rank,
         communities.taste_communities,
         styles.sound_clusters,

@@ -56,6 +56,9 @@ TOP_TRACKS = schema_of(
     list_rank=INT,
 )
 
+# The calendar day of ``loaded_at``, by which a stored tracks table is laid out.
+DAY_COLUMN = "load_date"
+
 AUDIO_FEATURES = schema_of(track_id=STRING, **FEATURE_TYPES, loaded_at=TIME)
 
 LIST_REQUESTS = schema_of(

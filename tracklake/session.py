@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even where a later step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line of every column expression makes a wide plan several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no classes to a session, so all micro-batches can share one cache of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

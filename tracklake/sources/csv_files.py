@@ -5,12 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import broadcast_if_few
 from tracklake.sources import files
 from tracklake.sources.scratch import materialize
 
 CSV_SUFFIX = ".csv"
-MAX_BROADCAST_SPLITS = 200_000
 
 
 def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
@@ -29,7 +27,7 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> D
         )
     )
     earlier_lines = F.sum("lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("lines")
-    splits = (
+    splits = materialize(
         lines.groupBy("uri", "split")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
         .select(
@@ -39,5 +37,5 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> D
             (earlier_lines + 1 - F.col("first_id")).alias("shift"),
         )
     )
-    numbered = lines.join(broadcast_if_few(splits, MAX_BROADCAST_SPLITS), ["uri", "split"])
+    numbered = lines.join(splits, ["uri", "split"])
     return numbered.select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")

@@ -1,6 +1,9 @@
 """The few file-system calls that the jobs need, through Hadoop so that they reach whatever Spark reaches."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -40,6 +43,23 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern."""
+    return [path.rpartition("/")[2] for path in matching(spark, folder, pattern)]
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder below ``parent`` for the length of a block, and then remove it with its content."""
+    own_folder = child(parent, f"run-{uuid.uuid4().hex}")
+    file_system, location = _resolve(spark, own_folder)
+    file_system.mkdirs(location)
+    try:
+        yield own_folder
+    finally:
+        file_system.delete(location, True)
+
+
 def path_within(spark: SparkSession, folder: str, uri: Column) -> Column:
     """A file's plain path below a folder, from the escaped URI in a reader's ``_metadata.file_path``."""
     file_system, location = _resolve(spark, folder)

@@ -7,7 +7,7 @@ from tracklake import schemas
 from tracklake.schemas import INT, STRING, schema_of
 from tracklake.sources import files
 from tracklake.sources.scratch import scratch_folder
-from tracklake.sources.tables import Table
+from tracklake.sources.tables import MARKERS, Table
 
 FETCHED_LISTS = schema_of(
     request_id=schemas.LONG,
@@ -22,13 +22,16 @@ REJECTED_LINES = StructType([*schemas.FEATURE_CSV_LINES, *schema_of(fault=STRING
 
 
 class Lake:
-    """The raw tables, the logs of what was loaded into them, and the stage of landing files."""
+    """The raw tables, the logs of what was loaded into them, and the stage of landing files.
 
-    def __init__(self, spark: SparkSession, root: str, stage: str | None = None):
+    The tracks are laid out ``by_day``, so that the daily jobs and repairs touch only the days that they need.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, stage: str | None = None, by_day: bool = True):
         self.spark = spark
         self.root = str(root)
         self.stage = str(stage or self.path("stage"))
-        self.top_tracks = Table(spark, self.path("raw/top_tracks"), schemas.TOP_TRACKS, dated_by="loaded_at")
+        self.top_tracks = Table(spark, self.path("raw/top_tracks"), schemas.TOP_TRACKS, "loaded_at" if by_day else None)
         self.audio_features = Table(spark, self.path("raw/audio_features"), schemas.AUDIO_FEATURES)
         self.list_responses = Table(spark, self.path("raw/list_responses"), FETCHED_LISTS)
         self.feature_responses = Table(spark, self.path("raw/feature_responses"), schemas.FEATURE_RESPONSES)
@@ -38,9 +41,12 @@ class Lake:
         self.rejected_lines = Table(spark, self.path("quarantine/csv_lines"), REJECTED_LINES)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared working folder, for a run that must leave its sources as they are."""
-        return cls(spark, scratch_folder(spark, "lake"))
+    def scratch(cls, spark: SparkSession, by_day: bool = False) -> "Lake":
+        """An empty lake in the shared working folder, for a run that must leave its sources as they are.
+
+        Tracks that are read once and in full gain nothing from the shuffle that lays them out by day.
+        """
+        return cls(spark, scratch_folder(spark, "lake"), by_day=by_day)
 
     @staticmethod
     def lies_at(spark: SparkSession, folder: str) -> bool:
@@ -63,6 +69,11 @@ class Lake:
             raise ValueError(f"A lake has no source {name!r}; its sources are {', '.join(raw)}.")
         return raw[name].read()
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables that later changes have replaced. No job removes them."""
+        paths = [markers.rpartition("/")[0] for markers in files.matching(self.spark, self.root, f"*/*/{MARKERS}")]
+        return [folder for path in paths for folder in Table(self.spark, path, StructType()).superseded_folders()]
+
 
 def confirmed_entries(log: Table, target: Table) -> DataFrame:
     """The entries of a log whose load reached the target table.
@@ -71,4 +82,4 @@ def confirmed_entries(log: Table, target: Table) -> DataFrame:
     entries never count. Entries without a label, such as an imported history, always count.
     """
     loaded = target.labels()
-    return log.read([change.path for change in log.changes() if not change.label or change.label in loaded])
+    return log.rows_of(*(change for change in log.changes() if not change.label or change.label in loaded))

@@ -65,7 +65,8 @@ def read_manifest(spark: SparkSession, stage: str) -> DataFrame:
         .parquet(files.literal(files.child(stage, LANDING_PREFIX)))
         .groupBy(token)
         .agg(F.count("*").alias("row_count"), F.count_distinct("listener_id").alias("listeners"))
-        .select(parse_token(token).alias("snapshot_at"), landing_key(token).alias("landing_key"), "row_count", "listeners")
+        .withColumns({"snapshot_at": parse_token(token), "landing_key": landing_key(token)})
+        .select("snapshot_at", "landing_key", "row_count", "listeners")
     )
 
 

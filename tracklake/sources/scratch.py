@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER_SETTING = "spark.tracklake.runFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +26,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that no other run uses."""
-    return files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    parent = spark.conf.get(_RUN_FOLDER_SETTING, None) or shared_folder(spark)
+    return files.child(parent, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Keep the working files of a block in one new folder, which is removed at its end.
+
+    A report's frame may read such files, so write or show it inside the block.
+    """
+    if spark.conf.get(_RUN_FOLDER_SETTING, None):
+        raise RuntimeError("The session already has a working space.")
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        spark.conf.set(_RUN_FOLDER_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_RUN_FOLDER_SETTING)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

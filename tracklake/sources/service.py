@@ -8,57 +8,51 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tracklake.functions.calls import THROTTLED
+from tracklake.functions.calls import THROTTLED, TOKEN_REFUSED
+from tracklake.functions.times import utc_now
 from tracklake.schemas import ANSWER_TYPES, schema_of
+from tracklake.sources.tokens import RenewingTokens, TokenRefused, Tokens, environment_token
 from tracklake.sources.transports import Answer, Call, HttpTransport, Transport
 
 URL_VARIABLE = "TRACKLAKE_SERVICE_URL"
-TOKEN_VARIABLE = "TRACKLAKE_ACCESS_TOKEN"
-TOKEN_FOLDER_VARIABLE = "TRACKLAKE_TOKEN_FOLDER"
+TOKEN_URL_VARIABLE = "TRACKLAKE_TOKEN_URL"
 RATE_VARIABLE = "TRACKLAKE_CALLS_PER_SECOND"
+IN_FLIGHT_VARIABLE = "TRACKLAKE_CALLS_IN_FLIGHT"
+
+# A live fetch stores its answers about this often, so that a stop or a lost executor repeats few calls.
+SECONDS_PER_WRITE = 900
 
 # The service's two endpoints, below its base URL.
 LIST_PATH = "me/top/tracks"
 FEATURES_PATH = "audio-features"
 
 _ROWS_PER_BATCH = 500
-_ANSWER_ARROW_TYPES = {"fetched_at": pa.timestamp("us"), "status": pa.int32(), "body": pa.string(), "error": pa.string()}
-
-Tokens = Callable[[int | None], str | None]
-"""Gives a listener's access token, or the application's for ``None``. It runs on the executors."""
+_ANSWER_SCHEMA = pa.schema(
+    {"fetched_at": pa.timestamp("us"), "status": pa.int32(), "body": pa.string(), "error": pa.string()}
+)
 
 Endpoint = Callable[[Mapping], tuple[str, dict]]
 
 
-def environment_token(listener_id: int | None) -> str | None:
-    """A token from the executor's own environment, so that it is in no row, plan or log.
-
-    With a token folder, a listener's token is the file named by their id. It is read for every call, so
-    whatever renews the files needs no restart. Otherwise there is one token for all calls.
-    """
-    folder = os.environ.get(TOKEN_FOLDER_VARIABLE)
-    if folder is None or listener_id is None:
-        return os.environ.get(TOKEN_VARIABLE)
-    file = Path(folder, str(listener_id))
-    return file.read_text().strip() if file.exists() else None
-
-
 @dataclass(frozen=True)
 class Limits:
-    """What the service allows. ``calls_per_second`` is shared evenly by the ``max_in_flight`` tasks."""
+    """What the service allows. ``calls_per_second`` is shared evenly by the ``max_in_flight`` tasks.
+
+    With ``calls_per_write`` a long fetch is stored in instalments of about that size, and otherwise at its end.
+    """
 
     max_in_flight: int = 8
     timeout: float = 10.0
     calls_per_second: float | None = None
     throttle_retries: int = 0
     max_wait: float = 120.0
+    calls_per_write: int | None = None
 
 
 class PacedSender:
@@ -94,17 +88,17 @@ def _features_endpoint(row: Mapping) -> tuple[str, dict]:
 def _call_all(
     batches: Iterator[pa.RecordBatch], send: PacedSender, endpoint: Endpoint, tokens: Tokens, columns: list[str]
 ) -> Iterator[pa.RecordBatch]:
+    def call(row: Mapping) -> Answer:
+        try:
+            return send(Call(*endpoint(row), send.limits.timeout, tokens(row.get("listener_id")), row))
+        except TokenRefused:
+            return Answer(utc_now(), error=TOKEN_REFUSED)
+
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
             rows = batch.slice(start, _ROWS_PER_BATCH)
-            answers = [
-                send(Call(*endpoint(row), send.limits.timeout, tokens(row.get("listener_id")), row))
-                for row in rows.to_pylist()
-            ]
-            answered = rows.select(columns)
-            for name, arrow_type in _ANSWER_ARROW_TYPES.items():
-                answered = answered.append_column(name, pa.array([getattr(a, name) for a in answers], arrow_type))
-            yield answered
+            answers = pa.RecordBatch.from_pylist([vars(call(row)) for row in rows.to_pylist()], _ANSWER_SCHEMA)
+            yield pa.record_batch(rows.select(columns).columns + answers.columns, columns + _ANSWER_SCHEMA.names)
 
 
 @dataclass(frozen=True)
@@ -117,11 +111,22 @@ class ServiceClient:
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "ServiceClient":
-        """A client of the live service that keeps to its rate limit and waits when it is throttled."""
+        """A client of the live service that keeps to its rate limit and waits when it is throttled.
+
+        If a token URL is set, the executors' tokens are refresh tokens and are traded there.
+        """
         if URL_VARIABLE not in environment:
             raise ValueError(f"Set {URL_VARIABLE} to the service's base URL.")
-        limits = Limits(calls_per_second=float(environment.get(RATE_VARIABLE, 10)), throttle_retries=3)
-        return cls(HttpTransport(environment[URL_VARIABLE]), limits)
+        rate = float(environment.get(RATE_VARIABLE, 10))
+        limits = Limits(
+            max_in_flight=int(environment.get(IN_FLIGHT_VARIABLE, Limits.max_in_flight)),
+            calls_per_second=rate,
+            throttle_retries=3,
+            calls_per_write=round(rate * SECONDS_PER_WRITE),
+        )
+        token_url = environment.get(TOKEN_URL_VARIABLE)
+        tokens = RenewingTokens(token_url) if token_url else environment_token
+        return cls(HttpTransport(environment[URL_VARIABLE]), limits, tokens)
 
     def fetch_lists(self, requests: DataFrame) -> DataFrame:
         """One call per request, with its ``time_range`` and ``list_limit`` and its listener's token."""

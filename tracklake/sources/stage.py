@@ -1,14 +1,14 @@
 """Reading the stage: Parquet files in nested folders, dated by their paths.
 
 Writers that infer types per file store ``popularity`` as an integer in one file and as a double in the
-next, and one Spark scan cannot read both. So the executors read the files' footers, and each distinct
+next, and one Spark scan cannot read both. So the files' footers are read first, and each distinct
 layout gets a scan of its own. As everywhere in Hadoop, names that start with ``_`` or ``.`` are
 unfinished writes and are not seen.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from string import punctuation
 from urllib.parse import quote
@@ -31,6 +31,9 @@ from tracklake.sources.tables import empty_frame
 STAGED_SUFFIX = ".parquet"
 MAX_BROADCAST_FILES = 100_000
 
+# Up to this many footers are read on the spot, which is quicker than starting a job for them.
+MAX_DIRECT_FOOTERS = 256
+
 _LISTING = schema_of(uri=STRING, file_path=STRING)
 _FOOTERS = schema_of(uri=STRING, file_path=STRING, layout=STRING, error=STRING)
 
@@ -80,15 +83,20 @@ def _footer(uri: str) -> dict[str, str | None]:
     return {"layout": ",".join(sorted(f"{field.name} {field.type}" for field in stored)), "error": None}
 
 
-def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([(name, pa.string()) for name in _FOOTERS.names])
-    for batch in batches:
-        yield pa.RecordBatch.from_pylist([file | _footer(file["uri"]) for file in batch.to_pylist()], schema)
+def _with_footers(listed: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    # Reading a footer is mostly waiting for the store.
+    with ThreadPoolExecutor(8) as pool:
+        inspected = list(pool.map(lambda file: file | _footer(file["uri"]), listed.to_pylist()))
+    return pa.RecordBatch.from_pylist(inspected, pa.schema([(name, pa.string()) for name in _FOOTERS.names]))
 
 
-def inspect_files(listed: DataFrame) -> DataFrame:
+def inspect_files(listed: DataFrame, max_direct: int = MAX_DIRECT_FOOTERS) -> DataFrame:
     """Add to listed files their column ``layout``, the ``error`` that makes them unreadable, and their time."""
-    return with_snapshot_time(spread(listed.select(_LISTING.names), ["uri"]).mapInArrow(_read_footers, _FOOTERS))
+    listed = listed.select(_LISTING.names)
+    first = listed.limit(max_direct + 1).toArrow()
+    if first.num_rows <= max_direct:
+        return with_snapshot_time(listed.sparkSession.createDataFrame(pa.table(_with_footers(first))))
+    return with_snapshot_time(spread(listed, ["uri"]).mapInArrow(partial(map, _with_footers), _FOOTERS))
 
 
 def _read_layout(spark: SparkSession, paths: list[str]) -> DataFrame:

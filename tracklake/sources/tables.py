@@ -1,13 +1,14 @@
 """Parquet tables that a stopped job cannot leave half written.
 
-Every change is one ordinary Spark write into a new numbered folder, followed by an empty marker file.
-Readers see marked folders only, so a change is there wholly or not at all, on object stores too. Nothing
-is renamed or deleted: a reader that started earlier keeps its files. A table has one writer at a time.
+Every change is one ordinary Spark write into a new folder, followed by an empty marker file. Readers see
+marked folders only, so a change is there wholly or not at all, on object stores too. Nothing is renamed or
+deleted: a reader that started earlier keeps its files. A table has one writer at a time.
 
-    top_tracks/change=00000001.replace./load_date=2025-03-01/part-....parquet
-    top_tracks/change=00000002.append.<label>/load_date=2025-03-02/part-....parquet
+    top_tracks/_changes/00000002.append.<attempt>.<label>
+    top_tracks/change=00000002.append.<attempt>.<label>/load_date=2025-03-02/part-....parquet
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,15 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from tracklake.functions.times import day_of
-from tracklake.schemas import STRING
+from tracklake.schemas import DAY_COLUMN, STRING
 from tracklake.sources import files
 from tracklake.sources.scratch import cached
 
 APPEND, REPLACE, REPLACE_DAYS = "append", "replace", "days"
-DAY_COLUMN = "load_date"
+MARKERS = "_changes"
 
 _CHANGE_COLUMN = "change"
-_MARKER = "_COMMITTED"
+
+Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -38,16 +40,10 @@ class Change:
     kind: str
     label: str
 
-    @classmethod
-    def at(cls, path: str) -> "Change":
-        """The change that a folder holds."""
-        number, kind, label = path.rpartition(f"/{_CHANGE_COLUMN}=")[2].split(".", 2)
-        return cls(path, int(number), kind, label)
-
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to have no rows."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 class Table:
@@ -59,10 +55,9 @@ class Table:
         self.schema = schema
         self.dated_by = dated_by
 
-    def changes(self) -> list[Change]:
-        """The finished changes, oldest first."""
-        markers = files.matching(self.spark, self.path, f"{_CHANGE_COLUMN}=*/{_MARKER}")
-        return [Change.at(marker.rpartition("/")[0]) for marker in markers]
+    def changes(self, label: str = "*") -> list[Change]:
+        """The finished changes, oldest first: all, or those whose label matches a glob pattern."""
+        return [self._change(name) for name in files.names(self.spark, self._marker(), f"[0-9]*.*.*.{label}")]
 
     def labels(self) -> set[str]:
         """The labels of all finished changes."""
@@ -77,50 +72,67 @@ class Table:
             return [change.path for change in changes]
         by_day: dict[str, list[str]] = {}
         for change in changes:
-            for folder in files.matching(self.spark, change.path, f"{DAY_COLUMN}=*"):
-                day = folder.rpartition("=")[2]
+            for day in files.names(self.spark, change.path, f"{DAY_COLUMN}=*"):
                 earlier = [] if change.kind == REPLACE_DAYS else by_day.get(day, [])
-                by_day[day] = [*earlier, folder]
+                by_day[day] = [*earlier, files.child(change.path, day)]
         return [folder for folders in by_day.values() for folder in folders]
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The current rows, or those of the given folders. Later changes do not alter the frame."""
-        return self._scan(self.live_folders() if folders is None else folders).select(self.schema.names)
+    def superseded_folders(self) -> list[str]:
+        """The folders of finished changes that hold no current row. They may be removed once nobody reads them."""
+        live = {folder.partition(f"/{DAY_COLUMN}=")[0] for folder in self.live_folders()}
+        unused = [change.path for change in self.changes() if change.path not in live]
+        return [path for path in unused if files.exists(self.spark, path)]
+
+    def read(self) -> DataFrame:
+        """The current rows. Later changes do not alter the frame."""
+        return self._scan(self.live_folders()).select(self.schema.names)
 
     def read_dated(self) -> DataFrame:
-        """The current rows with their ``load_date``. A filter on it skips the other days' files."""
-        return self._scan(self.live_folders()).select(*self.schema.names, DAY_COLUMN)
+        """The current rows, with ``load_date`` if the table is laid out by it. A filter on it skips files."""
+        return self._scan(self.live_folders()).drop(_CHANGE_COLUMN)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add rows, bound to the columns by name, and return them as stored."""
+    def read_after(self, number: int) -> DataFrame:
+        """The current rows that were written after the change with the given number."""
+        later = tuple(change.path for change in self.changes() if change.number > number)
+        return self._scan([path for path in self.live_folders() if path.startswith(later)]).select(self.schema.names)
+
+    def rows_of(self, *changes: Change) -> DataFrame:
+        """The rows that some changes wrote, as stored."""
+        return self._scan([change.path for change in changes]).select(self.schema.names)
+
+    def append(self, rows: DataFrame, label: str = "") -> Change:
+        """Add rows, bound to the columns by name."""
         return self._commit(rows, APPEND, label)
 
-    def replace(self, rows: DataFrame, label: str = "", check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "", check: Check | None = None) -> Change:
         """Replace all rows. ``check`` sees the new rows as stored and may raise to keep the old ones."""
         return self._commit(rows, REPLACE, label, check)
 
-    def replace_days(self, rows: DataFrame) -> DataFrame:
+    def replace_days(self, rows: DataFrame, check: Check | None = None) -> Change:
         """Replace the days that occur in ``rows``, all at once. The other days keep their files."""
         if not self.dated_by:
             raise ValueError(f"{self.path} is not laid out by day.")
-        return self._commit(rows, REPLACE_DAYS, "")
-
-    def _commit(
-        self, rows: DataFrame, kind: str, label: str, check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
-        attempts = files.matching(self.spark, self.path, f"{_CHANGE_COLUMN}=*")
-        number = Change.at(attempts[-1]).number + 1 if attempts else 1
-        folder = files.child(self.path, f"{_CHANGE_COLUMN}={number:08d}.{kind}.{label}")
+        return self._commit(rows, REPLACE_DAYS, "", check)
+
+    def _marker(self, *name: str) -> str:
+        return files.child(self.path, MARKERS, *name)
+
+    def _change(self, name: str) -> Change:
+        number, kind, _, label = name.split(".", 3)
+        return Change(files.child(self.path, f"{_CHANGE_COLUMN}={name}"), int(number), kind, label)
+
+    def _commit(self, rows: DataFrame, kind: str, label: str, check: Check | None = None) -> Change:
+        name = f"{len(self.changes()) + 1:08d}.{kind}.{uuid.uuid4().hex[:8]}.{label}"
+        change = self._change(name)
         rows = rows.select(self.schema.names).to(self.schema.toNullable())
         if self.dated_by:
             # Rebalancing gives a quiet day one file and splits a heavy day over many tasks.
             rows = rows.withColumn(DAY_COLUMN, day_of(self.dated_by)).hint("rebalance", DAY_COLUMN)
-        rows.write.parquet(folder, partitionBy=DAY_COLUMN if self.dated_by else None)
-        stored = self._scan([folder]).select(self.schema.names)
+        rows.write.parquet(change.path, partitionBy=DAY_COLUMN if self.dated_by else None)
         if check:
-            check(stored)
-        files.touch(self.spark, files.child(folder, _MARKER))
-        return stored
+            check(self.rows_of(change))
+        files.touch(self.spark, self._marker(name))
+        return change
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         day = [StructField(DAY_COLUMN, DateType())] if self.dated_by else []
@@ -142,24 +154,27 @@ class KeyedTable(Table):
         self.key = list(key)
         self.fold_after = fold_after
 
-    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The newest rows of every key."""
-        folders = self.live_folders() if folders is None else folders
-        return self._newest(self._scan(folders), folders)
+        folders = self.live_folders()
+        rows = self._scan(folders)
+        return (_having(rows, self._last_changes(rows)) if len(folders) > 1 else rows).select(self.schema.names)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The newest rows of the keys that occur in ``wanted``."""
         folders = self.live_folders()
-        return self._newest(_having(self._scan(folders), wanted.select(self.key).distinct()), folders)
+        rows = self._scan(folders)
+        found = _having(rows, wanted.select(self.key).distinct())
+        return (_having(rows, self._last_changes(found)) if len(folders) > 1 else found).select(self.schema.names)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Insert the new keys in ``rows``, replace all rows of the known ones, and return ``rows`` as stored."""
-        stored = self.append(rows, label)
+    def upsert(self, rows: DataFrame, label: str = "") -> Change:
+        """Insert the new keys in ``rows`` and replace all rows of the known ones."""
+        change = self.append(rows, label)
         if len(self.live_folders()) > self.fold_after:
             self.replace(self.read())
-        return stored
+        return change
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> Change:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
         ``combine`` reduces rows of the table's schema key by key, and must accept its own output. It is
@@ -167,15 +182,17 @@ class KeyedTable(Table):
         """
         batch = combine(rows.select(self.schema.names))
         if not self.changes():
-            self.upsert(batch, label)
-            return
+            return self.upsert(batch, label)
         with cached(batch):
-            self.upsert(combine(batch.unionByName(self.read_keys(batch))), label)
+            return self.upsert(combine(batch.unionByName(self.read_keys(batch))), label)
 
-    def _newest(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
-        if len(folders) > 1:
-            rows = _having(rows, rows.groupBy(self.key).agg(F.max(_CHANGE_COLUMN).alias(_CHANGE_COLUMN)))
-        return rows.select(self.schema.names)
+    def _last_changes(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(F.max(_CHANGE_COLUMN).alias(_CHANGE_COLUMN))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        # The greatest number is found by hashing; the greatest name would need a sort.
+        number = F.substring_index(_CHANGE_COLUMN, ".", 1).cast("long")
+        return super()._scan(folders).withColumn(_CHANGE_COLUMN, number)
 
 
 def _having(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ import requests
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.functions.calls import NO_RESPONSE
 from tracklake.functions.times import utc_now
 from tracklake.operators.ranking import greatest_row
 from tracklake.schemas import ANSWER_TYPES
 
-NO_RESPONSE = "no_response"
-
 
 @dataclass(frozen=True)
 class Call:

@@ -28,8 +28,8 @@ STATE_SETTINGS = {
 def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in a folder, with the declared schema of the source ``name``."""
     # By default the file source skips a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema(source_schema(name)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.parquet(str(folder))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(source_schema(name)).parquet(str(folder))
 
 
 def replay_source(
@@ -90,7 +90,7 @@ class StreamJob:
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in self.table.labels():
+        if self.table.changes(label):
             # The rows are stored, but the stream's state only advances if the batch is computed.
             batch.write.save(format="noop", mode="append")
         else:

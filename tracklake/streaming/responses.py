@@ -58,7 +58,7 @@ def ingest_job(lake: Lake, responses: DataFrame) -> StreamJob:
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            if label not in quarantine.labels():
+            if not quarantine.changes(label):
                 quarantine.append(rejected(batch), label)
             table.append(track_rows(batch), label)
 

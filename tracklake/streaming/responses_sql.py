@@ -24,10 +24,13 @@ FROM placed GROUP BY window_start
 
 STREAM_FAILURE_EPISODES = f"""
 WITH failed AS (
-    SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY listener_id ORDER BY fetched_at) + INTERVAL 36 HOURS AS starts
+    SELECT *,
+        fetched_at > lag(fetched_at) OVER (PARTITION BY listener_id ORDER BY fetched_at) + INTERVAL 36 HOURS AS starts
     FROM (SELECT DISTINCT * FROM list_responses) WHERE {_FAILED}
 ),
-numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY listener_id ORDER BY fetched_at) AS episode FROM failed)
+numbered AS (
+    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY listener_id ORDER BY fetched_at) AS episode FROM failed
+)
 SELECT listener_id, min(fetched_at) AS first_failed_at, max(fetched_at) AS last_failed_at,
        count(*) AS failures, count(*) FILTER (status IN (401, 403)) AS denied
 FROM numbered GROUP BY listener_id, episode
