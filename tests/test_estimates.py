@@ -51,7 +51,7 @@ def test_within_bounds_when_the_sketches_are_full(spark, tmp_path, query):
 
 @pytest.mark.usefixtures("without_broadcast")
 def test_counted_quantiles_are_within_bounds_on_odd_rows(spark, odd_dir):
-    counted = quantiles.estimate_quantiles(*tracks_and_features(spark, odd_dir), few_feature_rows=0)
+    counted = quantiles.estimate_quantiles(*tracks_and_features(spark, odd_dir), pairs_per_row=0)
     error_bounds.check_quantiles(counted, odd_dir)
 
 

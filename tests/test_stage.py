@@ -48,9 +48,9 @@ def test_many_footers_are_read_by_a_job_with_the_same_outcome(spark, lake):
     stage_file(lake.stage, "é.parquet", track_id=["b"], popularity=[1.5])
     # A made-up file that is no Parquet.
     Path(lake.stage, "broken.parquet").write_text("cut off")
-    listed = list_files(spark, lake.stage, STAGED_SUFFIX)
-    by_job = inspect_files(listed, max_direct=2)
-    assert_rows(by_job, rows_of(inspect_files(listed)))
+    listed = list_files(spark, lake.stage, STAGED_SUFFIX).toArrow()
+    by_job = inspect_files(spark, listed, max_direct=2)
+    assert_rows(by_job, rows_of(inspect_files(spark, listed)))
     assert by_job.select("layout").distinct().count() == 3
 
 
@@ -125,3 +125,15 @@ def test_a_stopped_load_neither_loses_nor_repeats_a_file(lake, table):
     load_stage(lake)
     load_stage(lake)
     assert_rows(loaded(lake), [("a", T1), ("b", T2)])
+
+
+def test_a_large_stage_is_read_and_loaded_whole_in_instalments(spark, lake):
+    names = [f"t{number}" for number in range(8)]
+    for name in names:
+        stage_file(lake.stage, f"{name}.parquet", track_id=[name])
+    assert_rows(scan_stage(spark, lake.stage, files_per_instalment=4).select("track_id"), zip(names))
+    stage_file(lake.stage, UNREAL, track_id=["unreal"])
+    report = load_stage(lake, files_per_instalment=4)
+    assert (report.files, report.rows, list(report.failed_files)) == (8, 8, [UNREAL])
+    assert len(lake.top_tracks.changes()) > 1
+    assert_rows(lake.top_tracks.read().select("track_id"), zip(names))

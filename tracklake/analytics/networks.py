@@ -7,7 +7,7 @@ from tracklake.functions.text import split_artists
 from tracklake.operators.features import absent_from, track_ids
 from tracklake.operators.graphs import connected_components, page_rank
 from tracklake.operators.joins import lookup_join
-from tracklake.operators.names import NAME, normal_names
+from tracklake.operators.names import NAME, normal_names, spellings
 from tracklake.operators.ranking import greatest_row
 from tracklake.schemas import FEATURES
 from tracklake.sources.catalog import read_source, tracks_and_features
@@ -20,13 +20,13 @@ def group_recordings(tracks: DataFrame) -> DataFrame:
     The ids of one name are linked to the first of them, not to each other, so a common name costs one edge
     per id.
     """
-    spellings = materialize(tracks.dropna(subset="track_id").select("track_id", *NAME).distinct())
-    names = materialize(normal_names(spellings).withColumnRenamed("track_id", "node"))
+    spelled = spellings(tracks)
+    names = materialize(normal_names(spelled).withColumnRenamed("track_id", "node"))
     first_ids = names.groupBy(*NAME).agg(F.min("node").alias("neighbour"))
     linked = connected_components(lookup_join(names, first_ids, NAME)).toDF("track_id", "recording_id")
 
     sizes = linked.groupBy("recording_id").agg((F.count("*") + 1).alias("group_size"))
-    firsts = track_ids(spellings).join(linked, "track_id", "left_anti").withColumn("recording_id", F.col("track_id"))
+    firsts = absent_from(track_ids(spelled), linked).withColumn("recording_id", F.col("track_id"))
     grouped = lookup_join(linked.unionByName(firsts), sizes, "recording_id", "left").fillna(1, "group_size")
     return grouped.select("track_id", "recording_id", "group_size")
 

@@ -1,7 +1,7 @@
 """Quantiles of the profile's measures per snapshot, over the same pairs of rows that the profile averages.
 
 As a rule every task sketches its pairs, and only the sketches are shuffled. A sketch takes no weights, so a
-track with very many feature rows would multiply its listings. Then values are counted instead, and the
+hit with very many feature rows would give it too many pairs. Then values are counted instead, and the
 quantiles are read exactly from the running counts.
 """
 
@@ -18,7 +18,9 @@ from tracklake.sources.catalog import tracks_and_features
 from tracklake.sources.scratch import materialize
 
 PERCENTS = (5, 25, 50, 75, 95)
-FEW_FEATURE_ROWS = 32
+
+# Up to this many pairs per track row, sketching them is cheaper than counting values.
+MAX_PAIRS_PER_ROW = 16
 
 
 def _finite(names: Sequence[str]) -> list[Column]:
@@ -64,16 +66,26 @@ def _counted(tracks: DataFrame, features: DataFrame, percents: Sequence[int]) ->
     return ranked.groupBy(keys).agg(estimates.alias("estimates"), F.max("rank_total").alias("value_count"))
 
 
+def _pairs_are_few(tracks: DataFrame, features: DataFrame, pairs_per_row: int) -> bool:
+    """Whether pairing multiplies the rows by about ``pairs_per_row`` at most. As a rule the features alone tell."""
+    repeated = features.groupBy("track_id").agg(F.count("*").alias("k")).where(F.col("k") > pairs_per_row)
+    if repeated.isEmpty():
+        return True
+    listed = tracks.groupBy("track_id").count().join(repeated, "track_id", "left")
+    pairs, rows = listed.agg(F.sum(F.col("count") * F.col("k").cast("double")), F.sum("count")).first()
+    return pairs is None or pairs <= pairs_per_row * rows
+
+
 def estimate_quantiles(
     tracks: DataFrame,
     features: DataFrame,
     percents: Sequence[int] = PERCENTS,
     rank_error: float = 0.002,
-    few_feature_rows: int = FEW_FEATURE_ROWS,
+    pairs_per_row: int = MAX_PAIRS_PER_ROW,
 ) -> DataFrame:
     """One row per snapshot, measure and percent: one of the group's finite values, within ``rank_error`` of rank."""
     features = features.dropna(subset="track_id").select("track_id", *_finite(PROFILE_FEATURES))
-    if features.groupBy("track_id").count().where(F.col("count") > few_feature_rows).isEmpty():
+    if _pairs_are_few(tracks, features, pairs_per_row):
         summaries = _sketched(tracks, features, percents, rank_error)
     else:
         summaries = _counted(tracks, features, percents)

@@ -40,7 +40,10 @@ def week_of(time: str) -> Column:
 
 def format_token(time: Column) -> Column:
     """A time as yyyyMMdd_HHmmss; fractions of a second are cut off."""
-    return F.translate(F.substring(time.cast("string"), 1, 19), " -:", "_")
+    day = time.cast("date")
+    date_digits = F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
+    time_digits = F.hour(time) * 10_000 + F.minute(time) * 100 + F.second(time)
+    return F.concat(F.lpad(date_digits.cast("string"), 8, "0"), F.lit("_"), F.lpad(time_digits.cast("string"), 6, "0"))
 
 
 def find_token(path: Column) -> Column:

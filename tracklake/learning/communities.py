@@ -34,17 +34,21 @@ def _track_voices(by_listener: SkewedRows, members: DataFrame, links: int) -> Da
 
 
 def _move_listeners(by_track: SkewedRows, members: DataFrame, voices: DataFrame) -> DataFrame:
+    """Each listener in the community with the most support, and the community that they ``left`` for it."""
+    # A listener's own community enters as an offer without a voice, marked by their number of links.
+    memberships = members.select("listener_id", "links", F.col("community").alias("offered"))
     heard = (
         by_track.join(voices)
+        .unionByName(memberships, allowMissingColumns=True)
         .groupBy("listener_id", "offered")
-        .agg(F.sum("excess").alias("support"), F.sum(1 / F.col("audience")).alias("echo"))
+        .agg(F.sum("excess").alias("support"), F.sum(1 / F.col("audience")).alias("echo"), F.max("links").alias("own"))
     )
-    own_part = F.when(F.col("offered") == F.col("community"), (1 - OWN_ECHO) * F.col("echo")).otherwise(0)
+    is_own = F.col("own").isNotNull()
+    own_part = F.when(is_own, (1 - OWN_ECHO) * F.col("echo")).otherwise(0)
     # Sums of doubles differ in their last bits from run to run; that must not decide a tie.
-    order = [F.round(F.col("support") - own_part, 9).alias("support"), F.xxhash64("offered").alias("draw"), "offered"]
-    chosen = greatest_row(members.join(heard, "listener_id", "left"), ["listener_id", "links", "community"], order)
-    joined = F.coalesce("offered", "community")
-    return chosen.select("listener_id", "links", joined.alias("community"), F.col("community").alias("left"))
+    best = F.max(F.struct(F.round(F.col("support") - own_part, 9), F.xxhash64("offered"), "offered"))
+    left = F.max(F.when(is_own, F.col("offered"))).alias("left")
+    return heard.groupBy("listener_id").agg(F.max("own").alias("links"), best["offered"].alias("community"), left)
 
 
 def listener_communities(listed: DataFrame, max_steps: int = 8, settled_share: float = 0.05) -> DataFrame:

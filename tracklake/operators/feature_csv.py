@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tracklake.functions.csv_cells import cell_number, split_cells
 from tracklake.functions.text import ARTIST_SEPARATOR
 from tracklake.operators.columns import with_column_once
-from tracklake.operators.features import absent_from, track_ids
+from tracklake.operators.features import track_ids
 from tracklake.operators.gaps import summarise_gaps
 from tracklake.operators.joins import lookup_join
-from tracklake.operators.names import NAME, normal_names
+from tracklake.operators.names import NAME, normal_names, spellings
 from tracklake.operators.ranking import greatest_row
 from tracklake.operators.responses import accepted, parse_features
 from tracklake.schemas import FEATURE_TYPES, FEATURES, UNIT_FEATURES
@@ -83,8 +83,8 @@ def match_by_name(tracks: DataFrame, lines: DataFrame) -> DataFrame:
     records = materialize(accepted_lines(lines).select("file_name", "line_no", "track_id", "track_name", credit))
     place = F.struct("file_name", "line_no", F.col("track_id").alias("csv_track_id"))
     lines_by_name = normal_names(records).groupBy(*NAME).agg(F.count("*").alias("lines"), F.min(place).alias("first"))
-    spellings = tracks.dropna(subset="track_id").select("track_id", *NAME).distinct()
-    wanted = materialize(normal_names(absent_from(spellings, records)).distinct())
+    unknown = lookup_join(spellings(tracks), track_ids(records), "track_id", "left_anti")
+    wanted = materialize(normal_names(unknown).distinct())
     return (
         lookup_join(wanted, lines_by_name, NAME)
         .groupBy("track_id")

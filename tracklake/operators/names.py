@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.functions.text import normalise
+from tracklake.sources.scratch import materialize
 
 NAME = ("track_name", "artists_name")
 
 
+def spellings(tracks: DataFrame) -> DataFrame:
+    """The distinct names under which each id was listed. The result is stored, and so cheap to read again."""
+    return materialize(tracks.dropna(subset="track_id").select("track_id", *NAME).distinct())
+
+
 def normal_names(rows: DataFrame) -> DataFrame:
     """The rows that have both a title and artists, with both in normal form."""
     named = rows.where((F.trim("track_name") != "") & (F.trim("artists_name") != ""))

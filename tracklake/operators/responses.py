@@ -53,11 +53,16 @@ def parse_lists(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
     return with_column_once(decode_lists(responses), "reason", reason).drop("document")
 
 
-def lists_to_store(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
-    """Each list response once: a sound one with its first ``limit`` items, any other with its reason and body."""
+def trim_lists(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
+    """What is stored of list responses: of a sound one its first ``limit`` items, of any other its reason and body."""
     is_sound = F.col("reason").isNull()
     kept = {"items": F.when(is_sound, F.slice("items", 1, limit)), "body": F.when(~is_sound, F.col("body"))}
-    return parse_lists(responses, limit).withColumns(kept).dropDuplicates(["request_id"])
+    return parse_lists(responses, limit).withColumns(kept)
+
+
+def lists_to_store(responses: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
+    """Each list response once, as :func:`trim_lists` leaves it."""
+    return trim_lists(responses, limit).dropDuplicates(["request_id"])
 
 
 def parse_features(responses: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that call the service. Every answer is stored before it is read, so no later step calls again."""
 
 import logging
-import math
 import os
 from dataclasses import dataclass
 from datetime import datetime
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.calls import NO_RESPONSE
 from tracklake.functions.times import time_literal
 from tracklake.operators.features import absent_from, track_ids
+from tracklake.operators.instalments import instalments
 from tracklake.operators.pending import find_pending
 from tracklake.operators.ranking import number_rows
 from tracklake.operators.responses import (
@@ -62,20 +62,11 @@ def plan_requests(
     return numbered.select((F.col("place") + first_id).alias("request_id"), "listener_id").withColumns(call)
 
 
-def _instalments(calls: DataFrame, key: str, size: int | None) -> list[DataFrame]:
-    """All calls, in parts of about ``size`` that are each stored before the next one starts."""
-    if not size:
-        return [calls]
-    calls = materialize(calls)
-    parts = math.ceil(calls.count() / size)
-    return [calls.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part) for part in range(parts)]
-
-
 def fetch_lists(lake: Lake, requests: DataFrame, client: ServiceClient) -> DataFrame:
     """Make the requests that have no stored outcome yet, and return their outcomes as stored."""
     stored = lake.list_responses
     unanswered = requests.drop("sent_at").join(stored.read(), "request_id", "left_anti")
-    parts = _instalments(unanswered, "request_id", client.limits.calls_per_write)
+    parts = instalments(unanswered, "request_id", client.limits.calls_per_write)
     return stored.rows_of(*(stored.append(client.fetch_lists(part)) for part in parts))
 
 
@@ -83,7 +74,7 @@ def fetch_features(lake: Lake, tracks: DataFrame, client: ServiceClient) -> Data
     """Look up each distinct track once, and return the outcomes as stored. Later fetches get greater ids."""
     stored, written = lake.feature_responses, []
     last_id, newest = 0, stored.read()
-    for part in _instalments(track_ids(tracks), "track_id", client.limits.calls_per_write):
+    for part in instalments(track_ids(tracks), "track_id", client.limits.calls_per_write):
         last_id = newest.agg(F.max("response_id")).first()[0] or last_id
         response_id = F.monotonically_increasing_id() + last_id + 1
         written.append(stored.append(client.fetch_features(part).withColumn("response_id", response_id)))

@@ -9,14 +9,17 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_literal, utc_now
 from tracklake.operators.feature_csv import parse_lines
 from tracklake.operators.features import track_ids
+from tracklake.operators.instalments import collected_instalments
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.stage_state import loaded_paths
+from tracklake.plans.steps import side_by_side
 from tracklake.schemas import FAILED, LOADED, TOP_TRACKS
 from tracklake.sources import stage
 from tracklake.sources.catalog import read_source
@@ -41,6 +44,14 @@ class LoadReport:
     failed_files: dict[str, str] = field(default_factory=dict)
     rejected_lines: int = 0
 
+    def __add__(self, other: "LoadReport") -> "LoadReport":
+        return LoadReport(
+            self.files + other.files,
+            self.rows + other.rows,
+            self.failed_files | other.failed_files,
+            self.rejected_lines + other.rejected_lines,
+        )
+
 
 def stamp(rows: DataFrame, load_time: datetime) -> DataFrame:
     """Give all rows the same ``loaded_at``."""
@@ -66,48 +77,52 @@ def waiting_files(lake: Lake) -> DataFrame:
     return listed.where(is_complete).join(done, "file_path", "left_anti")
 
 
-def load_stage(lake: Lake, load_time: datetime | None = None) -> LoadReport:
-    """Append every staged file that is not loaded yet to the tracks table.
-
-    Rows are dated from their file's path, or all with ``load_time`` if it is given. A file that cannot be
-    read, or whose path is needed and names no real time, fails alone and is tried again by the next load.
-    """
-    waiting = stage.inspect_files(waiting_files(lake))
+def _load_staged_files(lake: Lake, listed: pa.Table, load_time: datetime | None) -> LoadReport:
+    inspected = stage.inspect_files(lake.spark, listed)
     if load_time is None:
         unreal = F.when(stage.has_unreal_time(), "the path names no real time")
-        waiting = waiting.withColumn("error", F.coalesce("error", unreal))
-    manifest = waiting.toArrow()
-    if not manifest.num_rows:
-        return LoadReport()
-
-    attempts = manifest.select(["file_path", "error"])
-    failed = {file["file_path"]: file["error"] for file in attempts.drop_null().to_pylist()}
+        inspected = inspected.withColumn("error", F.coalesce("error", unreal))
+    manifest = inspected.toArrow()
+    failed, readable = stage.failed_files(manifest), manifest.filter(manifest["error"].is_null())
     for path, error in failed.items():
         log.warning("%s was not loaded: %s.", path, error)
-    entries = _history_entries(lake.spark.createDataFrame(attempts))
-    if len(failed) == manifest.num_rows:
+    entries = _history_entries(lake.spark.createDataFrame(manifest.select(["file_path", "error"])))
+    if not readable.num_rows:
         lake.load_history.append(entries)
         return LoadReport(failed_files=failed)
 
-    rows = stage.read_files(lake.spark, lake.stage, manifest)
+    rows = stage.read_files(lake.spark, lake.stage, readable)
     dated = rows.withColumnRenamed("snapshot_at", "loaded_at") if load_time is None else stamp(rows, load_time)
     label = uuid.uuid4().hex
     lake.load_history.append(entries, label)
-    return LoadReport(manifest.num_rows - len(failed), _append_counted(lake.top_tracks, dated, label), failed)
+    return LoadReport(readable.num_rows, _append_counted(lake.top_tracks, dated, label), failed)
+
+
+def load_stage(
+    lake: Lake, load_time: datetime | None = None, files_per_instalment: int = stage.FILES_PER_INSTALMENT
+) -> LoadReport:
+    """Append every staged file that is not loaded yet to the tracks table.
+
+    Rows are dated from their file's path, or all with ``load_time`` if it is given. A file that cannot be
+    read, or whose path is needed and names no real time, fails alone and is tried again by the next load.
+    """
+    parts = collected_instalments(waiting_files(lake), "file_path", files_per_instalment)
+    return sum((_load_staged_files(lake, listed, load_time) for listed in parts), LoadReport())
 
 
 def load_feature_csv(lake: Lake, folder: str, load_time: datetime, only_missing: bool = False) -> LoadReport:
     """Append the sound lines of every CSV file that is not loaded yet, and quarantine the other lines.
 
-    With ``only_missing`` the files are a fallback: only lines of tracks without any feature row are added.
+    With ``only_missing`` the files are a fallback: only lines of tracks that had no feature row before the
+    load are added. So that a stop cannot change which those are, all files are appended in one change.
     """
     done = loaded_paths(confirmed_entries(lake.csv_history, lake.audio_features))
-    listed = stage.list_files(lake.spark, folder, CSV_SUFFIX).select("file_path")
-    waiting = listed.join(done, "file_path", "left_anti").toArrow()
-    if not waiting.num_rows:
+    present = stage.list_files(lake.spark, folder, CSV_SUFFIX).select("file_path")
+    listed = present.join(done, "file_path", "left_anti").toArrow()
+    if not listed.num_rows:
         return LoadReport()
 
-    records = parse_lines(read_lines(lake.spark, folder, waiting["file_path"].to_pylist()))
+    records = parse_lines(read_lines(lake.spark, folder, listed["file_path"].to_pylist()))
     is_faulty = F.col("fault").isNotNull()
     records = materialize(records.withColumn("line", F.when(is_faulty, F.col("line"))).drop("track_name", "artists"))
     sound = records.where(~is_faulty)
@@ -116,13 +131,16 @@ def load_feature_csv(lake: Lake, folder: str, load_time: datetime, only_missing:
         sound = lookup_join(sound.dropna(subset="track_id"), known, "track_id", "left_anti")
 
     label = uuid.uuid4().hex
-    attempts = lake.spark.createDataFrame(waiting).withColumn("error", F.lit(None).cast("string"))
-    lake.csv_history.append(_history_entries(attempts), label)
-    rejected_lines = _append_counted(lake.rejected_lines, records.where(is_faulty), label)
+    attempts = lake.spark.createDataFrame(listed).withColumn("error", F.lit(None).cast("string"))
+    _, rejected_lines = side_by_side(
+        lake.spark,
+        lambda: lake.csv_history.append(_history_entries(attempts), label),
+        lambda: _append_counted(lake.rejected_lines, records.where(is_faulty), label),
+    )
     appended = _append_counted(lake.audio_features, stamp(sound, load_time), label)
     if rejected_lines:
         log.warning("%d CSV lines were set aside in %s.", rejected_lines, lake.rejected_lines.path)
-    return LoadReport(waiting.num_rows, appended, rejected_lines=rejected_lines)
+    return LoadReport(listed.num_rows, appended, rejected_lines=rejected_lines)
 
 
 def quarantined_lines(lake: Lake) -> DataFrame:

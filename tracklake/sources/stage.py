@@ -22,18 +22,33 @@ from pyspark.sql.types import IntegralType, StructField
 
 from tracklake.functions.numbers import round_to_long
 from tracklake.functions.times import find_token, parse_token
+from tracklake.operators.instalments import collected_instalments
 from tracklake.operators.joins import spread
-from tracklake.schemas import LANDING_FILE, STRING, schema_of
+from tracklake.schemas import INT, LANDING_FILE, LONG, STRING, TIME, schema_of
 from tracklake.sources import files
 from tracklake.sources.catalog import read_source
 from tracklake.sources.tables import empty_frame
 
 STAGED_SUFFIX = ".parquet"
-MAX_BROADCAST_FILES = 100_000
+
+# A larger stage is read and loaded in instalments of about this many files.
+FILES_PER_INSTALMENT = 50_000
 
 # Up to this many footers are read on the spot, which is quicker than starting a job for them.
 MAX_DIRECT_FOOTERS = 256
 
+STAGE_SCAN = schema_of(
+    file_path=STRING,
+    snapshot_token=STRING,
+    snapshot_at=TIME,
+    track_name=STRING,
+    track_id=STRING,
+    artists_name=STRING,
+    popularity=LONG,
+    listener_id=LONG,
+    list_rank=INT,
+)
+
 _LISTING = schema_of(uri=STRING, file_path=STRING)
 _FOOTERS = schema_of(uri=STRING, file_path=STRING, layout=STRING, error=STRING)
 
@@ -90,13 +105,13 @@ def _with_footers(listed: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(inspected, pa.schema([(name, pa.string()) for name in _FOOTERS.names]))
 
 
-def inspect_files(listed: DataFrame, max_direct: int = MAX_DIRECT_FOOTERS) -> DataFrame:
+def inspect_files(spark: SparkSession, listed: pa.Table, max_direct: int = MAX_DIRECT_FOOTERS) -> DataFrame:
     """Add to listed files their column ``layout``, the ``error`` that makes them unreadable, and their time."""
     listed = listed.select(_LISTING.names)
-    first = listed.limit(max_direct + 1).toArrow()
-    if first.num_rows <= max_direct:
-        return with_snapshot_time(listed.sparkSession.createDataFrame(pa.table(_with_footers(first))))
-    return with_snapshot_time(spread(listed, ["uri"]).mapInArrow(partial(map, _with_footers), _FOOTERS))
+    if listed.num_rows <= max_direct:
+        return with_snapshot_time(spark.createDataFrame(pa.table(_with_footers(listed))))
+    in_tasks = spread(spark.createDataFrame(listed), ["uri"])
+    return with_snapshot_time(in_tasks.mapInArrow(partial(map, _with_footers), _FOOTERS))
 
 
 def _read_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -106,39 +121,33 @@ def _read_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def read_files(spark: SparkSession, stage: str, manifest: pa.Table) -> DataFrame:
-    """The typed rows of the readable files in a manifest, each with its file's path and time.
+    """The typed rows of some readable files, each with its file's path and time.
 
-    ``manifest`` is the collected result of :func:`inspect_files`: one short row per file, no more than
-    Spark itself holds to plan a scan. Paths are parsed once per file there, not once per row.
+    ``manifest`` holds the result of :func:`inspect_files` for one instalment, so it has about
+    ``FILES_PER_INSTALMENT`` short rows at most. Paths are parsed once per file there, not once per row.
     """
     by_layout = defaultdict(list)
-    for file in manifest.select(["file_path", "layout", "error"]).to_pylist():
-        if file["error"] is None:
-            by_layout[file["layout"]].append(files.child(stage, file["file_path"]))
-    no_rows = empty_frame(spark, LANDING_FILE).withColumn("uri", F.lit(""))
-    rows = reduce(DataFrame.unionByName, map(partial(_read_layout, spark), by_layout.values()), no_rows)
-    origins = spark.createDataFrame(manifest.select(_LISTING.names))
-    origins = with_snapshot_time(F.broadcast(origins) if manifest.num_rows <= MAX_BROADCAST_FILES else origins)
-    return rows.join(origins, "uri", "left").drop("uri")
+    for file in manifest.select(["file_path", "layout"]).to_pylist():
+        by_layout[file["layout"]].append(files.child(stage, file["file_path"]))
+    rows = reduce(DataFrame.unionByName, map(partial(_read_layout, spark), by_layout.values()))
+    origins = with_snapshot_time(spark.createDataFrame(manifest.select(_LISTING.names)))
+    return rows.join(F.broadcast(origins), "uri", "left").select(STAGE_SCAN.names)
+
 
+def failed_files(manifest: pa.Table) -> dict[str, str]:
+    """The path and error of every file in a manifest that has an error."""
+    return {file["file_path"]: file["error"] for file in manifest.filter(manifest["error"].is_valid()).to_pylist()}
 
-def scan_stage(spark: SparkSession, stage: str) -> DataFrame:
+
+def scan_stage(spark: SparkSession, stage: str, files_per_instalment: int = FILES_PER_INSTALMENT) -> DataFrame:
     """All staged files as one typed table. Raises if one of them cannot be read."""
-    manifest = inspect_files(list_files(spark, stage, STAGED_SUFFIX)).toArrow()
-    unreadable = manifest.filter(manifest["error"].is_valid())["file_path"].to_pylist()
-    if unreadable:
-        raise ValueError(f"{len(unreadable)} staged files cannot be read, among them {unreadable[0]}.")
-    return read_files(spark, stage, manifest).select(
-        "file_path",
-        "snapshot_token",
-        "snapshot_at",
-        "track_name",
-        "track_id",
-        "artists_name",
-        "popularity",
-        "listener_id",
-        "list_rank",
-    )
+    rows = empty_frame(spark, STAGE_SCAN)
+    for listed in collected_instalments(list_files(spark, stage, STAGED_SUFFIX), "uri", files_per_instalment):
+        manifest = inspect_files(spark, listed).toArrow()
+        if unreadable := failed_files(manifest):
+            raise ValueError(f"{len(unreadable)} staged files cannot be read, among them {min(unreadable)}.")
+        rows = rows.unionByName(read_files(spark, stage, manifest))
+    return rows
 
 
 def staged_content(staged_rows: DataFrame) -> DataFrame:

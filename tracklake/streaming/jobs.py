@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,6 +51,21 @@ def replay_source(
     return read_stream(spark, folder, name, math.ceil(file_count / batches)).select(*columns)
 
 
+def first_deliveries(rows: DataFrame, key: str, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Each row of a stream once, however often and however far apart it is delivered. ``key`` is an integer id.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task. So every task first drops the copies
+    among its own rows. ``prepare`` runs between the two steps, to make the rows smaller for the shuffle.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    fewer = rows.mapInArrow(drop_copies, rows.schema)
+    return (prepare(fewer) if prepare else fewer).dropDuplicates([key])
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a moment those settings that the session leaves open. A starting query takes a copy."""

@@ -8,12 +8,12 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tracklake.functions.calls import DENIED, THROTTLED, call_failed
 from tracklake.functions.times import day_of
-from tracklake.operators.responses import lists_to_store, rejected, track_rows
+from tracklake.operators.responses import rejected, track_rows, trim_lists
 from tracklake.schemas import DOUBLE, INT, LIST_RESPONSES, LONG, STRING, TIME, schema_of
 from tracklake.sources.lake import Lake
 from tracklake.sources.scratch import cached
 from tracklake.sources.tables import KeyedTable, Table
-from tracklake.streaming.jobs import StreamJob, replay_source
+from tracklake.streaming.jobs import StreamJob, first_deliveries, replay_source
 
 # A failure continues an episode if it comes at most this long after the one before: a day and a half, so
 # that the failures of successive nightly runs belong together.
@@ -62,7 +62,7 @@ def ingest_job(lake: Lake, responses: DataFrame) -> StreamJob:
                 quarantine.append(rejected(batch), label)
             table.append(track_rows(batch), label)
 
-    return StreamJob(lists_to_store(responses), table, write)
+    return StreamJob(first_deliveries(responses, "request_id", trim_lists), table, write)
 
 
 def error_windows_job(
@@ -71,9 +71,9 @@ def error_windows_job(
     """Count feature lookups and their failures in sliding windows, and flag those in which most calls failed."""
     table = KeyedTable(lake.spark, lake.path("live/error_windows"), ERROR_WINDOWS, ["window_start"])
     failure_rate = F.col("failures") / F.col("calls")
+    calls = responses.select("response_id", "fetched_at", "status", call_failed().alias("failed"))
     windows = (
-        responses.select("response_id", "fetched_at", "status", call_failed().alias("failed"))
-        .dropDuplicates(["response_id"])
+        first_deliveries(calls, "response_id")
         .groupBy(F.window("fetched_at", length, slide))
         .agg(
             F.count("*").alias("calls"),
@@ -118,17 +118,13 @@ def join_episodes(episodes: DataFrame) -> DataFrame:
 def failure_episodes_job(lake: Lake, responses: DataFrame) -> StreamJob:
     """Group each listener's failed list fetches into episodes. A late failure can join two stored ones."""
     table = KeyedTable(lake.spark, lake.path("live/failure_episodes"), FAILURE_EPISODES, ["listener_id"])
-    single_failures = (
-        responses.where(call_failed())
-        .select(
-            "request_id",
-            "listener_id",
-            F.col("fetched_at").alias("first_failed_at"),
-            F.col("fetched_at").alias("last_failed_at"),
-            F.lit(1).alias("failures"),
-            F.when(F.col("status").isin(*DENIED), 1).otherwise(0).alias("denied"),
-        )
-        .dropDuplicates(["request_id"])
+    failed = responses.where(call_failed()).select("request_id", "listener_id", "fetched_at", "status")
+    single_failures = first_deliveries(failed, "request_id").select(
+        "listener_id",
+        F.col("fetched_at").alias("first_failed_at"),
+        F.col("fetched_at").alias("last_failed_at"),
+        F.lit(1).alias("failures"),
+        F.when(F.col("status").isin(*DENIED), 1).otherwise(0).alias("denied"),
     )
     return StreamJob(single_failures, table, lambda batch, label: table.merge(batch, join_episodes, label))
 
