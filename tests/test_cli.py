@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 
 from tests.building import T1, stage_file, track, write_rows
-from tests.comparing import assert_matches_sql, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tracklake import cli
 from tracklake.analytics import charts_sql
+from tracklake.operators import feature_csv, stage_state
 from tracklake.plans import ingest_sql, models
+from tracklake.schemas import SOURCE_SCHEMAS
+from tracklake.sources.lake import Lake
 
 
 @pytest.fixture
@@ -67,6 +70,20 @@ def test_a_report_runs_on_a_lake(run, spark, small_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "chart")), charts_sql.DAILY_TRACK_CHART, small_dir)
 
 
+def test_reports_see_a_lakes_own_files(run, spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    stage_file(lake.stage, "a_20250505_000001.parquet", track_id=["a"])
+    run("load", "--lake", lake.root)
+    assert feature_csv.csv_validation_report(spark, lake.root).isEmpty()
+    stage_file(lake.stage, "resent/a_20250505_000001.parquet", track_id=["a"])
+    Path(lake.csv_folder).mkdir()
+    Path(lake.csv_folder, "f.csv").write_text("track_id,energy\na,55\n")
+
+    assert_rows(stage_state.stage_load_reconciliation(spark, lake.root), [(T1, 1, 1, 0, 1, 1, 1, 0, 0)])
+    assert_rows(feature_csv.csv_validation_report(spark, lake.root), [("f.csv", 2, "out_of_range", "a")])
+    assert all(lake.source(name).columns == schema.names for name, schema in SOURCE_SCHEMAS.items())
+
+
 def test_a_stream_catches_up_and_ends(run, tmp_path):
     write_rows(tmp_path / "top_tracks.parquet" / "first.parquet", "top_tracks", [track("a")])
     outcome = run("stream", "current-lists", "--lake", tmp_path / "lake", "--sources", tmp_path)

@@ -20,16 +20,16 @@ def test_a_file_is_a_copy_only_if_it_has_the_same_rows_equally_often(spark):
     )
 
 
-def test_a_source_is_judged_by_how_far_it_is_behind_the_newest(spark):
+def test_a_source_is_rated_by_how_far_it_is_behind_the_newest(spark):
     tables = {
         "list_responses": [{"fetched_at": T3}],
         "top_tracks": [track("a", T3 - timedelta(hours=36)), track("a", None)],
         "feature_responses": [{"fetched_at": T3 - timedelta(hours=36.5)}],
         "audio_features": [],
     }
-    judged = quality.measure_freshness(lambda name: frame(spark, name, tables[name]))
+    rated = quality.measure_freshness(lambda name: frame(spark, name, tables[name]))
     assert_rows(
-        judged.drop("latest_at"),
+        rated.drop("latest_at"),
         [
             ("list_responses", 1, 0.0, "pass"),
             ("top_tracks", 2, 36.0, "pass"),

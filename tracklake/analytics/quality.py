@@ -135,8 +135,8 @@ def measure_freshness(
     one_per_source = reduce(DataFrame.unionByName, latest).agg(rows, F.max("latest_at").alias("newest"))
     behind = F.col("newest") - F.col("latest_at")
     status = F.when(behind <= F.lit(warn_after), "pass").when(behind <= F.lit(fail_after), "warn").otherwise("fail")
-    judged = {"hours_behind": behind.cast("decimal(24,6)").cast("double") / 3600, "status": status}
-    return one_per_source.select(F.inline("rows"), "newest").withColumns(judged).drop("newest")
+    rating = {"hours_behind": behind.cast("decimal(24,6)").cast("double") / 3600, "status": status}
+    return one_per_source.select(F.inline("rows"), "newest").withColumns(rating).drop("newest")
 
 
 def find_id_mismatches(tracks: DataFrame, features: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from tracklake.functions.times import utc_now
 from tracklake.operators.responses import DAILY_TIME_RANGE, LIST_LIMIT, LONGER_TIME_RANGES
 from tracklake.plans import daily, dimensions, fetch, ingest, load, maintenance, models
 from tracklake.reports import REPORTS
+from tracklake.schemas import source_schema
 from tracklake.session import build_session
 from tracklake.sources import files
-from tracklake.sources.catalog import read_source, source_path, source_schema
-from tracklake.sources.lake import Lake, confirmed_entries
+from tracklake.sources.catalog import read_source, source_path
+from tracklake.sources.lake import Lake
 from tracklake.sources.landing import export_snapshots
 from tracklake.sources.scratch import working_space
 from tracklake.sources.service import ServiceClient
@@ -50,7 +51,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 def _responses(lake: Lake, args: Namespace) -> DataFrame:
     if args.responses is None:
-        return lake.list_responses.read()
+        return lake.list_responses.read_dated()
     return lake.spark.read.schema(source_schema("list_responses")).parquet(args.responses)
 
 
@@ -101,7 +102,8 @@ def _load(spark: SparkSession, args: Namespace) -> dict:
 
 def _load_csv(spark: SparkSession, args: Namespace) -> dict:
     """Append the CSV files that are not loaded yet to the features table."""
-    return asdict(load.load_feature_csv(_lake(spark, args), args.csv, args.load_time, args.only_missing))
+    lake = _lake(spark, args)
+    return asdict(load.load_feature_csv(lake, args.csv or lake.csv_folder, args.load_time, args.only_missing))
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> dict:
@@ -126,7 +128,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> dict:
 def _daily(spark: SparkSession, args: Namespace) -> dict:
     """Ingest, add fallback features and rebuild all models."""
     lake = _lake(spark, args)
-    report = daily.run_daily(lake, _responses(lake, args), args.csv, args.load_time)
+    report = daily.run_daily(lake, _responses(lake, args), args.csv or lake.csv_folder, args.load_time)
     stored = {name: rows.count() for name, rows in report.models.items()}
     return {"tracks": asdict(report.tracks), "features": asdict(report.features), "models": stored}
 
@@ -161,8 +163,7 @@ def _repair(spark: SparkSession, args: Namespace) -> dict:
     """Load the waiting files, then replace every snapshot whose files are all still staged."""
     lake = _lake(spark, args)
     load.load_stage(lake)
-    history = confirmed_entries(lake.load_history, lake.top_tracks)
-    return {"days": maintenance.repair_snapshots(lake, scan_stage(spark, lake.stage), history)}
+    return {"days": maintenance.repair_snapshots(lake, scan_stage(spark, lake.stage), lake.source("load_history"))}
 
 
 def _export(spark: SparkSession, args: Namespace) -> dict:
@@ -209,7 +210,7 @@ _OPTIONS = {
     "--limit": {"type": int, "default": LIST_LIMIT, "help": "tracks to ask for in each list"},
     "--responses": {"help": "Parquet log of list responses; by default those that 'fetch' stored"},
     "--replay": {"help": "source folder whose response logs answer in place of the live service"},
-    "--csv": {"required": True, "help": "folder of the fallback CSV files"},
+    "--csv": {"help": "folder of the fallback CSV files; LAKE/csv by default"},
     "--only-missing": {"action": "store_true", "help": "add only tracks that have no features yet"},
     "--load-time": {"type": _time, "default": "now", "help": "UTC time to stamp the rows with, or 'now'"},
     "--select": {"nargs": "+", "choices": models.MODELS, "help": "the models to rebuild"},

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklake.functions.numbers import clamp
 from tracklake.learning.linear import fit_logistic
 from tracklake.operators.lists import LIST_KEY, appearances, days_before_latest, identified, track_history
-from tracklake.operators.responses import LIST_LIMIT
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
 
@@ -20,15 +20,18 @@ def dropout_cases(tracks: DataFrame) -> DataFrame:
 
 def _inputs() -> list[Column]:
     """What is known of a case at the time of its list. The risk rises steeply over the last few places."""
-    depth = F.least(F.col("list_rank") / LIST_LIMIT, F.lit(1.0))
+    length = F.greatest("last_rank", F.lit(1))
+    depth = clamp(F.col("list_rank") / length, 0.0, 1.0)
     lists_since_entry = F.col("list_no") - F.col("first_list_no") + 1
     return [
         depth,
         depth**4,
         depth**12,
-        F.col("mean_rank") / LIST_LIMIT - depth,
+        clamp(F.col("mean_rank") / length, 0.0, 1.0) - depth,
         F.coalesce(F.col("list_rank") - F.col("previous_rank"), F.lit(0)),
         F.col("previous_rank").isNull().cast("double"),
+        (F.col("times_listed") == 1).cast("double"),
+        F.log(length),
         F.log("times_listed"),
         F.col("times_listed") / lists_since_entry,
     ]

@@ -3,27 +3,28 @@
 All of the work is done. The parts only bound what a stop can lose, and what the job holds in memory at a time.
 """
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.sources.scratch import materialize
+from tracklake.operators.ranking import number_rows
 
 
 def instalments(work: DataFrame, key: str, size: int | None) -> list[DataFrame]:
-    """All rows, in parts of about ``size`` that are told apart by the unique column ``key``; without a size, in one."""
+    """All rows in the order of the unique column ``key``, in parts of at most ``size``; without a size, in one."""
     if not size:
         return [work]
-    work = materialize(work)
-    parts = math.ceil(work.count() / size)
-    return [work.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part) for part in range(parts)]
+    numbered = number_rows(work, [key], "place")
+    starts = range(0, numbered.count(), size)
+    return [numbered.where(F.col("place").between(start, start + size - 1)).drop("place") for start in starts]
 
 
 def collected_instalments(work: DataFrame, key: str, size: int) -> Iterator[pa.Table]:
-    """The non-empty :func:`instalments`, each collected when its turn comes."""
+    """The :func:`instalments`, each collected when its turn comes. Work that fits in one is not sorted first."""
     first = work.limit(size + 1).toArrow()
-    parts = [first] if first.num_rows <= size else (part.toArrow() for part in instalments(work, key, size))
-    return (part for part in parts if part.num_rows)
+    if first.num_rows > size:
+        yield from (part.toArrow() for part in instalments(work, key, size))
+    elif first.num_rows:
+        yield first

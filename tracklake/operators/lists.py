@@ -46,14 +46,14 @@ def track_history() -> Window:
 def appearances(tracks: DataFrame) -> DataFrame:
     """The list entries, each placed in its listener's sequence of lists.
 
-    ``list_no`` numbers the lists from 1 and ``next_loaded_at`` dates the next one. ``previous_rank`` is the
-    track's rank in the previous list, ``times_listed`` counts its lists so far, and ``stays`` tells whether
-    the next list holds it.
+    ``list_no`` numbers the lists from 1, ``last_rank`` is where this one ends and ``next_loaded_at`` dates
+    the next one. ``previous_rank`` is the track's rank in the previous list, ``times_listed`` counts its lists
+    so far, and ``stays`` tells whether the next list holds it.
     """
     rows = identified(tracks)
     in_order = Window.partitionBy("listener_id").orderBy("loaded_at")
     place = {"list_no": F.row_number().over(in_order), "next_loaded_at": F.lead("loaded_at").over(in_order)}
-    lists = rows.select(LIST_KEY).distinct().withColumns(place)
+    lists = rows.groupBy(LIST_KEY).agg(F.max("list_rank").alias("last_rank")).withColumns(place)
     history, list_no = track_history(), F.col("list_no")
     in_previous = F.lag(list_no).over(history) == list_no - 1
     return (

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_literal
+from tracklake.operators.days import skip_days_before
 from tracklake.operators.features import absent_from
-from tracklake.schemas import DAY_COLUMN
 from tracklake.sources.catalog import read_source, tracks_and_features
 
 
@@ -26,15 +26,8 @@ def feature_mark(features: DataFrame) -> datetime | None:
 
 
 def after_mark(tracks: DataFrame, mark: datetime | None) -> DataFrame:
-    """The rows strictly after the mark. Without a mark that is all rows, the undated ones too.
-
-    Of tracks that are laid out by day, the files of the earlier days are not opened.
-    """
-    if mark is None:
-        return tracks
-    if DAY_COLUMN in tracks.columns:
-        tracks = tracks.where(F.col(DAY_COLUMN) >= time_literal(mark).cast("date"))
-    return tracks.where(F.col("loaded_at") > time_literal(mark))
+    """The rows strictly after the mark. Without a mark that is all rows, the undated ones too."""
+    return tracks if mark is None else skip_days_before(tracks, mark).where(F.col("loaded_at") > time_literal(mark))
 
 
 def track_loads(tracks: DataFrame) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracklake.operators.feature_csv import accepted_lines
 from tracklake.operators.lists import days_before_latest
+from tracklake.operators.profiles import profile_by_snapshot
 from tracklake.operators.ranking import greatest_row
 from tracklake.operators.responses import accepted, parse_features
 from tracklake.schemas import AUDIO_FEATURES, FEATURES, LONG, STRING, TIME, schema_of
-from tracklake.sources.catalog import read_source
+from tracklake.sources.catalog import folder_sources, read_source
 from tracklake.sources.lake import Lake
+from tracklake.sources.scratch import materialize
 from tracklake.sources.tables import KeyedTable
 
 CURRENT_FEATURES = StructType([*AUDIO_FEATURES, *schema_of(source=STRING, response_id=LONG)])
@@ -37,16 +40,34 @@ def _latest_features(candidates: DataFrame) -> DataFrame:
     return greatest_row(candidates, ["track_id"], ["loaded_at", "response_id", *FEATURES, "source"])
 
 
+def _stored_candidates(features: DataFrame) -> DataFrame:
+    origin = {"source": F.lit("table"), "response_id": F.lit(None).cast("long")}
+    return features.dropna(subset="track_id").withColumns(origin)
+
+
+def _fetched_candidates(responses: DataFrame) -> DataFrame:
+    answers = accepted(parse_features(responses)).withColumnRenamed("fetched_at", "loaded_at")
+    return answers.withColumn("source", F.lit("api")).select(CURRENT_FEATURES.names)
+
+
 def merge_feature_rows(table: KeyedTable, features: DataFrame, label: str = "") -> None:
     """Merge rows of the raw features table."""
-    candidates = features.withColumns({"source": F.lit("table"), "response_id": F.lit(None).cast("long")})
-    table.merge(candidates.dropna(subset="track_id"), _latest_features, label)
+    table.merge(_stored_candidates(features), _latest_features, label)
 
 
 def merge_feature_responses(table: KeyedTable, responses: DataFrame, label: str = "") -> None:
     """Merge the usable answers of the service. Failed ones change nothing."""
-    answers = accepted(parse_features(responses)).withColumnRenamed("fetched_at", "loaded_at")
-    table.merge(answers.withColumn("source", F.lit("api")), _latest_features, label)
+    table.merge(_fetched_candidates(responses), _latest_features, label)
+
+
+def best_known_features(features: DataFrame, responses: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per track: its current features from the table or the service, and failing those its last CSV line."""
+    known = _stored_candidates(features).unionByName(_fetched_candidates(responses))
+    fallback = accepted_lines(lines).dropna(subset="track_id").select("track_id", "file_name", "line_no", *FEATURES)
+    is_known = F.col("source").isNotNull().alias("is_known")
+    order = [is_known, "loaded_at", "response_id", "file_name", "line_no", *FEATURES]
+    best = greatest_row(known.unionByName(fallback, allowMissingColumns=True), ["track_id"], order)
+    return best.select("track_id", *FEATURES)
 
 
 def _latest_tracks(candidates: DataFrame) -> DataFrame:
@@ -100,3 +121,10 @@ def track_dimension_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = track_dimension(Lake.scratch(spark))
     build_track_dimension(table, read_source(spark, sf_dir, "top_tracks"))
     return table.read()
+
+
+def enriched_snapshot_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The snapshot profile with the benefit of all lookups and fallback files. Every listed track counts once."""
+    source = folder_sources(spark, sf_dir)
+    best = best_known_features(source("audio_features"), source("feature_responses"), source("feature_csv_lines"))
+    return profile_by_snapshot(source("top_tracks"), materialize(best))

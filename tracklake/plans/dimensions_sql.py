@@ -1,6 +1,8 @@
 """The merged tables in DuckDB SQL, each stated in one pass. The tests compare the queries with these."""
 
+from tracklake.operators.feature_csv_sql import CSV_LINES
 from tracklake.operators.features_sql import FEATURE_LIST, GREATEST_FEATURES_FIRST
+from tracklake.operators.profiles_sql import profile_of
 from tracklake.operators.responses_sql import LOOKUPS
 
 FEATURES_UPSERT = f"""
@@ -27,3 +29,15 @@ QUALIFY row_number() OVER (
              track_name DESC NULLS LAST, artists_name DESC NULLS LAST
 ) = 1
 """
+
+ENRICHED_SNAPSHOT_PROFILE = f"""
+WITH {CSV_LINES},
+known AS (SELECT track_id, {FEATURE_LIST} FROM ({FEATURES_UPSERT})),
+best AS (
+    FROM known
+    UNION ALL
+    SELECT track_id, {FEATURE_LIST} FROM accepted_lines ANTI JOIN known USING (track_id)
+    QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY file_name DESC, line_no DESC) = 1
+)
+{profile_of("top_tracks", "best")}
+"""

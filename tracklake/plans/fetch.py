@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.calls import NO_RESPONSE
 from tracklake.functions.times import time_literal
+from tracklake.operators.days import skip_days_before
 from tracklake.operators.features import absent_from, track_ids
 from tracklake.operators.instalments import instalments
 from tracklake.operators.pending import find_pending
@@ -115,6 +116,12 @@ def enrich_pending(lake: Lake, tracks: DataFrame, features: DataFrame, client: S
     )
 
 
+def _stored_outcomes(lake: Lake, requests: DataFrame) -> DataFrame:
+    """The stored outcomes of some requests. The bodies of earlier days are not read."""
+    stored, first_run = lake.list_responses.read_dated(), requests.agg(F.min("run_at")).first()[0]
+    return (skip_days_before(stored, first_run) if first_run else stored).join(requests, "request_id", "left_semi")
+
+
 def fetch_lists_and_features(lake: Lake, requests: DataFrame, client: ServiceClient) -> DataFrame:
     """Fetch the requested lists, then the features of their tracks, and return one row per call made.
 
@@ -122,7 +129,7 @@ def fetch_lists_and_features(lake: Lake, requests: DataFrame, client: ServiceCli
     goes on where it was.
     """
     lists = parse_lists(fetch_lists(lake, requests, client))
-    listed = track_rows(parse_lists(lake.list_responses.read().join(requests, "request_id", "left_semi")))
+    listed = track_rows(parse_lists(_stored_outcomes(lake, requests)))
     known = accepted(parse_features(lake.feature_responses.read()))
     lookups = parse_features(fetch_features(lake, absent_from(track_ids(listed), known), client))
     outcome = ["fetched_at", "status", F.coalesce("reason", F.lit("ok")).alias("outcome")]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_literal
+from tracklake.operators.days import skip_days_before
 from tracklake.operators.responses import (
     LIST_LIMIT,
     daily_responses,
@@ -54,8 +55,11 @@ def _open_runs(responses: DataFrame, ingest_log: Table) -> DataFrame:
     """The responses from the earliest run that has a new one. Finding that run reads no bodies."""
     if not ingest_log.changes():
         return responses
-    since = responses.join(ingest_log.read(), "request_id", "left_anti").agg(F.min("run_at")).first()[0]
-    return responses.limit(0) if since is None else responses.where(F.col("run_at") >= time_literal(since))
+    calls = responses.select("request_id", "run_at").distinct()
+    since = calls.join(ingest_log.read(), "request_id", "left_anti").agg(F.min("run_at")).first()[0]
+    if since is None:
+        return responses.limit(0)
+    return skip_days_before(responses, since).where(F.col("run_at") >= time_literal(since))
 
 
 def land_responses(lake: Lake, responses: DataFrame, limit: int = LIST_LIMIT) -> LandingReport:

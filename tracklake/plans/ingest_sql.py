@@ -1,7 +1,7 @@
 """What an ingest loads and rejects, in DuckDB SQL. The tests compare the queries with these."""
 
 from tracklake.operators.responses_sql import LISTS, LOOKUPS
-from tracklake.sources.stage_sql import track_columns
+from tracklake.operators.stage_state_sql import track_columns
 
 INGEST_TOP_TRACKS = f"""
 WITH {LISTS} SELECT {track_columns("date_trunc('second', run_at)")} FROM kept_items WHERE time_range = 'short_term'

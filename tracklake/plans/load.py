@@ -72,7 +72,7 @@ def waiting_files(lake: Lake) -> DataFrame:
     """The staged files that are not loaded yet, without those of a landing that never finished."""
     delivery = delivery_of(F.col("file_path"))
     is_complete = delivery.isNull() | delivery.isin(sorted(lake.ingest_log.labels()))
-    done = loaded_paths(confirmed_entries(lake.load_history, lake.top_tracks))
+    done = loaded_paths(lake.source("load_history"))
     listed = stage.list_files(lake.spark, lake.stage, stage.STAGED_SUFFIX)
     return listed.where(is_complete).join(done, "file_path", "left_anti")
 

@@ -1,6 +1,6 @@
 """The load by load time in DuckDB SQL. The tests compare the query with it."""
 
-from tracklake.sources.stage_sql import STAGED, track_columns
+from tracklake.operators.stage_state_sql import STAGED, track_columns
 
 LOAD_TIME = "TIMESTAMP '2025-03-17 00:00:00'"
 

@@ -1,7 +1,7 @@
 """The tables after their upkeep, in DuckDB SQL. The tests compare the queries with these."""
 
 from tracklake.operators.profiles_sql import MEANS
-from tracklake.sources.stage_sql import STAGED, WAITING_ROWS, track_columns
+from tracklake.operators.stage_state_sql import STAGED, WAITING_ROWS, track_columns
 
 TOP_TRACKS_COMPACTION = "SELECT *, loaded_at::DATE AS load_date, count(*) AS copies FROM top_tracks GROUP BY ALL"
 

@@ -16,12 +16,13 @@ from tracklake.analytics import (
 )
 from tracklake.learning import communities, dropout, missing_features, popularity, recommendations, styles
 from tracklake.operators import feature_csv, features, lists, pending, profiles, responses, stage_state
-from tracklake.plans import ingest, models
+from tracklake.plans import dimensions, ingest, models
 
 REPORTS = {
     report.__name__: report
     for report in (
         models.snapshot_profile,
+        dimensions.enriched_snapshot_profile,
         models.feature_version_history,
         profiles.listener_snapshot_profile,
         profiles.weekly_profile,

@@ -56,7 +56,7 @@ TOP_TRACKS = schema_of(
     list_rank=INT,
 )
 
-# The calendar day of ``loaded_at``, by which a stored tracks table is laid out.
+# The calendar day of a row's snapshot, by which the stored tracks and list responses are laid out.
 DAY_COLUMN = "load_date"
 
 AUDIO_FEATURES = schema_of(track_id=STRING, **FEATURE_TYPES, loaded_at=TIME)
@@ -103,3 +103,10 @@ SOURCE_SCHEMAS: dict[str, StructType] = {
     "staged_rows": STAGED_ROWS,
     "load_history": LOAD_HISTORY,
 }
+
+
+def source_schema(name: str) -> StructType:
+    """The declared schema of a source."""
+    if name not in SOURCE_SCHEMAS:
+        raise ValueError(f"Unknown source {name!r}; the sources are {', '.join(SOURCE_SCHEMAS)}.")
+    return SOURCE_SCHEMAS[name]

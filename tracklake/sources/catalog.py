@@ -8,9 +8,8 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from tracklake.schemas import SOURCE_SCHEMAS
+from tracklake.schemas import source_schema
 from tracklake.sources import files
 from tracklake.sources.lake import Lake
 
@@ -18,13 +17,6 @@ Sources = Callable[[str], DataFrame]
 """Gives the rows behind a logical name such as ``top_tracks``."""
 
 
-def source_schema(name: str) -> StructType:
-    """The declared schema of a source."""
-    if name not in SOURCE_SCHEMAS:
-        raise ValueError(f"Unknown source {name!r}; the sources are {', '.join(SOURCE_SCHEMAS)}.")
-    return SOURCE_SCHEMAS[name]
-
-
 def source_path(sf_dir: str, name: str) -> str:
     """Where a source folder keeps a table: ``NAME.parquet``, a file or a folder of files."""
     return files.child(sf_dir, f"{name}.parquet")
@@ -33,7 +25,7 @@ def source_path(sf_dir: str, name: str) -> str:
 def read_source(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """Read one table of a source folder with its declared schema."""
     if Lake.lies_at(spark, sf_dir):
-        return Lake(spark, sf_dir).source(name).select(source_schema(name).names)
+        return Lake(spark, sf_dir).source(name)
     return spark.read.schema(source_schema(name)).parquet(files.literal(source_path(sf_dir, name)))
 
 

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklake.schemas import FEATURE_CSV_LINES
 from tracklake.sources import files
 from tracklake.sources.scratch import materialize
+from tracklake.sources.stage import list_files
+from tracklake.sources.tables import empty_frame
 
 CSV_SUFFIX = ".csv"
 
@@ -39,3 +42,9 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> D
     )
     numbered = lines.join(splits, ["uri", "split"])
     return numbered.select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
+
+
+def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of every CSV file below a folder."""
+    file_names = list_files(spark, folder, CSV_SUFFIX).toArrow()["file_path"].to_pylist()
+    return read_lines(spark, folder, file_names) if file_names else empty_frame(spark, FEATURE_CSV_LINES)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tracklake import schemas
-from tracklake.schemas import INT, STRING, schema_of
+from tracklake.schemas import INT, STRING, schema_of, source_schema
 from tracklake.sources import files
+from tracklake.sources.csv_files import read_all_lines
 from tracklake.sources.scratch import scratch_folder
+from tracklake.sources.stage import scan_stage
 from tracklake.sources.tables import MARKERS, Table
 
 FETCHED_LISTS = schema_of(
@@ -22,18 +24,19 @@ REJECTED_LINES = StructType([*schemas.FEATURE_CSV_LINES, *schema_of(fault=STRING
 
 
 class Lake:
-    """The raw tables, the logs of what was loaded into them, and the stage of landing files.
+    """The raw tables, the logs of what was loaded into them, the stage and the fallback CSV files.
 
-    The tracks are laid out ``by_day``, so that the daily jobs and repairs touch only the days that they need.
+    Tracks and list responses are laid out ``by_day``, so that daily jobs and repairs read only the days they need.
     """
 
     def __init__(self, spark: SparkSession, root: str, stage: str | None = None, by_day: bool = True):
         self.spark = spark
         self.root = str(root)
         self.stage = str(stage or self.path("stage"))
+        self.csv_folder = self.path("csv")
         self.top_tracks = Table(spark, self.path("raw/top_tracks"), schemas.TOP_TRACKS, "loaded_at" if by_day else None)
         self.audio_features = Table(spark, self.path("raw/audio_features"), schemas.AUDIO_FEATURES)
-        self.list_responses = Table(spark, self.path("raw/list_responses"), FETCHED_LISTS)
+        self.list_responses = Table(spark, self.path("raw/list_responses"), FETCHED_LISTS, "run_at" if by_day else None)
         self.feature_responses = Table(spark, self.path("raw/feature_responses"), schemas.FEATURE_RESPONSES)
         self.ingest_log = Table(spark, self.path("logs/ingested_responses"), INGEST_LOG)
         self.load_history = Table(spark, self.path("logs/load_history"), schemas.LOAD_HISTORY)
@@ -44,7 +47,7 @@ class Lake:
     def scratch(cls, spark: SparkSession, by_day: bool = False) -> "Lake":
         """An empty lake in the shared working folder, for a run that must leave its sources as they are.
 
-        Tracks that are read once and in full gain nothing from the shuffle that lays them out by day.
+        A table that is read once and in full gains nothing from the shuffle that lays it out by day.
         """
         return cls(spark, scratch_folder(spark, "lake"), by_day=by_day)
 
@@ -58,16 +61,19 @@ class Lake:
         return files.child(self.root, *names)
 
     def source(self, name: str) -> DataFrame:
-        """A raw table by its logical name."""
-        raw = {
-            "top_tracks": self.top_tracks,
-            "audio_features": self.audio_features,
-            "list_responses": self.list_responses,
-            "feature_responses": self.feature_responses,
+        """What the lake has for a source table, by its logical name. Columns that it does not record are null."""
+        readers = {
+            "top_tracks": self.top_tracks.read,
+            "audio_features": self.audio_features.read,
+            "list_requests": self.list_responses.read,
+            "list_responses": self.list_responses.read,
+            "feature_responses": self.feature_responses.read,
+            "feature_csv_lines": lambda: read_all_lines(self.spark, self.csv_folder),
+            "staged_rows": lambda: scan_stage(self.spark, self.stage),
+            "load_history": lambda: confirmed_entries(self.load_history, self.top_tracks),
         }
-        if name not in raw:
-            raise ValueError(f"A lake has no source {name!r}; its sources are {', '.join(raw)}.")
-        return raw[name].read()
+        schema = source_schema(name)
+        return readers[name]().to(schema)
 
     def superseded_folders(self) -> list[str]:
         """The folders of all tables that later changes have replaced. No job removes them."""

@@ -13,12 +13,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER_SETTING = "spark.tracklake.runFolder"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session's tasks run in its own process, and not on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tracklake-"))
     return context.getCheckpointDir()

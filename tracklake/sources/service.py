@@ -44,7 +44,7 @@ Endpoint = Callable[[Mapping], tuple[str, dict]]
 class Limits:
     """What the service allows. ``calls_per_second`` is shared evenly by the ``max_in_flight`` tasks.
 
-    With ``calls_per_write`` a long fetch is stored in instalments of about that size, and otherwise at its end.
+    With ``calls_per_write`` a long fetch is stored in instalments of that size, and otherwise at its end.
     """
 
     max_in_flight: int = 8

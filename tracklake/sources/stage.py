@@ -26,12 +26,11 @@ from tracklake.operators.instalments import collected_instalments
 from tracklake.operators.joins import spread
 from tracklake.schemas import INT, LANDING_FILE, LONG, STRING, TIME, schema_of
 from tracklake.sources import files
-from tracklake.sources.catalog import read_source
 from tracklake.sources.tables import empty_frame
 
 STAGED_SUFFIX = ".parquet"
 
-# A larger stage is read and loaded in instalments of about this many files.
+# A larger stage is read and loaded in instalments of this many files.
 FILES_PER_INSTALMENT = 50_000
 
 # Up to this many footers are read on the spot, which is quicker than starting a job for them.
@@ -91,7 +90,7 @@ def _footer(uri: str) -> dict[str, str | None]:
     file_system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=punctuation))
     try:
         stored = [field for field in pq.read_schema(path, filesystem=file_system) if field.name in LANDING_FILE.names]
-    except pa.ArrowInvalid:
+    except (pa.ArrowInvalid, OSError):
         return {"layout": None, "error": "not a readable Parquet file"}
     if not stored or any(pa.types.is_nested(field.type) for field in stored):
         return {"layout": None, "error": "the track columns are missing or nested"}
@@ -123,8 +122,8 @@ def _read_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
 def read_files(spark: SparkSession, stage: str, manifest: pa.Table) -> DataFrame:
     """The typed rows of some readable files, each with its file's path and time.
 
-    ``manifest`` holds the result of :func:`inspect_files` for one instalment, so it has about
-    ``FILES_PER_INSTALMENT`` short rows at most. Paths are parsed once per file there, not once per row.
+    ``manifest`` holds the result of :func:`inspect_files` for one instalment, which bounds the
+    size of its broadcast. Paths are parsed once per file there, not once per row.
     """
     by_layout = defaultdict(list)
     for file in manifest.select(["file_path", "layout"]).to_pylist():
@@ -154,24 +153,3 @@ def staged_content(staged_rows: DataFrame) -> DataFrame:
     """Of a table that holds the stage's rows, the typed rows of the Parquet files with their ``file_path``."""
     parquet = staged_rows.where(F.col("file_path").endswith(STAGED_SUFFIX))
     return parquet.select("file_path", *typed_content(parquet))
-
-
-def typed_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The staged rows in the column order and types of the tracks table."""
-    rows = staged_content(read_source(spark, sf_dir, "staged_rows"))
-    return rows.select("track_name", "track_id", "artists_name", "popularity", "listener_id", "list_rank")
-
-
-def extract_snapshot_token(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every file in the stage with its number of rows and the time token in its path."""
-    counted = read_source(spark, sf_dir, "staged_rows").groupBy("file_path").agg(F.count("*").alias("row_count"))
-    return counted.withColumn("snapshot_token", find_token(F.col("file_path")))
-
-
-def parse_snapshot_time(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every time token in the stage with the time that it stands for and the files and rows under it."""
-    return (
-        extract_snapshot_token(spark, sf_dir)
-        .groupBy("snapshot_token", parse_token(F.col("snapshot_token")).alias("snapshot_at"))
-        .agg(F.count("*").alias("files"), F.sum("row_count").alias("row_count"))
-    )

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tracklake.schemas import source_schema
 from tracklake.sources import files
-from tracklake.sources.catalog import read_source, source_path, source_schema
-from tracklake.sources.scratch import scratch_folder
+from tracklake.sources.catalog import read_source, source_path
+from tracklake.sources.scratch import is_local, scratch_folder
 from tracklake.sources.tables import Table
 
 STATE_SETTINGS = {
@@ -66,6 +67,12 @@ def first_deliveries(rows: DataFrame, key: str, prepare: Callable[[DataFrame], D
     return (prepare(fewer) if prepare else fewer).dropDuplicates([key])
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition has a state store of its own, and one machine needs no more than it has cores."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | per_core if is_local(spark) else STATE_SETTINGS
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply for a moment those settings that the session leaves open. A starting query takes a copy."""
@@ -97,7 +104,8 @@ class StreamJob:
         """Start the job. With an interval such as ``"1 minute"`` it keeps running; without, it ends when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._write_once).trigger(**trigger)
-        with _default_settings(self.rows.sparkSession, STATE_SETTINGS):
+        spark = self.rows.sparkSession
+        with _default_settings(spark, _state_settings(spark)):
             return writer.start(checkpointLocation=files.child(self.table.path, "_checkpoint"))
 
     def catch_up(self) -> DataFrame:
