@@ -57,7 +57,11 @@ def test_a_fallback_adds_only_unknown_tracks_even_after_a_stop(spark, lake, fold
 
 def test_an_id_is_repeated_only_after_a_sound_line(spark):
     files = {"a.csv": ["track_id,energy", "x,0.1"], "B.csv": ["track_id,energy", "x,2", "x,0.5", ",0.5", "x,NaN"]}
-    lines = [(name, number, line) for name, text in files.items() for number, line in enumerate(text, 1)]
+    lines = [
+        {"file_name": name, "line_no": number, "line": line}
+        for name, text in files.items()
+        for number, line in enumerate(text, 1)
+    ]
     assert_rows(
         validate_lines(frame(spark, "feature_csv_lines", lines)),
         [
