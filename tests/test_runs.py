@@ -8,7 +8,7 @@ from tests.building import T1, T2, T3, Stopped, frame, item, list_response, stag
 from tests.comparing import assert_rows
 from tracklake.plans import models
 from tracklake.plans.daily import run_daily, run_orchestrated
-from tracklake.plans.ingest import LandingReport, ingest, quarantine_responses
+from tracklake.plans.ingest import LandingReport, ingest, quarantine_responses, land_responses
 from tracklake.sources.catalog import catalog_sources
 
 SOUND = [list_response(1, [item("a"), item("b")]), list_response(2, [item("c")], T2)]
@@ -53,6 +53,14 @@ def test_the_quarantine_keeps_each_raw_body_once(spark, lake, responses):
     assert_rows(rejects.select("endpoint", "call_id", "reason", "body"), [("list", 3, "http_error", '{"items": []}')])
 
 
+def test_the_files_of_a_stopped_landing_are_not_part_of_the_stage(lake, responses):
+    with stop_before_commit(lake.ingest_log.path), pytest.raises(Stopped):
+        land_responses(lake, responses)
+    assert list(Path(lake.stage).rglob("*.parquet")) and lake.staged_rows().isEmpty()
+    land_responses(lake, responses)
+    assert_rows(lake.staged_rows().select("track_id"), [("a",), ("b",), ("c",)])
+
+
 @pytest.mark.parametrize(
     "step",
     ["logs/ingested_responses", "logs/load_history", "raw/top_tracks", "raw/audio_features", "staging", "inter"],

@@ -11,8 +11,9 @@ from urllib.parse import parse_qsl
 import pytest
 import requests
 
-from tests.building import T1, T2, T3, Stopped, feature_response, frame, item, track
+from tests.building import T1, T2, T3, Stopped, feature_response, frame, item, track, write_rows
 from tests.comparing import assert_rows, rows_of
+from tracklake import cli
 from tracklake.plans import fetch
 from tracklake.sources import service, tokens
 from tracklake.sources.service import Limits, PacedSender, ServiceClient
@@ -215,6 +216,16 @@ def test_a_stopped_run_calls_only_the_listeners_that_are_left(spark, lake, clien
     assert run(T2).count() == 20 and lake.list_responses.read().select("request_id").distinct().count() == 40
 
 
+def test_the_command_line_fetches_a_run_once(spark, client, adapter, tmp_path, capsys):
+    write_rows(tmp_path / "listeners.parquet", "top_tracks", [track("a", listener_id=7)])
+    argv = ["fetch-run", "--lake", str(tmp_path / "lake"), "--listeners", str(tmp_path / "listeners.parquet")]
+    with mock.patch.object(ServiceClient, "from_environment", return_value=client):
+        for calls in (1, 0):
+            cli.main([*argv, "--run-at", T1.isoformat(), "--time-range", "medium_term"])
+            assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"calls": calls}
+    assert [call["url"] for call in adapter.calls()] == [f"{BASE_URL}/me/top/tracks?time_range=medium_term&limit=25"]
+
+
 def test_lookups_in_instalments_get_different_ids(spark, lake, client):
     tracks = frame(spark, "top_tracks", [track(f"t{number}") for number in range(12)])
     stored = fetch.fetch_features(lake, tracks, replace(client, limits=Limits(max_in_flight=2, calls_per_write=4)))

@@ -21,7 +21,6 @@ from tracklake.sources.lake import Lake
 from tracklake.sources.landing import export_snapshots
 from tracklake.sources.scratch import working_space
 from tracklake.sources.service import ServiceClient
-from tracklake.sources.stage import scan_stage
 from tracklake.sources.warehouse import Warehouse, read_new_tracks
 from tracklake.streaming import responses as response_streams
 from tracklake.streaming import tracks as track_streams
@@ -163,7 +162,7 @@ def _repair(spark: SparkSession, args: Namespace) -> dict:
     """Load the waiting files, then replace every snapshot whose files are all still staged."""
     lake = _lake(spark, args)
     load.load_stage(lake)
-    return {"days": maintenance.repair_snapshots(lake, scan_stage(spark, lake.stage), lake.source("load_history"))}
+    return {"days": maintenance.repair_snapshots(lake, lake.staged_rows(), lake.source("load_history"))}
 
 
 def _export(spark: SparkSession, args: Namespace) -> dict:

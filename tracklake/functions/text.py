@@ -21,8 +21,8 @@ def split_artists(credit: Column) -> Column:
 
 
 @F.pandas_udf(STRING)
-def _compose(texts: pd.Series) -> pd.Series:
-    return texts.astype("string").str.normalize("NFC")
+def _composed_lower(texts: pd.Series) -> pd.Series:
+    return texts.astype("string[python]").str.normalize("NFC").str.lower()
 
 
 def normalise(text: Column) -> Column:
@@ -30,4 +30,4 @@ def normalise(text: Column) -> Column:
 
     Spark has no built-in for NFC, so this passes through Python: reduce to distinct texts first.
     """
-    return F.trim(F.regexp_replace(F.lower(_compose(text)), " {2,}", " "))
+    return F.trim(F.regexp_replace(_composed_lower(text), " {2,}", " "))

@@ -22,7 +22,7 @@ from tracklake.plans.load import LoadReport, load_stage
 from tracklake.schemas import ANSWER_TYPES, LONG, STRING, schema_of
 from tracklake.sources.catalog import read_source
 from tracklake.sources.lake import Lake
-from tracklake.sources.landing import delivery_folder, write_snapshots
+from tracklake.sources.landing import write_snapshots
 from tracklake.sources.scratch import materialize
 from tracklake.sources.tables import Table
 
@@ -77,7 +77,7 @@ def land_responses(lake: Lake, responses: DataFrame, limit: int = LIST_LIMIT) ->
     report = LandingReport(*new.agg(F.count("*"), F.count("reason"), F.coalesce(F.sum("records"), F.lit(0))).first())
     delivery = uuid.uuid4().hex
     if report.records:
-        write_snapshots(track_rows(new, limit), delivery_folder(lake.stage, delivery))
+        write_snapshots(track_rows(new, limit), lake.delivery_folder(delivery))
     if report.responses:
         lake.ingest_log.append(new, delivery)
     if report.rejected:

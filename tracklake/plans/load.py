@@ -25,7 +25,6 @@ from tracklake.sources import stage
 from tracklake.sources.catalog import read_source
 from tracklake.sources.csv_files import CSV_SUFFIX, read_lines
 from tracklake.sources.lake import Lake, confirmed_entries
-from tracklake.sources.landing import delivery_of
 from tracklake.sources.scratch import materialize
 from tracklake.sources.tables import Table
 
@@ -70,11 +69,9 @@ def _append_counted(table: Table, rows: DataFrame, label: str) -> int:
 
 def waiting_files(lake: Lake) -> DataFrame:
     """The staged files that are not loaded yet, without those of a landing that never finished."""
-    delivery = delivery_of(F.col("file_path"))
-    is_complete = delivery.isNull() | delivery.isin(sorted(lake.ingest_log.labels()))
     done = loaded_paths(lake.source("load_history"))
     listed = stage.list_files(lake.spark, lake.stage, stage.STAGED_SUFFIX)
-    return listed.where(is_complete).join(done, "file_path", "left_anti")
+    return lake.landed(listed).join(done, "file_path", "left_anti")
 
 
 def _load_staged_files(lake: Lake, listed: pa.Table, load_time: datetime | None) -> LoadReport:

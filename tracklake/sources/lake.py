@@ -1,9 +1,11 @@
 """The stored tables that the jobs share, below one root folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake import schemas
+from tracklake.functions.times import LANDING_PREFIX
 from tracklake.schemas import INT, STRING, schema_of, source_schema
 from tracklake.sources import files
 from tracklake.sources.csv_files import read_all_lines
@@ -60,8 +62,22 @@ class Lake:
         """A path below the root."""
         return files.child(self.root, *names)
 
+    def delivery_folder(self, delivery: str) -> str:
+        """The folder of the stage that one landing writes to. It counts once the ingest log has its label."""
+        return files.child(self.stage, LANDING_PREFIX, f"delivery={delivery}")
+
+    def landed(self, staged: DataFrame) -> DataFrame:
+        """Staged files or rows, without those whose ``file_path`` lies in a landing that never finished."""
+        delivery = F.regexp_extract("file_path", f"^{LANDING_PREFIX}/delivery=([0-9a-f]{{32}})/", 1)
+        return staged.where((delivery == "") | delivery.isin(sorted(self.ingest_log.labels())))
+
+    def staged_rows(self) -> DataFrame:
+        """The typed rows of all landed files, loaded or not."""
+        return self.landed(scan_stage(self.spark, self.stage))
+
     def source(self, name: str) -> DataFrame:
         """What the lake has for a source table, by its logical name. Columns that it does not record are null."""
+        schema = source_schema(name)
         readers = {
             "top_tracks": self.top_tracks.read,
             "audio_features": self.audio_features.read,
@@ -69,10 +85,9 @@ class Lake:
             "list_responses": self.list_responses.read,
             "feature_responses": self.feature_responses.read,
             "feature_csv_lines": lambda: read_all_lines(self.spark, self.csv_folder),
-            "staged_rows": lambda: scan_stage(self.spark, self.stage),
+            "staged_rows": self.staged_rows,
             "load_history": lambda: confirmed_entries(self.load_history, self.top_tracks),
         }
-        schema = source_schema(name)
         return readers[name]().to(schema)
 
     def superseded_folders(self) -> list[str]:

@@ -69,8 +69,8 @@ class RenewingTokens:
         form = {"grant_type": "refresh_token", "refresh_token": refresh_token, **client}
         try:
             granted = self.session.post(self.url, form, timeout=self.timeout).json()
-            renew_at = time.monotonic() + float(granted.get("expires_in", 0)) - RENEWAL_MARGIN
-            return _Grant(refresh_token, granted["access_token"], renew_at)
-        except (requests.RequestException, KeyError):
+            access_token, lifetime = granted["access_token"], float(granted.get("expires_in", 0))
+        except (requests.RequestException, KeyError, TypeError, ValueError):
             # The cause may quote the request, and with it the secrets.
             raise TokenRefused from None
+        return _Grant(refresh_token, access_token, time.monotonic() + lifetime - RENEWAL_MARGIN)
