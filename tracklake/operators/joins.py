@@ -86,6 +86,13 @@ def every_tile(size: Column, tile_rows: int = TILE_ROWS) -> Column:
     return F.explode(F.sequence(F.lit(0), tile_count(size, tile_rows) - 1))
 
 
+def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Each row ``times`` times, numbered from 0 in the column ``number``. No array grows as long as ``times``."""
+    first = F.explode(F.sequence(F.lit(0), times - 1, F.lit(TILE_ROWS)))
+    following = F.explode(F.sequence(F.col(number), F.least(F.col(number) + TILE_ROWS, times) - 1))
+    return rows.where(times > 0).withColumn(number, first).withColumn(number, following)
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over a fixed number of tasks, ahead of a step that does much work per row.
 

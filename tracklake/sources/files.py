@@ -5,13 +5,17 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The folders in which Spark and Hadoop keep a write until it is committed.
+_UNFINISHED = r"(^|/)(_temporary|\.spark-staging-[^/]*)/"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +29,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority of the file system that Spark would look for it in."""
+    file_system, location = _resolve(spark, str(path))
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _resolve(spark, path)
@@ -37,10 +47,39 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths of an array of file statuses, fetched in one call and not one by one."""
+    if statuses is None:
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    return sorted(filter(None, joined.split("\0")))
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
     file_system, location = _resolve(spark, child(literal(folder), pattern))
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return _paths_of(spark, file_system.globStatus(location))
+
+
+def paths_below(spark: SparkSession, folder: str) -> list[str]:
+    """The relative path of every file below a folder, but for those of writes that are not committed.
+
+    Unlike Spark's own listing, this includes names that start with ``_`` or ``.`` and files without content.
+    """
+    file_system, location = _resolve(spark, str(folder))
+    if not file_system.exists(location):
+        return []
+    iterators = getattr(spark._jvm, "org.apache.hadoop.util.functional.RemoteIterators")
+    statuses = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.FileStatus"), 0)
+    root = f"{qualified(spark, folder)}/"
+    found = _paths_of(spark, iterators.toArray(file_system.listFiles(location, True), statuses))
+    return [path for path in (path.removeprefix(root) for path in found) if not re.search(_UNFINISHED, path)]
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`paths_below` a folder, in the column ``file_path``."""
+    return spark.createDataFrame(pa.table({"file_path": pa.array(paths_below(spark, folder), pa.string())}))
 
 
 def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
