@@ -4,7 +4,6 @@ A word that any language has seen is scored by its log frequency in each. An uns
 over its longest n-grams that any language has seen, trying shorter ones until some are known.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import find_sorted, ranges, run_starts
 from tracklake.llm.sampling import bounded_sample
-from tracklake.llm.texts import hash_strings, map_texts, sliced_batches, split_words, whole_text
+from tracklake.llm.texts import count_words, hash_strings, map_texts, split_words, whole_text
 from tracklake.operators.columns import with_column_once
+from tracklake.operators.joins import spread
 
 UNDETERMINED = "und"
 MAX_TRAINING_CHARACTERS = 24_000_000
@@ -81,24 +81,9 @@ class LanguageModel(NamedTuple):
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["code", "score"])
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sliced_batches(batches):
-        words = split_words(batch["text"], _WORD_CHARACTERS)
-        labels = batch["label"].dictionary_encode()
-        running = pa.table({"label": labels.indices.take(words.rows), "code": words.codes})
-        counts = running.group_by(["label", "code"], use_threads=False).aggregate([([], "count_all")])
-        columns = {
-            "label": labels.dictionary.take(counts["label"]),
-            "word": pa.array(words.vocabulary, pa.string()).take(counts["code"]),
-            "count": counts["count_all"],
-        }
-        yield from pa.table(columns).to_batches()
-
-
 def _count_features(sample: DataFrame, longest_ngram: int) -> DataFrame:
     """How often each language has each feature. N-grams are cut from the distinct words, not the running text."""
-    words = sample.select("label", "text").mapInArrow(_count_words, "label string, word string, count long")
-    words = words.groupBy("label", "word").agg(F.sum("count").alias("count"))
+    words = spread(count_words(sample, _WORD_CHARACTERS), ["word"])
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     ngrams = [
         F.regexp_extract_all(padded if order > 1 else "word", F.lit(f"(?=(.{{{order}}}))."))

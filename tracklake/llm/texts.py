@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import offsets_of, run_starts
@@ -77,3 +77,25 @@ def split_words(texts: pa.Array, characters: str | None = None) -> Words:
         encoded.indices.to_numpy(),
         pc.list_parent_indices(pieces).filter(filled).to_numpy(),
     )
+
+
+def count_words(labelled: DataFrame, characters: str) -> DataFrame:
+    """For each ``label`` and ``word`` of some ``(label, text)`` rows: its ``count`` and the ``texts`` that have it."""
+
+    def count_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches):
+            words, labels = split_words(batch["text"], characters), batch["label"].dictionary_encode()
+            running = pa.table({"label": labels.indices.take(words.rows), "code": words.codes, "row": words.rows})
+            grouped = running.group_by(["label", "code"], use_threads=False)
+            counts = grouped.aggregate([("row", "count"), ("row", "count_distinct")])
+            columns = {
+                "label": labels.dictionary.take(counts["label"]),
+                "word": pa.array(words.vocabulary, pa.string()).take(counts["code"]),
+                "count": counts["row_count"],
+                "texts": counts["row_count_distinct"],
+            }
+            yield from pa.table(columns).to_batches()
+
+    schema = f"label {labelled.schema['label'].dataType.simpleString()}, word string, count long, texts long"
+    by_slice = labelled.select("label", "text").mapInArrow(count_in_slices, schema)
+    return by_slice.groupBy("label", "word").agg(F.sum("count").alias("count"), F.sum("texts").alias("texts"))

@@ -2,22 +2,25 @@
 
 Two models that are estimated apart differ by chance on every rare expression, and that noise drowns the few
 expressions that matter. So each class's counts are drawn towards the counts that both classes share, unless the
-documents that contain an expression give evidence that it belongs to one class. A text's score is the calibrated
-difference of its mean log-likelihoods per word.
+documents that contain an expression give evidence that it belongs to one class. Words that begin with a stem of
+the toxic class share that stem's counts, which covers their rare and unseen inflections. A text's score is the
+calibrated difference of its two mean log-likelihoods per word.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import find_sorted, run_starts
 from tracklake.llm.sampling import bounded_sample
-from tracklake.llm.texts import Words, hash_strings, map_texts, sliced_batches, split_words, whole_text
+from tracklake.llm.texts import Words, count_words, hash_strings, map_texts, sliced_batches, split_words, whole_text
 from tracklake.operators.columns import with_column_once
 from tracklake.operators.joins import spread
 from tracklake.sources.scratch import cached
@@ -27,6 +30,9 @@ MAX_TRAINING_CHARACTERS = 32_000_000
 DISCOUNT = 0.75
 # The odds, before any evidence, that an expression is commoner in one class than in the other.
 PRIOR_ODDS = 1e-4
+# A stem is a word's beginning of one of these lengths that is this many times commoner in toxic text.
+STEM_LENGTHS = range(3, 9)
+STEM_RATIO = 8
 
 _WORD_CHARACTERS = r"\pL\pM\pN"
 # In place of a previous word's hash: the start of a text, and any word at all.
@@ -39,10 +45,12 @@ _DOCUMENTS = ("documents_0", "documents_1")
 class ToxicityModel(NamedTuple):
     """Both classes' models, in the two columns of each table of probabilities: ordinary first, toxic second.
 
-    Words are numbered by their place in the sorted hashes ``words``; the next number stands for any unseen
-    word. A bigram is numbered ``previous * (len(words) + 1) + word``, and the last row of ``direct`` is zero.
+    ``stems`` is ordered from the most telling. Words and stems are numbered by their place in the sorted hashes
+    ``words``, and the next number stands for any unseen word. A bigram is numbered
+    ``previous * (len(words) + 1) + word``, and the last row of ``direct`` is zero.
     """
 
+    stems: pa.Array
     words: np.ndarray
     continuation: np.ndarray
     backoff: np.ndarray
@@ -59,15 +67,19 @@ class ToxicityModel(NamedTuple):
     def log_ratios(self, texts: pa.Array) -> pa.Array:
         """Each text's toxic less its ordinary log-likelihood, per word; null for a text without words."""
         words = split_words(texts, _WORD_CHARACTERS)
-        numbers = find_sorted(self.words, _hashes_and_start(words))
+        numbers = find_sorted(self.words, _hashes_and_start(words, self.stems))
         both = self.probabilities(numbers[_previous_codes(words)], numbers[words.codes])
         lengths = np.bincount(words.rows, minlength=len(texts))
         totals = np.bincount(words.rows, np.log(both[:, 1] / both[:, 0]), len(texts))
         return pa.array(totals / np.maximum(lengths, 1), mask=lengths == 0)
 
 
-def _hashes_and_start(words: Words) -> np.ndarray:
-    return np.append(hash_strings(words.vocabulary), _START)
+def _hashes_and_start(words: Words, stems: pa.Array) -> np.ndarray:
+    """The hash of each distinct word, or of its most telling stem, and last the mark for the start of a text."""
+    ended = pc.binary_join_element_wise(pa.array(words.vocabulary, pa.string()), "", " ")
+    places = (pc.index_in(pc.utf8_slice_codeunits(ended, 0, length), stems) for length in STEM_LENGTHS)
+    tokens = pc.coalesce(stems.take(pc.min_element_wise(*places)), ended)
+    return np.append(hash_strings(tokens.to_numpy(zero_copy_only=False)), _START)
 
 
 def _previous_codes(words: Words) -> np.ndarray:
@@ -76,11 +88,11 @@ def _previous_codes(words: Words) -> np.ndarray:
     return previous
 
 
-def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_expressions(batches: Iterator[pa.RecordBatch], stems: pa.Array) -> Iterator[pa.RecordBatch]:
     """The occurrences and the documents of each word and bigram by class, summed within each slice of texts."""
     for batch in sliced_batches(batches):
         words = split_words(batch["text"], _WORD_CHARACTERS)
-        hashes = np.append(_hashes_and_start(words), _ANY)
+        hashes = np.append(_hashes_and_start(words, stems), _ANY)
         for previous in (_previous_codes(words), np.int64(len(hashes) - 1)):
             expressions = previous * len(hashes) + words.codes
             order = np.argsort(expressions, kind="stable")
@@ -95,12 +107,37 @@ def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.record_batch(columns)
 
 
-def _collect_counts(sample: DataFrame) -> tuple[pa.Table, pa.Table]:
+def _evidence(shares: list[float]) -> Column:
+    """The log odds that an expression is tied to a class, from its documents in classes of these shares."""
+    total = sum(map(F.col, _DOCUMENTS))
+    terms = [F.col(name) * F.log(F.try_divide(name, total * share)) for name, share in zip(_DOCUMENTS, shares)]
+    log_likelihood_ratio = sum(F.coalesce(term, F.lit(0)) for term in terms)
+    return (math.log(PRIOR_ODDS) + log_likelihood_ratio - F.log1p(total)).alias("evidence")
+
+
+def _toxic_stems(sample: DataFrame, shares: list[float]) -> pa.Array:
+    """The beginnings of words that mark toxic text, the most telling first. A space ends a whole word."""
+    beginnings = F.array(*(F.substring(F.concat("word", F.lit(" ")), 1, length) for length in STEM_LENGTHS))
+    by_class = [F.sum(F.when(F.col("label") == label, F.col("texts")).otherwise(0)) for label in _CLASSES]
+    ordinary_rate, toxic_rate = (F.col(name) / share for name, share in zip(_DOCUMENTS, shares))
+    stems = (
+        count_words(sample, _WORD_CHARACTERS)
+        .withColumn("stem", F.explode(F.array_distinct(beginnings)))
+        .groupBy("stem")
+        .agg(*(total.alias(name) for name, total in zip(_DOCUMENTS, by_class)))
+        .where(toxic_rate >= STEM_RATIO * ordinary_rate)
+        .select("stem", _evidence(shares))
+        .where("evidence > 0")
+    )
+    return stems.toArrow().sort_by([("evidence", "descending"), ("stem", "descending")])["stem"].combine_chunks()
+
+
+def _collect_counts(sample: DataFrame, stems: pa.Array, shares: list[float]) -> tuple[pa.Table, pa.Table]:
     """The sample's words, and the bigrams of several documents. Other bigrams count only towards backing off."""
     measures = (*_COUNTS, *_DOCUMENTS)
     schema = ", ".join(f"{name} long" for name in ("previous", "word", *measures))
-    partial = sample.mapInArrow(_count_expressions, schema)
-    with cached(partial.groupBy("previous", "word").agg(*(F.sum(name).alias(name) for name in measures))) as counts:
+    by_slice = sample.mapInArrow(partial(_count_expressions, stems=stems), schema)
+    with cached(by_slice.groupBy("previous", "word").agg(*(F.sum(name).alias(name) for name in measures))) as counts:
         bigrams = counts.where(F.col("previous") != _ANY)
         recurs = sum(map(F.col, _DOCUMENTS)) > 1
         contexts = {f"contexts_{label}": F.sign(_COUNTS[label]) for label in _CLASSES} | {"contexts": F.lit(1.0)}
@@ -113,36 +150,29 @@ def _collect_counts(sample: DataFrame) -> tuple[pa.Table, pa.Table]:
             .fillna(0)
         )
         words = by_word.groupBy("word").agg(*(F.sum(name).cast("int").alias(name) for name in by_word.columns[1:]))
-        return words.toArrow().sort_by("word"), bigrams.where(recurs).toArrow()
+        tables = words, bigrams.where(recurs)
+        return tuple(rows.select("*", _evidence(shares)).drop(*_DOCUMENTS).toArrow() for rows in tables)
 
 
 def _matrix(table: pa.Table, *names: str) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names]).astype(float)
 
 
-def _class_evidence(documents: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The probability that an expression is tied to a class, from its numbers of ordinary and toxic documents."""
-    ordinary, toxic = documents.T.astype(int)
-    log_factorial = np.append(0, np.log(np.arange(1, (ordinary + toxic).max(initial=0) + 2)).cumsum())
-    at_any_share = log_factorial[ordinary] + log_factorial[toxic] - log_factorial[ordinary + toxic + 1]
-    by_chance = toxic * math.log(toxic_share) + ordinary * math.log1p(-toxic_share)
-    return _logistic(math.log(PRIOR_ODDS) + at_any_share - by_chance)[:, None]
-
-
 def _towards_shared(own: np.ndarray, shared: np.ndarray, evidence: np.ndarray) -> np.ndarray:
     """Each class's counts, scaled to the size of the shared counts and mixed with them."""
     return evidence * own * shared.sum() / np.maximum(own.sum(axis=0), 1) + (1 - evidence) * shared
 
 
-def _estimate(words: pa.Table, bigrams: pa.Table, toxic_share: float) -> ToxicityModel:
+def _estimate(stems: pa.Array, words: pa.Table, bigrams: pa.Table) -> ToxicityModel:
+    words = words.sort_by("word")
     hashes, size = words["word"].to_numpy(), len(words) + 1
-    word_evidence = _class_evidence(_matrix(words, *_DOCUMENTS), toxic_share)
+    word_evidence = _logistic(_matrix(words, "evidence"))
     contexts = _towards_shared(_matrix(words, "contexts_0", "contexts_1"), _matrix(words, "contexts"), word_evidence)
     continuation = np.vstack([np.maximum(contexts - DISCOUNT, 0) / np.maximum(contexts.sum(axis=0), 1), [0, 0]])
     continuation += (1 - continuation.sum(axis=0)) / size
 
     previous, word = (find_sorted(hashes, bigrams[name].to_numpy()) for name in ("previous", "word"))
-    evidence = np.maximum(_class_evidence(_matrix(bigrams, *_DOCUMENTS), toxic_share), word_evidence[word])
+    evidence = np.maximum(_logistic(_matrix(bigrams, "evidence")), word_evidence[word])
     own = _matrix(bigrams, *_COUNTS)
     counts = _towards_shared(own, own.sum(axis=1, keepdims=True), evidence)
     totals = np.vstack([_matrix(words, "rare", "rare"), [0, 0]])
@@ -153,7 +183,7 @@ def _estimate(words: pa.Table, bigrams: pa.Table, toxic_share: float) -> Toxicit
 
     numbers = previous * size + word
     order = np.argsort(numbers)
-    return ToxicityModel(hashes, continuation, backoff, numbers[order], np.vstack([direct[order], [0, 0]]))
+    return ToxicityModel(stems, hashes, continuation, backoff, numbers[order], np.vstack([direct[order], [0, 0]]))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -163,7 +193,10 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 def _calibrate(ratios: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray) -> tuple[float, float]:
     """Platt's slope and intercept, with the classes weighted back to their shares before sampling."""
     sampled = np.bincount(labels, minlength=2)
-    if not sampled.all() or not ratios.std():
+    if sampled.all():
+        # A text that repeats one word has an extreme ratio, and a single such text would flatten the whole curve.
+        ratios = ratios.clip(*sorted(np.median(ratios[labels == label]) for label in _CLASSES))
+    if not sampled.all() or not np.ptp(ratios):
         return 0.0, math.log((class_sizes[1] + 1) / (class_sizes[0] + 1))
     weights = (class_sizes / class_sizes.sum() / sampled)[labels]
     targets = np.where(labels, (sampled[1] + 1) / (sampled[1] + 2), 1 / (sampled[0] + 2))
@@ -188,6 +221,14 @@ def _log_ratio(rows: DataFrame, model: ToxicityModel, text: str) -> Column:
     return map_texts(text, lambda texts: ToxicityModel(*shared.value).log_ratios(texts), "double")
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One text per label and least hash of five running words. Copies, also near ones, are no further evidence."""
+    rows = with_column_once(sample, "words", F.split("text", " "))
+    least = F.array_min(F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, 5))))
+    keyed = spread(rows.select("text", "label", least.alias("least")), ["least"])
+    return keyed.groupBy("least", "label").agg(F.min("text").alias("text")).drop("least")
+
+
 def _class_sizes(rows: DataFrame) -> np.ndarray:
     return np.array(rows.select(*(F.count_if(F.col("label") == label) for label in _CLASSES)).first())
 
@@ -207,9 +248,11 @@ def train_toxicity_model(
     sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("characters"))
     with cached(sizes.join(marks, "doc_id").withColumn("draw", F.xxhash64("doc_id"))) as labelled:
         chosen = F.broadcast(bounded_sample(labelled, max_characters).select("doc_id", "label"))
-        with cached(spread(texts.join(chosen, "doc_id").select("text", "label"), ["text"]).distinct()) as sample:
+        with cached(_without_copies(texts.join(chosen, "doc_id"))) as sample:
             sampled = _class_sizes(sample) + 1
-            model = _estimate(*_collect_counts(sample), sampled[1] / sampled.sum())
+            shares = (sampled / sampled.sum()).tolist()
+            stems = _toxic_stems(sample, shares)
+            model = _estimate(stems, *_collect_counts(sample, stems, shares))
             scored = sample.select(_log_ratio(sample, model, "text").alias("ratio"), "label").toArrow()
         class_sizes = _class_sizes(labelled)
     scored = scored.drop_null().sort_by([("ratio", "ascending"), ("label", "ascending")])
