@@ -11,6 +11,7 @@ from tracklake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER_SETTING = "spark.tracklake.runFolder"
+_RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -61,6 +62,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(files.literal(folder))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each query in a block when it ends, and not at some later time."""
+    before = spark.conf.get(_RELEASE_SETTING)
+    spark.conf.set(_RELEASE_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SETTING, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for the length of a block. Lost parts are recomputed from its lineage."""
