@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import find_sorted, run_starts
+from tracklake.llm.calibration import calibrate, logistic
 from tracklake.llm.sampling import bounded_sample
 from tracklake.llm.texts import Words, count_words, hash_strings, map_texts, sliced_batches, split_words, whole_text
 from tracklake.operators.columns import with_column_once
@@ -166,13 +167,13 @@ def _towards_shared(own: np.ndarray, shared: np.ndarray, evidence: np.ndarray) -
 def _estimate(stems: pa.Array, words: pa.Table, bigrams: pa.Table) -> ToxicityModel:
     words = words.sort_by("word")
     hashes, size = words["word"].to_numpy(), len(words) + 1
-    word_evidence = _logistic(_matrix(words, "evidence"))
+    word_evidence = logistic(_matrix(words, "evidence"))
     contexts = _towards_shared(_matrix(words, "contexts_0", "contexts_1"), _matrix(words, "contexts"), word_evidence)
     continuation = np.vstack([np.maximum(contexts - DISCOUNT, 0) / np.maximum(contexts.sum(axis=0), 1), [0, 0]])
     continuation += (1 - continuation.sum(axis=0)) / size
 
     previous, word = (find_sorted(hashes, bigrams[name].to_numpy()) for name in ("previous", "word"))
-    evidence = np.maximum(_logistic(_matrix(bigrams, "evidence")), word_evidence[word])
+    evidence = np.maximum(logistic(_matrix(bigrams, "evidence")), word_evidence[word])
     own = _matrix(bigrams, *_COUNTS)
     counts = _towards_shared(own, own.sum(axis=1, keepdims=True), evidence)
     totals = np.vstack([_matrix(words, "rare", "rare"), [0, 0]])
@@ -186,36 +187,6 @@ def _estimate(stems: pa.Array, words: pa.Table, bigrams: pa.Table) -> ToxicityMo
     return ToxicityModel(stems, hashes, continuation, backoff, numbers[order], np.vstack([direct[order], [0, 0]]))
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
-
-
-def _calibrate(ratios: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray) -> tuple[float, float]:
-    """Platt's slope and intercept, with the classes weighted back to their shares before sampling."""
-    sampled = np.bincount(labels, minlength=2)
-    if sampled.all():
-        # A text that repeats one word has an extreme ratio, and a single such text would flatten the whole curve.
-        ratios = ratios.clip(*sorted(np.median(ratios[labels == label]) for label in _CLASSES))
-    if not sampled.all() or not np.ptp(ratios):
-        return 0.0, math.log((class_sizes[1] + 1) / (class_sizes[0] + 1))
-    weights = (class_sizes / class_sizes.sum() / sampled)[labels]
-    targets = np.where(labels, (sampled[1] + 1) / (sampled[1] + 2), 1 / (sampled[0] + 2))
-    inputs = np.column_stack([ratios / ratios.std(), np.ones(len(ratios))])
-
-    def loss(line: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
-
-    line, step = np.zeros(2), np.ones(2)
-    while np.abs(step).max() > 1e-7:
-        fitted = _logistic(inputs @ line)
-        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + 1e-12 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - fitted)))
-        while np.abs(step).max() > 1e-7 and loss(line + step) >= loss(line):
-            step /= 2
-        line += step
-    return float(line[0] / ratios.std()), float(line[1])
-
-
 def _log_ratio(rows: DataFrame, model: ToxicityModel, text: str) -> Column:
     shared = rows.sparkSession.sparkContext.broadcast(tuple(model))
     return map_texts(text, lambda texts: ToxicityModel(*shared.value).log_ratios(texts), "double")
@@ -256,7 +227,7 @@ def train_toxicity_model(
             scored = sample.select(_log_ratio(sample, model, "text").alias("ratio"), "label").toArrow()
         class_sizes = _class_sizes(labelled)
     scored = scored.drop_null().sort_by([("ratio", "ascending"), ("label", "ascending")])
-    slope, intercept = _calibrate(scored["ratio"].to_numpy(), scored["label"].to_numpy(), class_sizes)
+    slope, intercept = calibrate(scored["ratio"].to_numpy(), scored["label"].to_numpy(), class_sizes)
     return model._replace(slope=slope, intercept=intercept)
 
 
