@@ -9,6 +9,7 @@ Everything here is built from SQL functions and runs in the JVM.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ SUBSETS = 63
 SUBSETS_PER_HALVING = 6
 # A term's code has the number of its subset above this many bits of its hash.
 _HASH_BITS = 25
+# Two hashes that together stand for a text.
+_KEY = ("high", "low")
 
 
 def _terms(text: Column | str) -> Column:
@@ -33,12 +36,6 @@ def _terms(text: Column | str) -> Column:
     return F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))
 
 
-def text_key(text: Column | str) -> Column:
-    """128 bits that stand for a text; null counts as empty."""
-    text = whole_text(text)
-    return F.struct(F.xxhash64(text).alias("high"), F.xxhash64(F.lit(1), text).alias("low"))
-
-
 def build_lexicon(documents: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF, seed: int = 0) -> DataFrame:
     """The hashed ``term`` and the ``code`` of each term whose ``ln(rows / rows with the term)`` is within the band.
 
@@ -59,41 +56,43 @@ def _entry(subset: Column, digest: Column, digits: int) -> Column:
     return F.concat(F.lpad(subset.cast("string"), 2, "0"), F.lit(":"), F.right(F.hex(digest), F.lit(digits)))
 
 
-def _fingerprint(codes: Column, starts: Column, key: Column) -> Column:
+def _fingerprint(codes: Column, starts: Column, text_hash: Column) -> Column:
     """From a text's sorted codes, in which each subset is one run, and the 1-based starts of those runs."""
 
     def of_run(start: Column, number: Column) -> Column:
         end = F.coalesce(F.get(starts, number + 1), F.size(codes) + 1)
         return _entry(F.shiftright(codes[start - 1], _HASH_BITS), F.xxhash64(F.slice(codes, start, end - start)), 8)
 
-    whole = F.when(F.size(codes) > 0, F.xxhash64(codes)).otherwise(F.xxhash64(key))
+    whole = F.when(F.size(codes) > 0, F.xxhash64(codes)).otherwise(text_hash)
     return F.concat_ws(" ", _entry(F.lit(0), whole, 16), F.transform(starts, of_run))
 
 
-def fingerprint_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The :func:`text_key` and the ``fingerprint`` of each distinct value of ``text``.
+def fingerprint_texts(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame) -> DataFrame:
+    """The ``keys``, which must determine the ``text``, once each with that text's ``fingerprint``.
 
     A text without any term of the lexicon, such as a null or empty one, gets a digest of the text itself, so
-    that it is like no other text. Only the four-byte codes of the kept terms are shuffled.
+    that it is like no other text. Only the four-byte codes of the kept terms are shuffled, and not even those if
+    the rows are already partitioned by some of the keys.
     """
-    terms = texts.select(text_key("text").alias("key"), whole_text("text").alias("text")).select("key.*", "text")
-    terms = terms.select("high", "low", _terms("text").alias("word")).withColumn("term", F.xxhash64("word"))
+    named = {f"key_{place}": name for place, name in enumerate(keys)}
+    rows = texts.select(*keys, whole_text("text")).toDF(*named, "text").withColumn("text_hash", F.xxhash64("text"))
+    words = rows.select(*named, "text_hash", _terms("text").alias("word"))
+    terms = words.withColumn("term", F.xxhash64("word")).drop("word")
     if lexicon.count() <= MAX_BROADCAST_TERMS:
         coded = terms.join(F.broadcast(lexicon), "term", "left")
     else:
-        coded = lookup_join(terms.drop("word"), lexicon, "term", "left")
-
-    codes, key = F.col("codes"), F.struct("high", "low")
+        coded = lookup_join(terms, lexicon, "term", "left")
 
     def start_of_run(code: Column, place: Column) -> Column:
-        continues = F.shiftright(code, _HASH_BITS).eqNullSafe(F.shiftright(F.get(codes, place - 1), _HASH_BITS))
+        continues = F.shiftright(code, _HASH_BITS).eqNullSafe(F.shiftright(F.get("codes", place - 1), _HASH_BITS))
         return F.when(~continues, place + 1)
 
     return (
-        coded.groupBy("high", "low")
+        coded.groupBy(*named, "text_hash")
         .agg(F.sort_array(F.collect_set("code")).alias("codes"))
-        .withColumn("starts", F.array_compact(F.transform(codes, start_of_run)))
-        .select(key.alias("text_key"), _fingerprint(codes, F.col("starts"), key).alias("fingerprint"))
+        .withColumn("starts", F.array_compact(F.transform("codes", start_of_run)))
+        .select(*named, _fingerprint(F.col("codes"), F.col("starts"), F.col("text_hash")))
+        .toDF(*keys, "fingerprint")
     )
 
 
@@ -103,9 +102,10 @@ def fingerprint_documents(documents: DataFrame, lexicon: DataFrame | None = None
     Equal texts have equal fingerprints, and a null text is empty. Repeated rows and null ids are kept, other
     columns are ignored, and a table without rows gives none.
     """
-    fingerprints = fingerprint_texts(documents, build_lexicon(documents) if lexicon is None else lexicon)
-    keyed = materialize(documents.select("doc_id", text_key("text").alias("text_key")))
-    return lookup_join(keyed, fingerprints, "text_key").select("doc_id", "fingerprint")
+    text = whole_text("text")
+    keyed = documents.select("doc_id", text, F.xxhash64(text), F.xxhash64(F.lit(1), text)).toDF("doc_id", "text", *_KEY)
+    fingerprints = fingerprint_texts(keyed, _KEY, build_lexicon(documents) if lexicon is None else lexicon)
+    return lookup_join(materialize(keyed.drop("text")), fingerprints, _KEY).select("doc_id", "fingerprint")
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
