@@ -9,11 +9,12 @@ import pytest
 
 from tests.building import IN_DAYLIGHT_GAP, T1, T2, T3, Stopped, frame, stage_file, stop_before_commit, track
 from tests.comparing import assert_rows, rows_of
-from tracklake.plans.load import LoadReport, load_stage
+from tracklake.plans.load import LoadReport, load_feature_csv, load_stage, quarantined_lines
 from tracklake.schemas import LANDING_FILE
+from tracklake.sources import files
 from tracklake.sources.lake import confirmed_entries
 from tracklake.sources.landing import export_snapshots, read_manifest
-from tracklake.sources.stage import STAGED_SUFFIX, inspect_files, list_files, scan_stage
+from tracklake.sources.stage import inspect_files, list_staged, scan_stage
 
 FIRST = "top-tracks/2025/05/05/top-tracks_20250505_000001.parquet"
 SECOND = "top-tracks/year=2025/month=05/day=06/snapshot=20250506_000002/part-0.parquet"
@@ -48,10 +49,10 @@ def test_many_footers_are_read_by_a_job_with_the_same_outcome(spark, lake):
     stage_file(lake.stage, "é.parquet", track_id=["b"], popularity=[1.5])
     # A made-up file that is no Parquet.
     Path(lake.stage, "broken.parquet").write_text("cut off")
-    listed = list_files(spark, lake.stage, STAGED_SUFFIX).toArrow()
+    listed = list_staged(spark, lake.stage)
     by_job = inspect_files(spark, listed, max_direct=2)
     assert_rows(by_job, rows_of(inspect_files(spark, listed)))
-    assert by_job.select("layout").distinct().count() == 3
+    assert by_job.select("layouts").distinct().count() == 3
 
 
 def test_an_export_reads_back_and_holds_its_time_only_in_the_path(spark, lake):
@@ -127,13 +128,63 @@ def test_a_stopped_load_neither_loses_nor_repeats_a_file(lake, table):
     assert_rows(loaded(lake), [("a", T1), ("b", T2)])
 
 
-def test_a_large_stage_is_read_and_loaded_whole_in_instalments(spark, lake):
+def test_a_large_stage_is_read_and_loaded_whole_in_instalments(spark, lake, monkeypatch):
+    monkeypatch.setattr("tracklake.sources.stage.FILES_PER_INSTALMENT", 4)
     names = [f"t{number}" for number in range(8)]
     for name in names:
         stage_file(lake.stage, f"{name}.parquet", track_id=[name])
-    assert_rows(scan_stage(spark, lake.stage, files_per_instalment=4).select("track_id"), zip(names))
+    assert_rows(scan_stage(spark, lake.stage).select("track_id"), zip(names))
     stage_file(lake.stage, UNREAL, track_id=["unreal"])
     report = load_stage(lake, files_per_instalment=4)
     assert (report.files, report.rows, list(report.failed_files)) == (8, 8, [UNREAL])
     assert len(lake.top_tracks.changes()) > 1
     assert_rows(lake.top_tracks.read().select("track_id"), zip(names))
+
+
+def test_hidden_names_load_once_and_uncommitted_writes_do_not(spark, lake):
+    staged = ["a/x.parquet", "_manual/x.parquet", "a/_x.parquet", "a/.x.parquet"]
+    for path in [*staged, "a/_temporary/0/x.parquet", ".spark-staging-1/x.parquet"]:
+        stage_file(lake.stage, path, track_id=[path])
+    assert_rows(scan_stage(spark, lake.stage).select("file_path", "track_id"), zip(staged, staged))
+    assert [load_stage(lake), load_stage(lake)] == [LoadReport(files=4, rows=4), LoadReport()]
+
+
+def test_a_store_that_only_hadoop_reaches_is_listed_like_a_local_folder(spark, tmp_path):
+    for path in ("_a/.b", "c", "_temporary/d"):
+        files.touch(spark, str(tmp_path / path))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.listed.link./in", tmp_path.as_uri())
+    assert files.paths_below(spark, "viewfs://listed/in") == files.paths_below(spark, str(tmp_path)) == ["_a/.b", "c"]
+
+
+def test_a_folder_of_parts_is_one_staged_file(spark, lake):
+    for path in ("a.parquet/part-0.snappy.parquet", "a.parquet/part-00001", "done.parquet/part-00000"):
+        stage_file(lake.stage, path, track_id=[path[0]])
+    Path(lake.stage, "a.parquet/_SUCCESS").touch()
+    lake.load_history.replace(frame(spark, "load_history", [{"file_path": "done.parquet", "status": "loaded"}]))
+    assert load_stage(lake) == LoadReport(files=1, rows=2)
+    assert_rows(lake.source("load_history").select("file_path"), [("a.parquet",), ("done.parquet",)])
+
+
+def test_files_with_damaged_pages_or_no_bytes_fail_alone(lake):
+    stage_file(lake.stage, FIRST, track_id=["a"])
+    # Made-up damage: the first page is overwritten and the footer is left sound.
+    with stage_file(lake.stage, "damaged.parquet", track_id=list(map(str, range(1000)))).open("r+b") as damaged:
+        damaged.write(b"PAR1" + b"\xff" * 200)
+    Path(lake.stage, "empty.parquet").touch()
+    for loaded_files in (1, 0):
+        report = load_stage(lake)
+        assert (report.files, set(report.failed_files)) == (loaded_files, {"damaged.parquet", "empty.parquet"})
+    assert_rows(loaded(lake), [("a", T1)])
+    recorded = lake.source("load_history").select("file_path", "status").distinct()
+    assert_rows(recorded, [(FIRST, "loaded"), ("damaged.parquet", "failed"), ("empty.parquet", "failed")])
+
+
+def test_csv_files_of_any_name_load_once(lake, tmp_path):
+    names, folder = ["a.csv", "b.CSV", "c.txt", "_d.csv", ".e"], tmp_path / "csv"
+    folder.mkdir()
+    (folder / "empty").touch()
+    for name in names:
+        (folder / name).write_text(f"track_id,energy\n{name},0.5\nshort\n")
+    assert [load_feature_csv(lake, str(folder), T1).rows for _ in range(2)] == [5, 0]
+    assert_rows(lake.audio_features.read().select("track_id"), zip(names))
+    assert_rows(quarantined_lines(lake).select("file_name", "line_no"), [(name, 3) for name in names])

@@ -51,15 +51,17 @@ class IngestReport:
     load: LoadReport
 
 
-def _open_runs(responses: DataFrame, ingest_log: Table) -> DataFrame:
-    """The responses from the earliest run that has a new one. Finding that run reads no bodies."""
-    if not ingest_log.changes():
-        return responses
+def _open_runs(responses: DataFrame, ingest_log: Table) -> tuple[DataFrame, DataFrame]:
+    """The responses and the log entries from the earliest run that has a new response. Finding it reads no bodies."""
+    logged = ingest_log.read_dated()
+    if not ingest_log.last_number():
+        return responses, logged
     calls = responses.select("request_id", "run_at").distinct()
-    since = calls.join(ingest_log.read(), "request_id", "left_anti").agg(F.min("run_at")).first()[0]
+    since = calls.join(logged, "request_id", "left_anti").agg(F.min("run_at")).first()[0]
     if since is None:
-        return responses.limit(0)
-    return skip_days_before(responses, since).where(F.col("run_at") >= time_literal(since))
+        return responses.limit(0), logged
+    is_open = F.col("run_at") >= time_literal(since)
+    return skip_days_before(responses, since).where(is_open), skip_days_before(logged, since).where(is_open)
 
 
 def land_responses(lake: Lake, responses: DataFrame, limit: int = LIST_LIMIT) -> LandingReport:
@@ -69,9 +71,10 @@ def land_responses(lake: Lake, responses: DataFrame, limit: int = LIST_LIMIT) ->
     landing has a folder of its own and so replaces no waiting file. It counts once its responses are in
     the ingest log, which also keeps the reason and body of each one that gave no rows.
     """
+    recent, logged = _open_runs(daily_responses(responses), lake.ingest_log)
     new = materialize(
-        lists_to_store(_open_runs(daily_responses(responses), lake.ingest_log), limit)
-        .join(lake.ingest_log.read(), "request_id", "left_anti")
+        lists_to_store(recent, limit)
+        .join(logged, "request_id", "left_anti")
         .withColumn("records", F.coalesce(F.array_size("items"), F.lit(0)))
     )
     report = LandingReport(*new.agg(F.count("*"), F.count("reason"), F.coalesce(F.sum("records"), F.lit(0))).first())

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ from tracklake.operators.joins import lookup_join
 from tracklake.operators.stage_state import loaded_paths
 from tracklake.plans.steps import side_by_side
 from tracklake.schemas import FAILED, LOADED, TOP_TRACKS
-from tracklake.sources import stage
+from tracklake.sources import files, stage
 from tracklake.sources.catalog import read_source
-from tracklake.sources.csv_files import CSV_SUFFIX, read_lines
+from tracklake.sources.csv_files import read_lines
 from tracklake.sources.lake import Lake, confirmed_entries
 from tracklake.sources.scratch import materialize
 from tracklake.sources.tables import Table
@@ -33,6 +35,9 @@ log = logging.getLogger(__name__)
 # The load time of a run over a source folder. It is fixed so that such a run can be repeated exactly.
 REPLAY_LOAD_TIME = datetime(2025, 3, 17)
 
+# Spark's error conditions that blame an input file, and not the cluster or the target.
+_READ_FAILURES = ("FAILED_READ_FILE", "PARQUET_TYPE_")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -70,31 +75,49 @@ def _append_counted(table: Table, rows: DataFrame, label: str) -> int:
 def waiting_files(lake: Lake) -> DataFrame:
     """The staged files that are not loaded yet, without those of a landing that never finished."""
     done = loaded_paths(lake.source("load_history"))
-    listed = stage.list_files(lake.spark, lake.stage, stage.STAGED_SUFFIX)
+    listed = lake.spark.createDataFrame(stage.list_staged(lake.spark, lake.stage))
     return lake.landed(listed).join(done, "file_path", "left_anti")
 
 
-def _load_staged_files(lake: Lake, listed: pa.Table, load_time: datetime | None) -> LoadReport:
-    inspected = stage.inspect_files(lake.spark, listed)
-    if load_time is None:
-        unreal = F.when(stage.has_unreal_time(), "the path names no real time")
-        inspected = inspected.withColumn("error", F.coalesce("error", unreal))
-    manifest = inspected.toArrow()
+def _append_files(lake: Lake, manifest: pa.Table, load_time: datetime | None) -> LoadReport:
     failed, readable = stage.failed_files(manifest), manifest.filter(manifest["error"].is_null())
-    for path, error in failed.items():
-        log.warning("%s was not loaded: %s.", path, error)
     entries = _history_entries(lake.spark.createDataFrame(manifest.select(["file_path", "error"])))
     if not readable.num_rows:
         lake.load_history.append(entries)
         return LoadReport(failed_files=failed)
 
-    rows = stage.read_files(lake.spark, lake.stage, readable)
+    rows = stage.read_files(lake.spark, readable)
     dated = rows.withColumnRenamed("snapshot_at", "loaded_at") if load_time is None else stamp(rows, load_time)
     label = uuid.uuid4().hex
     lake.load_history.append(entries, label)
     return LoadReport(readable.num_rows, _append_counted(lake.top_tracks, dated, label), failed)
 
 
+def _append_sound_files(lake: Lake, manifest: pa.Table, load_time: datetime | None) -> LoadReport:
+    """Damage behind a sound footer shows only in the read. The files are then halved until it is singled out."""
+    try:
+        return _append_files(lake, manifest, load_time)
+    except (Py4JJavaError, PySparkException) as failure:
+        if not any(condition in str(failure) for condition in _READ_FAILURES):
+            raise
+    if manifest.num_rows == 1:
+        damaged = manifest.drop_columns("error").append_column("error", [["its rows cannot be read"]])
+        return _append_files(lake, damaged, load_time)
+    half = manifest.num_rows // 2
+    return _append_sound_files(lake, manifest[:half], load_time) + _append_sound_files(lake, manifest[half:], load_time)
+
+
+def _load_staged_files(lake: Lake, listed: pa.Table, load_time: datetime | None) -> LoadReport:
+    inspected = stage.inspect_files(lake.spark, listed)
+    if load_time is None:
+        unreal = F.when(stage.has_unreal_time(), "the path names no real time")
+        inspected = inspected.withColumn("error", F.coalesce("error", unreal))
+    report = _append_sound_files(lake, inspected.toArrow(), load_time)
+    for path, error in report.failed_files.items():
+        log.warning("%s was not loaded: %s.", path, error)
+    return report
+
+
 def load_stage(
     lake: Lake, load_time: datetime | None = None, files_per_instalment: int = stage.FILES_PER_INSTALMENT
 ) -> LoadReport:
@@ -108,14 +131,13 @@ def load_stage(
 
 
 def load_feature_csv(lake: Lake, folder: str, load_time: datetime, only_missing: bool = False) -> LoadReport:
-    """Append the sound lines of every CSV file that is not loaded yet, and quarantine the other lines.
+    """Append the sound lines of every file in a folder that is not loaded yet, and quarantine the other lines.
 
     With ``only_missing`` the files are a fallback: only lines of tracks that had no feature row before the
     load are added. So that a stop cannot change which those are, all files are appended in one change.
     """
     done = loaded_paths(confirmed_entries(lake.csv_history, lake.audio_features))
-    present = stage.list_files(lake.spark, folder, CSV_SUFFIX).select("file_path")
-    listed = present.join(done, "file_path", "left_anti").toArrow()
+    listed = files.list_files(lake.spark, folder).join(done, "file_path", "left_anti").toArrow()
     if not listed.num_rows:
         return LoadReport()
 

@@ -23,10 +23,12 @@ def source_path(sf_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """Read one table of a source folder with its declared schema."""
+    """Read one table of a source folder with its declared schema. Raises if the folder has no such table."""
+    if files.exists(spark, path := source_path(sf_dir, name)):
+        return spark.read.schema(source_schema(name)).parquet(files.literal(path))
     if Lake.lies_at(spark, sf_dir):
         return Lake(spark, sf_dir).source(name)
-    return spark.read.schema(source_schema(name)).parquet(files.literal(source_path(sf_dir, name)))
+    raise FileNotFoundError(f"{sf_dir} has no {name}.parquet and is not the root of a lake.")
 
 
 def folder_sources(spark: SparkSession, sf_dir: str) -> Sources:
@@ -34,9 +36,9 @@ def folder_sources(spark: SparkSession, sf_dir: str) -> Sources:
     return partial(read_source, spark, sf_dir)
 
 
-def catalog_sources(spark: SparkSession, tables: Mapping[str, str]) -> Sources:
-    """Sources that are tables of Spark's catalog, given as ``{"top_tracks": "raw.top_tracks"}``."""
-    return lambda name: spark.table(tables[name])
+def catalog_sources(spark: SparkSession, tables: Mapping[str, str], others: Sources | None = None) -> Sources:
+    """Sources that are tables of Spark's catalog, given as ``{"top_tracks": "raw.top_tracks"}``, or else ``others``."""
+    return lambda name: others(name) if others and name not in tables else spark.table(tables[name])
 
 
 def tracks_and_features(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

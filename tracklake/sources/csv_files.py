@@ -1,18 +1,17 @@
 """Reading CSV files as numbered lines, so that each file can be bound by its own header."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.schemas import FEATURE_CSV_LINES
 from tracklake.sources import files
+from tracklake.sources.named_files import read_named
 from tracklake.sources.scratch import materialize
-from tracklake.sources.stage import list_files
 from tracklake.sources.tables import empty_frame
 
-CSV_SUFFIX = ".csv"
-
 
 def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
     """``(file_name, line_no, line)`` for the named files of a folder, numbered from 1 in each file.
@@ -20,7 +19,9 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> D
     A large file is read in many splits. Row ids are consecutive within a split, so a line's number is its
     offset there plus the lines of the earlier splits; no task sorts or reads a whole file.
     """
-    text = spark.read.text([files.literal(files.child(folder, name)) for name in file_names], recursiveFileLookup=True)
+    root = files.qualified(spark, folder)
+    reader = partial(spark.read.text, recursiveFileLookup=True)
+    text, names = read_named(spark, reader, {files.child(root, name): name for name in file_names})
     lines = materialize(
         text.select(
             F.col("_metadata.file_path").alias("uri"),
@@ -33,18 +34,14 @@ def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> D
     splits = materialize(
         lines.groupBy("uri", "split")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
-        .select(
-            "uri",
-            "split",
-            files.path_within(spark, folder, F.col("uri")).alias("file_name"),
-            (earlier_lines + 1 - F.col("first_id")).alias("shift"),
-        )
+        .join(spark.createDataFrame(names).withColumnRenamed("name", "file_name"), "uri")
+        .select("uri", "split", "file_name", (earlier_lines + 1 - F.col("first_id")).alias("shift"))
     )
     numbered = lines.join(splits, ["uri", "split"])
     return numbered.select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of every CSV file below a folder."""
-    file_names = list_files(spark, folder, CSV_SUFFIX).toArrow()["file_path"].to_pylist()
+    """The numbered lines of every file below a folder, whatever its name."""
+    file_names = files.paths_below(spark, folder)
     return read_lines(spark, folder, file_names) if file_names else empty_frame(spark, FEATURE_CSV_LINES)

@@ -1,14 +1,16 @@
 """The few file-system calls that the jobs need, through Hadoop so that they reach whatever Spark reaches."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 # The folders in which Spark and Hadoop keep a write until it is committed.
 _UNFINISHED = r"(^|/)(_temporary|\.spark-staging-[^/]*)/"
@@ -41,17 +43,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def in_task(path: str) -> tuple[FileSystem, str]:
+    """A :func:`qualified` path for a task's Python, which has no Hadoop and reaches the store through pyarrow."""
+    # Hadoop has its own names for the S3 scheme.
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if it is there already."""
     file_system, location = _resolve(spark, path)
     file_system.create(location, False).close()
 
 
+def _array_of(spark: SparkSession, element_class: str, array: JavaObject) -> JavaObject:
+    """A copy of a Java array with another element type. Py4J passes an array only to a parameter of its exact type."""
+    copy = spark.sparkContext._gateway.new_array(getattr(spark._jvm, element_class), len(array))
+    getattr(spark._jvm, "java.lang.System").arraycopy(array, 0, copy, 0, len(array))
+    return copy
+
+
 def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
     """The paths of an array of file statuses, fetched in one call and not one by one."""
     if statuses is None:
         return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    paths = _array_of(spark, "java.lang.Object", getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
     joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
     return sorted(filter(None, joined.split("\0")))
 
@@ -62,19 +83,30 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return _paths_of(spark, file_system.globStatus(location))
 
 
+def _walk(spark: SparkSession, file_system: JavaObject, location: JavaObject) -> list[str]:
+    if file_system.getUri().getScheme() == "file":
+        # Hadoop's local file system starts a process for each file that it lists. It also hides its checksum files.
+        folders = os.walk(file_system.pathToFile(location).getPath(), onerror=_raise, followlinks=True)
+        found = (f"file:{folder}/{name}" for folder, _, file_names in folders for name in file_names)
+        return sorted(path for path in found if not re.search(r"/\.[^/]*\.crc\Z", path))
+    iterators = getattr(spark._jvm, "org.apache.hadoop.util.functional.RemoteIterators")
+    statuses = iterators.toList(file_system.listFiles(location, True)).toArray()
+    return _paths_of(spark, _array_of(spark, "org.apache.hadoop.fs.FileStatus", statuses))
+
+
+def _raise(error: OSError) -> None:
+    raise error
+
+
 def paths_below(spark: SparkSession, folder: str) -> list[str]:
     """The relative path of every file below a folder, but for those of writes that are not committed.
 
     Unlike Spark's own listing, this includes names that start with ``_`` or ``.`` and files without content.
     """
-    file_system, location = _resolve(spark, str(folder))
-    if not file_system.exists(location):
+    if not exists(spark, root := qualified(spark, folder)):
         return []
-    iterators = getattr(spark._jvm, "org.apache.hadoop.util.functional.RemoteIterators")
-    statuses = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "org.apache.hadoop.fs.FileStatus"), 0)
-    root = f"{qualified(spark, folder)}/"
-    found = _paths_of(spark, iterators.toArray(file_system.listFiles(location, True), statuses))
-    return [path for path in (path.removeprefix(root) for path in found) if not re.search(_UNFINISHED, path)]
+    relative = (path.removeprefix(f"{root}/") for path in _walk(spark, *_resolve(spark, root)))
+    return [path for path in relative if not re.search(_UNFINISHED, path)]
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,13 +129,3 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield own_folder
     finally:
         file_system.delete(location, True)
-
-
-def path_within(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """A file's plain path below a folder, from the escaped URI in a reader's ``_metadata.file_path``."""
-    file_system, location = _resolve(spark, folder)
-    root = file_system.makeQualified(location).toUri().getPath().rstrip("/")
-    escaped = F.regexp_replace(uri, "^[^:/]+:(//[^/]*)?", "")
-    # A plus sign is literal in a path, but url_decode would read it as a space.
-    plain = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(plain, F.lit(len(root) + 2))

@@ -1,11 +1,13 @@
 """The stored tables that the jobs share, below one root folder."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake import schemas
-from tracklake.functions.times import LANDING_PREFIX
+from tracklake.functions.times import LANDING_PREFIX, TOKEN_PATTERN
 from tracklake.schemas import INT, STRING, schema_of, source_schema
 from tracklake.sources import files
 from tracklake.sources.csv_files import read_all_lines
@@ -28,11 +30,19 @@ REJECTED_LINES = StructType([*schemas.FEATURE_CSV_LINES, *schema_of(fault=STRING
 class Lake:
     """The raw tables, the logs of what was loaded into them, the stage and the fallback CSV files.
 
-    Tracks and list responses are laid out ``by_day``, so that daily jobs and repairs read only the days they need.
+    Tracks, list responses and the ingest log are laid out ``by_day``, so that daily jobs and repairs read only the
+    days they need. New landing files go to the folder ``prefix`` of the stage.
     """
 
-    def __init__(self, spark: SparkSession, root: str, stage: str | None = None, by_day: bool = True):
+    is_scratch = False
+
+    def __init__(
+        self, spark: SparkSession, root: str, stage: str | None = None, by_day: bool = True, prefix: str = LANDING_PREFIX
+    ):
+        if not re.fullmatch(r"[^\W_][\w.-]*", prefix) or re.search(TOKEN_PATTERN, prefix):
+            raise ValueError(f"The landing prefix {prefix!r} must be one plain folder name without a time in it.")
         self.spark = spark
+        self.prefix = prefix
         self.root = str(root)
         self.stage = str(stage or self.path("stage"))
         self.csv_folder = self.path("csv")
@@ -40,7 +50,7 @@ class Lake:
         self.audio_features = Table(spark, self.path("raw/audio_features"), schemas.AUDIO_FEATURES)
         self.list_responses = Table(spark, self.path("raw/list_responses"), FETCHED_LISTS, "run_at" if by_day else None)
         self.feature_responses = Table(spark, self.path("raw/feature_responses"), schemas.FEATURE_RESPONSES)
-        self.ingest_log = Table(spark, self.path("logs/ingested_responses"), INGEST_LOG)
+        self.ingest_log = Table(spark, self.path("logs/ingested_responses"), INGEST_LOG, "run_at" if by_day else None)
         self.load_history = Table(spark, self.path("logs/load_history"), schemas.LOAD_HISTORY)
         self.csv_history = Table(spark, self.path("logs/csv_history"), schemas.LOAD_HISTORY)
         self.rejected_lines = Table(spark, self.path("quarantine/csv_lines"), REJECTED_LINES)
@@ -51,12 +61,18 @@ class Lake:
 
         A table that is read once and in full gains nothing from the shuffle that lays it out by day.
         """
-        return cls(spark, scratch_folder(spark, "lake"), by_day=by_day)
+        lake = cls(spark, scratch_folder(spark, "lake"), by_day=by_day)
+        lake.is_scratch = True
+        return lake
 
     @staticmethod
     def lies_at(spark: SparkSession, folder: str) -> bool:
-        """Whether a folder is the root of a lake that has raw tables."""
-        return files.exists(spark, files.child(folder, "raw"))
+        """Whether a folder is the root of a lake that a job has written to, as its tables' markers tell."""
+        return bool(files.matching(spark, folder, f"{{raw,logs}}/*/{MARKERS}"))
+
+    def database(self, name: str) -> str:
+        """The catalog's name for one of the lake's databases. A scratch lake never uses the name of another."""
+        return f"{name}_{self.root.rpartition('-')[2]}" if self.is_scratch else name
 
     def path(self, *names: str) -> str:
         """A path below the root."""
@@ -64,12 +80,13 @@ class Lake:
 
     def delivery_folder(self, delivery: str) -> str:
         """The folder of the stage that one landing writes to. It counts once the ingest log has its label."""
-        return files.child(self.stage, LANDING_PREFIX, f"delivery={delivery}")
+        return files.child(self.stage, self.prefix, f"delivery={delivery}")
 
     def landed(self, staged: DataFrame) -> DataFrame:
         """Staged files or rows, without those whose ``file_path`` lies in a landing that never finished."""
-        delivery = F.regexp_extract("file_path", f"^{LANDING_PREFIX}/delivery=([0-9a-f]{{32}})/", 1)
-        return staged.where((delivery == "") | delivery.isin(sorted(self.ingest_log.labels())))
+        begun = {name.removeprefix("delivery=") for name in files.names(self.spark, self.stage, "*/delivery=?*")}
+        unfinished = sorted(begun - self.ingest_log.labels())
+        return staged.where(~F.regexp_extract("file_path", "^[^/]+/delivery=([0-9a-f]{32})/", 1).isin(unfinished))
 
     def staged_rows(self) -> DataFrame:
         """The typed rows of all landed files, loaded or not."""

@@ -37,25 +37,25 @@ def write_snapshots(tracks: DataFrame, folder: str) -> None:
     )
 
 
-def export_snapshots(tracks: DataFrame, stage: str) -> int:
+def export_snapshots(tracks: DataFrame, stage: str, prefix: str = LANDING_PREFIX) -> int:
     """Fill or restore a stage from stored rows. Returns how many rows were left out for having no time."""
-    write_snapshots(tracks, files.child(stage, LANDING_PREFIX))
+    write_snapshots(tracks, files.child(stage, prefix))
     undated = tracks.where(F.col("loaded_at").isNull()).count()
     if undated:
         log.warning("%d rows have no loaded_at and were not written.", undated)
     return undated
 
 
-def read_manifest(spark: SparkSession, stage: str) -> DataFrame:
+def read_manifest(spark: SparkSession, stage: str, prefix: str = LANDING_PREFIX) -> DataFrame:
     """One row per snapshot of an exported stage, counted from the files."""
     schema = StructType([*LANDING_FILE, *LANDING_FOLDERS])
     token = F.col("snapshot")
     return (
         spark.read.schema(schema)
-        .parquet(files.literal(files.child(stage, LANDING_PREFIX)))
+        .parquet(files.literal(files.child(stage, prefix)))
         .groupBy(token)
         .agg(F.count("*").alias("row_count"), F.count_distinct("listener_id").alias("listeners"))
-        .withColumns({"snapshot_at": parse_token(token), "landing_key": landing_key(token)})
+        .withColumns({"snapshot_at": parse_token(token), "landing_key": landing_key(token, prefix)})
         .select("snapshot_at", "landing_key", "row_count", "listeners")
     )
 

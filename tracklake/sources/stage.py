@@ -1,36 +1,35 @@
 """Reading the stage: Parquet files in nested folders, dated by their paths.
 
-Writers that infer types per file store ``popularity`` as an integer in one file and as a double in the
-next, and one Spark scan cannot read both. So the files' footers are read first, and each distinct
-layout gets a scan of its own. As everywhere in Hadoop, names that start with ``_`` or ``.`` are
-unfinished writes and are not seen.
+A staged file is a file whose name ends in ``.parquet``, or a folder of such a name with the ``part-`` files of a
+distributed writer. Only the working folders of writes that are not committed are passed over.
+
+Writers that infer types per file store ``popularity`` as an integer in one file and as a double in the next, and
+one Spark scan cannot read both. So the footers are read first, and each distinct layout gets a scan of its own.
 """
 
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
-from string import punctuation
-from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType, StructField
 
 from tracklake.functions.numbers import round_to_long
 from tracklake.functions.times import find_token, parse_token
-from tracklake.operators.instalments import collected_instalments
-from tracklake.operators.joins import spread
+from tracklake.operators.joins import lookup_join, spread
 from tracklake.schemas import INT, LANDING_FILE, LONG, STRING, TIME, schema_of
 from tracklake.sources import files
+from tracklake.sources.named_files import read_named
 from tracklake.sources.tables import empty_frame
 
 STAGED_SUFFIX = ".parquet"
 
-# A larger stage is read and loaded in instalments of this many files.
+# A larger stage is loaded in instalments of this many files. The paths of up to this many are broadcast.
 FILES_PER_INSTALMENT = 50_000
 
 # Up to this many footers are read on the spot, which is quicker than starting a job for them.
@@ -48,17 +47,18 @@ STAGE_SCAN = schema_of(
     list_rank=INT,
 )
 
-_LISTING = schema_of(uri=STRING, file_path=STRING)
-_FOOTERS = schema_of(uri=STRING, file_path=STRING, layout=STRING, error=STRING)
+_PART = r"(?<=\.parquet)/part-([^/.]*|[^/]*\.parquet)\Z"
+_LISTING = pa.schema({"file_path": pa.string(), "parts": pa.list_(pa.string())})
+_FOOTERS = pa.schema([*_LISTING, ("layouts", pa.list_(pa.string())), ("error", pa.string())])
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The ``uri`` and relative ``file_path`` of every file below a folder whose name ends in ``suffix``."""
-    if not files.exists(spark, folder):
-        return empty_frame(spark, _LISTING)
-    found = spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    uri = F.col("_metadata.file_path")
-    return found.select(uri.alias("uri"), files.path_within(spark, folder, uri).alias("file_path"))
+def list_staged(spark: SparkSession, stage: str) -> pa.Table:
+    """Every staged file's ``file_path`` within the stage, and the full paths of the ``parts`` that hold its rows."""
+    root, parts = files.qualified(spark, stage), defaultdict(list)
+    for path in files.paths_below(spark, stage):
+        if (file_path := re.sub(_PART, "", path)).endswith(STAGED_SUFFIX):
+            parts[file_path].append(files.child(root, path))
+    return pa.table({"file_path": list(parts), "parts": list(parts.values())}, _LISTING)
 
 
 def with_snapshot_time(paths: DataFrame) -> DataFrame:
@@ -85,52 +85,60 @@ def typed_content(rows: DataFrame) -> list[Column]:
     return [typed(field).alias(field.name) for field in LANDING_FILE]
 
 
-def _footer(uri: str) -> dict[str, str | None]:
-    # Hadoop leaves letters outside ASCII unescaped and has its own names for the S3 scheme; Arrow takes neither.
-    file_system, path = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=punctuation))
+def _footer(part: str) -> tuple[str | None, str | None]:
+    """A part's layout, or else the error that makes it unreadable."""
+    file_system, path = files.in_task(part)
     try:
         stored = [field for field in pq.read_schema(path, filesystem=file_system) if field.name in LANDING_FILE.names]
     except (pa.ArrowInvalid, OSError):
-        return {"layout": None, "error": "not a readable Parquet file"}
+        return None, "not a readable Parquet file"
     if not stored or any(pa.types.is_nested(field.type) for field in stored):
-        return {"layout": None, "error": "the track columns are missing or nested"}
-    return {"layout": ",".join(sorted(f"{field.name} {field.type}" for field in stored)), "error": None}
+        return None, "the track columns are missing or nested"
+    return ",".join(sorted(f"{field.name} {field.type}" for field in stored)), None
 
 
 def _with_footers(listed: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+    def inspect(file: dict) -> dict:
+        layouts, errors = zip(*map(_footer, file["parts"]))
+        return file | {"layouts": layouts, "error": next(filter(None, errors), None)}
+
     # Reading a footer is mostly waiting for the store.
     with ThreadPoolExecutor(8) as pool:
-        inspected = list(pool.map(lambda file: file | _footer(file["uri"]), listed.to_pylist()))
-    return pa.RecordBatch.from_pylist(inspected, pa.schema([(name, pa.string()) for name in _FOOTERS.names]))
+        return pa.RecordBatch.from_pylist(list(pool.map(inspect, listed.to_pylist())), _FOOTERS)
 
 
 def inspect_files(spark: SparkSession, listed: pa.Table, max_direct: int = MAX_DIRECT_FOOTERS) -> DataFrame:
-    """Add to listed files their column ``layout``, the ``error`` that makes them unreadable, and their time."""
+    """Add to listed files their parts' column ``layouts``, the ``error`` that makes them unreadable, and their time."""
     listed = listed.select(_LISTING.names)
     if listed.num_rows <= max_direct:
         return with_snapshot_time(spark.createDataFrame(pa.table(_with_footers(listed))))
-    in_tasks = spread(spark.createDataFrame(listed), ["uri"])
-    return with_snapshot_time(in_tasks.mapInArrow(partial(map, _with_footers), _FOOTERS))
-
-
-def _read_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Recursive lookup also keeps name=value folders from becoming columns.
-    rows = spark.read.parquet(*map(files.literal, paths), recursiveFileLookup=True)
-    return rows.select(F.col("_metadata.file_path").alias("uri"), *typed_content(rows))
+    in_tasks = spread(spark.createDataFrame(listed), ["file_path"])
+    return with_snapshot_time(in_tasks.mapInArrow(partial(map, _with_footers), from_arrow_schema(_FOOTERS)))
 
 
-def read_files(spark: SparkSession, stage: str, manifest: pa.Table) -> DataFrame:
-    """The typed rows of some readable files, each with its file's path and time.
+def read_files(spark: SparkSession, manifest: pa.Table) -> DataFrame:
+    """The typed rows of the readable files in a result of :func:`inspect_files`, with their files' paths and times.
 
-    ``manifest`` holds the result of :func:`inspect_files` for one instalment, which bounds the
-    size of its broadcast. Paths are parsed once per file there, not once per row.
+    Paths are parsed once per file and then joined to the rows.
     """
-    by_layout = defaultdict(list)
-    for file in manifest.select(["file_path", "layout"]).to_pylist():
-        by_layout[file["layout"]].append(files.child(stage, file["file_path"]))
-    rows = reduce(DataFrame.unionByName, map(partial(_read_layout, spark), by_layout.values()))
-    origins = with_snapshot_time(spark.createDataFrame(manifest.select(_LISTING.names)))
-    return rows.join(F.broadcast(origins), "uri", "left").select(STAGE_SCAN.names)
+    by_layout = defaultdict(dict)
+    for file in manifest.select(["file_path", "parts", "layouts"]).to_pylist():
+        for part, layout in zip(file["parts"], file["layouts"]):
+            by_layout[layout][part] = file["file_path"]
+    if not by_layout:
+        return empty_frame(spark, STAGE_SCAN)
+
+    def read_parts(paths: list[str]) -> DataFrame:
+        # Recursive lookup also keeps name=value folders from becoming columns.
+        rows = spark.read.parquet(*paths, recursiveFileLookup=True)
+        return rows.select(F.col("_metadata.file_path").alias("uri"), *typed_content(rows))
+
+    scans, names = zip(*(read_named(spark, read_parts, parts) for parts in by_layout.values()))
+    rows, names = reduce(DataFrame.unionByName, scans), pa.concat_tables(names)
+    origins = with_snapshot_time(spark.createDataFrame(names).withColumnRenamed("name", "file_path"))
+    if names.num_rows <= FILES_PER_INSTALMENT:
+        return rows.join(F.broadcast(origins), "uri", "left").select(STAGE_SCAN.names)
+    return lookup_join(rows, origins, "uri", "left").select(STAGE_SCAN.names)
 
 
 def failed_files(manifest: pa.Table) -> dict[str, str]:
@@ -138,15 +146,12 @@ def failed_files(manifest: pa.Table) -> dict[str, str]:
     return {file["file_path"]: file["error"] for file in manifest.filter(manifest["error"].is_valid()).to_pylist()}
 
 
-def scan_stage(spark: SparkSession, stage: str, files_per_instalment: int = FILES_PER_INSTALMENT) -> DataFrame:
+def scan_stage(spark: SparkSession, stage: str) -> DataFrame:
     """All staged files as one typed table. Raises if one of them cannot be read."""
-    rows = empty_frame(spark, STAGE_SCAN)
-    for listed in collected_instalments(list_files(spark, stage, STAGED_SUFFIX), "uri", files_per_instalment):
-        manifest = inspect_files(spark, listed).toArrow()
-        if unreadable := failed_files(manifest):
-            raise ValueError(f"{len(unreadable)} staged files cannot be read, among them {min(unreadable)}.")
-        rows = rows.unionByName(read_files(spark, stage, manifest))
-    return rows
+    manifest = inspect_files(spark, list_staged(spark, stage)).toArrow()
+    if unreadable := failed_files(manifest):
+        raise ValueError(f"{len(unreadable)} staged files cannot be read, among them {min(unreadable)}.")
+    return read_files(spark, manifest)
 
 
 def staged_content(staged_rows: DataFrame) -> DataFrame:
