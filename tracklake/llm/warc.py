@@ -10,7 +10,6 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -44,10 +43,6 @@ RECORDS = pa.schema(
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe="/:@"))
-
-
 def _in_groups[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive lists of items, each ending with the item that brings its size to the limit."""
     group, total = [], 0
@@ -127,7 +122,7 @@ def write_archives(
         records = (_page_record(row, date) for batch in batches for row in batch.to_pylist())
         for archive in _in_groups(records, len, archive_bytes):
             name = f"{uuid.uuid4().hex}.warc.zst"
-            store, location = _locate(folder)
+            store, location = files.in_task(folder)
             store.create_dir(location)
             with store.open_output_stream(f"{location}/{name}", compression=None, buffer_size=1 << 20) as stream:
                 stream.writelines(compress_records(archive))
@@ -152,7 +147,7 @@ def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
     """
 
     def records_of(path: str) -> Iterator[dict]:
-        store, location = _locate(path)
+        store, location = files.in_task(path)
         with store.open_input_stream(location, compression=None, buffer_size=1 << 20) as stream:
             for record in read_records(stream):
                 if strict and record.error:
