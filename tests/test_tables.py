@@ -4,12 +4,14 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import T1, T2, T3, Stopped, stop_before_commit
 from tests.comparing import assert_rows
 from tracklake.schemas import LONG, STRING, TIME, schema_of
-from tracklake.sources import scratch
+from tracklake.sources import files, scratch, tables
 from tracklake.sources.tables import KeyedTable, Table
 
 SCHEMA = schema_of(name=STRING, value=LONG, at=TIME)
@@ -17,7 +19,7 @@ SCHEMA = schema_of(name=STRING, value=LONG, at=TIME)
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: spark.createDataFrame(list(values), SCHEMA).coalesce(1)
+    return lambda *values: spark.createDataFrame(pa.table(dict(zip(SCHEMA.names, zip(*values)))), SCHEMA).coalesce(1)
 
 
 @pytest.fixture
@@ -82,6 +84,44 @@ def test_an_upsert_replaces_all_rows_of_its_keys_before_and_after_folding(spark,
     assert_rows(table.read_keys(rows((None, 0, T1), ("c", 0, T1))).select("name", "value"), [(None, 6), ("c", 7)])
 
 
+def test_small_upserts_leave_a_large_base_alone(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MARKERS_PER_PAGE", 8)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    base = table.upsert(spark.range(100_000).select(F.sha1(F.col("id").cast("string")).alias("name")).to(SCHEMA))
+    for number in range(50):
+        table.upsert(rows((f"key {number % 20}", number, T1)), f"batch-{number}")
+    assert table.live_folders()[0] == base.path and len(table.live_folders()) <= tables.FOLD_AFTER
+    assert_rows(table.read().select("value").dropna(), zip(range(30, 50)))
+    assert table.read().count() == 100_020 and table.last_label() == "batch-49" and len(table.labels()) == 50
+
+
+def test_folding_appends_keeps_every_row_once(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for number in range(5):
+        table.append(rows(("a", number // 2, T1)))
+        table.fold(max_folders=2)
+    assert len(table.live_folders()) <= 2
+    assert_rows(table.read().select("value"), zip([0, 0, 1, 1, 2]))
+
+
+def test_reads_and_commits_do_not_list_old_markers(spark, tmp_path, rows):
+    for number in range(256, 3000):
+        marker = tmp_path / tables.MARKERS / f"page-{number - number % 256:08d}" / f"{number:08d}.append.0.old"
+        marker.parent.mkdir(parents=True, exist_ok=True)
+        marker.touch()
+    table = Table(spark, str(tmp_path), SCHEMA)
+    with mock.patch.object(files, "names", wraps=files.names) as listing:
+        assert table.replace(rows(("a", 1, T1))).number == 3000 and table.read().count() == 1
+    assert {Path(call.args[1]).name for call in listing.call_args_list} == {tables.MARKERS, "page-00002816"}
+
+
+def test_a_lookup_of_few_keys_names_them_to_the_scan(spark, tmp_path, rows, capsys):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    table.upsert(rows(("a", 1, T1), ("b", 2, T1)))
+    table.read_keys(rows(("b", 0, T1))).explain("formatted")
+    assert "EqualTo(name,b)" in capsys.readouterr().out
+
+
 def session_like(master, folder):
     session = mock.Mock()
     session.conf = {scratch.SHARED_FOLDER_SETTING: folder}

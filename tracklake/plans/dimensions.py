@@ -102,7 +102,7 @@ def update_dimensions(lake: Lake) -> int:
     for name, raw, table, merge in feeds:
         # A merge is labelled with the number of the last raw change that it took in.
         done = max((int(change.label.removeprefix(f"{name}-")) for change in table.changes(f"{name}-*")), default=0)
-        if (latest := len(raw.changes())) > done:
+        if (latest := raw.last_number()) > done:
             merge(table, raw.read_after(done), f"{name}-{latest}")
             merged += latest - done
     return merged

@@ -6,11 +6,14 @@ deleted: a reader that started earlier keeps its files. A table has one writer a
 
     top_tracks/_changes/00000002.append.<attempt>.<label>
     top_tracks/change=00000002.append.<attempt>.<label>/load_date=2025-03-02/part-....parquet
+
+Later markers lie in pages below ``_changes``. A read or a commit lists only the pages of the changes that it needs.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import reduce
 from operator import and_
 
@@ -23,10 +26,17 @@ from tracklake.schemas import DAY_COLUMN, STRING
 from tracklake.sources import files
 from tracklake.sources.scratch import cached
 
-APPEND, REPLACE, REPLACE_DAYS = "append", "replace", "days"
+# A fold stands for all changes from the number in its kind, as in "fold-17", up to itself.
+APPEND, REPLACE, REPLACE_DAYS, FOLD = "append", "replace", "days", "fold-"
 MARKERS = "_changes"
+MARKERS_PER_PAGE = 256
+FOLD_AFTER = 16
+
+# Up to this many keys are named to a scan, which then skips the files and pages that hold none of them.
+MAX_PUSHED_KEYS = 1000
 
 _CHANGE_COLUMN = "change"
+_PAGE = "page-"
 
 Check = Callable[[DataFrame], None]
 
@@ -40,6 +50,13 @@ class Change:
     kind: str
     label: str
 
+    @property
+    def first_covered(self) -> int:
+        """The number of the oldest change whose rows this one takes the place of; its own if there is none."""
+        if self.kind == REPLACE:
+            return 1
+        return int(self.kind.removeprefix(FOLD)) if self.kind.startswith(FOLD) else self.number
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to have no rows."""
@@ -57,7 +74,15 @@ class Table:
 
     def changes(self, label: str = "*") -> list[Change]:
         """The finished changes, oldest first: all, or those whose label matches a glob pattern."""
-        return [self._change(name) for name in files.names(self.spark, self._marker(), f"[0-9]*.*.*.{label}")]
+        return [change for change in self._newest_first() if fnmatchcase(change.label, label)][::-1]
+
+    def last_number(self) -> int:
+        """The number of the newest change; 0 if there is none."""
+        return next((change.number for change in self._newest_first()), 0)
+
+    def last_label(self) -> str | None:
+        """The label of the newest change that has one."""
+        return next((change.label for change in self._newest_first() if change.label), None)
 
     def labels(self) -> set[str]:
         """The labels of all finished changes."""
@@ -65,9 +90,7 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        changes = self.changes()
-        start = max((index for index, change in enumerate(changes) if change.kind == REPLACE), default=0)
-        changes = changes[start:]
+        changes = list(self._newest_first(live=True))[::-1]
         if all(change.kind != REPLACE_DAYS for change in changes):
             return [change.path for change in changes]
         by_day: dict[str, list[str]] = {}
@@ -93,7 +116,7 @@ class Table:
 
     def read_after(self, number: int) -> DataFrame:
         """The current rows that were written after the change with the given number."""
-        later = tuple(change.path for change in self.changes() if change.number > number)
+        later = tuple(change.path for change in self._newest_first(live=True) if change.number > number)
         return self._scan([path for path in self.live_folders() if path.startswith(later)]).select(self.schema.names)
 
     def rows_of(self, *changes: Change) -> DataFrame:
@@ -114,6 +137,40 @@ class Table:
             raise ValueError(f"{self.path} is not laid out by day.")
         return self._commit(rows, REPLACE_DAYS, "", check)
 
+    def fold(self, max_folders: int = FOLD_AFTER) -> None:
+        """Rewrite the newest changes as one, if the table has more than ``max_folders``.
+
+        An older folder is taken in only when the newer ones together have half its size. So a row is rewritten a
+        logarithmic number of times, and small changes leave a large table alone.
+        """
+        if self.dated_by:
+            raise ValueError(f"{self.path} is laid out by day; replace its days instead.")
+        live = list(self._newest_first(live=True))
+        if len(live) <= max_folders:
+            return
+        folded, total = [], 0
+        for change in live:
+            size = files.size(self.spark, change.path)
+            if len(folded) > 1 and size > 2 * total:
+                break
+            folded, total = [*folded, change], total + size
+        self._commit(self._folded([change.path for change in folded]), f"{FOLD}{folded[-1].first_covered}", "")
+
+    def _folded(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders).hint("rebalance")
+
+    def _newest_first(self, live: bool = False) -> Iterator[Change]:
+        """The finished changes: all, or only those that no later one covers."""
+        names = files.names(self.spark, self._marker(), "*")[::-1]
+        below = float("inf")
+        for page in [*(name for name in names if name.startswith(_PAGE)), None]:
+            if page and int(page.removeprefix(_PAGE)) >= below:
+                continue
+            for name in files.names(self.spark, self._marker(page), "*")[::-1] if page else names:
+                if name[0].isdigit() and (change := self._change(name)).number < below:
+                    below = change.first_covered if live else change.number
+                    yield change
+
     def _marker(self, *name: str) -> str:
         return files.child(self.path, MARKERS, *name)
 
@@ -122,7 +179,7 @@ class Table:
         return Change(files.child(self.path, f"{_CHANGE_COLUMN}={name}"), int(number), kind, label)
 
     def _commit(self, rows: DataFrame, kind: str, label: str, check: Check | None = None) -> Change:
-        name = f"{len(self.changes()) + 1:08d}.{kind}.{uuid.uuid4().hex[:8]}.{label}"
+        name = f"{self.last_number() + 1:08d}.{kind}.{uuid.uuid4().hex[:8]}.{label}"
         change = self._change(name)
         rows = rows.select(self.schema.names).to(self.schema.toNullable())
         if self.dated_by:
@@ -131,7 +188,8 @@ class Table:
         rows.write.parquet(change.path, partitionBy=DAY_COLUMN if self.dated_by else None)
         if check:
             check(self.rows_of(change))
-        files.touch(self.spark, self._marker(name))
+        page = change.number - change.number % MARKERS_PER_PAGE
+        files.touch(self.spark, self._marker(f"{_PAGE}{page:08d}", name) if page else self._marker(name))
         return change
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -145,11 +203,13 @@ class Table:
 class KeyedTable(Table):
     """A table in which newly written rows supersede all earlier rows of the same key; null is a key too.
 
-    An upsert writes only the keys that changed. After ``fold_after`` upserts the table is rewritten as
-    one folder, which bounds the work of reading it.
+    An upsert writes only the keys that changed. Beyond ``fold_after`` folders the newest are folded into one that
+    is sorted by key, which bounds the work of reading the table and lets a lookup skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_after: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_after: int = FOLD_AFTER
+    ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.fold_after = fold_after
@@ -158,36 +218,39 @@ class KeyedTable(Table):
         """The newest rows of every key."""
         folders = self.live_folders()
         rows = self._scan(folders)
-        return (_having(rows, self._last_changes(rows)) if len(folders) > 1 else rows).select(self.schema.names)
+        return self._newest(rows) if len(folders) > 1 else rows.select(self.schema.names)
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The newest rows of the keys that occur in ``wanted``."""
-        folders = self.live_folders()
-        rows = self._scan(folders)
-        found = _having(rows, wanted.select(self.key).distinct())
-        return (_having(rows, self._last_changes(found)) if len(folders) > 1 else found).select(self.schema.names)
+        return self._newest(self._versions(wanted))
 
     def upsert(self, rows: DataFrame, label: str = "") -> Change:
         """Insert the new keys in ``rows`` and replace all rows of the known ones."""
-        change = self.append(rows, label)
-        if len(self.live_folders()) > self.fold_after:
-            self.replace(self.read())
+        change = self.append(rows.sortWithinPartitions(self.key), label)
+        self.fold(self.fold_after)
         return change
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> Change:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys.
 
         ``combine`` reduces rows of the table's schema key by key, and must accept its own output. It is
-        applied to the batch alone first, so that little is left to match against the table.
+        applied to the batch alone first, so that little is left to match against the table, which is read once.
         """
         batch = combine(rows.select(self.schema.names))
-        if not self.changes():
+        if not self.last_number():
             return self.upsert(batch, label)
-        with cached(batch):
-            return self.upsert(combine(batch.unionByName(self.read_keys(batch))), label)
+        with cached(batch), cached(self._versions(batch)) as versions:
+            return self.upsert(combine(batch.unionByName(self._newest(versions))), label)
+
+    def _versions(self, wanted: DataFrame) -> DataFrame:
+        return rows_with_keys(self._scan(self.live_folders()), wanted.select(self.key).distinct())
 
-    def _last_changes(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.key).agg(F.max(_CHANGE_COLUMN).alias(_CHANGE_COLUMN))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        last_changes = rows.groupBy(self.key).agg(F.max(_CHANGE_COLUMN).alias(_CHANGE_COLUMN))
+        return _having(rows, last_changes).select(self.schema.names)
+
+    def _folded(self, folders: Sequence[str]) -> DataFrame:
+        return self._newest(self._scan(folders)).orderBy(self.key)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         # The greatest number is found by hashing; the greatest name would need a sort.
@@ -199,3 +262,13 @@ def _having(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that agree with some row of ``wanted`` in all of its columns, null equal to null."""
     equal = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in wanted.columns]
     return rows.alias("stored").join(wanted.alias("wanted"), reduce(and_, equal), "left_semi")
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that have one of some distinct ``keys``. Few keys cost few reads in files sorted by them."""
+    first = F.col(keys.columns[0])
+    values = [value for (value,) in keys.select(first.cast("string")).take(MAX_PUSHED_KEYS + 1)]
+    if len(values) <= MAX_PUSHED_KEYS:
+        named = first.isin([F.lit(value).cast(keys.schema[0].dataType) for value in values if value is not None])
+        stored = stored.where(named | first.isNull() if None in values else named)
+    return _having(stored, keys)

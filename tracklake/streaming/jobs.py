@@ -52,19 +52,18 @@ def replay_source(
     return read_stream(spark, folder, name, math.ceil(file_count / batches)).select(*columns)
 
 
-def first_deliveries(rows: DataFrame, key: str, prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
     """Each row of a stream once, however often and however far apart it is delivered. ``key`` is an integer id.
 
     On a stream, ``dropDuplicates`` sends all copies of a row to one task. So every task first drops the copies
-    among its own rows. ``prepare`` runs between the two steps, to make the rows smaller for the shuffle.
+    among its own rows. That step runs in Python, so cut the rows down to what is needed before it.
     """
 
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
 
-    fewer = rows.mapInArrow(drop_copies, rows.schema)
-    return (prepare(fewer) if prepare else fewer).dropDuplicates([key])
+    return rows.mapInArrow(drop_copies, rows.schema).dropDuplicates([key])
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -90,8 +89,8 @@ def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Itera
 class StreamJob:
     """A stream, the table that it maintains, and how one micro-batch is written.
 
-    ``write`` gets a batch and a label, and ends by changing ``table`` under that label. A batch that is
-    delivered again after a stop is recognised by its label and not written twice. The checkpoint lies in
+    ``write`` gets a batch and a label, and completes the batch by changing ``table`` under that label. A batch
+    that is delivered again after a stop is recognised by its label and not written twice. The checkpoint lies in
     the table's folder, so the two cannot be mixed up with those of another job.
     """
 
@@ -115,7 +114,7 @@ class StreamJob:
 
     def _write_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if self.table.changes(label):
+        if self.table.last_label() == label:
             # The rows are stored, but the stream's state only advances if the batch is computed.
             batch.write.save(format="noop", mode="append")
         else:

@@ -58,11 +58,13 @@ def ingest_job(lake: Lake, responses: DataFrame) -> StreamJob:
 
     def write(batch: DataFrame, label: str) -> None:
         with cached(batch):
-            if not quarantine.changes(label):
+            if quarantine.last_label() != label:
                 quarantine.append(rejected(batch), label)
             table.append(track_rows(batch), label)
+        quarantine.fold()
+        table.fold()
 
-    return StreamJob(first_deliveries(responses, "request_id", trim_lists), table, write)
+    return StreamJob(first_deliveries(trim_lists(responses), "request_id"), table, write)
 
 
 def error_windows_job(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.features import absent_from
+from tracklake.operators.features import track_ids
 from tracklake.operators.profiles import (
     MEAN_TYPES,
     TOTAL_TYPES,
@@ -15,8 +15,8 @@ from tracklake.operators.profiles import (
 from tracklake.schemas import INT, LONG, STRING, TIME, schema_of
 from tracklake.sources.catalog import read_source
 from tracklake.sources.lake import Lake
-from tracklake.sources.scratch import materialize
-from tracklake.sources.tables import KeyedTable
+from tracklake.sources.scratch import cached, materialize
+from tracklake.sources.tables import KeyedTable, rows_with_keys
 from tracklake.streaming.jobs import StreamJob, replay_source
 
 LIVE_PROFILE = schema_of(loaded_at=TIME, **TOTAL_TYPES, **MEAN_TYPES)
@@ -58,7 +58,13 @@ def enrichment_queue_job(lake: Lake, tracks: DataFrame, features: DataFrame) ->
             F.count("*").alias("sightings"),
         )
     )
-    return StreamJob(seen, table, lambda batch, label: table.upsert(absent_from(batch, features), label), "update")
+    covered = materialize(track_ids(features).orderBy("track_id"))
+
+    def write(batch: DataFrame, label: str) -> None:
+        with cached(batch):
+            table.upsert(batch.join(rows_with_keys(covered, batch.select("track_id")), "track_id", "left_anti"), label)
+
+    return StreamJob(seen, table, write, "update")
 
 
 def _newest_lists(rows: DataFrame) -> DataFrame:
