@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import T1, stage_file, track, write_rows
+from tests.building import T1, frame, item, list_response, stage_file, track, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tracklake import cli
 from tracklake.analytics import charts_sql
@@ -93,3 +93,20 @@ def test_a_stream_catches_up_and_ends(run, tmp_path):
 def test_an_unknown_report_is_refused(run, small_dir):
     with pytest.raises(SystemExit):
         run("report", "no_such_report", "--sources", small_dir)
+
+
+def test_models_are_refreshed_from_named_tables_and_read_back(run, spark, tmp_path):
+    frame(spark, "top_tracks", [track("a", popularity=7)]).createOrReplaceTempView("named_tracks")
+    lake = ("--lake", tmp_path / "lake")
+    for _ in range(2):
+        assert run("refresh", *lake, "--source-table", "top_tracks=named_tracks")[models.PROFILE] == 1
+    run("read-model", models.PROFILE, *lake, "--out", tmp_path / "out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")).select("loaded_at", "avg_popularity"), [(T1, 7.0)])
+
+
+def test_landing_files_go_below_the_chosen_prefix(run, tmp_path):
+    write_rows(tmp_path / "responses.parquet", "list_responses", [list_response(1, [item("a")])])
+    lake = ("--lake", tmp_path / "lake", "--prefix", "charts")
+    assert run("ingest", *lake, "--responses", tmp_path / "responses.parquet")["load"]["rows"] == 1
+    run("export", *lake, "--to", tmp_path / "copy")
+    assert [folder.name for stage in ("lake/stage", "copy") for folder in (tmp_path / stage).iterdir()] == ["charts"] * 2

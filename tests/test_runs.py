@@ -4,12 +4,26 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import T1, T2, T3, Stopped, frame, item, list_response, stage_file, stop_before_commit, track
+from tests.building import (
+    T1,
+    T2,
+    T3,
+    Stopped,
+    frame,
+    item,
+    list_response,
+    stage_file,
+    stop_before_commit,
+    track,
+    write_source,
+)
 from tests.comparing import assert_rows
 from tracklake.plans import models
 from tracklake.plans.daily import run_daily, run_orchestrated
 from tracklake.plans.ingest import LandingReport, ingest, quarantine_responses, land_responses
-from tracklake.sources.catalog import catalog_sources
+from tracklake.sources.catalog import catalog_sources, read_source
+from tracklake.sources.lake import Lake
+from tracklake.sources.scratch import working_space
 
 SOUND = [list_response(1, [item("a"), item("b")]), list_response(2, [item("c")], T2)]
 OTHERS = [SOUND[0], list_response(3, [], T3, status=429), list_response(4, [item("x")], time_range="long_term")]
@@ -114,3 +128,32 @@ def test_an_unknown_model_is_refused_before_any_is_rebuilt(lake):
     with pytest.raises(ValueError, match="weekly"):
         models.refresh(lake, [models.STAGED_TRACKS, "weekly"])
     assert not Path(lake.root).exists()
+
+
+def test_reports_leave_the_published_models_alone(spark, lake, small_dir):
+    lake.top_tracks.append(frame(spark, "top_tracks", [track("a", T1)]))
+    models.refresh(lake)
+    for report in (models.snapshot_profile, models.materialize_table, models.refresh_models):
+        with working_space(spark):
+            assert report(spark, small_dir).count() > 1
+    assert spark.table(f"inter.{models.PROFILE}").count() == spark.table(f"staging.{models.STAGED_TRACKS}").count() == 1
+
+
+def test_the_current_version_of_a_model_is_found_without_the_catalog(spark, lake):
+    for time in (T1, T2):
+        lake.top_tracks.append(frame(spark, "top_tracks", [track("a", time)]))
+        models.refresh(lake, [models.PROFILE])
+    spark.sql(f"DROP TABLE inter.{models.PROFILE}")
+    reopened = Lake(spark.newSession(), lake.root)
+    assert_rows(models.read_model(reopened, models.PROFILE).select("loaded_at"), [(T1,), (T2,)])
+    assert reopened.spark.table(models.attach(reopened)[models.PROFILE]).count() == 2
+    with pytest.raises(FileNotFoundError, match=models.STAGED_TRACKS):
+        models.read_model(reopened, models.STAGED_TRACKS)
+
+
+def test_a_folder_named_raw_does_not_make_a_source_folder_a_lake(spark, tmp_path):
+    write_source(tmp_path, "top_tracks", [track("a")])
+    (tmp_path / "raw" / "top_tracks").mkdir(parents=True)
+    assert read_source(spark, str(tmp_path), "top_tracks").count() == 1
+    with pytest.raises(FileNotFoundError, match="audio_features"):
+        read_source(spark, str(tmp_path), "audio_features")

@@ -2,21 +2,21 @@
 
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.functions.times import utc_now
+from tracklake.functions.times import LANDING_PREFIX, utc_now
 from tracklake.operators.responses import DAILY_TIME_RANGE, LIST_LIMIT, LONGER_TIME_RANGES
 from tracklake.plans import daily, dimensions, fetch, ingest, load, maintenance, models
 from tracklake.reports import REPORTS
 from tracklake.schemas import source_schema
 from tracklake.session import build_session
 from tracklake.sources import files
-from tracklake.sources.catalog import read_source, source_path
+from tracklake.sources.catalog import catalog_sources, read_source, source_path
 from tracklake.sources.lake import Lake
 from tracklake.sources.landing import export_snapshots
 from tracklake.sources.scratch import working_space
@@ -44,8 +44,15 @@ def _time(text: str) -> datetime:
     return utc_now() if text == "now" else datetime.fromisoformat(text)
 
 
+def _named_table(text: str) -> tuple[str, str]:
+    source, _, table = text.partition("=")
+    if source not in ("top_tracks", "audio_features") or not table:
+        raise ArgumentTypeError("expected top_tracks=TABLE or audio_features=TABLE")
+    return source, table
+
+
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.lake, args.stage)
+    return Lake(spark, args.lake, args.stage, prefix=args.prefix)
 
 
 def _responses(lake: Lake, args: Namespace) -> DataFrame:
@@ -120,8 +127,10 @@ def _backfill(spark: SparkSession, args: Namespace) -> dict:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> dict:
-    """Rebuild all model tables or the selected ones."""
-    return {name: rows.count() for name, rows in models.refresh(_lake(spark, args), args.select).items()}
+    """Rebuild all model tables or the selected ones, from the lake's raw tables or from tables of the catalog."""
+    lake = _lake(spark, args)
+    sources = catalog_sources(spark, dict(args.source_table), lake.source)
+    return {name: rows.count() for name, rows in models.refresh(lake, args.select, sources).items()}
 
 
 def _daily(spark: SparkSession, args: Namespace) -> dict:
@@ -167,7 +176,7 @@ def _repair(spark: SparkSession, args: Namespace) -> dict:
 
 def _export(spark: SparkSession, args: Namespace) -> dict:
     """Write the stored snapshots to another stage as dated Parquet."""
-    return {"rows_without_time": export_snapshots(_lake(spark, args).top_tracks.read(), args.to)}
+    return {"rows_without_time": export_snapshots(_lake(spark, args).top_tracks.read(), args.to, args.prefix)}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> dict:
@@ -193,6 +202,11 @@ def _report(spark: SparkSession, args: Namespace) -> dict:
     return _deliver(REPORTS[args.name](spark, args.sources), args.out)
 
 
+def _read_model(spark: SparkSession, args: Namespace) -> dict:
+    """Read the current version of a stored model."""
+    return _deliver(models.read_model(_lake(spark, args), args.model), args.out)
+
+
 def _read_warehouse(spark: SparkSession, args: Namespace) -> dict:
     """Read the track rows after the feature mark from an external SQL warehouse."""
     return _deliver(read_new_tracks(spark, Warehouse.from_environment(), args.connections), args.out)
@@ -201,6 +215,14 @@ def _read_warehouse(spark: SparkSession, args: Namespace) -> dict:
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the stored tables"},
     "--stage": {"help": "folder of the landing files; LAKE/stage by default"},
+    "--prefix": {"default": LANDING_PREFIX, "help": "folder of the stage that new landing files go to"},
+    "--source-table": {
+        "type": _named_table,
+        "action": "append",
+        "default": [],
+        "metavar": "SOURCE=TABLE",
+        "help": "read a source from a table of the catalog, as in top_tracks=raw.top_tracks; may be repeated",
+    },
     "--sources": {"required": True, "help": "folder that holds each source table as NAME.parquet"},
     "--requests": {"required": True, "help": "Parquet table of list requests"},
     "--listeners": {"required": True, "help": "Parquet table with a listener_id column"},
@@ -218,10 +240,11 @@ _OPTIONS = {
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--out": {"help": "new folder for the result as Parquet; without it the first rows are shown"},
     "--connections": {"type": int, "default": 8, "help": "most connections to the database at a time"},
+    "model": {"choices": models.MODELS},
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": REPORTS, "metavar": "NAME", "help": f"one of {', '.join(REPORTS)}"},
 }
-_LAKE = ("--lake", "--stage")
+_LAKE = ("--lake", "--stage", "--prefix")
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "import": (_import, [*_LAKE, "--sources"]),
     "fetch": (_fetch, [*_LAKE, "--requests", "--replay"]),
@@ -231,7 +254,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "load-csv": (_load_csv, [*_LAKE, "--csv", "--load-time", "--only-missing"]),
     "enrich": (_enrich, [*_LAKE, "--replay"]),
     "backfill": (_backfill, [*_LAKE, "--replay"]),
-    "refresh": (_refresh, [*_LAKE, "--select"]),
+    "refresh": (_refresh, [*_LAKE, "--select", "--source-table"]),
+    "read-model": (_read_model, ["model", *_LAKE, "--out"]),
     "daily": (_daily, [*_LAKE, "--responses", "--csv", "--load-time"]),
     "orchestrated": (_orchestrated, [*_LAKE, "--responses", "--load-time"]),
     "dimensions": (_dimensions, _LAKE),

@@ -1,7 +1,8 @@
 """The model tables that analysts query: two staging tables and the snapshot profile.
 
 Each is rebuilt in full from the raw tables and none depends on another. The new rows are written beside the
-old ones, and the catalog is pointed at them once they are complete.
+old ones, and the catalog is pointed at them once they are complete. The lake itself records which version is
+current, so a later session needs no lasting catalog to find it.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -10,11 +11,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracklake.operators.features import feature_periods
 from tracklake.operators.profiles import profile_by_snapshot
 from tracklake.plans.steps import side_by_side
 from tracklake.schemas import AUDIO_FEATURES
+from tracklake.sources import files
 from tracklake.sources.catalog import Sources, folder_sources, read_source
 from tracklake.sources.lake import Lake
 from tracklake.sources.tables import Table
@@ -55,19 +58,43 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def publish(lake: Lake, database: str, name: str, rows: DataFrame) -> DataFrame:
-    """Replace the table ``database.name`` with the given rows, and return them as stored."""
-    spark, full_name = lake.spark, f"`{database}`.`{name}`"
-    table = Table(spark, lake.path(database, name), rows.schema)
-    change = table.replace(rows)
-    stored = table.rows_of(change)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(lake.path(database))}")
+def _register(lake: Lake, database: str, name: str, folder: str) -> str:
+    """Point a name of the catalog at a folder, and return that name."""
+    spark, catalog_database = lake.spark, lake.database(database)
+    full_name = f"`{catalog_database}`.`{name}`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{catalog_database}` LOCATION {_quoted(lake.path(database))}")
     if spark.catalog.tableExists(full_name):
-        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(change.path)}")
+        spark.sql(f"ALTER TABLE {full_name} SET LOCATION {_quoted(folder)}")
         spark.catalog.refreshTable(full_name)
     else:
-        spark.catalog.createTable(full_name, change.path, "parquet", stored.schema)
-    return stored
+        spark.catalog.createTable(full_name, folder, "parquet")
+    return f"{catalog_database}.{name}"
+
+
+def publish(lake: Lake, database: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the table ``database.name`` and return its rows as stored. A scratch lake leaves the catalog alone."""
+    table = Table(lake.spark, lake.path(database, name), rows.schema)
+    change = table.replace(rows)
+    if not lake.is_scratch:
+        _register(lake, database, name, change.path)
+    return table.rows_of(change)
+
+
+def _current_folders(lake: Lake) -> dict[str, str]:
+    tables = {name: Table(lake.spark, lake.path(model.database, name), StructType()) for name, model in MODELS.items()}
+    return {name: folder for name, table in tables.items() for folder in table.live_folders()}
+
+
+def attach(lake: Lake) -> dict[str, str]:
+    """Enter the current version of each stored model into the session's catalog, and return their names there."""
+    return {name: _register(lake, MODELS[name].database, name, path) for name, path in _current_folders(lake).items()}
+
+
+def read_model(lake: Lake, name: str) -> DataFrame:
+    """The current version of a stored model, without a catalog."""
+    if not (folder := _current_folders(lake).get(name)):
+        raise FileNotFoundError(f"{lake.root} has no stored model {name}.")
+    return lake.spark.read.parquet(files.literal(folder))
 
 
 def refresh(lake: Lake, select: Iterable[str] | None = None, sources: Sources | None = None) -> dict[str, DataFrame]:
@@ -118,9 +145,10 @@ def snapshot_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def materialize_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The profile as a SQL user finds it after a rebuild: by its name in the database ``inter``."""
-    _rebuilt(spark, sf_dir, PROFILE)
-    return spark.table(f"{MODELS[PROFILE].database}.{PROFILE}")
+    """The profile as a SQL user finds it after a rebuild: by its name in a scratch lake's own ``inter`` database."""
+    lake = Lake.scratch(spark)
+    refresh(lake, [PROFILE], folder_sources(spark, sf_dir))
+    return spark.table(attach(lake)[PROFILE])
 
 
 def refresh_models(spark: SparkSession, sf_dir: str) -> DataFrame:
