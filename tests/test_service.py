@@ -158,8 +158,17 @@ def test_tasks_share_the_rate_limit(waits):
 
 def test_a_throttled_call_waits_as_told_and_is_given_up_in_the_end(waits):
     answers = [Answer(status=429, retry_after=7), Answer(status=429), Answer(status=429, retry_after=9999)]
-    send = PacedSender(mock.Mock(side_effect=[*answers, Answer(status=429)]), Limits(throttle_retries=3, max_wait=60))
-    assert send(CALL).status == 429 and waits == [7, 2, 60]
+    answers += [Answer(status=429, retry_after=600), Answer(status=200)]
+    send = PacedSender(mock.Mock(side_effect=answers), Limits(throttle_retries=3))
+    assert send(CALL).status == 429 and waits == [7, 2, 9999]
+    assert send(CALL).status == 200 and waits[-1] == 600
+
+
+def test_a_listener_who_stayed_throttled_is_asked_again(spark, lake):
+    call = {"time_range": "short_term", "run_at": T1}
+    outcomes = [{"request_id": n, "listener_id": n, "status": status, **call} for n, status in enumerate([200, 429])]
+    lake.list_responses.append(frame(spark, "list_responses", outcomes).to(lake.list_responses.schema))
+    assert_rows(fetch.plan_requests(lake, list_requests(spark, 2), T1).select("listener_id"), [(1,)])
 
 
 def test_tokens_come_from_the_environment_and_stay_out_of_messages(monkeypatch, tmp_path):
@@ -236,3 +245,24 @@ def test_lookups_in_instalments_get_different_ids(spark, lake, client):
 def test_a_list_that_the_service_does_not_offer_is_not_planned(spark, lake, time_range, limit):
     with pytest.raises(ValueError, match=time_range):
         fetch.plan_requests(lake, list_requests(spark, 1), T1, time_range, limit)
+
+
+def test_a_stopped_backfill_repeats_no_successful_call(spark, lake, client, adapter):
+    client = replace(client, limits=Limits(max_in_flight=2, calls_per_write=2))
+    tracks, features = frame(spark, "top_tracks", map(track, ["a", "b", "c", "gone"])), frame(spark, "audio_features", [])
+    with mock.patch.object(lake.feature_responses, "append", wraps=lake.feature_responses.append) as append:
+        append.side_effect = [mock.DEFAULT, Stopped]
+        with pytest.raises(Stopped):
+            fetch.backfill_features(lake, tracks, features, client)
+    for _ in range(2):
+        outcomes = fetch.backfill_features(lake, tracks, features, client).select("track_id", "outcome")
+        assert_rows(outcomes, [("a", "ok"), ("b", "ok"), ("c", "ok"), ("gone", "http_error")])
+    assert sorted(call["url"].rpartition("/")[2] for call in adapter.calls()) == ["a", "b", "c", "gone", "gone"]
+
+
+def test_enrichment_calls_again_only_for_a_load_newer_than_the_answer(spark, lake, client, adapter):
+    features = frame(spark, "audio_features", [{"loaded_at": T1}])
+    for loaded_at, calls in ((T2, 1), (T2, 1), (T2.replace(year=2999), 2)):
+        outcome = fetch.enrich_pending(lake, frame(spark, "top_tracks", [track("a", loaded_at)]), features, client)
+        assert_rows(outcome.features.select("energy", "loaded_at"), [(0.5, loaded_at)])
+        assert len(adapter.calls()) == calls

@@ -8,13 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.functions.calls import NO_RESPONSE
+from tracklake.functions.calls import NO_RESPONSE, THROTTLED
 from tracklake.functions.times import time_literal
 from tracklake.operators.days import skip_days_before
 from tracklake.operators.features import absent_from, track_ids
 from tracklake.operators.instalments import instalments
+from tracklake.operators.joins import lookup_join
 from tracklake.operators.pending import find_pending
-from tracklake.operators.ranking import number_rows
+from tracklake.operators.ranking import greatest_row, number_rows
 from tracklake.operators.responses import (
     DAILY_TIME_RANGE,
     LIST_LIMIT,
@@ -51,12 +52,13 @@ class Enrichment:
 def plan_requests(
     lake: Lake, listeners: DataFrame, run_at: datetime, time_range: str = DAILY_TIME_RANGE, limit: int = LIST_LIMIT
 ) -> DataFrame:
-    """One list request, with an unused id, for each listener who has no stored outcome of this run yet."""
+    """One list request, with an unused id, for each listener whose call of this run is missing or was throttled."""
     if time_range not in (DAILY_TIME_RANGE, *LONGER_TIME_RANGES) or not 1 <= limit <= MAX_LIST_LIMIT:
         raise ValueError(f"The service has no {time_range!r} list of {limit} tracks.")
     stored = lake.list_responses.read()
     call = {"time_range": F.lit(time_range), "list_limit": F.lit(limit), "run_at": time_literal(run_at)}
     asked = stored.where((F.col("run_at") == call["run_at"]) & (F.col("time_range") == time_range))
+    asked = asked.where(~F.col("status").eqNullSafe(THROTTLED))
     waiting = materialize(listeners.select("listener_id").distinct()).join(asked, "listener_id", "left_anti")
     first_id = (stored.agg(F.max("request_id")).first()[0] or 0) + 1
     numbered = number_rows(waiting, ["listener_id"], "place")
@@ -83,15 +85,30 @@ def fetch_features(lake: Lake, tracks: DataFrame, client: ServiceClient) -> Data
     return stored.rows_of(*written)
 
 
+def look_up_features(lake: Lake, wanted: DataFrame, client: ServiceClient) -> DataFrame:
+    """One parsed outcome for each distinct ``track_id``, calling only for those without a usable stored answer.
+
+    A stored answer counts if it was fetched at or after the track's ``since``, or at any time where that is null.
+    """
+    stored = lake.feature_responses
+    if not stored.last_number():
+        return parse_features(fetch_features(lake, wanted, client))
+    usable = accepted(parse_features(lookup_join(stored.read(), wanted, "track_id")))
+    fresh = usable.where(F.col("since").isNull() | (F.col("fetched_at") >= F.col("since")))
+    known = materialize(greatest_row(fresh, ["track_id"], ["fetched_at", "response_id", "status", "body", "error"]))
+    return parse_features(fetch_features(lake, absent_from(wanted, known), client).unionByName(known))
+
+
 def backfill_features(lake: Lake, tracks: DataFrame, features: DataFrame, client: ServiceClient) -> DataFrame:
-    """Look up every listed track that has no feature row, and name each call's ``outcome``."""
+    """Look up every listed track that has no feature row, and name each ``outcome``. A rerun repeats only failures."""
     reason = F.col("reason")
     outcome = (
         F.when(F.col("fetched_at").isNull(), NO_RESPONSE)
         .when(reason.isin("bad_body", "empty"), "unusable_body")
         .otherwise(F.coalesce(reason, F.lit("ok")))
     )
-    answers = parse_features(fetch_features(lake, absent_from(track_ids(tracks), features), client))
+    wanted = absent_from(track_ids(tracks), features).withColumn("since", F.lit(None).cast("timestamp_ntz"))
+    answers = look_up_features(lake, wanted, client)
     body = F.when(reason.isNull(), F.col("body"))
     return answers.select("track_id", outcome.alias("outcome"), "status", body.alias("body"))
 
@@ -99,13 +116,14 @@ def backfill_features(lake: Lake, tracks: DataFrame, features: DataFrame, client
 def enrich_pending(lake: Lake, tracks: DataFrame, features: DataFrame, client: ServiceClient) -> Enrichment:
     """Fetch features for the pending track loads: one call per track, one row per load.
 
-    The rows are returned, not appended, since repeated feature rows would add weight in the profile.
+    A track is not called again while it has a usable stored answer as new as its latest load. The rows are
+    returned, not appended, since repeated feature rows would add weight in the profile.
     """
     pending = materialize(find_pending(tracks, features).dropna(subset="track_id"))
     if pending.isEmpty():
         spark = lake.spark
         return Enrichment("nothing_pending", empty_frame(spark, AUDIO_FEATURES), empty_frame(spark, FAILED_LOOKUPS))
-    answers = parse_features(fetch_features(lake, pending, client))
+    answers = look_up_features(lake, pending.groupBy("track_id").agg(F.max("loaded_at").alias("since")), client)
     calls, failed = answers.agg(F.count("*"), F.count("reason")).first()
     if failed:
         log.warning("%d of %d lookups failed; their track ids are in %s.", failed, calls, lake.feature_responses.path)

@@ -51,12 +51,11 @@ class Limits:
     timeout: float = 10.0
     calls_per_second: float | None = None
     throttle_retries: int = 0
-    max_wait: float = 120.0
     calls_per_write: int | None = None
 
 
 class PacedSender:
-    """One task's calls: spaced out to the rate limit, and repeated after a pause when they are throttled."""
+    """One task's calls: spaced out to the rate limit, and paused for as long as a throttled answer asks."""
 
     def __init__(self, send: Callable[[Call], Answer], limits: Limits):
         self.send = send
@@ -70,10 +69,10 @@ class PacedSender:
                 time.sleep(wait)
             self.not_before = time.monotonic() + self.interval
             answer = self.send(call)
-            if answer.status != THROTTLED or attempt == self.limits.throttle_retries:
+            if answer.status != THROTTLED:
                 break
             pause = 2.0**attempt if answer.retry_after is None else answer.retry_after
-            self.not_before = max(self.not_before, time.monotonic() + min(pause, self.limits.max_wait))
+            self.not_before = max(self.not_before, time.monotonic() + pause)
         return answer
 
 
