@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.building import settings
 from tests.comparing import assert_rows, rows_of
-from tracklake.operators.joins import lookup_join, tiled_join
+from tracklake.operators.joins import fan_out_join, lookup_join, repeat_rows, tiled_join
 from tracklake.operators.ranking import number_rows, running_totals
 
 pytestmark = pytest.mark.usefixtures("without_broadcast")
@@ -66,3 +66,34 @@ def test_running_totals_equal_those_of_a_plain_window(spark):
     expected = rows.select("*", F.sum(amount).over(group.orderBy("id")), F.sum(amount).over(group))
     with settings(spark, UNMERGED_TASKS):
         assert_rows(running_totals(rows, ["key"], ["id"], {"amount": amount}), rows_of(expected))
+
+
+def test_a_lookup_splits_a_hot_key_that_lies_in_one_partition(spark):
+    rows = spark.range(300_000, numPartitions=1).withColumn("key", F.col("id") % 1)
+    lookup = spark.range(100).groupBy(F.col("id").alias("key")).count()
+    with settings(spark, UNMERGED_TASKS | {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_task_share(lookup_join(rows, lookup, "key")) < 0.15
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10MB"])
+@pytest.mark.parametrize("distinct_rows", [1, 100_000])
+def test_a_fan_out_of_one_partition_is_shared_by_all_tasks(spark, broadcast_threshold, distinct_rows):
+    key = (F.col("id") % 1).alias("key")
+    rows = spark.range(100_000, numPartitions=1).select(key, (F.col("id") % distinct_rows).alias("a"))
+    matches = spark.range(100).select(key, "id")
+    planning = {"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}
+    with settings(spark, planning):
+        assert largest_task_share(fan_out_join(rows, matches, "key")) < 0.15
+
+
+def test_a_fan_out_equals_the_plain_join(spark):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("key")
+    rows = spark.range(2400).select((F.col("id") % 5).alias("a"), key)
+    matches = spark.range(900).select(key, F.least("id", F.lit(400)).alias("b"))
+    found, expected = fan_out_join(rows, matches, "key"), rows.join(matches, "key", "left")
+    assert_rows(found.groupBy(found.columns).count(), rows_of(expected.groupBy(expected.columns).count()))
+
+
+def test_rows_are_repeated_and_numbered(spark):
+    rows = spark.createDataFrame([(None,), (0,), (1,), (2001,)], "times long")
+    assert_rows(repeat_rows(rows, F.col("times"), "copy"), [(1, 0), *((2001, copy) for copy in range(2001))])

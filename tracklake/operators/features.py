@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tracklake.functions.numbers import finite, within
-from tracklake.operators.joins import lookup_join
+from tracklake.operators.joins import fan_out_join
 from tracklake.operators.ranking import greatest_row
 from tracklake.schemas import FEATURES, NUMERIC_FEATURES, UNIT_FEATURES
 from tracklake.sources.catalog import tracks_and_features
@@ -15,7 +15,7 @@ from tracklake.sources.catalog import tracks_and_features
 def attach_features(tracks: DataFrame, features: DataFrame) -> DataFrame:
     """Each track row with every feature row of its id, or once with null features if there is none."""
     renamed = features.withColumnRenamed("loaded_at", "features_loaded_at")
-    return lookup_join(tracks, renamed, "track_id", "left").select(*tracks.columns, *FEATURES, "features_loaded_at")
+    return fan_out_join(tracks, renamed, "track_id").select(*tracks.columns, *FEATURES, "features_loaded_at")
 
 
 def track_ids(rows: DataFrame) -> DataFrame:

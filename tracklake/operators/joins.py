@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, IntegralType
 
 HOT_KEY_ROWS = 50_000
 HOT_KEY_SAMPLE = 0.001
@@ -18,6 +19,9 @@ MAX_HOT_KEYS = 1000
 
 TILE_ROWS = 1000
 
+# A lookup with up to this many rows per key multiplies no task's rows by much.
+FEW_MATCHES = 8
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have: the session's shuffle partitions, and at least one per core."""
@@ -60,8 +64,10 @@ class SkewedRows:
         if fits_broadcast(lookup) or fits_broadcast(self.rows) or not self._hot_hashes:
             return self.rows.join(lookup, self.keys, how)
         salts = F.when(self._key_hash.isin(self._hot_hashes), task_count(lookup.sparkSession)).otherwise(1)
-        # The partition number spreads even exact copies of one row, and is the same when a task is retried.
-        salted = self.rows.withColumn("salt", F.spark_partition_id() % salts)
+        # The partition number spreads exact copies of a row, and the whole numbers and times spread the rows of one
+        # partition. Both are cheap to read and, unlike sums of doubles, the same when a task is retried.
+        exact = [field.name for field in self.rows.schema if isinstance(field.dataType, IntegralType | DatetimeType)]
+        salted = self.rows.withColumn("salt", F.pmod(F.hash(F.spark_partition_id(), *exact), salts))
         replicated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(replicated, [*self.keys, "salt"], how).drop("salt")
 
@@ -113,3 +119,39 @@ def tiled_join(
     left = left.withColumn("tile", every_tile(F.col(size), tile_rows))
     right = right.withColumn("tile", own_tile(F.col(member), F.col(size), tile_rows))
     return spread(left.drop(size), tiled).join(right.drop(size), tiled).drop("tile")
+
+
+def _bundles(rows: DataFrame, copies: str, tile: str, tiles: Column) -> DataFrame:
+    """The distinct rows, each standing for a bounded number of ``copies`` and lying in one of its key's tiles."""
+    counted = rows.groupBy(rows.columns).agg(F.count("*").alias(copies))
+    size = TILE_ROWS // 10
+    bundles = repeat_rows(counted, tile_count(F.col(copies), size), tile)
+    in_bundle = F.least(F.col(copies) - F.col(tile).cast("long") * size, F.lit(size))
+    return bundles.withColumns({copies: in_bundle, tile: F.pmod(F.xxhash64(*rows.columns, tile), tiles).cast("int")})
+
+
+def fan_out_join(rows: DataFrame, matches: DataFrame, key: str) -> DataFrame:
+    """A left join that stays balanced where a key has many rows on both sides, however few bytes they are.
+
+    A key is hot by the product of its rows. Both its sides are cut into tiles, and each pair of tiles is joined in
+    a task of its own. Exact copies, which no hash can tell apart, are counted before and repeated after the join.
+    """
+    repeated = matches.groupBy(key).agg(F.count("*").alias("right")).where(F.col("right") > FEW_MATCHES)
+    if repeated.dropna().isEmpty():
+        return lookup_join(rows, matches, key, "left")
+    pairs = F.col("left").cast("double") * F.col("right")
+    sizes = rows.groupBy(key).agg(F.count("*").alias("left")).join(repeated, key).where(pairs > HOT_KEY_ROWS)
+    hot = sizes.orderBy(pairs.desc()).select(F.xxhash64(key), "left", "right").take(MAX_HOT_KEYS)
+    if not hot:
+        return lookup_join(rows, matches, key, "left")
+
+    hashes, *sides = (F.lit(list(values)).cast("array<long>") for values in zip(*hot))
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    across, down = (tile_count(F.map_from_arrays(hashes, side)[key_hash], TILE_ROWS // 4) for side in sides)
+    is_hot = across.isNotNull() & F.col(key).isNotNull()
+    left = repeat_rows(_bundles(rows.where(is_hot), "left_copies", "across", across), down, "down")
+    right = repeat_rows(_bundles(matches.where(is_hot), "right_copies", "down", down), across, "across")
+    cell = [key, "across", "down"]
+    joined = spread(left, cell).join(spread(right, cell), cell)
+    cold = lookup_join(rows.where(~is_hot), matches.where(~is_hot), key, "left")
+    return cold.union(repeat_rows(joined, F.col("left_copies") * F.col("right_copies"), "copy").select(cold.columns))
