@@ -38,7 +38,7 @@ def test_slicing_a_hub_changes_no_rank(spark):
     assert sliced.agg(F.sum("score")).first()[0] == pytest.approx(1)
 
 
-@pytest.mark.parametrize("wide_listeners", [1, 2, 5, 70])
+@pytest.mark.parametrize("wide_listeners", [1, 2, 5, 64, 70])
 def test_wide_baskets_are_counted_exactly(spark, tmp_path, wide_listeners):
     random = Random(wide_listeners)
     sizes = [70] * wide_listeners + [6] * 60

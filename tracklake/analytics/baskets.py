@@ -13,18 +13,26 @@ from tracklake.operators.ranking import number_rows, top_k
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
 
-MASK_BITS = 63
+WORD_BITS = 64
 
 
 def _basket_sizes(listed: DataFrame) -> DataFrame:
     return listed.groupBy("listener_id").agg(F.count("*").alias("basket"))
 
 
-def _listener_bits(sizes: DataFrame, wide_basket: int) -> Column:
-    """A bit of their own for each of the listeners with the widest baskets, and 0 for all others."""
-    widest = sizes.where(F.col("basket") > wide_basket).orderBy(F.desc("basket"), "listener_id").take(MASK_BITS)
-    bits = [F.when(F.col("listener_id") == row.listener_id, 1 << place) for place, row in enumerate(widest)]
-    return F.coalesce(*bits, F.lit(0).cast("long"))
+def _masks(in_wide: DataFrame, wide_baskets: int) -> DataFrame:
+    """Each track's ``mask``: an array of words with the ``bit`` of every wide basket that holds it."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % WORD_BITS).cast("int"))
+    words = in_wide.groupBy("track", F.floor(F.col("bit") / WORD_BITS).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    by_word = words.groupBy("track").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    every_word = F.sequence(F.lit(0).cast("long"), F.lit((wide_baskets - 1) // WORD_BITS))
+    mask = F.transform(every_word, lambda word: F.coalesce(F.col("words")[word], F.lit(0)))
+    return materialize(by_word.select("track", mask.alias("mask")))
+
+
+def _shared_bits(first: str, second: str) -> Column:
+    counts = F.zip_with(first, second, lambda a, b: F.bit_count(a.bitwiseAND(b)))
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
 
 
 def _baskets_of_tracks(members: DataFrame, partners: DataFrame, tile_rows: int) -> DataFrame:
@@ -41,15 +49,15 @@ def _baskets_of_tracks(members: DataFrame, partners: DataFrame, tile_rows: int)
 
 
 def _count_partners(baskets: DataFrame, hit_audience: int) -> DataFrame:
-    """Per track and ``other`` track, the baskets without a bit that hold both.
+    """Per track and ``other`` track, the narrow baskets that hold both.
 
     All baskets of a track go to one task, which counts its partners without shuffling a pair. A hit has too
     many baskets for that: its partners are counted where the baskets lie, and those counts are added up.
     """
 
     def count(rows: DataFrame) -> DataFrame:
-        found = rows.select("track", "mask", "bit", F.explode("partners").alias("other"))
-        return found.groupBy("track", "mask", "other").agg(F.count_if(F.col("bit") == 0).alias("counted"))
+        found = rows.select("track", "wide_baskets", "narrow", F.explode("partners").alias("other"))
+        return found.groupBy("track", "wide_baskets", "other").agg(F.count_if("narrow").alias("shared_listeners"))
 
     is_hit = F.col("audience") > hit_audience
     return count(spread(baskets.where(~is_hit), ["track"])).unionByName(count(baskets.where(is_hit)))
@@ -62,34 +70,41 @@ def listed_together(
 
     ``lift`` is how many times more listeners the two share than they would by chance.
 
-    The work on a basket grows with the square of its size, so the widest baskets are not counted through.
-    Each track has a ``mask`` of those that hold it, and two tracks share as many as their masks share bits.
-    Tracks with equal masks tie on these baskets, so only the first ``k + 1`` of them can become anyone's
-    partner through these baskets alone.
+    The work on a basket grows with the square of its size, so no wide basket is counted through. Each track has a
+    mask of the wide baskets that hold it, and two tracks share as many as their masks share bits. Tracks with
+    equal masks tie on these baskets, so only the first ``k + 1`` of them can become anyone's partner through
+    these baskets alone.
     """
     listed = materialize(listener_tracks(tracks))
-    sizes = _basket_sizes(listed)
-    listed = listed.withColumn("bit", _listener_bits(sizes, wide_basket))
-    described = listed.groupBy("track_id").agg(F.count("*").alias("audience"), F.bit_or("bit").alias("mask"))
+    sizes, is_wide = _basket_sizes(listed), F.col("basket") > wide_basket
+    listeners, wide_baskets = sizes.select(F.count("*"), F.count_if(is_wide)).first()
+    if wide_baskets:
+        bits = number_rows(sizes.where(is_wide).drop("basket"), ["listener_id"], "bit")
+        listed = materialize(lookup_join(listed, bits, "listener_id", "left"))
+    else:
+        listed = listed.withColumn("bit", F.lit(None).cast("long"))
+    described = listed.groupBy("track_id").agg(F.count("*").alias("audience"), F.count("bit").alias("wide_baskets"))
     # Tracks are numbered in the order that breaks ties.
     catalog = number_rows(described.where(F.col("audience") >= min_shared), ["audience", "track_id"], "track")
 
-    is_narrow, mask_suffices = F.col("bit") == 0, F.bit_count("mask") >= min_shared
-    members = materialize(lookup_join(listed, catalog, "track_id").where(is_narrow | mask_suffices).drop("track_id"))
-    leaders = top_k(catalog.where(mask_suffices), ["mask"], ["track"], k + 1)
-    partners = members.where(is_narrow).unionByName(members.where(~is_narrow).join(leaders, "track", "left_semi"))
-
-    others = catalog.select("track", "track_id", "audience", "mask").toDF("other", "other_track_id", "reach", "bits")
-    shared = F.col("shared_listeners")
-    pairs = (
-        _count_partners(_baskets_of_tracks(members, partners, wide_basket), hit_audience)
-        .where((F.col("track") != F.col("other")) & (F.col("counted") + F.bit_count("mask") >= min_shared))
-        .join(others, "other")
-        .withColumn("shared_listeners", F.col("counted") + F.bit_count(F.col("mask").bitwiseAND(F.col("bits"))))
-        .where(shared >= min_shared)
-    )
-    lift = shared * float(sizes.count()) / (F.col("audience").cast("double") * F.col("reach"))
-    best = top_k(pairs, ["track"], [shared.desc(), "other"], k).join(catalog, "track")
+    shared, mask_suffices = F.col("shared_listeners"), F.col("wide_baskets") >= min_shared
+    entries = materialize(lookup_join(listed, catalog, "track_id").drop("track_id")).withColumn("narrow", F.isnull("bit"))
+    members, partners = entries.where(F.col("narrow") | mask_suffices), entries.where("narrow")
+    if wide_baskets:
+        masks = _masks(entries.where("NOT narrow"), wide_baskets)
+        leaders = top_k(masks, ["mask"], ["track"], k + 1)
+        partners = partners.unionByName(members.where("NOT narrow").join(leaders, "track", "left_semi"))
+
+    pairs = _count_partners(_baskets_of_tracks(members, partners, wide_basket), hit_audience)
+    pairs = pairs.where((F.col("track") != F.col("other")) & (shared + F.col("wide_baskets") >= min_shared))
+    if wide_baskets:
+        masked = pairs.join(masks, "track", "left").join(masks.toDF("other", "other_mask"), "other", "left")
+        in_all = shared + F.coalesce(_shared_bits("mask", "other_mask"), F.lit(0))
+        pairs = masked.withColumn("shared_listeners", in_all).where(shared >= min_shared)
+
+    others = catalog.select("track", "track_id", "audience").toDF("other", "other_track_id", "reach")
+    best = top_k(pairs, ["track"], [shared.desc(), "other"], k).join(catalog, "track").join(others, "other")
+    lift = shared * float(listeners) / (F.col("audience").cast("double") * F.col("reach"))
     return best.select("track_id", "position", "other_track_id", shared, lift.alias("lift"))
 
 
