@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import error_bounds
-from tests.building import T1, track, write_source
-from tests.comparing import assert_rows
+from tests.building import T1, settings, track, write_source
+from tests.comparing import assert_rows, rows_of
 from tracklake.analytics import quantiles, similar_listeners, sketches, sound_alikes
 from tracklake.functions.times import time_literal
 from tracklake.schemas import AUDIO_FEATURES, TOP_TRACKS, UNIT_FEATURES
@@ -49,10 +49,10 @@ def test_within_bounds_when_the_sketches_are_full(spark, tmp_path, query):
     ESTIMATES[query](query(spark, str(tmp_path)), str(tmp_path))
 
 
-@pytest.mark.usefixtures("without_broadcast")
-def test_counted_quantiles_are_within_bounds_on_odd_rows(spark, odd_dir):
-    counted = quantiles.estimate_quantiles(*tracks_and_features(spark, odd_dir), pairs_per_row=0)
-    error_bounds.check_quantiles(counted, odd_dir)
+def test_quantiles_are_exact_in_a_large_snapshot(spark):
+    rows = spark.range(1, 100_001).withColumns({"popularity": F.col("id"), "loaded_at": time_literal(T1)})
+    found = quantiles.estimate_quantiles(rows.to(TOP_TRACKS), rows.limit(0).to(AUDIO_FEATURES))
+    assert_rows(found, [(T1, "popularity", percent, percent * 1000.0, 100_000) for percent in quantiles.PERCENTS])
 
 
 def test_a_hit_with_very_many_feature_rows_is_not_paired_up(spark):
@@ -87,3 +87,11 @@ def test_neighbours_among_few_tracks_and_among_many_copies(spark, tmp_path, dist
     rows = [{"track_id": f"t{number}", **vector} for number, vector in enumerate(vectors + vectors[:1] * copies)]
     write_source(tmp_path, "audio_features", rows)
     error_bounds.check_sound_alikes(sound_alikes.approx_sound_alike_tracks(spark, str(tmp_path)), str(tmp_path))
+
+
+def test_neighbours_do_not_depend_on_batches_or_stretches(spark):
+    vector = F.array(*(F.rand(seed) for seed in range(7))).alias("vector")
+    vectors = spark.range(2000).select(F.col("id").cast("string").alias("track_id"), vector)
+    expected = rows_of(sound_alikes.nearest_tracks(vectors, block=16, blocks_per_stretch=10_000))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
+        assert_rows(sound_alikes.nearest_tracks(vectors, block=16, blocks_per_stretch=3), expected)

@@ -1,8 +1,7 @@
 """Quantiles of the profile's measures per snapshot, over the same pairs of rows that the profile averages.
 
-As a rule every task sketches its pairs, and only the sketches are shuffled. A sketch takes no weights, so a
-hit with very many feature rows would give it too many pairs. Then values are counted instead, and the
-quantiles are read exactly from the running counts.
+A sketch takes no weights, so it would have to be fed every pair of a hit and its feature rows. Instead the pairs
+of each value are counted by multiplication, and the quantiles are read exactly from the running counts.
 """
 
 from collections.abc import Sequence
@@ -12,35 +11,18 @@ from pyspark.sql import functions as F
 
 from tracklake.functions.numbers import finite
 from tracklake.operators.joins import lookup_join, spread
-from tracklake.operators.profiles import PROFILE_FEATURES, PROFILE_MEASURES
+from tracklake.operators.profiles import PROFILE_FEATURES
 from tracklake.operators.ranking import running_totals
 from tracklake.sources.catalog import tracks_and_features
 from tracklake.sources.scratch import materialize
 
 PERCENTS = (5, 25, 50, 75, 95)
 
-# Up to this many pairs per track row, sketching them is cheaper than counting values.
-MAX_PAIRS_PER_ROW = 16
-
 
 def _finite(names: Sequence[str]) -> list[Column]:
     return [finite(F.col(name).cast("double")).alias(name) for name in names]
 
 
-def _sketched(tracks: DataFrame, features: DataFrame, percents: Sequence[int], rank_error: float) -> DataFrame:
-    shares, accuracy = [percent / 100 for percent in percents], round(1 / rank_error)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias("estimates"),
-            F.count(name).alias("value_count"),
-        )
-        for name in PROFILE_MEASURES
-    ]
-    by_snapshot = lookup_join(tracks, features, "track_id", "left").groupBy("loaded_at")
-    return by_snapshot.agg(F.array(*summaries).alias("summaries")).select("loaded_at", F.inline("summaries"))
-
-
 def _value_counts(tracks: DataFrame, features: DataFrame) -> DataFrame:
     """Per snapshot, ``measure`` and ``value``: the number of ``pairs`` that have it."""
     listed = materialize(tracks.groupBy("loaded_at", "track_id", *_finite(["popularity"])).count())
@@ -58,39 +40,16 @@ def _value_counts(tracks: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
-def _counted(tracks: DataFrame, features: DataFrame, percents: Sequence[int]) -> DataFrame:
+def estimate_quantiles(tracks: DataFrame, features: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """One row per snapshot, measure and percent: the least finite value that this share of the group does not exceed."""
+    features = features.dropna(subset="track_id").select("track_id", *_finite(PROFILE_FEATURES))
     keys = ["loaded_at", "measure"]
     ranked = running_totals(_value_counts(tracks, features), keys, ["value"], {"rank": F.col("pairs")})
     reached = 100.0 * F.col("rank") / F.col("rank_total")
     estimates = F.array(*(F.min(F.when(reached >= percent, F.col("value"))) for percent in percents))
-    return ranked.groupBy(keys).agg(estimates.alias("estimates"), F.max("rank_total").alias("value_count"))
-
-
-def _pairs_are_few(tracks: DataFrame, features: DataFrame, pairs_per_row: int) -> bool:
-    """Whether pairing multiplies the rows by about ``pairs_per_row`` at most. As a rule the features alone tell."""
-    repeated = features.groupBy("track_id").agg(F.count("*").alias("k")).where(F.col("k") > pairs_per_row)
-    if repeated.isEmpty():
-        return True
-    listed = tracks.groupBy("track_id").count().join(repeated, "track_id", "left")
-    pairs, rows = listed.agg(F.sum(F.col("count") * F.col("k").cast("double")), F.sum("count")).first()
-    return pairs is None or pairs <= pairs_per_row * rows
-
-
-def estimate_quantiles(
-    tracks: DataFrame,
-    features: DataFrame,
-    percents: Sequence[int] = PERCENTS,
-    rank_error: float = 0.002,
-    pairs_per_row: int = MAX_PAIRS_PER_ROW,
-) -> DataFrame:
-    """One row per snapshot, measure and percent: one of the group's finite values, within ``rank_error`` of rank."""
-    features = features.dropna(subset="track_id").select("track_id", *_finite(PROFILE_FEATURES))
-    if _pairs_are_few(tracks, features, pairs_per_row):
-        summaries = _sketched(tracks, features, percents, rank_error)
-    else:
-        summaries = _counted(tracks, features, percents)
+    summaries = ranked.groupBy(keys).agg(estimates.alias("estimates"), F.max("rank_total").alias("value_count"))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "estimate")
-    return summaries.select("loaded_at", "measure", by_percent, "value_count")
+    return summaries.select(*keys, by_percent, "value_count")
 
 
 def approx_feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

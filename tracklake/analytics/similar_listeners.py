@@ -7,10 +7,12 @@ sets are searched as one, and are paired up only in the result.
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import TILE_ROWS, lookup_join, spread, tiled_join
+from tracklake.operators.joins import TILE_ROWS, lookup_join, own_tile, spread, tiled_join
 from tracklake.operators.lists import listener_tracks
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
@@ -44,20 +46,32 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("set_id", "tracks", "members")})
 
 
-def _candidates(listed: DataFrame, sets: DataFrame, threshold: float, miss_rate: float, tile_rows: int) -> DataFrame:
-    """The pairs of sets that share a band's bucket and are close enough in size."""
-    bands, hashes = choose_bands(sets.count(), threshold, miss_rate)
-    # Sixteen slices per listener keep most of the reduction in one task, and still split a huge set.
-    sliced = spread(listed.withColumn("slice", F.pmod(F.xxhash64("track_id"), F.lit(16))), ["listener_id", "slice"])
-    minima = [F.min(F.xxhash64("track", "band", F.lit(index))) for index in range(hashes)]
-    bucketed = materialize(
-        sliced.select(F.col("listener_id").alias("set_id"), F.xxhash64("track_id").alias("track"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set_id", "band")
-        .agg(F.xxhash64("band", *minima).alias("bucket"))
-        .join(sets, "set_id")
-        .drop("band")
+def _signatures(contents: DataFrame, length: int, tile_rows: int) -> DataFrame:
+    """Each set's ``signature`` of min-hashes. A huge set is hashed in tiles, and their signatures are merged."""
+    factors, shifts = np.random.default_rng(0).integers(0, 2**63, (2, length)) | 1
+
+    @F.arrow_udf("array<long>")
+    def minima(tiles: pa.Array) -> pa.Array:
+        least = [(tile.values.to_numpy()[:, None] * factors + shifts).min(axis=0) for tile in tiles]
+        return pa.array(least, pa.list_(pa.int64()))
+
+    described = ["set_id", "tracks", "members"]
+    tiled = spread(contents.withColumn("tile", own_tile(F.col("track_id"), F.col("tracks"), tile_rows)), ["set_id", "tile"])
+    tiles = tiled.groupBy(*described, "tile").agg(F.collect_list(F.xxhash64("track_id")).alias("hashes"))
+    parts = tiles.withColumn("part", minima("hashes")).groupBy(described).agg(F.collect_list("part").alias("parts"))
+    merged = F.reduce(
+        F.slice("parts", 2, F.size("parts")), F.col("parts")[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y))
     )
+    return parts.select(*described, merged.alias("signature"))
+
+
+def _candidates(contents: DataFrame, sets: int, threshold: float, miss_rate: float, tile_rows: int) -> DataFrame:
+    """The pairs of sets that share a band's bucket and are close enough in size."""
+    bands, hashes = choose_bands(sets, threshold, miss_rate)
+    band = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    bucket = F.xxhash64("band", F.slice("signature", F.col("band") * hashes + 1, hashes)).alias("bucket")
+    signed = _signatures(contents, bands * hashes, tile_rows)
+    bucketed = materialize(signed.withColumn("band", band).select("set_id", "tracks", "members", bucket))
     sizes = bucketed.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = lookup_join(bucketed, sizes, "bucket")
     return (
@@ -69,9 +83,10 @@ def _candidates(listed: DataFrame, sets: DataFrame, threshold: float, miss_rate:
     )
 
 
-def _count_shared(candidates: DataFrame, listed: DataFrame) -> DataFrame:
-    tracks_a, tracks_b = (listed.withColumnRenamed("listener_id", name) for name in ("set_id_a", "set_id_b"))
-    in_both = candidates.join(tracks_a, "set_id_a").join(tracks_b, ["set_id_b", "track_id"], "left_semi")
+def _count_shared(candidates: DataFrame, contents: DataFrame, tile_rows: int) -> DataFrame:
+    tracks_a = contents.select("set_id", "tracks", "track_id").toDF("set_id_a", "size", "track_id")
+    of_first = tiled_join(candidates.withColumn("size", F.col("tracks_a")), tracks_a, ["set_id_a"], "track_id", "size", tile_rows)
+    in_both = of_first.join(_side(contents, "b"), ["set_id_b", "track_id"], "left_semi")
     return in_both.groupBy(candidates.columns).agg(F.count("*").alias("shared_tracks"))
 
 
@@ -85,7 +100,8 @@ def similar_listeners(
     listed = materialize(listener_tracks(tracks))
     members = _members(listed)
     sets = members.where(F.col("listener_id") == F.col("set_id")).drop("listener_id")
-    different = _count_shared(_candidates(listed, sets, threshold, miss_rate, tile_rows), listed)
+    contents = materialize(lookup_join(listed.withColumnRenamed("listener_id", "set_id"), sets, "set_id"))
+    different = _count_shared(_candidates(contents, sets.count(), threshold, miss_rate, tile_rows), contents, tile_rows)
     both_sides = [F.col(name).alias(f"{name}_{suffix}") for name in sets.columns for suffix in "ab"]
     equal = sets.where(F.col("members") > 1).select(*both_sides, F.col("tracks").alias("shared_tracks"))
 

@@ -14,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.features import sound_vectors
-from tracklake.operators.joins import task_count
-from tracklake.operators.ranking import top_k
+from tracklake.operators.joins import spread
+from tracklake.operators.ranking import number_rows, top_k
 from tracklake.sources.catalog import read_source
 from tracklake.sources.scratch import materialize
 
 ZERO_BELOW = 1e-9
 
-# A task sees no neighbours beyond its own stretch of a curve, so stretches must be much longer than a block.
-MIN_ROWS_PER_TASK = 8000
+# A task searches a stretch of this many blocks at a time, and is lent the block on either side of it.
+BLOCKS_PER_STRETCH = 16
 
 _PLACES = "curve int, coarse long, fine long, track_id string, vector array<double>"
 _NEIGHBOURS = "track_id string, neighbour_id string, distance double"
@@ -59,40 +59,48 @@ def _place_on_curves(batches: Iterator[pa.RecordBatch], curves: int) -> Iterator
             yield pa.record_batch(columns, names=["curve", "coarse", "fine", "track_id", "vector"])
 
 
-def _nearest_in_stretch(stretch: pa.RecordBatch, k: int, block: int) -> Iterator[pa.RecordBatch]:
-    """Compare each block of a sorted stretch with itself and the blocks on either side."""
-    points, ids = as_matrix(stretch["vector"]), stretch["track_id"]
-    for start in range(0, len(points), block):
-        own = np.arange(start, min(start + block, len(points)))
-        near = np.arange(max(start - block, 0), min(start + 2 * block, len(points)))
+def _nearest_in_stretch(stretch: pa.Table, k: int, block: int) -> pa.Table:
+    """Compare each block that a stretch owns with itself and the blocks on either side."""
+    stretch = stretch.sort_by("place")
+    points, ids = as_matrix(stretch["vector"].combine_chunks()), stretch["track_id"]
+    blocks = stretch["place"].to_numpy() // block
+    pairs = [np.zeros((2, 0), np.int64)]
+    for number in np.unique(blocks[stretch["owned"].to_numpy()]):
+        own, near = np.flatnonzero(blocks == number), np.flatnonzero(abs(blocks - number) <= 1)
         wanted = min(k, len(near) - 1)
-        centred = points[near] - points[start]
+        centred = points[near] - points[own[0]]
         # Squared distances but for a constant per row, which does not change a row's order.
         order = (centred**2).sum(axis=1) - 2 * centred[own - near[0]] @ centred.T
-        order[own - start, own - near[0]] = np.inf
-        tracks, neighbours = own.repeat(wanted), near[np.argpartition(order, wanted, axis=1)[:, :wanted]].ravel()
-        distances = np.linalg.norm(points[tracks] - points[neighbours], axis=1)
-        columns = [ids.take(tracks), ids.take(neighbours), distances]
-        yield pa.record_batch(columns, names=["track_id", "neighbour_id", "distance"])
+        order[own - own[0], own - near[0]] = np.inf
+        pairs.append([own.repeat(wanted), near[np.argpartition(order, wanted, axis=1)[:, :wanted]].ravel()])
+    tracks, neighbours = np.hstack(pairs)
+    distances = np.linalg.norm(points[tracks] - points[neighbours], axis=1)
+    return pa.table({"track_id": ids.take(tracks), "neighbour_id": ids.take(neighbours), "distance": distances})
 
 
-def _nearest_on_curves(batches: Iterator[pa.RecordBatch], k: int, block: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, starts, lengths = np.unique(batch["curve"].to_numpy(), return_index=True, return_counts=True)
-        for start, length in zip(starts, lengths):
-            yield from _nearest_in_stretch(batch.slice(start, length), k, block)
+def nearest_tracks(
+    vectors: DataFrame, k: int = 5, curves: int = 6, block: int = 256, blocks_per_stretch: int = BLOCKS_PER_STRETCH
+) -> DataFrame:
+    """Up to ``k`` near neighbours of each track with their exact distance. More curves miss fewer true ones.
+
+    Blocks follow from the places on the whole curve, so the result does not depend on tasks or batches.
+    """
 
+    def search(stretch: pa.Table) -> pa.Table:
+        return _nearest_in_stretch(stretch, k, block)
 
-def nearest_tracks(vectors: DataFrame, k: int = 5, curves: int = 6, block: int = 256) -> DataFrame:
-    """Up to ``k`` near neighbours of each track with their exact distance. More curves miss fewer true ones."""
     places = materialize(vectors.mapInArrow(partial(_place_on_curves, curves=curves), _PLACES))
-    tasks = min(max(places.count() // MIN_ROWS_PER_TASK, 1), task_count(vectors.sparkSession))
-    order = ["curve", "coarse", "fine", "track_id"]
+    own, *beside = (F.floor((F.col("place") + shift) / (block * blocks_per_stretch)) for shift in (0, -block, block))
+    stretches = (
+        number_rows(places, ["curve", "coarse", "fine", "track_id"], "place")
+        .withColumn("stretch", F.explode(F.array_distinct(F.array(own, *beside))))
+        .select("curve", "stretch", "place", (F.col("stretch") == own).alias("owned"), "track_id", "vector")
+    )
     distance = F.min("distance")
     candidates = (
-        places.repartitionByRange(tasks, *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(partial(_nearest_on_curves, k=k, block=block), _NEIGHBOURS)
+        spread(stretches, ["curve", "stretch"])
+        .groupBy("curve", "stretch")
+        .applyInArrow(search, _NEIGHBOURS)
         .repartition("track_id")
         .groupBy("track_id", "neighbour_id")
         .agg(F.when(distance < ZERO_BELOW, 0.0).otherwise(distance).alias("distance"))
