@@ -14,6 +14,7 @@ from tracklake.learning.linear import is_held_out
 from tracklake.operators.lists import days_before_latest, identified
 from tracklake.schemas import NUMERIC_FEATURES, UNIT_FEATURES
 from tracklake.sources.catalog import read_source, tracks_and_features
+from tracklake.sources.scratch import materialize
 
 MODELS = {
     styles.sound_clusters: error_bounds.unexplained_share,
@@ -162,3 +163,12 @@ def test_planted_communities_are_found_although_everyone_lists_the_hits(spark):
     found = communities.find_communities(frame(spark, "top_tracks", rows + [track("own", listener_id=999)]))
     expected = [(scene * 100 + member, scene * 100) for scene in range(4) for member in range(12)]
     assert_rows(found.where("kind = 'listener'").select("listener_id", "community"), [*expected, (999, 999)])
+
+
+def test_propagation_runs_as_long_as_it_gains_and_never_stops_silently(spark):
+    random = Random(0)
+    pairs = {(listener, f"t{(listener + random.randint(0, 80)) % 1200}") for listener in range(1200) for _ in range(8)}
+    listed = materialize(spark.createDataFrame(sorted(pairs), "listener_id long, track_id string"))
+    with pytest.raises(communities.NotSettled):
+        communities.listener_communities(listed, max_steps=8)
+    assert communities.listener_communities(listed).select("community").distinct().count() < 120

@@ -9,36 +9,56 @@ number of communities is found, not given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import SkewedRows, lookup_join
+from tracklake.operators.joins import HOT_KEY_ROWS, every_tile, lookup_join, own_tile, spread
 from tracklake.operators.lists import listener_tracks
 from tracklake.operators.ranking import greatest_row
 from tracklake.sources.catalog import read_source
-from tracklake.sources.scratch import materialize
+from tracklake.sources.scratch import cached, materialize
 
 # How much of a listener's own membership their tracks may echo back to them. With all of it few would
 # ever move, and with none two listeners could swap places for ever.
 OWN_ECHO = 0.2
+MAX_STEPS = 1000
 
 
-def _with_audience(listed: DataFrame) -> DataFrame:
-    return lookup_join(listed, listed.groupBy("track_id").agg(F.count("*").alias("audience")), "track_id")
+class NotSettled(RuntimeError):
+    """The communities were still improving at the last step that was allowed."""
 
 
-def _track_voices(by_listener: SkewedRows, members: DataFrame, links: int) -> DataFrame:
-    """Per track: the community that it speaks for, ``offered``, and that one's ``excess`` share of its audience."""
+def _edges(listed: DataFrame) -> DataFrame:
+    """Each pair with its listener's number of ``links`` and its track's ``audience``."""
+    for node, degree in (("listener_id", "links"), ("track_id", "audience")):
+        listed = materialize(lookup_join(listed, listed.groupBy(node).agg(F.count("*").alias(degree)), node))
+    return listed
+
+
+def _sliced(edges: DataFrame, node: str, degree: str, other: str, *more: str) -> DataFrame:
+    """The edges partitioned by the node at one end. A node with very many is spread over several slices."""
+    in_slice = own_tile(F.col(other), F.col(degree), HOT_KEY_ROWS).alias("slice")
+    return spread(edges.select(node, in_slice, other, *more), [node, "slice"]).sortWithinPartitions(node, "slice")
+
+
+def _to_edges(labels: DataFrame, sliced: DataFrame, node: str, degree: str) -> DataFrame:
+    """Join a row per node to its edges. Only those rows move, one to each slice."""
+    return sliced.join(labels.withColumn("slice", every_tile(F.col(degree), HOT_KEY_ROWS)), [node, "slice"])
+
+
+def _track_voices(by_listener: DataFrame, members: DataFrame, links: int) -> DataFrame:
+    """Per track: the community that it speaks for, ``offered``, and that one's ``excess`` share of its ``audience``."""
     shares = members.groupBy("community").agg((F.sum("links") / links).alias("expected"))
-    present = by_listener.join(lookup_join(members, shares, "community"))
+    present = _to_edges(lookup_join(members, shares, "community"), by_listener, "listener_id", "links")
     counted = present.groupBy("track_id", "audience", F.col("community").alias("offered"), "expected").count()
     excess = (F.col("count") / F.col("audience") - F.col("expected")).alias("excess")
-    return greatest_row(counted, ["track_id"], [excess, F.xxhash64("offered").alias("draw"), "offered"]).drop("draw")
+    order = [excess, F.xxhash64("offered").alias("draw"), "offered"]
+    return greatest_row(counted, ["track_id", "audience"], order).drop("draw")
 
 
-def _move_listeners(by_track: SkewedRows, members: DataFrame, voices: DataFrame) -> DataFrame:
-    """Each listener in the community with the most support, and the community that they ``left`` for it."""
+def _move_listeners(by_track: DataFrame, members: DataFrame, voices: DataFrame) -> DataFrame:
+    """Each listener in the community with the most support."""
     # A listener's own community enters as an offer without a voice, marked by their number of links.
     memberships = members.select("listener_id", "links", F.col("community").alias("offered"))
     heard = (
-        by_track.join(voices)
+        _to_edges(voices, by_track, "track_id", "audience")
         .unionByName(memberships, allowMissingColumns=True)
         .groupBy("listener_id", "offered")
         .agg(F.sum("excess").alias("support"), F.sum(1 / F.col("audience")).alias("echo"), F.max("links").alias("own"))
@@ -47,27 +67,32 @@ def _move_listeners(by_track: SkewedRows, members: DataFrame, voices: DataFrame)
     own_part = F.when(is_own, (1 - OWN_ECHO) * F.col("echo")).otherwise(0)
     # Sums of doubles differ in their last bits from run to run; that must not decide a tie.
     best = F.max(F.struct(F.round(F.col("support") - own_part, 9), F.xxhash64("offered"), "offered"))
-    left = F.max(F.when(is_own, F.col("offered"))).alias("left")
-    return heard.groupBy("listener_id").agg(F.max("own").alias("links"), best["offered"].alias("community"), left)
+    return heard.groupBy("listener_id").agg(F.max("own").alias("links"), best["offered"].alias("community"))
 
 
-def listener_communities(listed: DataFrame, max_steps: int = 8, settled_share: float = 0.05) -> DataFrame:
+def listener_communities(listed: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Each listener of some stored distinct pairs with their number of ``links`` and a ``community`` label.
 
-    Propagation ends when at most ``settled_share`` of the listeners moved in a step.
+    Propagation goes on for as long as it raises the modularity: the links inside communities beyond those that
+    chance would put there. If that still rises after ``max_steps``, :class:`NotSettled` is raised.
     """
     # A track with one listener links nobody. Hashed ids make every step's shuffles smaller.
-    shared = _with_audience(listed).where(F.col("audience") > 1)
-    edges = materialize(shared.withColumn("track_id", F.xxhash64("track_id")))
-    by_listener, by_track, links = SkewedRows(edges, "listener_id"), SkewedRows(edges, "track_id"), listed.count()
+    edges = _edges(listed).where(F.col("audience") > 1).withColumn("track_id", F.xxhash64("track_id"))
     alone = listed.groupBy("listener_id").agg(F.count("*").alias("links"), F.col("listener_id").alias("community"))
-    members = materialize(alone)
-    moved_share = F.avg((F.col("community") != F.col("left")).cast("int"))
-    for _ in range(max_steps):
-        members = materialize(_move_listeners(by_track, members, _track_voices(by_listener, members, links)))
-        if (members.agg(moved_share).first()[0] or 0) <= settled_share:
-            break
-    return members.drop("left")
+    members, links = materialize(alone), listed.count()
+    best, best_modularity = members, -1.0
+    with (
+        cached(_sliced(edges, "listener_id", "links", "track_id", "audience")) as by_listener,
+        cached(_sliced(edges, "track_id", "audience", "listener_id")) as by_track,
+    ):
+        for _ in range(max_steps + 1):
+            with cached(_track_voices(by_listener, members, links)) as voices:
+                modularity = voices.agg(F.round(F.sum(F.col("audience") * F.col("excess") / links), 9)).first()[0] or 0
+                if modularity <= best_modularity:
+                    return best
+                best, best_modularity = members, modularity
+                members = materialize(_move_listeners(by_track, members, voices))
+    raise NotSettled(f"The modularity of the communities still rose after {max_steps} steps.")
 
 
 def find_communities(tracks: DataFrame) -> DataFrame:
@@ -78,9 +103,9 @@ def find_communities(tracks: DataFrame) -> DataFrame:
     """
     listed = materialize(listener_tracks(tracks))
     members = listener_communities(listed)
-    edges = materialize(_with_audience(listed))
-    voices = _track_voices(SkewedRows(edges, "listener_id"), members, listed.count())
-    labelled = lookup_join(materialize(lookup_join(edges, voices, "track_id")), members.drop("links"), "listener_id")
+    by_listener = _sliced(_edges(listed), "listener_id", "links", "track_id", "audience")
+    voices = _track_voices(by_listener, members, listed.count()).select("track_id", "offered")
+    labelled = lookup_join(materialize(lookup_join(listed, voices, "track_id")), members.drop("links"), "listener_id")
 
     counts = [F.count("*").alias("links"), F.count_if(F.col("community") == F.col("offered")).alias("inside_links")]
     by_listener = labelled.groupBy(F.lit("listener").alias("kind"), "listener_id", F.col("community").alias("label"))
