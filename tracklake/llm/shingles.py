@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import GOLDEN_GAMMA, from_blobs, offsets_of, ranges, run_starts, scramble, to_blobs
-from tracklake.llm.texts import hash_strings, sliced_batches, split_words
+from tracklake.llm.texts import hash_strings, map_slices, split_words
 from tracklake.operators.joins import spread, task_count
 
 CHUNK_BYTES = 4 << 20
@@ -47,7 +47,7 @@ def inverse_frequency(texts_with_shingle: np.ndarray | int, texts: int) -> np.nd
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as 32-bit hashes of its words. A task passes a text on once, however many copies it reads."""
     seen = set()
-    for batch in sliced_batches(batches):
+    for batch in batches:
         fresh = {key: row for row, key in enumerate(batch["text_key"].to_pylist()) if key not in seen}
         seen.update(fresh)
         batch = batch.take(pa.array(fresh.values(), pa.int64()))
@@ -134,7 +134,7 @@ def shingle_vectors(texts: DataFrame, size: CorpusSize, width: int, min_shared:
     def weigh(chunk: pa.Table, totals: pa.Table) -> pa.Table:
         return _weigh(chunk, totals, width, size.texts, min_shared)
 
-    words = texts.select("text_key", "text").mapInArrow(_hash_words, "text_key binary, words binary")
+    words = map_slices(texts.select("text_key", "text"), _hash_words, "text_key binary, words binary")
     words = words.withColumn("chunk", F.pmod(F.xxhash64("text_key"), F.lit(parts)))
     chunks = spread(words, ["chunk"]).dropDuplicates(["chunk", "text_key"]).groupBy("chunk")
     counts = chunks.applyInArrow(count, "chunk long, part long, shingles binary, texts binary")

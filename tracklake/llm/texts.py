@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.arrays import offsets_of, run_starts
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The seed of Spark's xxhash64, so that a word hashes alike in SQL and in Python.
 _SPARK_SEED = 42
@@ -32,11 +33,23 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
 
 
-def sliced_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column ``text`` has a bounded size."""
-    for batch in batches:
-        for rows in slices(batch["text"], max_bytes):
-            yield batch[rows]
+def _bound_batches(spark: SparkSession) -> None:
+    """Have Spark send texts in batches of about one slice, unless the session sets a size of its own.
+
+    Both the JVM and Python hold each batch several times over, outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def map_slices(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``mapInArrow`` over batches whose column ``text`` is one slice."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(
+        lambda batches: function(batch[part] for batch in batches for part in slices(batch["text"])), schema
+    )
 
 
 def map_texts(column: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -46,6 +59,7 @@ def map_texts(column: Column | str, function: Callable[[pa.Array], pa.Array], re
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)] or [function(texts)])
 
+    _bound_batches(SparkSession.active())
     return per_text(whole_text(column))
 
 
@@ -83,7 +97,7 @@ def count_words(labelled: DataFrame, characters: str) -> DataFrame:
     """For each ``label`` and ``word`` of some ``(label, text)`` rows: its ``count`` and the ``texts`` that have it."""
 
     def count_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
+        for batch in batches:
             words, labels = split_words(batch["text"], characters), batch["label"].dictionary_encode()
             running = pa.table({"label": labels.indices.take(words.rows), "code": words.codes, "row": words.rows})
             grouped = running.group_by(["label", "code"], use_threads=False)
@@ -97,5 +111,5 @@ def count_words(labelled: DataFrame, characters: str) -> DataFrame:
             yield from pa.table(columns).to_batches()
 
     schema = f"label {labelled.schema['label'].dataType.simpleString()}, word string, count long, texts long"
-    by_slice = labelled.select("label", "text").mapInArrow(count_in_slices, schema)
+    by_slice = map_slices(labelled.select("label", "text"), count_in_slices, schema)
     return by_slice.groupBy("label", "word").agg(F.sum("count").alias("count"), F.sum("texts").alias("texts"))

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +13,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tracklake.llm.arrays import from_blobs, offsets_of, ranges, to_blobs
-from tracklake.llm.texts import sliced_batches, whole_text
+from tracklake.llm.texts import map_slices, whole_text
 
 TOKEN_TYPE = np.dtype("<u4")
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 2048
-CACHED_FRAGMENTS = 800_000
+CACHED_FRAGMENTS = 400_000
+# The tokenizer returns a large object for each fragment, so it is given only this many at a time.
+_FRAGMENTS_PER_CALL = 2048
 
 
 def default_tokenizer_file() -> str:
@@ -60,9 +63,10 @@ class Encoder:
     def _ids_of(self, fragments: list[str]) -> pa.Array:
         if len(self._known) > CACHED_FRAGMENTS or not self._by_words:
             self._known.clear()
-        unknown = [fragment for fragment in fragments if fragment not in self._known]
-        for fragment, encoding in zip(unknown, self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self._known[fragment] = np.array(encoding.ids, TOKEN_TYPE).tobytes()
+        missing = [fragment for fragment in fragments if fragment not in self._known]
+        for unknown in batched(missing, _FRAGMENTS_PER_CALL):
+            encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
+            self._known.update(zip(unknown, (np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings)))
         return pa.array([self._known[fragment] for fragment in fragments], pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +97,7 @@ def token_pieces(
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = None
-        for batch in sliced_batches(batches):
+        for batch in batches:
             encode = encode or Encoder(shared.value, by_words)
             ids, offsets = encode(batch["text"])
             sizes = np.diff(offsets) + 1
@@ -107,4 +111,4 @@ def token_pieces(
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start long, length long, doc_tokens long, token_ids binary"
-    return documents.select("doc_id", whole_text("text").alias("text")).mapInArrow(cut, schema)
+    return map_slices(documents.select("doc_id", whole_text("text").alias("text")), cut, schema)

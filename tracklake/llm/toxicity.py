@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tracklake.llm.arrays import find_sorted, run_starts
 from tracklake.llm.calibration import calibrate, logistic
 from tracklake.llm.sampling import bounded_sample
-from tracklake.llm.texts import Words, count_words, hash_strings, map_texts, sliced_batches, split_words, whole_text
+from tracklake.llm.texts import Words, count_words, hash_strings, map_slices, map_texts, split_words, whole_text
 from tracklake.operators.columns import with_column_once
 from tracklake.operators.joins import spread
 from tracklake.sources.scratch import cached
@@ -91,7 +91,7 @@ def _previous_codes(words: Words) -> np.ndarray:
 
 def _count_expressions(batches: Iterator[pa.RecordBatch], stems: pa.Array) -> Iterator[pa.RecordBatch]:
     """The occurrences and the documents of each word and bigram by class, summed within each slice of texts."""
-    for batch in sliced_batches(batches):
+    for batch in batches:
         words = split_words(batch["text"], _WORD_CHARACTERS)
         hashes = np.append(_hashes_and_start(words, stems), _ANY)
         for previous in (_previous_codes(words), np.int64(len(hashes) - 1)):
@@ -137,7 +137,7 @@ def _collect_counts(sample: DataFrame, stems: pa.Array, shares: list[float]) ->
     """The sample's words, and the bigrams of several documents. Other bigrams count only towards backing off."""
     measures = (*_COUNTS, *_DOCUMENTS)
     schema = ", ".join(f"{name} long" for name in ("previous", "word", *measures))
-    by_slice = sample.mapInArrow(partial(_count_expressions, stems=stems), schema)
+    by_slice = map_slices(sample, partial(_count_expressions, stems=stems), schema)
     with cached(by_slice.groupBy("previous", "word").agg(*(F.sum(name).alias(name) for name in measures))) as counts:
         bigrams = counts.where(F.col("previous") != _ANY)
         recurs = sum(map(F.col, _DOCUMENTS)) > 1
