@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.text import split_artists
 from tracklake.operators.features import absent_from, track_ids
 from tracklake.operators.graphs import connected_components, page_rank
-from tracklake.operators.joins import lookup_join
+from tracklake.operators.joins import lookup_join, tiled_join
 from tracklake.operators.names import NAME, normal_names, spellings
 from tracklake.operators.ranking import greatest_row
 from tracklake.schemas import FEATURES
@@ -44,13 +44,12 @@ def share_features(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def rank_collaborators(tracks: DataFrame, steps: int = 20) -> DataFrame:
-    """The PageRank of every artist who shares a credit. Each distinct credit is taken apart once."""
-    credits = tracks.select("artists_name").distinct().select(split_artists(F.col("artists_name")).alias("artists"))
-    edges = (
-        credits.select(F.explode("artists").alias("node"), "artists")
-        .select("node", F.explode(F.array_remove("artists", F.col("node"))).alias("neighbour"))
-        .distinct()
-    )
+    """The PageRank of every artist who shares a credit. A very long credit is paired up in tiles."""
+    credits = tracks.select("artists_name").distinct().withColumn("artists", split_artists(F.col("artists_name")))
+    credit = F.unhex(F.md5("artists_name")).alias("credit")
+    credited = credits.select(credit, F.size("artists").alias("size"), F.explode("artists").alias("node"))
+    pairs = tiled_join(credited, credited.withColumnRenamed("node", "neighbour"), ["credit"], "neighbour", "size")
+    edges = pairs.where("node != neighbour").select("node", "neighbour").distinct()
     return page_rank(edges, steps).toDF("artist_name", "collaborators", "score")
 
 

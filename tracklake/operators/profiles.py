@@ -181,19 +181,20 @@ def find_anomalies(
 def profile_as_of(tracks: DataFrame, features: DataFrame) -> DataFrame:
     """One profile per snapshot from the features known at its time, so that later loads never change it."""
     listed = _listings(tracks.dropna(subset="loaded_at"), ["loaded_at"])
-    periods = feature_periods(features)
-    in_force = (
-        (listed["track_id"] == periods["track_id"])
-        & (F.col("valid_from") <= F.col("loaded_at"))
-        & (F.col("valid_to").isNull() | (F.col("loaded_at") < F.col("valid_to")))
-    )
+    version = F.struct("valid_from", *PROFILE_FEATURES).alias("version")
+    versions = feature_periods(features).select("track_id", F.col("valid_from").alias("loaded_at"), version)
+    # One sorted pass over a track's versions and snapshots, where a join would compare each with each.
+    so_far = Window.partitionBy("track_id").orderBy("loaded_at")
     rows = F.col("rows")
 
     def rows_with(name: str) -> Column:
         return F.sum(F.when(F.col(name).isNotNull(), rows).otherwise(0))
 
     return (
-        listed.join(periods, in_force, "left")
+        listed.unionByName(versions, allowMissingColumns=True)
+        .withColumn("version", F.last("version", ignorenulls=True).over(so_far))
+        .where(rows.isNotNull())
+        .select(*listed.columns, "version.*")
         .groupBy("loaded_at")
         .agg(
             F.sum(rows).alias("track_rows"),
