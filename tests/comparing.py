@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tracklake.schemas import SOURCE_SCHEMAS
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -24,10 +22,8 @@ SPARK_TYPES = {
 def connect(sf_dir: str):
     """A DuckDB connection with a view of each table in a source folder."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        path = Path(sf_dir, f"{name}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(sf_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

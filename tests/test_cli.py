@@ -109,4 +109,5 @@ def test_landing_files_go_below_the_chosen_prefix(run, tmp_path):
     lake = ("--lake", tmp_path / "lake", "--prefix", "charts")
     assert run("ingest", *lake, "--responses", tmp_path / "responses.parquet")["load"]["rows"] == 1
     run("export", *lake, "--to", tmp_path / "copy")
-    assert [folder.name for stage in ("lake/stage", "copy") for folder in (tmp_path / stage).iterdir()] == ["charts"] * 2
+    for stage in ("lake/stage", "copy"):
+        assert [folder.name for folder in (tmp_path / stage).iterdir()] == ["charts"]

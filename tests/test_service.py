@@ -249,7 +249,8 @@ def test_a_list_that_the_service_does_not_offer_is_not_planned(spark, lake, time
 
 def test_a_stopped_backfill_repeats_no_successful_call(spark, lake, client, adapter):
     client = replace(client, limits=Limits(max_in_flight=2, calls_per_write=2))
-    tracks, features = frame(spark, "top_tracks", map(track, ["a", "b", "c", "gone"])), frame(spark, "audio_features", [])
+    tracks = frame(spark, "top_tracks", map(track, ["a", "b", "c", "gone"]))
+    features = frame(spark, "audio_features", [])
     with mock.patch.object(lake.feature_responses, "append", wraps=lake.feature_responses.append) as append:
         append.side_effect = [mock.DEFAULT, Stopped]
         with pytest.raises(Stopped):

@@ -88,7 +88,8 @@ def listed_together(
     catalog = number_rows(described.where(F.col("audience") >= min_shared), ["audience", "track_id"], "track")
 
     shared, mask_suffices = F.col("shared_listeners"), F.col("wide_baskets") >= min_shared
-    entries = materialize(lookup_join(listed, catalog, "track_id").drop("track_id")).withColumn("narrow", F.isnull("bit"))
+    entries = materialize(lookup_join(listed, catalog, "track_id").drop("track_id"))
+    entries = entries.withColumn("narrow", F.isnull("bit"))
     members, partners = entries.where(F.col("narrow") | mask_suffices), entries.where("narrow")
     if wide_baskets:
         masks = _masks(entries.where("NOT narrow"), wide_baskets)

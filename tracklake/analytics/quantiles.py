@@ -41,7 +41,7 @@ def _value_counts(tracks: DataFrame, features: DataFrame) -> DataFrame:
 
 
 def estimate_quantiles(tracks: DataFrame, features: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """One row per snapshot, measure and percent: the least finite value that this share of the group does not exceed."""
+    """One row per snapshot, measure and percent: the least finite value with that share at or below it."""
     features = features.dropna(subset="track_id").select("track_id", *_finite(PROFILE_FEATURES))
     keys = ["loaded_at", "measure"]
     ranked = running_totals(_value_counts(tracks, features), keys, ["value"], {"rank": F.col("pairs")})

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.operators.joins import TILE_ROWS, lookup_join, own_tile, spread, tiled_join
@@ -46,6 +46,10 @@ def _side(rows: DataFrame, suffix: str) -> DataFrame:
     return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("set_id", "tracks", "members")})
 
 
+def _least_of_each(first: Column, second: Column) -> Column:
+    return F.zip_with(first, second, lambda a, b: F.least(a, b))
+
+
 def _signatures(contents: DataFrame, length: int, tile_rows: int) -> DataFrame:
     """Each set's ``signature`` of min-hashes. A huge set is hashed in tiles, and their signatures are merged."""
     factors, shifts = np.random.default_rng(0).integers(0, 2**63, (2, length)) | 1
@@ -56,12 +60,11 @@ def _signatures(contents: DataFrame, length: int, tile_rows: int) -> DataFrame:
         return pa.array(least, pa.list_(pa.int64()))
 
     described = ["set_id", "tracks", "members"]
-    tiled = spread(contents.withColumn("tile", own_tile(F.col("track_id"), F.col("tracks"), tile_rows)), ["set_id", "tile"])
+    tile = own_tile(F.col("track_id"), F.col("tracks"), tile_rows)
+    tiled = spread(contents.withColumn("tile", tile), ["set_id", "tile"])
     tiles = tiled.groupBy(*described, "tile").agg(F.collect_list(F.xxhash64("track_id")).alias("hashes"))
     parts = tiles.withColumn("part", minima("hashes")).groupBy(described).agg(F.collect_list("part").alias("parts"))
-    merged = F.reduce(
-        F.slice("parts", 2, F.size("parts")), F.col("parts")[0], lambda a, b: F.zip_with(a, b, lambda x, y: F.least(x, y))
-    )
+    merged = F.reduce(F.slice("parts", 2, F.size("parts")), F.col("parts")[0], _least_of_each)
     return parts.select(*described, merged.alias("signature"))
 
 
@@ -85,7 +88,8 @@ def _candidates(contents: DataFrame, sets: int, threshold: float, miss_rate: flo
 
 def _count_shared(candidates: DataFrame, contents: DataFrame, tile_rows: int) -> DataFrame:
     tracks_a = contents.select("set_id", "tracks", "track_id").toDF("set_id_a", "size", "track_id")
-    of_first = tiled_join(candidates.withColumn("size", F.col("tracks_a")), tracks_a, ["set_id_a"], "track_id", "size", tile_rows)
+    sized = candidates.withColumn("size", F.col("tracks_a"))
+    of_first = tiled_join(sized, tracks_a, ["set_id_a"], "track_id", "size", tile_rows)
     in_both = of_first.join(_side(contents, "b"), ["set_id_b", "track_id"], "left_semi")
     return in_both.groupBy(candidates.columns).agg(F.count("*").alias("shared_tracks"))
 

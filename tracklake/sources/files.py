@@ -72,7 +72,8 @@ def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
     """The paths of an array of file statuses, fetched in one call and not one by one."""
     if statuses is None:
         return []
-    paths = _array_of(spark, "java.lang.Object", getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    paths = _array_of(spark, "java.lang.Object", paths)
     joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
     return sorted(filter(None, joined.split("\0")))
 

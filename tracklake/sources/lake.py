@@ -37,7 +37,12 @@ class Lake:
     is_scratch = False
 
     def __init__(
-        self, spark: SparkSession, root: str, stage: str | None = None, by_day: bool = True, prefix: str = LANDING_PREFIX
+        self,
+        spark: SparkSession,
+        root: str,
+        stage: str | None = None,
+        by_day: bool = True,
+        prefix: str = LANDING_PREFIX,
     ):
         if not re.fullmatch(r"[^\W_][\w.-]*", prefix) or re.search(TOKEN_PATTERN, prefix):
             raise ValueError(f"The landing prefix {prefix!r} must be one plain folder name without a time in it.")

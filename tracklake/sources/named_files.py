@@ -1,11 +1,11 @@
 """Reading a list of files, whatever they are called, so that every row tells which file it came from."""
 
 import re
-import shutil
 from collections.abc import Callable, Iterator, Mapping
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import copy_files
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklake.operators.joins import spread
@@ -21,8 +21,7 @@ def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in batch.to_pylist():
             (source_store, source), (copy_store, copy) = files.in_task(pair["source"]), files.in_task(pair["copy"])
             copy_store.create_dir(copy.rpartition("/")[0])
-            with source_store.open_input_stream(source, None) as read, copy_store.open_output_stream(copy, None) as write:
-                shutil.copyfileobj(read, write)
+            copy_files(source, copy, source_store, copy_store)
         yield batch
 
 
@@ -32,7 +31,7 @@ def _readable(spark: SparkSession, names: Mapping[str, str]) -> dict[str, str]:
     if not skipped:
         return dict(names)
     folder = files.qualified(spark, scratch_folder(spark, "copies"))
-    copies = {path: files.child(folder, f"{number}{path.rpartition('/')[2]}-copy") for number, path in enumerate(skipped)}
+    copies = {path: files.child(folder, str(number)) for number, path in enumerate(skipped)}
     pairs = spark.createDataFrame(pa.table({"source": skipped, "copy": list(copies.values())}))
     spread(pairs, ["source"]).mapInArrow(_copy_files, pairs.schema).write.save(format="noop", mode="append")
     return {copies.get(path, path): name for path, name in names.items()}

@@ -125,8 +125,6 @@ def read_files(spark: SparkSession, manifest: pa.Table) -> DataFrame:
     for file in manifest.select(["file_path", "parts", "layouts"]).to_pylist():
         for part, layout in zip(file["parts"], file["layouts"]):
             by_layout[layout][part] = file["file_path"]
-    if not by_layout:
-        return empty_frame(spark, STAGE_SCAN)
 
     def read_parts(paths: list[str]) -> DataFrame:
         # Recursive lookup also keeps name=value folders from becoming columns.
@@ -148,7 +146,9 @@ def failed_files(manifest: pa.Table) -> dict[str, str]:
 
 def scan_stage(spark: SparkSession, stage: str) -> DataFrame:
     """All staged files as one typed table. Raises if one of them cannot be read."""
-    manifest = inspect_files(spark, list_staged(spark, stage)).toArrow()
+    if not (listed := list_staged(spark, stage)).num_rows:
+        return empty_frame(spark, STAGE_SCAN)
+    manifest = inspect_files(spark, listed).toArrow()
     if unreadable := failed_files(manifest):
         raise ValueError(f"{len(unreadable)} staged files cannot be read, among them {min(unreadable)}.")
     return read_files(spark, manifest)
