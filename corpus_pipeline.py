@@ -2,20 +2,25 @@
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result is stored as
 Parquet in the shared working folder, so a lost executor never costs more than its part of one stage.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.llm.mixing import mix_documents
 from tracklake.llm.near_duplicates import drop_near_duplicates
-from tracklake.llm.packing import pack_documents
+from tracklake.llm.packing import assemble_sequences, pack_documents
 from tracklake.llm.pii import mask_personal_data
 from tracklake.llm.queries import with_checksums
 from tracklake.llm.tables import read_table
 from tracklake.llm.tokens import default_tokenizer_file
 from tracklake.llm.toxicity import drop_toxic, train_toxicity_model
-from tracklake.sources.scratch import materialize
+from tracklake.session import build_session
+from tracklake.sources.scratch import materialize, working_space
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write a corpus folder's padded training sequences as Parquet, and leave no working files behind."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    with working_space(spark):
+        assemble_sequences(run(spark, args.corpus)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -39,7 +39,8 @@ def test_likeness_is_the_share_of_subsets_with_equal_terms(spark, monkeypatch, b
 
     expected = [sum(a[key] == b.get(key) for key in a) / len(a.keys() | b) for a, b in pairwise(map(subsets, texts))]
     found = [fingerprint for _, fingerprint in sorted(rows_of(fingerprint_documents(rows, lexicon)))]
-    neighbours = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairwise(found))], "n int, a string, b string")
+    pairs = [(number, *pair) for number, pair in enumerate(pairwise(found))]
+    neighbours = spark.createDataFrame(pairs, "n int, a string, b string")
     assert_rows(neighbours.select("n", likeness("a", "b")), enumerate(expected))
     assert set(expected[::3]) == {1.0} and min(expected[1::3]) > max(expected[2::3])
 

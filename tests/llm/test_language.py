@@ -16,7 +16,11 @@ from tracklake.llm.language import LONGEST_NGRAM, identify_language, train_langu
 from tracklake.llm.sampling import bounded_sample
 from tracklake.llm.tables import read_table
 
-TRAINING = {"aa": words(Random(1), 300, "abcdé"), "bb": words(Random(2), 100, "cdxyß"), "cc": words(Random(3), 50, "日本語")}
+TRAINING = {
+    "aa": words(Random(1), 300, "abcdé"),
+    "bb": words(Random(2), 100, "cdxyß"),
+    "cc": words(Random(3), 50, "日本語"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +40,8 @@ def plain_gains(word):
         counts = [Counter(part for known in text for part in features(known, order)) for text in TRAINING.values()]
         unseen = 0.5 / max(count.total() for count in counts)
         if found := [part for part in features(word, order) if any(part in count for count in counts)]:
-            return [mean(math.log((count[part] / count.total() or unseen) / unseen) for part in found) for count in counts]
+            shares = [[count[part] / count.total() or unseen for part in found] for count in counts]
+            return [mean(math.log(share / unseen) for share in of_language) for of_language in shares]
     return [0.0] * len(TRAINING)
 
 

@@ -28,7 +28,8 @@ def plain_classes(rows):
     totals = {text: sum(times * idf[shingle] for shingle, times in count.items()) for text, count in counts.items()}
     classes = {text: {text} for text in counts}
     for a, b in combinations(counts, 2):
-        overlap = sum(min(counts[a][shingle], counts[b][shingle]) * idf[shingle] for shingle in counts[a].keys() & counts[b])
+        in_both = counts[a].keys() & counts[b]
+        overlap = sum(min(counts[a][shingle], counts[b][shingle]) * idf[shingle] for shingle in in_both)
         if overlap >= 0.8 * (totals[a] + totals[b] - overlap):
             classes |= dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b])
     for doc_id, text in rows:

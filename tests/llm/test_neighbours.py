@@ -50,7 +50,7 @@ def test_on_clustered_rows_few_are_compared():
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (1, [-1.0, 0.0]), (4, [1.0, 1.0, 1.0])]
+    usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 5.0]), (1, [-1.0, 0.0]), (4, [1.0] * 3)]
     broken = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = spark.createDataFrame([*usable, *enumerate(broken, 10), (None, [9.0, 9.0])], EMBEDDINGS)
     rows = with_clashing_columns(rows)

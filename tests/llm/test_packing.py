@@ -46,7 +46,7 @@ def test_the_encoder_gives_exactly_the_tokenizers_ids(encoder_and_tokenizer, tex
 @given(HISTOGRAMS, st.integers(0, 60))
 def test_the_subset_is_the_fullest_of_all(counts, room):
     chosen = packing.fullest_subset(counts, room)
-    sums = {sum(parts) for parts in product(*(range(0, length * count + 1, length) for length, count in counts.items()))}
+    sums = set(map(sum, product(*(range(0, length * count + 1, length) for length, count in counts.items()))))
     assert chosen <= Counter(counts) and sum(chosen.elements()) == max(total for total in sums if total <= room)
 
 
@@ -94,8 +94,8 @@ def test_odd_rows_are_packed_and_assembled(spark, tokenizer, monkeypatch, broadc
     for sequence, _, ids in sorted(rows_of(placed.select("sequence_id", "offset", "token_ids"))):
         contents[sequence] += ids
     assert sorted(rows_of(packing.assemble_sequences(placed, 16))) == [
-        (sequence, contents[sequence].ljust(64, b"\0"), [0, *accumulate(lengths[sequence][:-1])], sum(lengths[sequence]))
-        for sequence in range(len(lengths))
+        (sequence, contents[sequence].ljust(64, b"\0"), [0, *accumulate(parts[:-1])], sum(parts))
+        for sequence, parts in enumerate(lengths.values())
     ]
 
 

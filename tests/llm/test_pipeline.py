@@ -57,7 +57,8 @@ def test_the_mix_drops_and_repeats_and_every_copy_is_packed(stages):
     assert ids(stages["packing"].where("start = 0")) == copies
 
 
-def test_a_folder_without_rows_gives_no_pieces(spark, small_dir, tmp_path):
+def test_a_folder_without_rows_gives_no_sequences(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).select("sequence_id", "token_ids").collect() == []

@@ -28,7 +28,7 @@ def text_of(number):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(number, text_of(number)) for number in range(300)] + [(1, text_of(1)), (None, "x"), (900, None), (901, "y")]
+    rows = [(number, text_of(number)) for number in (*range(300), 1)] + [(None, "x"), (900, None), (901, "y")]
     labels = [(number, int(number % 5 == 0)) for number in range(300)] + [(0, 0), (None, 1), (900, 1), (901, None)]
     tables = documents(spark, rows), spark.createDataFrame(labels, LABELS)
     return toxicity.train_toxicity_model(*map(with_clashing_columns, tables))
@@ -55,7 +55,7 @@ def test_unseen_texts_with_unseen_inflections_are_told_apart(spark, model):
 
 def test_odd_texts_get_defined_scores(spark, model):
     clean_then_toxic = f"{text_of(1)} " * 5000 + "zorgish " * 100_000
-    rows = documents(spark, [(1, None), (2, ""), (3, "?!"), (None, text_of(5)), (None, text_of(5)), (4, clean_then_toxic)])
+    rows = documents(spark, [(1, None), (2, ""), (3, "?!"), *[(None, text_of(5))] * 2, (4, clean_then_toxic)])
     found = toxicity.score_toxicity(with_clashing_columns(rows), model).select("doc_id", F.round("toxicity", 1))
     assert_rows(found, [(1, 0.0), (2, 0.0), (3, 0.0), (None, 1.0), (None, 1.0), (4, 1.0)])
     assert toxicity.score_toxicity(documents(spark, []), model).collect() == []

@@ -10,10 +10,9 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpus import with_clashing_columns, words
-from tracklake.llm import queries, warc
-from tracklake.llm.tables import read_table
+from tracklake.llm import queries, warc, warc_sql
 from tracklake.llm.warc_format import DICTIONARY_MAGIC, compress_records, format_record, read_records
 
 PAGES = "page_id long, url string, html string"
@@ -43,7 +42,8 @@ def test_an_archive_is_a_dictionary_and_one_frame_per_record():
     assert all("ictionary" in record.error for record in read(*frames))
 
     plain = zstandard.decompress(first[8:])
-    uncompressed, foreign = struct.pack("<II", DICTIONARY_MAGIC, len(plain)) + plain, struct.pack("<IIB", 0x184D2A50, 1, 0)
+    uncompressed = struct.pack("<II", DICTIONARY_MAGIC, len(plain)) + plain
+    foreign = struct.pack("<IIB", 0x184D2A50, 1, 0)
     assert [record.payload for record in read(uncompressed, foreign, *frames)] == BLOCKS
 
 
@@ -101,5 +101,7 @@ def test_damage_fails_the_job_unless_it_is_to_be_listed(spark, tmp_path):
         warc.read_archives(archives).collect()
 
 
-def test_a_whole_table_comes_back(spark, medium_dir):
-    assert_rows(queries.archived_pages(spark, medium_dir), inventory_of(rows_of(read_table(spark, medium_dir, "pages"))))
+def test_a_whole_table_with_copies_matches_its_sql(spark, medium_dir, tmp_path):
+    pages = spark.read.parquet(f"{medium_dir}/pages.parquet")
+    pages.union(pages.selectExpr("-page_id - 1", "url", "html")).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_matches_sql(queries.archived_pages(spark, str(tmp_path)), warc_sql.ARCHIVED_PAGES, str(tmp_path))

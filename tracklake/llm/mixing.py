@@ -71,7 +71,8 @@ def _duel(state: Column, rival: Column, salt: Column) -> Column:
             loser.withField("words", words - gainer["size"]).alias("open"),
             F.array_append(state["filled"], gainer["seat"]).alias("filled"),
         )
-        return F.when(words >= gainer["size"], filled).otherwise(state.withField("open", gainer.withField("words", words)))
+        emptied = state.withField("open", gainer.withField("words", words))
+        return F.when(words >= gainer["size"], filled).otherwise(emptied)
 
     return F.when(holder_gains, outcome(holder, rival)).otherwise(outcome(rival, holder))
 

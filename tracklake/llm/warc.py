@@ -3,7 +3,6 @@
 Tasks reach the files through pyarrow, which needs its own access to the store.
 """
 
-import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
@@ -14,13 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tracklake.llm.warc_format import (
-    DamagedArchive,
-    compress_records,
-    format_record,
-    labelled_digest,
-    read_records,
-)
+from tracklake.llm.warc_format import DamagedArchive, compress_records, format_record, labelled_digest, read_records
 from tracklake.operators.joins import lookup_join, task_count
 from tracklake.sources import files
 from tracklake.sources.scratch import materialize

@@ -110,7 +110,8 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     block = rest.removesuffix(_BLANK_LINE)
     if len(block) == len(rest) or fields["content-length"].lstrip("0") != str(len(block)).lstrip("0"):
         raise DamagedArchive("content-length does not match the content")
-    payload = block.partition(_BLANK_LINE)[2] if fields.get("content-type", "").startswith("application/http") else block
+    is_http = fields.get("content-type", "").startswith("application/http")
+    payload = block.partition(_BLANK_LINE)[2] if is_http else block
     _check_digest(fields, "warc-block-digest", block)
     if fields["warc-type"] != "revisit" and not fields.keys() & {"warc-truncated", "warc-segment-number"}:
         _check_digest(fields, "warc-payload-digest", payload)
