@@ -79,4 +79,4 @@ def test_no_rows_give_no_classes(spark):
 
 def test_a_whole_table_is_classed_as_by_all_pairs(spark, small_dir):
     rows = rows_of(read_table(spark, small_dir, "documents").select("doc_id", "text"))
-    assert_rows(queries.duplicate_classes(spark, small_dir), plain_classes(rows))
+    assert_rows(queries.duplicate_classes(spark, small_dir), [row[:2] for row in plain_classes(rows)])

@@ -52,8 +52,8 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's class of exact and near copies."""
-    return near_duplicates.near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    """Each document's class of exact and near copies, which is named by its least id."""
+    return near_duplicates.near_duplicate_classes(read_table(spark, sf_dir, "documents")).select("doc_id", "class_id")
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
