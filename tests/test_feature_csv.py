@@ -33,7 +33,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_each_file_binds_by_its_own_header_and_loads_once(lake, folder):
-    assert load_feature_csv(lake, folder, T1) == LoadReport(files=2, rows=4, rejected_lines=3)
+    assert load_feature_csv(lake, folder, T1) == LoadReport(files=3, rows=4, rejected_lines=3)
     assert load_feature_csv(lake, folder, T2) == LoadReport()
     assert_rows(stored(lake), [("a", 0.5, 3, T1), ("b", None, 4, T1), ("a ", 0.1, None, T1), (None, 55.0, None, T1)])
     assert_rows(

@@ -12,7 +12,7 @@ from tests.comparing import assert_rows, rows_of
 from tracklake.plans.load import LoadReport, load_feature_csv, load_stage, quarantined_lines
 from tracklake.schemas import LANDING_FILE
 from tracklake.sources import files
-from tracklake.sources.lake import confirmed_entries
+from tracklake.sources.lake import confirmed_entries, fold_log
 from tracklake.sources.landing import export_snapshots, read_manifest
 from tracklake.sources.stage import inspect_files, list_staged, scan_stage
 
@@ -188,3 +188,18 @@ def test_csv_files_of_any_name_load_once(lake, tmp_path):
     assert [load_feature_csv(lake, str(folder), T1).rows for _ in range(2)] == [5, 0]
     assert_rows(lake.audio_features.read().select("track_id"), zip(names))
     assert_rows(quarantined_lines(lake).select("file_name", "line_no"), [(name, 3) for name in names])
+
+
+def test_a_folded_history_still_tells_loaded_files_from_those_of_a_stopped_load(lake):
+    stage_file(lake.stage, FIRST, track_id=["a"])
+    load_stage(lake)
+    stage_file(lake.stage, SECOND, track_id=["b"])
+    with stop_before_commit(lake.top_tracks.path), pytest.raises(Stopped):
+        load_stage(lake)
+    fold_log(lake.load_history, lake.top_tracks, max_folders=1)
+    assert len(lake.load_history.live_folders()) == 1 and load_stage(lake).files == 1
+    assert_rows(loaded(lake), [("a", T1), ("b", T2)])
+
+
+def test_an_empty_stage_is_scanned_as_no_rows(spark, lake):
+    assert scan_stage(spark, lake.stage).collect() == []

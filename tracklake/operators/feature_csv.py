@@ -23,19 +23,25 @@ TEXT_COLUMNS = ("track_id", "track_name", "artists")
 CSV_ARTIST_SEPARATOR = ";"
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(first_lines: DataFrame) -> DataFrame:
     """Per file: how many cells a line must have, and the index of each known column; -1 if it is absent."""
-    names = lines.where(F.col("line_no") == 1).select("file_name", split_cells(F.col("line")).alias("names"))
+    names = first_lines.select("file_name", split_cells(F.col("line")).alias("names"))
     indexes = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in (*TEXT_COLUMNS, *FEATURES)]
     return names.select("file_name", F.array_size("names").alias("width"), F.struct(*indexes).alias("index"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every record with its text columns, its typed features and the ``fault`` that keeps it from loading.
+    """The :func:`parse_records` of numbered lines, without their headers."""
+    is_first = F.col("line_no") == 1
+    return parse_records(lines.where(~is_first), lines.where(is_first))
+
+
+def parse_records(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    """Every line with its text columns, its typed features and the ``fault`` that keeps it from loading.
 
     ``fault`` is ``malformed``, ``not_a_number`` or null. Empty cells and absent columns are null.
     """
-    records = lookup_join(lines.where(F.col("line_no") != 1), materialize(_headers(lines)), "file_name", "left")
+    records = lookup_join(lines, materialize(_headers(first_lines)), "file_name", "left")
     well_formed = F.coalesce(F.array_size("cells") == F.col("width"), F.lit(False))
     cells = with_column_once(records, "cells", split_cells(F.col("line"))).select(
         *lines.columns,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklake.functions.times import time_literal, utc_now
-from tracklake.operators.feature_csv import parse_lines
+from tracklake.operators.feature_csv import parse_records
 from tracklake.operators.features import track_ids
 from tracklake.operators.instalments import collected_instalments
 from tracklake.operators.joins import lookup_join
@@ -25,8 +25,8 @@ from tracklake.plans.steps import side_by_side
 from tracklake.schemas import FAILED, LOADED, TOP_TRACKS
 from tracklake.sources import files, stage
 from tracklake.sources.catalog import read_source
-from tracklake.sources.csv_files import read_lines
-from tracklake.sources.lake import Lake, confirmed_entries
+from tracklake.sources.csv_files import number_lines, scan_lines
+from tracklake.sources.lake import Lake, confirmed_entries, fold_log
 from tracklake.sources.scratch import materialize
 from tracklake.sources.tables import Table
 
@@ -126,6 +126,7 @@ def load_stage(
     Rows are dated from their file's path, or all with ``load_time`` if it is given. A file that cannot be
     read, or whose path is needed and names no real time, fails alone and is tried again by the next load.
     """
+    fold_log(lake.load_history, lake.top_tracks)
     parts = collected_instalments(waiting_files(lake), "file_path", files_per_instalment)
     return sum((_load_staged_files(lake, listed, load_time) for listed in parts), LoadReport())
 
@@ -136,14 +137,16 @@ def load_feature_csv(lake: Lake, folder: str, load_time: datetime, only_missing:
     With ``only_missing`` the files are a fallback: only lines of tracks that had no feature row before the
     load are added. So that a stop cannot change which those are, all files are appended in one change.
     """
+    fold_log(lake.csv_history, lake.audio_features)
     done = loaded_paths(confirmed_entries(lake.csv_history, lake.audio_features))
     listed = files.list_files(lake.spark, folder).join(done, "file_path", "left_anti").toArrow()
     if not listed.num_rows:
         return LoadReport()
 
-    records = parse_lines(read_lines(lake.spark, folder, listed["file_path"].to_pylist()))
+    parsed = parse_records(*scan_lines(lake.spark, folder, listed["file_path"].to_pylist()))
     is_faulty = F.col("fault").isNotNull()
-    records = materialize(records.withColumn("line", F.when(is_faulty, F.col("line"))).drop("track_name", "artists"))
+    stored = materialize(parsed.withColumn("line", F.when(is_faulty, F.col("line"))).drop("track_name", "artists"))
+    records = number_lines(stored).where(F.col("line_no") > 1)
     sound = records.where(~is_faulty)
     if only_missing:
         known = track_ids(lake.audio_features.read())

@@ -1,4 +1,4 @@
-"""Reading CSV files as numbered lines, so that each file can be bound by its own header."""
+"""Reading CSV files as lines, so that each file can be bound by its own header."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -13,32 +13,43 @@ from tracklake.sources.scratch import materialize
 from tracklake.sources.tables import empty_frame
 
 
-def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
-    """``(file_name, line_no, line)`` for the named files of a folder, numbered from 1 in each file.
+def scan_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """All lines of some files as ``(file_name, split, row_id, line)``, and the first ``line`` of each ``file_name``.
 
-    A large file is read in many splits. Row ids are consecutive within a split, so a line's number is its
-    offset there plus the lines of the earlier splits; no task sorts or reads a whole file.
+    A large file is read in many splits, and row ids are consecutive within a split.
     """
     root = files.qualified(spark, folder)
     reader = partial(spark.read.text, recursiveFileLookup=True)
-    text, names = read_named(spark, reader, {files.child(root, name): name for name in file_names})
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    earlier_lines = F.sum("lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("lines")
-    splits = materialize(
-        lines.groupBy("uri", "split")
+    text, listed = read_named(spark, reader, {files.child(root, name): name for name in file_names})
+    names, split = spark.createDataFrame(listed).toDF("uri", "file_name"), F.col("_metadata.file_block_start")
+
+    def placed(rows: DataFrame) -> DataFrame:
+        columns = "_metadata.file_path", split, F.monotonically_increasing_id(), "value"
+        return rows.select(*columns).toDF("uri", "split", "row_id", "line")
+
+    first_lines = placed(text.where(split == 0)).groupBy("uri").agg(F.min_by("line", "row_id").alias("line"))
+    return placed(text).join(names, "uri").drop("uri"), first_lines.join(names, "uri").drop("uri")
+
+
+def number_lines(stored: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in each file, to a stored row for every line of :func:`scan_lines`.
+
+    A line's number is its offset in its split plus the lines of the earlier splits; no task sorts a whole file.
+    """
+    earlier_lines = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split")) - F.col("lines")
+    splits = (
+        stored.groupBy("file_name", "split")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
-        .join(spark.createDataFrame(names).withColumnRenamed("name", "file_name"), "uri")
-        .select("uri", "split", "file_name", (earlier_lines + 1 - F.col("first_id")).alias("shift"))
+        .select("file_name", "split", (earlier_lines + 1 - F.col("first_id")).alias("shift"))
     )
-    numbered = lines.join(splits, ["uri", "split"])
-    return numbered.select("file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line")
+    shifted = stored.join(materialize(splits), ["file_name", "split"])
+    return shifted.withColumn("line_no", F.col("row_id") + F.col("shift")).drop("split", "row_id", "shift")
+
+
+def read_lines(spark: SparkSession, folder: str, file_names: Sequence[str]) -> DataFrame:
+    """``(file_name, line_no, line)`` for the named files of a folder."""
+    lines, _ = scan_lines(spark, folder, file_names)
+    return number_lines(materialize(lines)).select(FEATURE_CSV_LINES.names)
 
 
 def read_all_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tracklake.sources import files
 from tracklake.sources.csv_files import read_all_lines
 from tracklake.sources.scratch import scratch_folder
 from tracklake.sources.stage import scan_stage
-from tracklake.sources.tables import MARKERS, Table
+from tracklake.sources.tables import FOLD_AFTER, MARKERS, Table
 
 FETCHED_LISTS = schema_of(
     request_id=schemas.LONG,
@@ -125,4 +125,10 @@ def confirmed_entries(log: Table, target: Table) -> DataFrame:
     entries never count. Entries without a label, such as an imported history, always count.
     """
     loaded = target.labels()
-    return log.rows_of(*(change for change in log.changes() if not change.label or change.label in loaded))
+    return log.rows_of(*(change for change in log.live_changes() if not change.label or change.label in loaded))
+
+
+def fold_log(log: Table, target: Table, max_folders: int = FOLD_AFTER) -> None:
+    """Rewrite a log of many folders as one with its confirmed entries. No load may be under way."""
+    if len(log.live_changes()) > max_folders:
+        log.replace(confirmed_entries(log, target).hint("rebalance"))

@@ -88,9 +88,13 @@ class Table:
         """The labels of all finished changes."""
         return {change.label for change in self.changes() if change.label}
 
+    def live_changes(self) -> list[Change]:
+        """The changes that no later one covers, oldest first."""
+        return list(self._newest_first(live=True))[::-1]
+
     def live_folders(self) -> list[str]:
         """The folders that hold the current rows."""
-        changes = list(self._newest_first(live=True))[::-1]
+        changes = self.live_changes()
         if all(change.kind != REPLACE_DAYS for change in changes):
             return [change.path for change in changes]
         by_day: dict[str, list[str]] = {}
@@ -116,7 +120,7 @@ class Table:
 
     def read_after(self, number: int) -> DataFrame:
         """The current rows that were written after the change with the given number."""
-        later = tuple(change.path for change in self._newest_first(live=True) if change.number > number)
+        later = tuple(change.path for change in self.live_changes() if change.number > number)
         return self._scan([path for path in self.live_folders() if path.startswith(later)]).select(self.schema.names)
 
     def rows_of(self, *changes: Change) -> DataFrame:
@@ -145,11 +149,11 @@ class Table:
         """
         if self.dated_by:
             raise ValueError(f"{self.path} is laid out by day; replace its days instead.")
-        live = list(self._newest_first(live=True))
+        live = self.live_changes()
         if len(live) <= max_folders:
             return
         folded, total = [], 0
-        for change in live:
+        for change in reversed(live):
             size = files.size(self.spark, change.path)
             if len(folded) > 1 and size > 2 * total:
                 break
