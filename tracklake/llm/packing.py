@@ -89,7 +89,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     spark = pieces.sparkSession
     rows = pieces.drop("sequence_id", "offset").select(F.col("length").cast("long"), F.struct("*").alias("piece"))
     in_task = {"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
-    stored = materialize(rows.sortWithinPartitions("length").withColumns(in_task))
+    # Parquet sizes a page by the rows that it has seen, so with the short pieces first its pages would be huge.
+    stored = materialize(rows.sortWithinPartitions(F.desc("length")).withColumns(in_task))
 
     runs = stored.groupBy("length", "task").agg(F.count("*").alias("pieces"), F.min("number").alias("first"))
     earlier = F.sum("pieces").over(Window.partitionBy("length").orderBy("task")) - F.col("pieces")

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from tracklake.llm.arrays import offsets_of, run_starts
 
 SLICE_BYTES = 2 << 20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Both of these bound what long texts take outside an executor's heap, where its Python workers need room too.
+MEMORY_SETTINGS = {
+    # The JVM and Python each hold a batch several times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+    # Every thread of a vectored read keeps a buffer as large as a whole column of a row group.
+    "parquet.hadoop.vectored.io.enabled": "false",
+}
 
 # The seed of Spark's xxhash64, so that a word hashes alike in SQL and in Python.
 _SPARK_SEED = 42
@@ -33,20 +40,18 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
 
 
-def _bound_batches(spark: SparkSession) -> None:
-    """Have Spark send texts in batches of about one slice, unless the session sets a size of its own.
-
-    Both the JVM and Python hold each batch several times over, outside the executor's heap.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+def _bound_memory(spark: SparkSession) -> None:
+    """Apply those of the ``MEMORY_SETTINGS`` that the session leaves open."""
+    for key, value in MEMORY_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def map_slices(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` over batches whose column ``text`` is one slice."""
-    _bound_batches(rows.sparkSession)
+    _bound_memory(rows.sparkSession)
     return rows.mapInArrow(
         lambda batches: function(batch[part] for batch in batches for part in slices(batch["text"])), schema
     )
@@ -59,7 +64,7 @@ def map_texts(column: Column | str, function: Callable[[pa.Array], pa.Array], re
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)] or [function(texts)])
 
-    _bound_batches(SparkSession.active())
+    _bound_memory(SparkSession.active())
     return per_text(whole_text(column))
 
 
