@@ -20,13 +20,14 @@ MAX_BROADCAST_SHIFTS = 500_000
 
 
 class Slot(NamedTuple):
-    """The ``repeats`` pieces of a length from ``first_rank`` on lie at ``offset`` in consecutive sequences."""
+    """Some ``pieces`` of a length, from ``first_rank`` on, lie in consecutive sequences, ``abreast`` in each."""
 
     length: int
     first_rank: int
-    repeats: int
+    pieces: int
+    abreast: int
     first_sequence: int
-    offset: int
+    first_offset: int
 
 
 def fullest_subset(counts: Mapping[int, int], room: int) -> Counter[int]:
@@ -73,10 +74,10 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[Slot]:
     placed, sequences = Counter(), 0
     for pattern, repeats in plan_sequences(histogram, capacity):
         offset = 0
-        for length in sorted(pattern.elements(), reverse=True):
-            yield Slot(length, placed[length], repeats, sequences, offset)
-            placed[length] += repeats
-            offset += length
+        for length, count in sorted(pattern.items(), reverse=True):
+            yield Slot(length, placed[length], count * repeats, count, sequences, offset)
+            placed[length] += count * repeats
+            offset += count * length
         sequences += repeats
 
 
@@ -103,12 +104,14 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     # A pattern leaves less than itself of some length, so the capacity alone bounds the number of slots.
     plan = [slot._asdict() for slot in _slots({row.length: row.pieces for row in totals}, capacity)]
     slots = spark.createDataFrame(pa.Table.from_pylist(plan, pa.schema(dict.fromkeys(Slot._fields, pa.int64()))))
-    repeat = F.col("number") + F.col("shift") - F.col("first_rank")
+    place = F.col("number") + F.col("shift") - F.col("first_rank")
+    sequence = F.col("first_sequence") + F.floor(place / F.col("abreast"))
+    offset = F.col("first_offset") + place % F.col("abreast") * F.col("length")
     return (
-        stored.join(shifts, ["length", "task"])
+        stored.join(shifts.drop("pieces"), ["length", "task"])
         .join(F.broadcast(slots), "length")
-        .where(repeat.between(0, F.col("repeats") - 1))
-        .select("piece.*", (F.col("first_sequence") + repeat).alias("sequence_id"), "offset")
+        .where(place.between(0, F.col("pieces") - 1))
+        .select("piece.*", sequence.alias("sequence_id"), offset.alias("offset"))
     )
 
 
