@@ -9,7 +9,7 @@ import ipaddress
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import product
+from itertools import islice, product
 
 import ahocorasick
 from pyspark.sql import DataFrame
@@ -93,7 +93,7 @@ def _email(text: str, at: int, after: int, floor: int) -> tuple[int, list[Span]]
 
 def _ipv4(text: str, at: int, after: int, floor: int) -> tuple[int, list[Span]]:
     start = _run_start(text, at, DIGITS, floor)
-    parts = [part for _, part in zip(range(4), _groups(text, start, DIGITS, "."))]
+    parts = list(islice(_groups(text, start, DIGITS, "."), 4))
     end = parts[-1][1]
     numbers = [text[first:last].lstrip("0") or "0" for first, last in parts]
     valid = len(parts) == 4 and all(len(number) <= 3 and int(number) <= 255 for number in numbers)
@@ -113,11 +113,11 @@ def _ipv6(text: str, at: int, after: int, floor: int) -> tuple[int, list[Span]]:
 
 
 def _card(text: str, at: int, after: int, floor: int) -> tuple[int, list[Span]]:
-    groups = list(_groups(text, at, DIGITS, " -"))
-    end = groups[-1][1]
+    _, end = max(_groups(text, at, DIGITS, " -"))
     if is_card_number(text[at:end]):
         return end, [Span("card", at, end)]
     # A card number beside other numbers makes one long run with them.
+    groups = _groups(text, at, DIGITS, " -")
     return end, [Span("account", first, last) for first, last in groups if is_card_number(text[first:last])]
 
 
@@ -158,7 +158,7 @@ def _after_cue(kind: str, value_end: Callable[[str, int], int | None]) -> Parser
 
 
 def _iban_end(text: str, start: int) -> int | None:
-    ends = [end for _, (_, end) in zip(range(9), _groups(text, start, _CAPITALS_AND_DIGITS, " "))]
+    ends = [end for _, end in islice(_groups(text, start, _CAPITALS_AND_DIGITS, " "), 9)]
     return next((end for end in reversed(ends) if is_iban(text[start:end])), None)
 
 

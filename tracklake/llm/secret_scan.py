@@ -4,6 +4,7 @@ The automaton reads each text once, one table lookup per byte however many rules
 of which rule starts. Only the bytes of those matches are read a second time, to find their ends.
 """
 
+from array import array
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -90,12 +91,13 @@ class SecretFinder:
     def _starts(self, data: bytes) -> Iterator[tuple[int, int]]:
         """Every byte position at which a match starts, with the number of its rule, in ascending order."""
         transitions, starting = self._transitions, self._starting
-        state, marks = 0, []
+        state, starts, states = 0, array("I"), array("I")
         for read, byte in enumerate(data[::-1], 1):
             state = transitions[state][byte]
             if starting[state]:
-                marks.append((len(data) - read, state))
-        return ((start, number) for start, state in reversed(marks) for number in starting[state])
+                starts.append(len(data) - read)
+                states.append(state)
+        return ((at, number) for at, state in zip(reversed(starts), reversed(states)) for number in starting[state])
 
     def __call__(self, text: str) -> list[Span]:
         data = text.encode()
