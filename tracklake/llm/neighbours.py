@@ -6,7 +6,6 @@ likeliest first, until a row as near as the last of its results would have been
 """
 
 import math
-from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -53,6 +52,7 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, hashing: Hashing):
         self.ids, self.vectors, self.k, self.hashing = ids, vectors, k, hashing
+        vectors = vectors.astype(np.float64)
         lengths = np.linalg.norm(vectors, axis=1)
         self.scale = lengths.max()
         points = np.column_stack([vectors / self.scale, np.sqrt(1 - (lengths / self.scale) ** 2)])
@@ -94,41 +94,47 @@ class ShardIndex:
         steps = np.where(within < 0.5, -self.multipliers, self.multipliers)
         return home[:, None] + steps @ self.perturbations, np.minimum(within, 1 - within)
 
-    def _candidates(self, query: np.ndarray, scores: np.ndarray) -> Iterator[np.ndarray]:
-        """Instalments of rows to compare. The caller enters their ``scores``, which decide whether more follow."""
+    def _unseen_members(self, keys: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """The rows of some buckets of any tables, merged, without those that were seen before."""
+        buckets = find_sorted(self.buckets, np.sort(keys))
+        met = np.zeros(len(seen), bool)
+        met[self.members[ranges(self.offsets[buckets], self.offsets[buckets + 1] - self.offsets[buckets])]] = True
+        return np.flatnonzero(met > seen)
+
+    def _best(self, rows: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best of some rows and their exact scores, in order."""
+        scores = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
+        if len(rows) > self.k:
+            leading = scores >= np.partition(scores, -self.k)[-self.k]
+            rows, scores = rows[leading], scores[leading]
+        order = np.lexsort((rows, -scores))[: self.k]
+        return rows[order], scores[order]
+
+    def search(self, query_id: int, query: np.ndarray) -> dict:
+        """The ``k`` best rows found under other ids, and how many rows were compared."""
+        query = query.astype(np.float64)
         keys, margins = self._probes(query)
         order = np.argsort(-self._chances(margins, self.usual_distance), axis=None)
-        visited, done = np.zeros(keys.shape, bool), 0
-        while done < len(order) and len(scores) > self.k:
+        seen, visited = self.ids == query_id, np.zeros(keys.shape, bool)
+        best, done, compared, success = np.zeros(0, np.int64), 0, 0, 0.0
+        while success < self.hashing.success:
             probes = order[done : max(self.hashing.tables, done * 3 // 2)]
             visited.flat[probes], done = True, done + len(probes)
-            buckets = find_sorted(self.buckets, keys.flat[probes])
-            yield self.members[ranges(self.offsets[buckets], self.offsets[buckets + 1] - self.offsets[buckets])]
-            if (last_score := np.partition(scores, -self.k)[-self.k]) > -np.inf:
-                in_table = (self._chances(margins, self._distance(query, last_score)) * visited).sum(axis=1)
-                if 1 - np.prod(1 - in_table) >= self.hashing.success:
-                    return
-        yield np.arange(len(scores))
-
-    def search(self, query_id: int, query: np.ndarray) -> dict:
-        """The ``k`` best rows found under other ids, and how many rows were compared."""
-        scores, seen = np.full(len(self.ids), -np.inf), self.ids == query_id
-        for candidates in self._candidates(query, scores):
-            before = seen.copy()
-            seen[candidates] = True
-            fresh = np.flatnonzero(seen ^ before)
-            scores[fresh] = np.einsum("ij,j->i", self.vectors.take(fresh, axis=0), query)
-        compared = np.flatnonzero(scores > -np.inf)
-        last = min(self.k, len(scores))
-        leading = compared[scores[compared] >= np.partition(scores, -last)[-last]]
-        best = leading[np.argsort(-scores[leading], kind="stable")[: self.k]]
-        return {"query_id": query_id, "vec_ids": self.ids[best], "scores": scores[best], "compared": len(compared)}
+            fresh = self._unseen_members(keys.flat[probes], seen) if len(probes) else np.flatnonzero(~seen)
+            seen[fresh], compared = True, compared + len(fresh)
+            best, scores = self._best(np.concatenate([best, fresh]), query)
+            if not len(probes):
+                break
+            if len(best) == self.k:
+                in_table = (self._chances(margins, self._distance(query, scores[-1])) * visited).sum(axis=1)
+                success = 1 - np.prod(1 - in_table)
+        return {"query_id": query_id, "vec_ids": self.ids[best], "scores": scores, "compared": compared}
 
 
 def _ids_and_vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     table = table.sort_by("vec_id")
     values = table["embedding"].combine_chunks().flatten().to_numpy()
-    return table["vec_id"].to_numpy(), values.reshape(len(table), -1).astype(np.float64)
+    return table["vec_id"].to_numpy(), values.reshape(len(table), -1)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
