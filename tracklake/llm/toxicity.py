@@ -196,8 +196,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     """One text per label and least hash of five running words. Copies, also near ones, are no further evidence."""
     rows = with_column_once(sample, "words", F.split("text", " "))
     least = F.array_min(F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, 5))))
-    keyed = spread(rows.select("text", "label", least.alias("least")), ["least"])
-    return keyed.groupBy("least", "label").agg(F.min("text").alias("text")).drop("least")
+    return spread(rows.groupBy(least.alias("least"), "label").agg(F.min("text").alias("text")).drop("least"), ["text"])
 
 
 def _class_sizes(rows: DataFrame) -> np.ndarray:
