@@ -164,6 +164,11 @@ def test_a_throttled_call_waits_as_told_and_is_given_up_in_the_end(waits):
     assert send(CALL).status == 200 and waits[-1] == 600
 
 
+def test_without_a_retry_or_a_stated_pause_a_throttled_call_delays_no_other(waits):
+    send = PacedSender(lambda call: Answer(status=429), Limits())
+    assert [send(CALL).status for _ in range(2)] == [429, 429] and not waits
+
+
 def test_a_listener_who_stayed_throttled_is_asked_again(spark, lake):
     call = {"time_range": "short_term", "run_at": T1}
     outcomes = [{"request_id": n, "listener_id": n, "status": status, **call} for n, status in enumerate([200, 429])]

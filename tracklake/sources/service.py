@@ -71,7 +71,8 @@ class PacedSender:
             answer = self.send(call)
             if answer.status != THROTTLED:
                 break
-            pause = 2.0**attempt if answer.retry_after is None else answer.retry_after
+            backoff = 2.0**attempt if attempt < self.limits.throttle_retries else 0.0
+            pause = backoff if answer.retry_after is None else answer.retry_after
             self.not_before = max(self.not_before, time.monotonic() + pause)
         return answer
 
