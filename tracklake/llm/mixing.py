@@ -154,5 +154,7 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe(), fan_in: int =
     """
     copies = (F.col("whole") * F.col("rows") + F.col("extra")).alias("copies")
     taken = materialize(_plan_units(documents, _unit(), recipe, fan_in).select("unit", copies).where("copies > 0"))
-    distinct = documents.select(_unit().alias("unit"), F.struct("*").alias("row")).dropDuplicates(["unit"])
+    # With exactly the stored type, the join needs no cast and so no second shuffle of the texts.
+    unit = _unit().cast(taken.schema["unit"].dataType)
+    distinct = documents.select(unit.alias("unit"), F.struct("*").alias("row")).dropDuplicates(["unit"])
     return lookup_join(repeat_rows(taken, F.col("copies"), "copy"), distinct, "unit").select("row.*")
