@@ -24,7 +24,7 @@ from tracklake.sources.catalog import read_source
 from tracklake.sources.lake import Lake
 from tracklake.sources.landing import write_snapshots
 from tracklake.sources.scratch import materialize
-from tracklake.sources.tables import Table
+from tracklake.sources.tables import Table, empty_frame
 
 log = logging.getLogger(__name__)
 
@@ -95,17 +95,25 @@ def ingest(lake: Lake, responses: DataFrame) -> IngestReport:
     return IngestReport("ok" if landing.records or load.rows else "no_tracks", landing, load)
 
 
+def failed_lookups(parsed: DataFrame) -> DataFrame:
+    """The parsed feature responses that yield no data, as rows of the quarantine."""
+    return rejected(parsed).withColumnRenamed("response_id", "call_id").withColumn("endpoint", F.lit("features"))
+
+
+def quarantine(lake: Lake, rejects: DataFrame) -> DataFrame:
+    """Add the rejected responses that the quarantine lacks, and return all that it then holds."""
+    key = ["endpoint", "call_id"]
+    table = Table(lake.spark, lake.path("quarantine/responses"), REJECTED_RESPONSES)
+    complete = empty_frame(lake.spark, REJECTED_RESPONSES).unionByName(rejects, allowMissingColumns=True)
+    table.append(complete.dropDuplicates(key).join(table.read(), key, "left_anti"))
+    return table.read()
+
+
 def quarantine_responses(lake: Lake, list_responses: DataFrame, feature_responses: DataFrame) -> DataFrame:
     """Add every response that yields no data to the quarantine, with what it takes to fetch it again."""
     lists = rejected(parse_lists(list_responses)).withColumnRenamed("request_id", "call_id")
-    lookups = rejected(parse_features(feature_responses)).withColumnRenamed("response_id", "call_id")
-    rejects = lists.withColumn("endpoint", F.lit("list")).unionByName(
-        lookups.withColumn("endpoint", F.lit("features")), allowMissingColumns=True
-    )
-    key = ["endpoint", "call_id"]
-    quarantine = Table(lake.spark, lake.path("quarantine/responses"), REJECTED_RESPONSES)
-    quarantine.append(rejects.dropDuplicates(key).join(quarantine.read(), key, "left_anti"))
-    return quarantine.read()
+    lookups = failed_lookups(parse_features(feature_responses))
+    return quarantine(lake, lists.withColumn("endpoint", F.lit("list")).unionByName(lookups, allowMissingColumns=True))
 
 
 def ingest_top_tracks(spark: SparkSession, sf_dir: str) -> DataFrame:

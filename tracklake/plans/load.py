@@ -12,8 +12,9 @@ from datetime import datetime
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracklake.functions.times import time_literal, utc_now
 from tracklake.operators.feature_csv import parse_records
@@ -22,7 +23,7 @@ from tracklake.operators.instalments import collected_instalments
 from tracklake.operators.joins import lookup_join
 from tracklake.operators.stage_state import loaded_paths
 from tracklake.plans.steps import side_by_side
-from tracklake.schemas import FAILED, LOADED, TOP_TRACKS
+from tracklake.schemas import FAILED, LANDING_FILE, LOADED, TOP_TRACKS
 from tracklake.sources import files, stage
 from tracklake.sources.catalog import read_source
 from tracklake.sources.csv_files import number_lines, scan_lines
@@ -73,62 +74,77 @@ def _append_counted(table: Table, rows: DataFrame, label: str) -> int:
 
 
 def waiting_files(lake: Lake) -> DataFrame:
-    """The staged files that are not loaded yet, without those of a landing that never finished."""
+    """The staged track files that are not loaded yet, without those of a landing that never finished."""
     done = loaded_paths(lake.source("load_history"))
-    listed = lake.spark.createDataFrame(stage.list_staged(lake.spark, lake.stage))
+    listed = lake.spark.createDataFrame(stage.list_track_files(lake.spark, lake.stage, lake.load_prefix))
     return lake.landed(listed).join(done, "file_path", "left_anti")
 
 
-def _append_files(lake: Lake, manifest: pa.Table, load_time: datetime | None) -> LoadReport:
-    failed, readable = stage.failed_files(manifest), manifest.filter(manifest["error"].is_null())
-    entries = _history_entries(lake.spark.createDataFrame(manifest.select(["file_path", "error"])))
-    if not readable.num_rows:
-        lake.load_history.append(entries)
-        return LoadReport(failed_files=failed)
+@dataclass(frozen=True)
+class StageLoad:
+    """A load of staged files with the columns ``content`` into ``target``, which ``history`` keeps a record of.
 
-    rows = stage.read_files(lake.spark, readable)
-    dated = rows.withColumnRenamed("snapshot_at", "loaded_at") if load_time is None else stamp(rows, load_time)
-    label = uuid.uuid4().hex
-    lake.load_history.append(entries, label)
-    return LoadReport(readable.num_rows, _append_counted(lake.top_tracks, dated, label), failed)
-
-
-def _append_sound_files(lake: Lake, manifest: pa.Table, load_time: datetime | None) -> LoadReport:
-    """Damage behind a sound footer shows only in the read. The files are then halved until it is singled out."""
-    try:
-        return _append_files(lake, manifest, load_time)
-    except (Py4JJavaError, PySparkException) as failure:
-        if not any(condition in str(failure) for condition in _READ_FAILURES):
-            raise
-    if manifest.num_rows == 1:
-        damaged = manifest.drop_columns("error").append_column("error", [["its rows cannot be read"]])
-        return _append_files(lake, damaged, load_time)
-    half = manifest.num_rows // 2
-    return _append_sound_files(lake, manifest[:half], load_time) + _append_sound_files(lake, manifest[half:], load_time)
-
-
-def _load_staged_files(lake: Lake, listed: pa.Table, load_time: datetime | None) -> LoadReport:
-    inspected = stage.inspect_files(lake.spark, listed)
-    if load_time is None:
-        unreal = F.when(stage.has_unreal_time(), "the path names no real time")
-        inspected = inspected.withColumn("error", F.coalesce("error", unreal))
-    report = _append_sound_files(lake, inspected.toArrow(), load_time)
-    for path, error in report.failed_files.items():
-        log.warning("%s was not loaded: %s.", path, error)
-    return report
+    Rows are dated from their file's path, or all with ``load_time``. ``derived`` gives the target's other columns.
+    """
+
+    content: StructType
+    target: Table
+    history: Table
+    load_time: datetime | None = None
+    derived: dict[str, Column] = field(default_factory=dict)
+
+    def run(self, waiting: DataFrame, files_per_instalment: int = stage.FILES_PER_INSTALMENT) -> LoadReport:
+        """Append the listed files. One that cannot be read, or dated as it should be, fails alone."""
+        fold_log(self.history, self.target)
+        return sum(map(self._load, collected_instalments(waiting, "file_path", files_per_instalment)), LoadReport())
+
+    def _load(self, listed: pa.Table) -> LoadReport:
+        inspected = stage.inspect_files(self.target.spark, listed, content=self.content)
+        if self.load_time is None:
+            unreal = F.when(stage.has_unreal_time(), "the path names no real time")
+            inspected = inspected.withColumn("error", F.coalesce("error", unreal))
+        report = self._append_sound_files(inspected.toArrow())
+        for path, error in report.failed_files.items():
+            log.warning("%s was not loaded: %s.", path, error)
+        return report
+
+    def _append_sound_files(self, manifest: pa.Table) -> LoadReport:
+        """Damage behind a sound footer shows only in the read. The files are then halved until it is singled out."""
+        try:
+            return self._append(manifest)
+        except (Py4JJavaError, PySparkException) as failure:
+            if not any(condition in str(failure) for condition in _READ_FAILURES):
+                raise
+        if manifest.num_rows == 1:
+            return self._append(manifest.drop_columns("error").append_column("error", [["its rows cannot be read"]]))
+        half = manifest.num_rows // 2
+        return self._append_sound_files(manifest[:half]) + self._append_sound_files(manifest[half:])
+
+    def _append(self, manifest: pa.Table) -> LoadReport:
+        spark = self.target.spark
+        failed, readable = stage.failed_files(manifest), manifest.filter(manifest["error"].is_null())
+        entries = _history_entries(spark.createDataFrame(manifest.select(["file_path", "error"])))
+        if not readable.num_rows:
+            self.history.append(entries)
+            return LoadReport(failed_files=failed)
+
+        loaded_at = F.col("snapshot_at") if self.load_time is None else time_literal(self.load_time)
+        rows = stage.read_files(spark, readable, self.content).withColumns({"loaded_at": loaded_at, **self.derived})
+        label = uuid.uuid4().hex
+        self.history.append(entries, label)
+        return LoadReport(readable.num_rows, _append_counted(self.target, rows, label), failed)
 
 
 def load_stage(
     lake: Lake, load_time: datetime | None = None, files_per_instalment: int = stage.FILES_PER_INSTALMENT
 ) -> LoadReport:
-    """Append every staged file that is not loaded yet to the tracks table.
+    """Append every staged track file that is not loaded yet to the tracks table.
 
-    Rows are dated from their file's path, or all with ``load_time`` if it is given. A file that cannot be
-    read, or whose path is needed and names no real time, fails alone and is tried again by the next load.
+    Rows are dated from their file's path, or all with ``load_time`` if it is given. A file that fails is tried
+    again by the next load.
     """
-    fold_log(lake.load_history, lake.top_tracks)
-    parts = collected_instalments(waiting_files(lake), "file_path", files_per_instalment)
-    return sum((_load_staged_files(lake, listed, load_time) for listed in parts), LoadReport())
+    load = StageLoad(LANDING_FILE, lake.top_tracks, lake.load_history, load_time)
+    return load.run(waiting_files(lake), files_per_instalment)
 
 
 def load_feature_csv(lake: Lake, folder: str, load_time: datetime, only_missing: bool = False) -> LoadReport:

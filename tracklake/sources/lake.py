@@ -12,7 +12,7 @@ from tracklake.schemas import INT, STRING, schema_of, source_schema
 from tracklake.sources import files
 from tracklake.sources.csv_files import read_all_lines
 from tracklake.sources.scratch import scratch_folder
-from tracklake.sources.stage import scan_stage
+from tracklake.sources.stage import feature_prefixes, scan_stage
 from tracklake.sources.tables import FOLD_AFTER, MARKERS, Table
 
 FETCHED_LISTS = schema_of(
@@ -27,11 +27,21 @@ INGEST_LOG = StructType([*schemas.LIST_RESPONSES, *schema_of(reason=STRING, reco
 REJECTED_LINES = StructType([*schemas.FEATURE_CSV_LINES, *schema_of(fault=STRING)])
 
 
+def checked_prefix(prefix: str) -> str:
+    """The prefix, if it can name a top folder of the stage."""
+    if not re.fullmatch(r"[^\W_][\w.-]*", prefix) or re.search(TOKEN_PATTERN, prefix):
+        raise ValueError(f"The landing prefix {prefix!r} must be one plain folder name without a time in it.")
+    if re.search(r"[0-9]{8}\Z", prefix):
+        raise ValueError(f"The end of the landing prefix {prefix!r} would be read as part of a file's time.")
+    return prefix
+
+
 class Lake:
     """The raw tables, the logs of what was loaded into them, the stage and the fallback CSV files.
 
     Tracks, list responses and the ingest log are laid out ``by_day``, so that daily jobs and repairs read only the
-    days they need. New landing files go to the folder ``prefix`` of the stage.
+    days they need. With a ``prefix``, tracks are landed in and loaded from that folder of the stage alone. Without
+    one they are landed in the usual folder and loaded from the whole stage.
     """
 
     is_scratch = False
@@ -42,12 +52,11 @@ class Lake:
         root: str,
         stage: str | None = None,
         by_day: bool = True,
-        prefix: str = LANDING_PREFIX,
+        prefix: str | None = None,
     ):
-        if not re.fullmatch(r"[^\W_][\w.-]*", prefix) or re.search(TOKEN_PATTERN, prefix):
-            raise ValueError(f"The landing prefix {prefix!r} must be one plain folder name without a time in it.")
         self.spark = spark
-        self.prefix = prefix
+        self.prefix = LANDING_PREFIX if prefix is None else checked_prefix(prefix)
+        self.load_prefix = prefix
         self.root = str(root)
         self.stage = str(stage or self.path("stage"))
         self.csv_folder = self.path("csv")
@@ -57,6 +66,7 @@ class Lake:
         self.feature_responses = Table(spark, self.path("raw/feature_responses"), schemas.FEATURE_RESPONSES)
         self.ingest_log = Table(spark, self.path("logs/ingested_responses"), INGEST_LOG, "run_at" if by_day else None)
         self.load_history = Table(spark, self.path("logs/load_history"), schemas.LOAD_HISTORY)
+        self.feature_history = Table(spark, self.path("logs/feature_history"), schemas.LOAD_HISTORY)
         self.csv_history = Table(spark, self.path("logs/csv_history"), schemas.LOAD_HISTORY)
         self.rejected_lines = Table(spark, self.path("quarantine/csv_lines"), REJECTED_LINES)
 
@@ -85,6 +95,8 @@ class Lake:
 
     def delivery_folder(self, delivery: str) -> str:
         """The folder of the stage that one landing writes to. It counts once the ingest log has its label."""
+        if self.prefix in feature_prefixes(self.spark, self.stage):
+            raise ValueError(f"The landing prefix {self.prefix!r} holds audio features.")
         return files.child(self.stage, self.prefix, f"delivery={delivery}")
 
     def landed(self, staged: DataFrame) -> DataFrame:
@@ -94,8 +106,8 @@ class Lake:
         return staged.where(~F.regexp_extract("file_path", "^[^/]+/delivery=([0-9a-f]{32})/", 1).isin(unfinished))
 
     def staged_rows(self) -> DataFrame:
-        """The typed rows of all landed files, loaded or not."""
-        return self.landed(scan_stage(self.spark, self.stage))
+        """The typed rows of all landed track files, loaded or not."""
+        return self.landed(scan_stage(self.spark, self.stage, self.load_prefix))
 
     def source(self, name: str) -> DataFrame:
         """What the lake has for a source table, by its logical name. Columns that it does not record are null."""
@@ -112,10 +124,14 @@ class Lake:
         }
         return readers[name]().to(schema)
 
+    def table_paths(self) -> list[str]:
+        """The folders of all tables that a job has written to, whether or not it finished."""
+        return sorted({change.rpartition("/")[0] for change in files.matching(self.spark, self.root, "*/*/change=*")})
+
     def superseded_folders(self) -> list[str]:
         """The folders of all tables that later changes have replaced. No job removes them."""
-        paths = [markers.rpartition("/")[0] for markers in files.matching(self.spark, self.root, f"*/*/{MARKERS}")]
-        return [folder for path in paths for folder in Table(self.spark, path, StructType()).superseded_folders()]
+        tables = [Table(self.spark, path, StructType()) for path in self.table_paths()]
+        return [folder for table in tables for folder in table.superseded_folders()]
 
 
 def confirmed_entries(log: Table, target: Table) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tracklake.functions.numbers import round_to_long
 from tracklake.functions.times import find_token, parse_token
@@ -29,6 +29,9 @@ from tracklake.sources.tables import empty_frame
 
 STAGED_SUFFIX = ".parquet"
 
+# An empty file of this name marks a top folder of the stage as holding audio features, and not tracks.
+FEATURES_MARKER = "_FEATURES"
+
 # A larger stage is loaded in instalments of this many files. The paths of up to this many are broadcast.
 FILES_PER_INSTALMENT = 50_000
 
@@ -52,15 +55,39 @@ _LISTING = pa.schema({"file_path": pa.string(), "parts": pa.list_(pa.string())})
 _FOOTERS = pa.schema([*_LISTING, ("layouts", pa.list_(pa.string())), ("error", pa.string())])
 
 
-def list_staged(spark: SparkSession, stage: str) -> pa.Table:
-    """Every staged file's ``file_path`` within the stage, and the full paths of the ``parts`` that hold its rows."""
+def list_staged(spark: SparkSession, stage: str, prefix: str | None = None) -> pa.Table:
+    """Every staged file's ``file_path`` within the stage, and the full paths of the ``parts`` that hold its rows.
+
+    With a ``prefix``, only that folder of the stage is listed.
+    """
     root, parts = files.qualified(spark, stage), defaultdict(list)
-    for path in files.paths_below(spark, stage):
+    folder = f"{prefix}/" if prefix else ""
+    for path in files.paths_below(spark, files.child(stage, folder)):
         if (file_path := re.sub(_PART, "", path)).endswith(STAGED_SUFFIX):
-            parts[file_path].append(files.child(root, path))
+            parts[folder + file_path].append(files.child(root, folder + path))
     return pa.table({"file_path": list(parts), "parts": list(parts.values())}, _LISTING)
 
 
+def feature_prefixes(spark: SparkSession, stage: str) -> set[str]:
+    """The top folders of a stage that are marked as holding audio features."""
+    return {marker.split("/")[-2] for marker in files.matching(spark, stage, f"*/{FEATURES_MARKER}")}
+
+
+def list_track_files(spark: SparkSession, stage: str, prefix: str | None = None) -> pa.Table:
+    """Like :func:`list_staged`, without the folders that hold audio features."""
+    listed, others = list_staged(spark, stage, prefix), feature_prefixes(spark, stage)
+    of_tracks = [path.partition("/")[0] not in others for path in listed["file_path"].to_pylist()]
+    return listed.filter(pa.array(of_tracks, pa.bool_())) if any(of_tracks) else _LISTING.empty_table()
+
+
+def list_every_part(spark: SparkSession, stage: str) -> pa.Table:
+    """Like :func:`list_staged`, but for files of any ending, each part on its own and named by its full path."""
+    root = files.qualified(spark, stage)
+    paths = [files.child(root, path) for path in files.paths_below(spark, stage)]
+    paths = [path for path in paths if not path.endswith("/_SUCCESS") and not path.endswith(f"/{FEATURES_MARKER}")]
+    return pa.table({"file_path": paths, "parts": [[path] for path in paths]}, _LISTING)
+
+
 def with_snapshot_time(paths: DataFrame) -> DataFrame:
     """Add the ``snapshot_token`` in each ``file_path`` and the time ``snapshot_at`` that it stands for."""
     token = find_token(F.col("file_path"))
@@ -72,7 +99,7 @@ def has_unreal_time() -> Column:
     return F.col("snapshot_token").isNotNull() & F.col("snapshot_at").isNull()
 
 
-def typed_content(rows: DataFrame) -> list[Column]:
+def typed_content(rows: DataFrame, content: StructType = LANDING_FILE) -> list[Column]:
     """The landing columns, picked by name and cast to their declared types; absent ones are null."""
 
     def typed(field: StructField) -> Column:
@@ -82,14 +109,14 @@ def typed_content(rows: DataFrame) -> list[Column]:
             return round_to_long(F.col(field.name).try_cast("double"))
         return F.col(field.name).try_cast(field.dataType)
 
-    return [typed(field).alias(field.name) for field in LANDING_FILE]
+    return [typed(field).alias(field.name) for field in content]
 
 
-def _footer(part: str) -> tuple[str | None, str | None]:
+def _footer(content: StructType, part: str) -> tuple[str | None, str | None]:
     """A part's layout, or else the error that makes it unreadable."""
     file_system, path = files.in_task(part)
     try:
-        stored = [field for field in pq.read_schema(path, filesystem=file_system) if field.name in LANDING_FILE.names]
+        stored = [field for field in pq.read_schema(path, filesystem=file_system) if field.name in content.names]
     except (pa.ArrowInvalid, OSError):
         return None, "not a readable Parquet file"
     if not stored or any(pa.types.is_nested(field.type) for field in stored):
@@ -97,9 +124,9 @@ def _footer(part: str) -> tuple[str | None, str | None]:
     return ",".join(sorted(f"{field.name} {field.type}" for field in stored)), None
 
 
-def _with_footers(listed: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
+def _with_footers(content: StructType, listed: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     def inspect(file: dict) -> dict:
-        layouts, errors = zip(*map(_footer, file["parts"]))
+        layouts, errors = zip(*map(partial(_footer, content), file["parts"]))
         return file | {"layouts": layouts, "error": next(filter(None, errors), None)}
 
     # Reading a footer is mostly waiting for the store.
@@ -107,16 +134,18 @@ def _with_footers(listed: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist(list(pool.map(inspect, listed.to_pylist())), _FOOTERS)
 
 
-def inspect_files(spark: SparkSession, listed: pa.Table, max_direct: int = MAX_DIRECT_FOOTERS) -> DataFrame:
+def inspect_files(
+    spark: SparkSession, listed: pa.Table, max_direct: int = MAX_DIRECT_FOOTERS, content: StructType = LANDING_FILE
+) -> DataFrame:
     """Add to listed files their parts' column ``layouts``, the ``error`` that makes them unreadable, and their time."""
-    listed = listed.select(_LISTING.names)
+    listed, with_footers = listed.select(_LISTING.names), partial(_with_footers, content)
     if listed.num_rows <= max_direct:
-        return with_snapshot_time(spark.createDataFrame(pa.table(_with_footers(listed))))
+        return with_snapshot_time(spark.createDataFrame(pa.table(with_footers(listed))))
     in_tasks = spread(spark.createDataFrame(listed), ["file_path"])
-    return with_snapshot_time(in_tasks.mapInArrow(partial(map, _with_footers), from_arrow_schema(_FOOTERS)))
+    return with_snapshot_time(in_tasks.mapInArrow(partial(map, with_footers), from_arrow_schema(_FOOTERS)))
 
 
-def read_files(spark: SparkSession, manifest: pa.Table) -> DataFrame:
+def read_files(spark: SparkSession, manifest: pa.Table, content: StructType = LANDING_FILE) -> DataFrame:
     """The typed rows of the readable files in a result of :func:`inspect_files`, with their files' paths and times.
 
     Paths are parsed once per file and then joined to the rows.
@@ -129,14 +158,14 @@ def read_files(spark: SparkSession, manifest: pa.Table) -> DataFrame:
     def read_parts(paths: list[str]) -> DataFrame:
         # Recursive lookup also keeps name=value folders from becoming columns.
         rows = spark.read.parquet(*paths, recursiveFileLookup=True)
-        return rows.select(F.col("_metadata.file_path").alias("uri"), *typed_content(rows))
+        return rows.select(F.col("_metadata.file_path").alias("uri"), *typed_content(rows, content))
 
     scans, names = zip(*(read_named(spark, read_parts, parts) for parts in by_layout.values()))
     rows, names = reduce(DataFrame.unionByName, scans), pa.concat_tables(names)
     origins = with_snapshot_time(spark.createDataFrame(names).withColumnRenamed("name", "file_path"))
     if names.num_rows <= FILES_PER_INSTALMENT:
-        return rows.join(F.broadcast(origins), "uri", "left").select(STAGE_SCAN.names)
-    return lookup_join(rows, origins, "uri", "left").select(STAGE_SCAN.names)
+        return rows.join(F.broadcast(origins), "uri", "left").drop("uri")
+    return lookup_join(rows, origins, "uri", "left").drop("uri")
 
 
 def failed_files(manifest: pa.Table) -> dict[str, str]:
@@ -144,14 +173,14 @@ def failed_files(manifest: pa.Table) -> dict[str, str]:
     return {file["file_path"]: file["error"] for file in manifest.filter(manifest["error"].is_valid()).to_pylist()}
 
 
-def scan_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """All staged files as one typed table. Raises if one of them cannot be read."""
-    if not (listed := list_staged(spark, stage)).num_rows:
+def scan_stage(spark: SparkSession, stage: str, prefix: str | None = None) -> DataFrame:
+    """The staged track files, all or those under a prefix, as one typed table. Raises if one cannot be read."""
+    if not (listed := list_track_files(spark, stage, prefix)).num_rows:
         return empty_frame(spark, STAGE_SCAN)
     manifest = inspect_files(spark, listed).toArrow()
     if unreadable := failed_files(manifest):
         raise ValueError(f"{len(unreadable)} staged files cannot be read, among them {min(unreadable)}.")
-    return read_files(spark, manifest)
+    return read_files(spark, manifest).select(STAGE_SCAN.names)
 
 
 def staged_content(staged_rows: DataFrame) -> DataFrame:
