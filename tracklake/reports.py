@@ -9,6 +9,7 @@ from tracklake.analytics import (
     networks,
     quality,
     quantiles,
+    shifts,
     similar_listeners,
     sketches,
     sound,
@@ -26,6 +27,7 @@ REPORTS = {
         models.feature_version_history,
         profiles.listener_snapshot_profile,
         profiles.weekly_profile,
+        shifts.profile_change_drivers,
         profiles.rolling_listener_profile,
         profiles.profile_anomalies,
         profiles.snapshot_profile_as_of,
