@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import T1, frame, item, list_response, stage_file, track, write_rows
+from tests.building import T1, feature_response, frame, item, list_response, stage_file, track, write_rows
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tracklake import cli
 from tracklake.analytics import charts_sql
 from tracklake.operators import feature_csv, stage_state
-from tracklake.plans import ingest_sql, models
+from tracklake.plans import ingest_sql, maintenance, models
 from tracklake.schemas import SOURCE_SCHEMAS
 from tracklake.sources.lake import Lake
 
@@ -111,3 +111,34 @@ def test_landing_files_go_below_the_chosen_prefix(run, tmp_path):
     run("export", *lake, "--to", tmp_path / "copy")
     for stage in ("lake/stage", "copy"):
         assert [folder.name for folder in (tmp_path / stage).iterdir()] == ["charts"]
+
+
+def test_an_audited_refresh_compares_versions_and_a_later_session_reads_the_new_one(spark, run, tmp_path):
+    lake = ("--lake", tmp_path / "lake")
+    write_rows(tmp_path / "old.parquet", "top_tracks", [*[track("a", popularity=10)] * 3, track("b", None)])
+    write_rows(tmp_path / "new.parquet", "top_tracks", [track("a", popularity=20)])
+    run("refresh", *lake, "--source-table", f"top_tracks=parquet.`{tmp_path}/old.parquet`")
+    switched = ("--source-table", f"top_tracks=parquet.`{tmp_path}/new.parquet`")
+    run("audit-refresh", *lake, *switched, "--out", tmp_path / "audit")
+    audit = spark.read.parquet(str(tmp_path / "audit")).where(f"model = '{models.STAGED_TRACKS}'").drop("model")
+    assert_rows(audit, [(T1, 3, 1, 10.0, 20.0), (None, 1, 0, None, None)])
+    later = models.stored_snapshots(spark.newSession(), str(tmp_path / "lake"))
+    assert_rows(later, [(models.STAGED_TRACKS, T1, 1, 20.0), (models.PROFILE, T1, 1, 20.0)])
+
+
+def test_features_are_ingested_under_the_chosen_prefix_and_run_time(run, tmp_path):
+    write_rows(tmp_path / "lookups.parquet", "feature_responses", [feature_response(1, "a", {"energy": 0.5})])
+    options = ("--responses", tmp_path / "lookups.parquet", "--prefix", "sound", "--run-at", T1.isoformat())
+    assert run("ingest-features", "--lake", tmp_path / "lake", *options)["load"]["rows"] == 1
+    assert (tmp_path / "lake/stage/sound/2025/05/05/sound_20250505_000001.parquet").exists()
+
+
+def test_an_erasure_reaches_the_incremental_profile(spark, run, lake, tmp_path):
+    tracks = [track("a", listener_id=1, popularity=10), track("a", listener_id=2, popularity=30)]
+    lake.top_tracks.append(frame(spark, "top_tracks", tracks))
+    maintenance.update_profile(lake)
+    write_rows(tmp_path / "leaving.parquet", "top_tracks", tracks[:1])
+    erased = run("erase", "--lake", lake.root, "--of", tmp_path / "leaving.parquet", "--files-out", tmp_path / "files")
+    assert (erased["status"], erased["rewritten_files"]) == ("ok", 1)
+    assert_rows(spark.read.parquet(str(tmp_path / "files")).select("rows_left"), [(1,)])
+    assert_rows(maintenance.stored_profile(lake).read().select("avg_popularity"), [(30.0,)])

@@ -9,9 +9,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklake.functions.times import LANDING_PREFIX, utc_now
+from tracklake.functions.times import utc_now
 from tracklake.operators.responses import DAILY_TIME_RANGE, LIST_LIMIT, LONGER_TIME_RANGES
-from tracklake.plans import daily, dimensions, fetch, ingest, load, maintenance, models
+from tracklake.plans import daily, dimensions, erasure, feature_ingest, fetch, ingest, load, maintenance, models
 from tracklake.reports import REPORTS
 from tracklake.schemas import source_schema
 from tracklake.session import build_session
@@ -101,6 +101,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> dict:
     return asdict(ingest.ingest(lake, _responses(lake, args)))
 
 
+def _ingest_features(spark: SparkSession, args: Namespace) -> dict:
+    """Land the looked-up features of the tracks that have none, and load them into the features table."""
+    lake = Lake(spark, args.lake, args.stage)
+    if args.responses is None:
+        responses = lake.feature_responses.read()
+    else:
+        responses = spark.read.schema(source_schema("feature_responses")).parquet(args.responses)
+    return asdict(feature_ingest.ingest_features(lake, responses, args.run_at, args.prefix))
+
+
 def _load(spark: SparkSession, args: Namespace) -> dict:
     """Append the staged files that are not loaded yet to the tracks table."""
     return asdict(load.load_stage(_lake(spark, args), args.load_time))
@@ -133,6 +143,23 @@ def _refresh(spark: SparkSession, args: Namespace) -> dict:
     return {name: rows.count() for name, rows in models.refresh(lake, args.select, sources).items()}
 
 
+def _audit_refresh(spark: SparkSession, args: Namespace) -> dict:
+    """Rebuild all model tables, and report how each load time's rows and popularity changed."""
+    lake = _lake(spark, args)
+    sources = catalog_sources(spark, dict(args.source_table), lake.source)
+    return _deliver(models.audited_refresh(lake, sources), args.out)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> dict:
+    """Erase listeners from all tables and staged files. Without listeners, finish an erasure that was stopped."""
+    listeners = spark.read.parquet(args.of) if args.of else None
+    done = erasure.erase_listeners(Lake(spark, args.lake, args.stage), listeners)
+    outcome = {"status": done.status, "rewritten_files": done.rewritten.count(), "unreadable_files": done.unreadable}
+    if args.files_out:
+        done.rewritten.write.parquet(args.files_out)
+    return outcome | _deliver(done.rows, args.out)
+
+
 def _daily(spark: SparkSession, args: Namespace) -> dict:
     """Ingest, add fallback features and rebuild all models."""
     lake = _lake(spark, args)
@@ -176,7 +203,8 @@ def _repair(spark: SparkSession, args: Namespace) -> dict:
 
 def _export(spark: SparkSession, args: Namespace) -> dict:
     """Write the stored snapshots to another stage as dated Parquet."""
-    return {"rows_without_time": export_snapshots(_lake(spark, args).top_tracks.read(), args.to, args.prefix)}
+    lake = _lake(spark, args)
+    return {"rows_without_time": export_snapshots(lake.top_tracks.read(), args.to, lake.prefix)}
 
 
 def _stream(spark: SparkSession, args: Namespace) -> dict:
@@ -215,7 +243,7 @@ def _read_warehouse(spark: SparkSession, args: Namespace) -> dict:
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the stored tables"},
     "--stage": {"help": "folder of the landing files; LAKE/stage by default"},
-    "--prefix": {"default": LANDING_PREFIX, "help": "folder of the stage that new landing files go to"},
+    "--prefix": {"help": "the one folder of the stage to land files in and load them from"},
     "--source-table": {
         "type": _named_table,
         "action": "append",
@@ -226,10 +254,12 @@ _OPTIONS = {
     "--sources": {"required": True, "help": "folder that holds each source table as NAME.parquet"},
     "--requests": {"required": True, "help": "Parquet table of list requests"},
     "--listeners": {"required": True, "help": "Parquet table with a listener_id column"},
+    "--of": {"help": "Parquet table with the listener_id of everyone to erase"},
+    "--files-out": {"help": "new folder for a Parquet table of the rewritten files and the rows left in each"},
     "--run-at": {"type": _time, "default": "now", "help": "UTC time of the run, which dates its snapshot"},
     "--time-range": {"default": DAILY_TIME_RANGE, "choices": (DAILY_TIME_RANGE, *LONGER_TIME_RANGES)},
     "--limit": {"type": int, "default": LIST_LIMIT, "help": "tracks to ask for in each list"},
-    "--responses": {"help": "Parquet log of list responses; by default those that 'fetch' stored"},
+    "--responses": {"help": "Parquet log of responses; by default those that 'fetch' stored"},
     "--replay": {"help": "source folder whose response logs answer in place of the live service"},
     "--csv": {"help": "folder of the fallback CSV files; LAKE/csv by default"},
     "--only-missing": {"action": "store_true", "help": "add only tracks that have no features yet"},
@@ -250,11 +280,13 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "fetch": (_fetch, [*_LAKE, "--requests", "--replay"]),
     "fetch-run": (_fetch_run, [*_LAKE, "--listeners", "--run-at", "--time-range", "--limit"]),
     "ingest": (_ingest, [*_LAKE, "--responses"]),
+    "ingest-features": (_ingest_features, [*_LAKE, "--responses", "--run-at"]),
     "load": (_load, [*_LAKE, "--load-time"]),
     "load-csv": (_load_csv, [*_LAKE, "--csv", "--load-time", "--only-missing"]),
     "enrich": (_enrich, [*_LAKE, "--replay"]),
     "backfill": (_backfill, [*_LAKE, "--replay"]),
     "refresh": (_refresh, [*_LAKE, "--select", "--source-table"]),
+    "audit-refresh": (_audit_refresh, [*_LAKE, "--source-table", "--out"]),
     "read-model": (_read_model, ["model", *_LAKE, "--out"]),
     "daily": (_daily, [*_LAKE, "--responses", "--csv", "--load-time"]),
     "orchestrated": (_orchestrated, [*_LAKE, "--responses", "--load-time"]),
@@ -263,6 +295,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "compact": (_compact, [*_LAKE, "--since"]),
     "superseded": (_superseded, _LAKE),
     "repair": (_repair, _LAKE),
+    "erase": (_erase, ["--lake", "--stage", "--of", "--out", "--files-out"]),
     "export": (_export, [*_LAKE, "--to"]),
     "stream": (_stream, ["job", *_LAKE, "--sources", "--interval"]),
     "report": (_report, ["name", "--sources", "--out"]),
@@ -281,6 +314,7 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(run=run)
     # Unless a plain load is given a time, it dates the rows from their files' paths.
     commands.choices["load"].set_defaults(load_time=None)
+    commands.choices["ingest-features"].set_defaults(prefix=feature_ingest.FEATURES_PREFIX)
     return parser
 
 

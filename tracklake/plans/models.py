@@ -20,12 +20,15 @@ from tracklake.schemas import AUDIO_FEATURES
 from tracklake.sources import files
 from tracklake.sources.catalog import Sources, folder_sources, read_source
 from tracklake.sources.lake import Lake
+from tracklake.sources.scratch import materialize
 from tracklake.sources.tables import Table
 
 STAGED_TRACKS = "stg_top_tracks"
 STAGED_FEATURES = "stg_audio_features"
 PROFILE = "inter_top_weekly_audio_features"
 
+READINGS = ["before", "after"]
+
 
 @dataclass(frozen=True)
 class Model:
@@ -125,6 +128,45 @@ def describe_models(stored: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
+def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """What a reader who knows only a lake's root finds: each model's ``rows`` and mean ``popularity`` by load time."""
+    lake = Lake(spark, root)
+    popularity = {
+        STAGED_TRACKS: F.col("popularity"),
+        STAGED_FEATURES: F.lit(None).cast("double"),
+        PROFILE: F.col("avg_popularity"),
+    }
+    summaries = [
+        read_model(lake, name)
+        .groupBy(F.lit(name).alias("model"), "loaded_at")
+        .agg(F.count("*").alias("rows"), F.avg(value).alias("popularity"))
+        for name, value in popularity.items()
+    ]
+    return reduce(DataFrame.unionByName, summaries)
+
+
+def audited_refresh(lake: Lake, sources: Sources | None = None) -> DataFrame:
+    """Rebuild all stored models, and compare what a reader finds before and after, per model and load time.
+
+    A load time that only one reading has counts 0 rows in the other. Raises if a model was never built.
+    """
+    before = materialize(stored_snapshots(lake.spark, lake.root)).withColumn("reading", F.lit("before"))
+    refresh(lake, sources=sources)
+    after = stored_snapshots(lake.spark, lake.root).withColumn("reading", F.lit("after"))
+    return (
+        before.unionByName(after)
+        .groupBy("model", "loaded_at")
+        .pivot("reading", READINGS)
+        .agg(F.max("rows").alias("rows"), F.max("popularity").alias("popularity"))
+        .select(
+            "model",
+            "loaded_at",
+            *(F.coalesce(f"{reading}_rows", F.lit(0)).alias(f"rows_{reading}") for reading in READINGS),
+            *(F.col(f"{reading}_popularity").alias(f"popularity_{reading}") for reading in READINGS),
+        )
+    )
+
+
 def _rebuilt(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return refresh(Lake.scratch(spark), [name], folder_sources(spark, sf_dir))[name]
 
