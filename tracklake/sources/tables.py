@@ -2,7 +2,8 @@
 
 Every change is one ordinary Spark write into a new folder, followed by an empty marker file. Readers see
 marked folders only, so a change is there wholly or not at all, on object stores too. Nothing is renamed or
-deleted: a reader that started earlier keeps its files. A table has one writer at a time.
+deleted: a reader that started earlier keeps its files. A table has one writer at a time. Only the erasure of
+listeners changes a file once it is written.
 
     top_tracks/_changes/00000002.append.<attempt>.<label>
     top_tracks/change=00000002.append.<attempt>.<label>/load_date=2025-03-02/part-....parquet
