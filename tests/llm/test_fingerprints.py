@@ -6,6 +6,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import documents, edited, with_clashing_columns, words
@@ -45,6 +46,41 @@ def test_likeness_is_the_share_of_subsets_with_equal_terms(spark, monkeypatch, b
     assert set(expected[::3]) == {1.0} and min(expected[1::3]) > max(expected[2::3])
 
 
+def likeness_to_first(spark, texts):
+    found = fingerprint_documents(documents(spark, enumerate(texts)))
+    first = F.lit(found.where("doc_id = 0").first().fingerprint)
+    return [value for _, value in sorted(rows_of(found.select("doc_id", likeness("fingerprint", first))))]
+
+
+def test_exact_copies_do_not_change_the_lexicon(spark):
+    texts = [" ".join(words(Random(number), 50)) for number in range(40)]
+    plain, copied = (build_lexicon(documents(spark, enumerate(rows))) for rows in (texts, texts + texts[:1] * 20))
+    assert_rows(copied, rows_of(plain))
+
+
+@pytest.mark.parametrize("edits", [0, 1], ids=["exact", "near"])
+def test_a_text_copied_into_a_third_of_the_rows_is_like_its_near_copies(spark, edits):
+    # The texts and their damaged copies are made up for the test.
+    random = Random(0)
+    original, others = words(random, 120), [words(random, 120) for _ in range(120)]
+    copies = [edited(random, original, edits) for _ in range(56)]
+    spliced = original[:80] + others[0][:40]
+    texts = [" ".join(text) for text in (original, spliced, edited(random, original, 1), *copies, *others)]
+    _, of_spliced, *found, of_respaced = likeness_to_first(spark, [*texts, "  ".join(original).upper()])
+    assert of_respaced == 1 and min(found[: -len(others)]) > 0.8
+    assert of_spliced > 0.1 > max(found[-len(others) :])
+
+
+def test_near_copies_stay_alike_when_only_one_needs_the_secondary_band(spark):
+    own, common = ([f"{kind}{number}" for number in range(40)] for kind in ("own", "common"))
+    texts = [own + common, own[1:] + common, *([f"other{number}", *common] for number in range(30))]
+    assert 0.4 < likeness_to_first(spark, map(" ".join, texts))[1] < 1
+
+
+def test_a_table_too_small_for_a_lexicon_still_tells_near_copies(spark):
+    assert likeness_to_first(spark, ["one small text", "One  small TEXT!", "something else"]) == [1, 1, 0]
+
+
 def test_odd_rows_get_defined_fingerprints(spark):
     long_text = words(Random(0), 100_000)
     rows = [(1, None), (2, ""), (3, "?"), (None, "the rare"), (4, "The RARE!"), (4, "The RARE!")]

@@ -5,6 +5,10 @@ digest of all of them, and one of those in each of several random subsets of the
 digests of the subsets that its terms fall in. The subsets range from a ninth of the lexicon to a few terms in ten
 thousand, so that some of them survive an edit whatever the length of the text.
 
+The lexicon says little about a text of which it has under half the terms, as when a large group of near copies makes
+all their words common. Such a text also gets digests of a secondary band, which has all other terms in subsets of its
+own. So it still shares its digests of the lexicon's subsets with a near copy that needs no secondary band.
+
 Everything here is built from SQL functions and runs in the JVM.
 """
 
@@ -15,17 +19,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklake.llm.texts import whole_text
-from tracklake.operators.joins import lookup_join
+from tracklake.operators.columns import with_column_once
+from tracklake.operators.joins import SkewedRows, lookup_join
 from tracklake.sources.scratch import materialize
 
 # The band keeps terms that are in at most one document of 7 and at least one of 8,100.
 MIN_IDF = 2.0
 MAX_IDF = 9.0
 MAX_BROADCAST_TERMS = 2_000_000
+# A text with a smaller share of its terms in the lexicon is fingerprinted from the secondary band too.
+MIN_LEXICON_SHARE = 0.5
 
 SUBSETS = 63
 SUBSETS_PER_HALVING = 6
-# A term's code has the number of its subset above this many bits of its hash.
+# A term's code has the number of its subset above this many bits of its hash. Secondary subsets are negative.
 _HASH_BITS = 25
 # Two hashes that together stand for a text.
 _KEY = ("high", "low")
@@ -36,24 +43,43 @@ def _terms(text: Column | str) -> Column:
     return F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)))
 
 
+def _code(term: str, seed: int = 0, secondary: bool = False) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), term), 11) + 1) / float(2**53)
+    subset = F.least(F.floor(-F.log2(uniform) * SUBSETS_PER_HALVING) + 1, F.lit(SUBSETS))
+    return (F.shiftleft(-subset if secondary else subset, _HASH_BITS) + F.pmod(term, F.lit(2**_HASH_BITS))).cast("int")
+
+
+def _keyed(documents: DataFrame, *kept: str) -> DataFrame:
+    text = whole_text("text")
+    return documents.select(*kept, text, F.xxhash64(text), F.xxhash64(F.lit(1), text)).toDF(*kept, "text", *_KEY)
+
+
+def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` once, and their number. While the keys of the repeated texts are few, only those texts move."""
+    keyed = _keyed(documents)
+    copies = materialize(keyed.groupBy(*_KEY).count())
+    repeated, rows = materialize(copies.where("count > 1").select(*_KEY)), SkewedRows(keyed, _KEY)
+    single, copied = (rows.join(repeated, how).select("text") for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct()), copies.count()
+
+
 def build_lexicon(documents: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF, seed: int = 0) -> DataFrame:
-    """The hashed ``term`` and the ``code`` of each term whose ``ln(rows / rows with the term)`` is within the band.
+    """The hashed ``term`` and the ``code`` of each term whose ``ln(texts / texts with the term)`` is within the band.
 
-    All rows count, repeated ones too. A kept term is in at least a fixed share of the documents, so the lexicon
-    has at most ``exp(max_idf)`` times the terms of an average document, however large the corpus is.
+    Each distinct text counts once, so that copies do not push their own terms out. A kept term is in at least a
+    fixed share of the texts, so the lexicon has at most ``exp(max_idf)`` times the terms of an average text, however
+    large the corpus is.
     """
-    rows = documents.count()
-    frequencies = documents.select(_terms(whole_text("text")).alias("word")).dropna()
+    texts, total = _distinct_texts(documents)
+    frequencies = texts.select(_terms("text").alias("word")).dropna()
     frequencies = frequencies.groupBy(F.xxhash64("word").alias("term")).count()
-    in_band = F.col("count").between(rows * math.exp(-max_idf), rows * math.exp(-min_idf))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "term"), 11) + 1) / float(2**53)
-    subset = F.least(F.floor(-F.log2(uniform) * SUBSETS_PER_HALVING) + 1, F.lit(SUBSETS))
-    code = F.shiftleft(subset, _HASH_BITS) + F.pmod("term", F.lit(2**_HASH_BITS))
-    return materialize(frequencies.where(in_band).select("term", code.cast("int").alias("code")))
+    in_band = F.col("count").between(total * math.exp(-max_idf), total * math.exp(-min_idf))
+    return materialize(frequencies.where(in_band).select("term", _code("term", seed).alias("code")))
 
 
 def _entry(subset: Column, digest: Column, digits: int) -> Column:
-    return F.concat(F.lpad(subset.cast("string"), 2, "0"), F.lit(":"), F.right(F.hex(digest), F.lit(digits)))
+    number = F.lpad(F.abs(subset).cast("string"), 2, "0")
+    return F.concat(F.when(subset < 0, "-").otherwise(""), number, F.lit(":"), F.right(F.hex(digest), F.lit(digits)))
 
 
 def _fingerprint(codes: Column, starts: Column, text_hash: Column) -> Column:
@@ -70,14 +96,14 @@ def _fingerprint(codes: Column, starts: Column, text_hash: Column) -> Column:
 def fingerprint_texts(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame) -> DataFrame:
     """The ``keys``, which must determine the ``text``, once each with that text's ``fingerprint``.
 
-    A text without any term of the lexicon, such as a null or empty one, gets a digest of the text itself, so
-    that it is like no other text. Only the four-byte codes of the kept terms are shuffled, and not even those if
-    the rows are already partitioned by some of the keys.
+    A text without any term, such as a null or empty one, gets a digest of the text itself, so that it is like no
+    other text. Only the four-byte codes of the terms are shuffled, and not even those if the rows are already
+    partitioned by some of the keys.
     """
     named = {f"key_{place}": name for place, name in enumerate(keys)}
     rows = texts.select(*keys, whole_text("text")).toDF(*named, "text").withColumn("text_hash", F.xxhash64("text"))
     words = rows.select(*named, "text_hash", _terms("text").alias("word"))
-    terms = words.withColumn("term", F.xxhash64("word")).drop("word")
+    terms = words.withColumn("term", F.when(F.isnotnull("word"), F.xxhash64("word"))).drop("word")
     if lexicon.count() <= MAX_BROADCAST_TERMS:
         coded = terms.join(F.broadcast(lexicon), "term", "left")
     else:
@@ -87,9 +113,12 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame)
         continues = F.shiftright(code, _HASH_BITS).eqNullSafe(F.shiftright(F.get("codes", place - 1), _HASH_BITS))
         return F.when(~continues, place + 1)
 
+    in_lexicon = F.filter("codes", lambda code: code > 0)
+    covered = F.size(in_lexicon) >= MIN_LEXICON_SHARE * F.size("codes")
+    codes = F.sort_array(F.collect_set(F.coalesce("code", _code("term", secondary=True))))
+    grouped = coded.groupBy(*named, "text_hash").agg(codes.alias("codes"))
     return (
-        coded.groupBy(*named, "text_hash")
-        .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+        with_column_once(grouped, "codes", F.when(covered, in_lexicon).otherwise(F.col("codes")))
         .withColumn("starts", F.array_compact(F.transform("codes", start_of_run)))
         .select(*named, _fingerprint(F.col("codes"), F.col("starts"), F.col("text_hash")))
         .toDF(*keys, "fingerprint")
@@ -102,8 +131,7 @@ def fingerprint_documents(documents: DataFrame, lexicon: DataFrame | None = None
     Equal texts have equal fingerprints, and a null text is empty. Repeated rows and null ids are kept, other
     columns are ignored, and a table without rows gives none.
     """
-    text = whole_text("text")
-    keyed = documents.select("doc_id", text, F.xxhash64(text), F.xxhash64(F.lit(1), text)).toDF("doc_id", "text", *_KEY)
+    keyed = _keyed(documents, "doc_id")
     fingerprints = fingerprint_texts(keyed, _KEY, build_lexicon(documents) if lexicon is None else lexicon)
     return lookup_join(materialize(keyed.drop("text")), fingerprints, _KEY).select("doc_id", "fingerprint")
 
