@@ -68,6 +68,27 @@ def test_without_both_classes_every_text_gets_their_share(spark, labels, score):
     assert_rows(toxicity.score_toxicity(rows, untaught).select("toxicity"), [(score,), (score,)])
 
 
+def learned(spark, texts, asked, **options):
+    """How many of the asked words a model knows that was trained on these lists of words, all labelled ordinary."""
+    labels = spark.createDataFrame([(number, 0) for number in range(len(texts))], LABELS)
+    trained = toxicity.train_toxicity_model(documents(spark, enumerate(map(" ".join, texts))), labels, **options)
+    return [np.isin(hash_strings(f"{word} " for word in group), trained.words).sum() for group in asked]
+
+
+def test_texts_that_only_share_a_passage_are_all_learned_from(spark):
+    random, own = Random(0), [f"own{number}" for number in range(60)]
+    passage = words(random, 40)
+    assert learned(spark, [[word, *words(random, 40), *passage] for word in own], [own]) == [len(own)]
+
+
+def test_exact_and_near_copies_do_not_use_up_the_sample(spark):
+    random = Random(0)
+    own, edits = [f"own{number}" for number in range(40)], [f"edit{number}" for number in range(200)]
+    copied, varied = words(random, 100), words(random, 100)
+    texts = [[word, *words(random, 100)] for word in own] + [copied] * 200 + [[*varied, word] for word in edits]
+    assert learned(spark, texts, [own, edits], max_characters=50_000) == [len(own), 1]
+
+
 def test_one_extreme_value_does_not_flatten_the_calibration():
     random, labels = np.random.default_rng(0), np.array([0] * 1000 + [1] * 200 + [0])
     values = random.normal(labels[:-1], 0.1)

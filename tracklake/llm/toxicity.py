@@ -18,13 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklake.llm.arrays import find_sorted, run_starts
+from tracklake.llm.arrays import GOLDEN_GAMMA, find_sorted, offsets_of, run_starts, scramble
 from tracklake.llm.calibration import calibrate, logistic
 from tracklake.llm.sampling import bounded_sample
 from tracklake.llm.texts import Words, count_words, hash_strings, map_slices, map_texts, split_words, whole_text
 from tracklake.operators.columns import with_column_once
-from tracklake.operators.joins import spread
-from tracklake.sources.scratch import cached
+from tracklake.operators.joins import fits_broadcast, lookup_join, spread
+from tracklake.sources.scratch import cached, materialize
 
 THRESHOLD = 0.7
 MAX_TRAINING_CHARACTERS = 32_000_000
@@ -34,7 +34,12 @@ PRIOR_ODDS = 1e-4
 # A stem is a word's beginning of one of these lengths that is this many times commoner in toxic text.
 STEM_LENGTHS = range(3, 9)
 STEM_RATIO = 8
+# Two texts are near copies if they agree in this many of their min-hashes, each the least of their shingles.
+SHINGLE_WORDS = 5
+MIN_HASHES = 32
+AGREEING_MIN_HASHES = 22
 
+_BANDS = 4
 _WORD_CHARACTERS = r"\pL\pM\pN"
 # In place of a previous word's hash: the start of a text, and any word at all.
 _START, _ANY = 0, 1
@@ -192,11 +197,36 @@ def _log_ratio(rows: DataFrame, model: ToxicityModel, text: str) -> Column:
     return map_texts(text, lambda texts: ToxicityModel(*shared.value).log_ratios(texts), "double")
 
 
-def _without_copies(sample: DataFrame) -> DataFrame:
-    """One text per label and least hash of five running words. Copies, also near ones, are no further evidence."""
-    rows = with_column_once(sample, "words", F.split("text", " "))
-    least = F.array_min(F.transform("words", lambda _, place: F.xxhash64(F.slice("words", place + 1, 5))))
-    return spread(rows.groupBy(least.alias("least"), "label").agg(F.min("text").alias("text")).drop("least"), ["text"])
+def _min_hashes(texts: pa.Array) -> pa.Array:
+    """Each text's least shingle in each of several random orders. Zeros between the texts give every one shingles."""
+    words, gap = split_words(texts), SHINGLE_WORDS - 1
+    offsets = offsets_of(np.bincount(words.rows, minlength=len(texts)) + gap)
+    padded, shingles = np.zeros(offsets[-1] + gap, np.uint64), np.zeros(offsets[-1], np.uint64)
+    places = np.arange(len(words.rows)) + gap * (words.rows + 1)
+    padded[places] = hash_strings(words.vocabulary).view(np.uint64)[words.codes]
+    for place in range(SHINGLE_WORDS):
+        shingles = shingles * GOLDEN_GAMMA + padded[place : place + len(shingles)]
+    orders = scramble(np.arange(1, MIN_HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+    least = np.column_stack([np.minimum.reduceat(shingles * order, offsets[:-1]) for order in orders])
+    return pa.FixedSizeListArray.from_arrays(least.astype(np.int32).ravel(), MIN_HASHES).cast(pa.list_(pa.int32()))
+
+
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One row per ``label`` and ``text_hash``, less the near copies. Neither kind of copy is further evidence.
+
+    Texts that share a pair of ``min_hashes`` are compared with the first of them, and go only if most others agree.
+    """
+    key = ["label", "text_hash"]
+    distinct = labelled.groupBy(key).agg(*(F.min(name).alias(name) for name in ("doc_id", "characters", "min_hashes")))
+    distinct = materialize(distinct)
+    bands = (F.xxhash64("label", F.slice("min_hashes", 2 * band + 1, 2)) for band in range(_BANDS))
+    banded = distinct.select(*key, "min_hashes", F.explode(F.array(*bands)).alias("band"))
+    leaders = banded.groupBy("band").agg(F.min(F.struct("text_hash", "min_hashes")).alias("leader"), F.count("*"))
+    leaders = materialize(leaders.toDF("band", "leader", "texts").where("texts > 1"))
+    agreeing = F.size(F.filter(F.zip_with("min_hashes", "leader.min_hashes", F.equal_null), lambda equal: equal))
+    followers = lookup_join(banded, leaders, "band").where("text_hash != leader.text_hash")
+    copies = followers.where(agreeing >= AGREEING_MIN_HASHES).select(key)
+    return distinct.drop("min_hashes").join(copies, key, "left_anti")
 
 
 def _class_sizes(rows: DataFrame) -> np.ndarray:
@@ -210,21 +240,27 @@ def train_toxicity_model(
 
     The rows are a sample of at most ``max_characters``, half for each class. That bounds the ids that are
     broadcast and the model. Null ids and labels teach nothing, an id with both labels is toxic, and copies of a
-    text count once per label. Without both classes, every text gets the smoothed share of toxic labels.
+    text, exact or near, count once per label and go before the sample is drawn. Without both classes, every text
+    gets the smoothed share of toxic labels.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where(F.col("label").isin(*_CLASSES))
     marks = marks.groupBy("doc_id").agg(F.max("label").alias("label"))
     texts = documents.select("doc_id", whole_text("text").alias("text"))
-    sizes = texts.groupBy("doc_id").agg(F.sum(F.octet_length("text")).alias("characters"))
-    with cached(sizes.join(marks, "doc_id").withColumn("draw", F.xxhash64("doc_id"))) as labelled:
-        chosen = F.broadcast(bounded_sample(labelled, max_characters).select("doc_id", "label"))
-        with cached(_without_copies(texts.join(chosen, "doc_id"))) as sample:
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    # Unlabelled texts are passed over early only where that needs no shuffle of the texts.
+    wanted = texts.join(F.broadcast(marks), "doc_id", "left_semi") if fits_broadcast(marks) else texts
+    sketch = {"characters": F.octet_length("text"), "min_hashes": map_texts("text", _min_hashes, "array<int>")}
+    labelled = materialize(lookup_join(wanted.withColumns(sketch).drop("text"), marks, "doc_id"))
+    with cached(_without_copies(labelled).withColumn("draw", F.xxhash64("doc_id"))) as originals:
+        chosen = F.broadcast(bounded_sample(originals, max_characters).select("doc_id", "text_hash", "label"))
+        drawn = texts.join(chosen, ["doc_id", "text_hash"]).select("label", "text").distinct()
+        with cached(spread(drawn, ["text"])) as sample:
             sampled = _class_sizes(sample) + 1
             shares = (sampled / sampled.sum()).tolist()
             stems = _toxic_stems(sample, shares)
             model = _estimate(stems, *_collect_counts(sample, stems, shares))
             scored = sample.select(_log_ratio(sample, model, "text").alias("ratio"), "label").toArrow()
-        class_sizes = _class_sizes(labelled)
+    class_sizes = _class_sizes(labelled.select("doc_id", "label").distinct())
     scored = scored.drop_null().sort_by([("ratio", "ascending"), ("label", "ascending")])
     slope, intercept = calibrate(scored["ratio"].to_numpy(), scored["label"].to_numpy(), class_sizes)
     return model._replace(slope=slope, intercept=intercept)
