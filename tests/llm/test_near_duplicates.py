@@ -30,7 +30,9 @@ def plain_classes(rows):
     for a, b in combinations(counts, 2):
         in_both = counts[a].keys() & counts[b]
         overlap = sum(min(counts[a][shingle], counts[b][shingle]) * idf[shingle] for shingle in in_both)
-        if overlap >= 0.8 * (totals[a] + totals[b] - overlap):
+        common = sum(min(counts[a][shingle], counts[b][shingle]) for shingle in in_both)
+        alike_by_count = 5 * common >= 4 * (counts[a].total() + counts[b].total() - common)
+        if alike_by_count or overlap >= 0.8 * (totals[a] + totals[b] - overlap):
             classes |= dict.fromkeys(classes[a] | classes[b], classes[a] | classes[b])
     for doc_id, text in rows:
         ids = [other for other, other_text in rows if (other_text or "") in classes[text or ""]]
@@ -61,6 +63,14 @@ def test_families_and_chains_of_edits_are_classed_as_by_all_pairs(spark, tile_fe
     assert_rows(near_duplicate_classes(documents(spark, rows), tile_features=tile_features), expected)
 
 
+def test_near_copies_are_found_however_many_there_are(spark):
+    random = Random(0)
+    original = words(random, 100)
+    texts = [original, *(edited(random, original, 1) for _ in range(300)), *(words(random, 100) for _ in range(100))]
+    found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, texts))))
+    assert_rows(found, [(doc_id, 0, 301) if doc_id <= 300 else (doc_id, doc_id, 1) for doc_id in range(len(texts))])
+
+
 @pytest.mark.usefixtures("without_broadcast")
 def test_odd_rows_are_classed_and_one_of_each_class_is_kept(spark):
     long_text = words(Random(0), 100_000)

@@ -20,7 +20,10 @@ from tracklake.llm.texts import hash_strings, map_slices, split_words
 from tracklake.operators.joins import spread, task_count
 
 CHUNK_BYTES = 4 << 20
-VECTORS = "text_key binary, features binary, weights binary, weight double, shared_weight double"
+VECTORS = (
+    "text_key binary, features binary, weights binary, weight double, shared_weight double, "
+    "counts binary, count double, shared_count double"
+)
 
 
 class CorpusSize(NamedTuple):
@@ -92,10 +95,13 @@ def _weigh(chunk: pa.Table, totals: pa.Table, width: int, texts: int, min_shared
     features, rows, shared = np.repeat(postings.shingles, postings.texts), postings.rows, frequencies > 1
 
     total_weights, shared_weights = np.bincount(rows, weights), np.bincount(rows, weights * shared)
-    kept = shared_weights >= min_shared * total_weights
+    counts = postings.counts.astype(np.uint32)
+    total_counts, shared_counts = np.bincount(rows, counts), np.bincount(rows, counts * shared)
+    kept = (shared_weights >= min_shared * total_weights) | (shared_counts >= min_shared * total_counts)
     private = np.flatnonzero(kept[rows] & ~shared)
     stand_ins = private[np.unique(rows[private], return_index=True)[1]]
     weights[stand_ins] = (total_weights - shared_weights)[rows[stand_ins]]
+    counts[stand_ins] = (total_counts - shared_counts)[rows[stand_ins]]
     entries = np.concatenate([stand_ins, np.flatnonzero(kept[rows] & shared)])
     entries = entries[np.argsort(rows[entries], kind="stable")]
     offsets = offsets_of(np.bincount(rows[entries], minlength=len(chunk))[kept])
@@ -105,6 +111,9 @@ def _weigh(chunk: pa.Table, totals: pa.Table, width: int, texts: int, min_shared
         "weights": to_blobs(weights[entries], offsets),
         "weight": total_weights[kept],
         "shared_weight": shared_weights[kept],
+        "counts": to_blobs(counts[entries], offsets),
+        "count": total_counts[kept],
+        "shared_count": shared_counts[kept],
     }
     return pa.table(columns)
 
@@ -113,9 +122,10 @@ def shingle_vectors(texts: DataFrame, size: CorpusSize, width: int, min_shared:
     """A sparse vector for each distinct ``(text_key, text)``, over its shingles of lower-case words.
 
     ``features`` packs unsigned 64-bit hashes and ``weights`` their doubles. These sum to ``weight``, of which
-    ``shared_weight`` lies on shingles that other texts have too. The remaining shingles are lumped into one
-    feature, which changes no similarity between two texts. A text that shares less than ``min_shared`` of its
-    weight cannot be that similar to any other, and gets no row.
+    ``shared_weight`` lies on shingles that other texts have too. ``counts`` (unsigned 32-bit), ``count`` and
+    ``shared_count`` are the same without the IDF. The remaining shingles are lumped into one feature, which changes
+    no similarity between two texts. A text that shares less than ``min_shared`` both of its weight and of its count
+    cannot be that similar to any other, and gets no row.
     """
     parts = max(math.ceil(size.bytes / CHUNK_BYTES), task_count(texts.sparkSession))
 

@@ -18,23 +18,28 @@ def _uniforms(features: np.ndarray, samples: int) -> np.ndarray:
 
 
 def weighted_samples(features: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
-    """A hash of the feature and the weight level that each sample draws from a vector with positive weights."""
-    least, drawn, every = np.full(samples, np.inf), np.zeros(samples, np.uint64), np.arange(samples)
+    """A hash of the feature and the weight level that each sample draws from a vector with positive weights.
+
+    Several rows of ``weights`` share their random numbers, and the samples of one follow those of the other.
+    """
+    weights = np.atleast_2d(weights)
+    least, drawn = np.full((len(weights), samples), np.inf), np.zeros((len(weights), samples), np.uint64)
+    rows, every = np.indices(least.shape, sparse=True)
     for start in range(0, len(features), _FEATURES_PER_BLOCK):
         block = slice(start, start + _FEATURES_PER_BLOCK)
         u = _uniforms(features[block], samples)
         step, scale, shift = -np.log(u[0] * u[1]), -np.log(u[2] * u[3]), u[4]
-        levels = np.floor(np.log(weights[block, None], dtype=np.float32) / step + shift)
+        levels = np.floor(np.log(weights[:, block, None], dtype=np.float32) / step + shift)
         log_keys = np.log(scale) - step * (levels - shift + 1)
-        winners = log_keys.argmin(axis=0)
-        level_hashes = scramble(levels[winners, every].astype(np.int64).view(np.uint64))
-        drawn = np.where(log_keys[winners, every] < least, features[block][winners] ^ level_hashes, drawn)
-        least = np.minimum(least, log_keys[winners, every])
-    return drawn
+        winners = log_keys.argmin(axis=1)
+        level_hashes = scramble(levels[rows, winners, every].astype(np.int64).view(np.uint64))
+        drawn = np.where(log_keys[rows, winners, every] < least, features[block][winners] ^ level_hashes, drawn)
+        least = np.minimum(least, log_keys[rows, winners, every])
+    return drawn.ravel()
 
 
 def band_keys(features: np.ndarray, weights: np.ndarray, bands: int, samples_per_band: int) -> np.ndarray:
-    """One signed 64-bit key for each band of samples. Keys of different bands differ."""
+    """One signed 64-bit key for each band of samples, for each row of ``weights``. Keys of different bands differ."""
     samples = weighted_samples(features, weights, bands * samples_per_band)
     placed = scramble(samples + np.arange(len(samples), dtype=np.uint64) * GOLDEN_GAMMA)
-    return placed.reshape(bands, samples_per_band).sum(axis=1).view(np.int64)
+    return placed.reshape(-1, samples_per_band).sum(axis=1).view(np.int64)
