@@ -4,6 +4,8 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 from pathlib import Path
+from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.comparing import rows_of
-from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.corpus import documents, with_clashing_columns, words
 from tracklake.llm import packing, queries, tokens
 from tracklake.llm.tables import read_table
 
@@ -42,6 +44,16 @@ def test_the_encoder_gives_exactly_the_tokenizers_ids(encoder_and_tokenizer, tex
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def test_new_words_are_encoded_together_and_a_full_cache_keeps_the_first(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_FRAGMENTS", 1000)
+    encode = tokens.Encoder(tokenizer.to_str(), True)
+    encode._tokenizer = asked = mock.Mock(wraps=tokenizer)
+    invented = words(Random(0), 2000)
+    for text in (" ".join(invented), " ".join(invented[:400])):
+        assert encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert [len(call.args[0]) for call in asked.encode_batch_fast.call_args_list] == [1]
+
+
 @settings(deadline=None)
 @given(HISTOGRAMS, st.integers(0, 60))
 def test_the_subset_is_the_fullest_of_all(counts, room):

@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tracklake.llm.arrays import from_blobs, offsets_of, ranges, to_blobs
 from tracklake.llm.texts import map_slices, whole_text
@@ -37,6 +38,20 @@ def splits_into_words(definition: str) -> bool:
     return plain and not settings.get("normalizer") and not spans_words
 
 
+def _token_widths(definition: str) -> np.ndarray | None:
+    """The bytes of text behind each id of a byte-level tokenizer, or None if its ids do not tell."""
+    settings = json.loads(definition)
+    model, added = settings["model"], settings["added_tokens"]
+    affixed = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    complete = model.get("type") == "BPE" and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+    if affixed or not complete or any(token["lstrip"] or not token["content"].isascii() for token in added):
+        return None
+    ids = model["vocab"] | {token["content"]: token["id"] for token in added}
+    widths = np.zeros(max(ids.values()) + 1, np.int64)
+    widths[list(ids.values())] = list(map(len, ids))
+    return widths
+
+
 def _fragment_starts(data: np.ndarray) -> np.ndarray:
     """Marks bytes at which byte-level BPE always starts a token: a space, line end, stop or comma after a word."""
     after_letter = ((data[:-1] | 0x20) - ord("a")) < 26
@@ -54,20 +69,41 @@ class Encoder:
     """Gives exactly a tokenizer's ids, but where it may, asks the tokenizer only once about each distinct word."""
 
     def __init__(self, definition: str, by_words: bool):
+        self._widths = _token_widths(definition) if by_words else None
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = by_words
-        self._known: dict[str, bytes] = {}
-
-    def _ids_of(self, fragments: list[str]) -> pa.Array:
+        self._known = self._known_ids = pa.array([], pa.binary())
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), offsets_of(list(map(len, ids)))
+
+    def _encode_joined(self, fragments: pa.Array) -> pa.Array:
+        """Each fragment's ids. Neighbours that no token can span are encoded as one text, which costs far less."""
+        if self._widths is None:
+            return to_blobs(*self._encode(fragments))
+        data, offsets = from_blobs(fragments, np.uint8)
+        ids, _ = self._encode(to_blobs(data, offsets[~_fragment_starts(data)[offsets]]))
+        return to_blobs(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets))
+
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
         if len(self._known) > CACHED_FRAGMENTS or not self._by_words:
-            self._known.clear()
-        missing = [fragment for fragment in fragments if fragment not in self._known]
-        for unknown in batched(missing, _FRAGMENTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-            self._known.update(zip(unknown, (np.array(encoding.ids, TOKEN_TYPE).tobytes() for encoding in encodings)))
-        return pa.array([self._known[fragment] for fragment in fragments], pa.binary())
+            # The common words are among those that were met first.
+            kept = CACHED_FRAGMENTS // 2 if self._by_words else 0
+            self._known, self._known_ids = self._known[:kept], self._known_ids[:kept]
+        # Arrow hashes the set anew for each call, so the few fragments are the set and not the many known ones.
+        wanted = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        missing = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(missing))
+        calls = (missing[start : start + _FRAGMENTS_PER_CALL] for start in range(0, len(missing), _FRAGMENTS_PER_CALL))
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_joined, calls)])
+        self._known = pa.concat_arrays([self._known, missing])
+        return self._known_ids.take(places)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of each text in them."""
@@ -76,8 +112,7 @@ class Encoder:
         starts[text_offsets] = True
         cuts = np.flatnonzero(starts)
         fragments = to_blobs(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, fragment_offsets = from_blobs(self._ids_of(distinct).take(fragments.indices), TOKEN_TYPE)
+        ids, fragment_offsets = from_blobs(self._ids_of(fragments.dictionary).take(fragments.indices), TOKEN_TYPE)
         return ids, fragment_offsets[np.searchsorted(cuts, text_offsets)]
 
 
