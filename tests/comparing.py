@@ -1,11 +1,14 @@
 """Comparing a query's result with that of its DuckDB statement."""
 
 import math
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -62,3 +65,21 @@ def assert_matches_sql(frame: DataFrame, sql: str, sf_dir: str) -> None:
     columns = [(name, SPARK_TYPES.get(sql_type, sql_type)) for name, sql_type, *_ in described]
     assert frame.dtypes == columns, f"{frame.dtypes} are not {columns}"
     assert_rows(frame, run_sql(sf_dir, sql))
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plans of the frames that are written within a block."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        start(writer, rows)
+
+    with mock.patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
+def shuffle_keys(plans: Iterable[str]) -> list[list[str]]:
+    """The columns that each shuffle of some plans deals its rows by."""
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning(.*)", "\n".join(plans))]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracklake.functions.numbers import finite, seconds_from_ms
 from tracklake.functions.times import day_of, week_of
 from tracklake.operators.features import feature_periods
-from tracklake.operators.joins import fits_broadcast, lookup_join
+from tracklake.operators.joins import SkewedRows, fits_broadcast, lookup_join
 from tracklake.schemas import DOUBLE, LONG
 from tracklake.sources.catalog import tracks_and_features
 
@@ -49,8 +49,10 @@ def _listings(tracks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _listings_with_totals(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str]) -> DataFrame:
     if "listener_id" not in keys and not fits_broadcast(per_track):
-        # Counting a track's rows per group first leaves even the greatest hit one row per snapshot.
-        return _listings(tracks, keys).join(per_track, "track_id", "left")
+        # One shuffle serves both for counting a track's rows per group and for the join.
+        by_track = SkewedRows(tracks.select(*keys, "track_id", "popularity"), "track_id")
+        listed = _listings(by_track.gathered(), [*keys, "salt"])
+        return listed.join(by_track.replicated(per_track), ["track_id", "salt"], "left")
     single_rows = tracks.select(
         *keys,
         "track_id",

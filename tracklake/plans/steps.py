@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tracklake.sources.scratch import small_scans
+
 log = logging.getLogger(__name__)
 
 
@@ -15,7 +17,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
     Every step runs to its end before the first failure is raised, so a retry never meets an earlier writer.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    # The steps share the session's settings, so the first to end must not take the small scans from the others.
+    with small_scans(spark), ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
