@@ -1,7 +1,9 @@
 """How much the jobs write and shuffle, and how much of it one task gets. All ids and rows are made up."""
 
 from hashlib import sha1
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import T1, T2, frame, track
@@ -29,6 +31,12 @@ def some_features() -> list[dict]:
     return [{"track_id": name, "energy": energy} for name, energy in [("hit", 0.25), ("hit", 0.5), ("a", None)]]
 
 
+def stored_ids(folder: str) -> list[list[str]]:
+    """The track ids of each file below a folder, in their stored order."""
+    paths = Path(folder).rglob("*.parquet")
+    return [pq.ParquetFile(path).read(["track_id"])["track_id"].drop_null().to_pylist() for path in paths]
+
+
 def test_a_table_spells_out_each_id_of_a_large_catalog_once(spark, tmp_path):
     ids = [sha1(str(number).encode()).hexdigest() for number in range(30_000)]
     rows = frame(spark, "top_tracks", [track(name) for _ in range(4) for name in ids for _ in range(2)])
@@ -58,3 +66,9 @@ def test_small_scans_leave_the_session_as_it_was(spark):
             pass
         assert spark.conf.get(setting) == str(scratch.TASK_BYTES)
     assert spark.conf.get(setting) == before
+
+
+def test_the_rows_of_a_track_lie_together_in_each_file(spark, lake):
+    lake.top_tracks.append(frame(spark, "top_tracks", skewed_tracks()))
+    stored = stored_ids(lake.top_tracks.path)
+    assert len(stored) == 3 and stored == list(map(sorted, stored))
