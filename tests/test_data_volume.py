@@ -1,5 +1,6 @@
 """How much the jobs write and shuffle, and how much of it one task gets. All ids and rows are made up."""
 
+from collections import Counter
 from hashlib import sha1
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from tests.building import T1, T2, frame, track
 from tests.comparing import assert_rows, rows_of, shuffle_keys, written_plans
 from tracklake.operators import joins, profiles
 from tracklake.operators.copies import distinct_rows
+from tracklake.plans import maintenance
 from tracklake.sources import scratch
 from tracklake.sources.tables import Table
 
@@ -72,3 +74,18 @@ def test_the_rows_of_a_track_lie_together_in_each_file(spark, lake):
     lake.top_tracks.append(frame(spark, "top_tracks", skewed_tracks()))
     stored = stored_ids(lake.top_tracks.path)
     assert len(stored) == 3 and stored == list(map(sorted, stored))
+
+
+def test_a_compaction_shuffles_the_rows_once(spark, lake):
+    with written_plans() as plans:
+        maintenance.import_compacted(lake, frame(spark, "top_tracks", skewed_tracks()))
+    assert shuffle_keys(plans) == [["load_date", "tile"], ["load_date"]]
+    assert len(stored_ids(lake.top_tracks.path)) == 3
+
+
+@pytest.mark.usefixtures("early_hot_keys")
+def test_copies_are_counted_across_the_tiles_of_a_heavy_day(spark, lake, monkeypatch):
+    monkeypatch.setattr(maintenance, "ROWS_PER_FILE", 4)
+    tracks = frame(spark, "top_tracks", skewed_tracks())
+    compacted = maintenance.import_compacted(lake, tracks).select(*tracks.columns, "copies")
+    assert_rows(compacted, [(*row, copies) for row, copies in Counter(rows_of(tracks)).items()])
