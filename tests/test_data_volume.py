@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import T1, T2, frame, track
+from tests.building import T1, T2, frame, settings, track
 from tests.comparing import assert_rows, rows_of, shuffle_keys, written_plans
 from tracklake.operators import joins, profiles
 from tracklake.operators.copies import distinct_rows
@@ -89,3 +89,14 @@ def test_copies_are_counted_across_the_tiles_of_a_heavy_day(spark, lake, monkeyp
     tracks = frame(spark, "top_tracks", skewed_tracks())
     compacted = maintenance.import_compacted(lake, tracks).select(*tracks.columns, "copies")
     assert_rows(compacted, [(*row, copies) for row, copies in Counter(rows_of(tracks)).items()])
+
+
+@pytest.mark.parametrize("profile", [profiles.profile_by_list])
+@pytest.mark.usefixtures("early_hot_keys")
+def test_a_listeners_rows_meet_before_they_are_summed(spark, profile):
+    tables = frame(spark, "top_tracks", skewed_tracks()), frame(spark, "audio_features", some_features())
+    tracks, features = map(scratch.materialize, tables)
+    expected = rows_of(profile(tracks, features))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
+        assert_rows(profile(tracks, features), expected)
+    assert shuffle_keys(plans)[1:3] == [["listener_id", "salt"], ["track_id", "salt"]]

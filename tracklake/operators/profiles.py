@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tracklake.functions.numbers import finite, seconds_from_ms
 from tracklake.functions.times import day_of, week_of
 from tracklake.operators.features import feature_periods
-from tracklake.operators.joins import SkewedRows, fits_broadcast, lookup_join
+from tracklake.operators.joins import SkewedRows, fits_broadcast
 from tracklake.schemas import DOUBLE, LONG
 from tracklake.sources.catalog import tracks_and_features
+from tracklake.sources.scratch import materialize, small_scans
 
 # The features that a profile averages, in the order of its columns.
 PROFILE_FEATURES = ("danceability", "energy", "loudness", "speechiness", "tempo", "liveness", "duration_ms")
@@ -48,7 +49,7 @@ def _listings(tracks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _listings_with_totals(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if "listener_id" not in keys and not fits_broadcast(per_track):
+    if not fits_broadcast(per_track):
         # One shuffle serves both for counting a track's rows per group and for the join.
         by_track = SkewedRows(tracks.select(*keys, "track_id", "popularity"), "track_id")
         listed = _listings(by_track.gathered(), [*keys, "salt"])
@@ -60,7 +61,7 @@ def _listings_with_totals(tracks: DataFrame, per_track: DataFrame, keys: Sequenc
         F.col("popularity").cast("double").alias("sum_popularity"),
         F.col("popularity").isNotNull().cast("int").alias("n_popularity"),
     )
-    return lookup_join(single_rows, per_track, "track_id", "left")
+    return single_rows.join(per_track, "track_id", "left")
 
 
 def profile_totals(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,16 +71,20 @@ def profile_totals(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str])
     """
     rows, weight = F.col("rows"), F.coalesce("k", F.lit(1))
     feature_columns = [name for name in per_track.columns if name not in ("track_id", "k")]
-    return (
-        _listings_with_totals(tracks, per_track, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum(rows).alias("track_rows"),
-            F.sum(rows * weight).alias("paired_rows"),
-            *(F.sum(F.col(name) * weight).alias(name) for name in ("sum_popularity", "n_popularity")),
-            *(F.sum(F.col(name) * rows).alias(name) for name in feature_columns),
-        )
-    )
+    totals = [
+        F.sum(rows).alias("track_rows"),
+        F.sum(rows * weight).alias("paired_rows"),
+        *(F.sum(F.col(name) * weight).alias(name) for name in ("sum_popularity", "n_popularity")),
+        *(F.sum(F.col(name) * rows).alias(name) for name in feature_columns),
+    ]
+    listed = _listings_with_totals(tracks, per_track, keys)
+    if "listener_id" not in keys or fits_broadcast(per_track):
+        return listed.groupBy(*keys).agg(*totals)
+    # The join scatters each list over the tasks, whose partial sums would be as many as the rows and would spill.
+    salt = F.pmod(F.xxhash64(*keys, "track_id", "salt"), SkewedRows(tracks, "listener_id").salts)
+    by_listener = listed.withColumn("salt", salt).repartition("listener_id", "salt")
+    with small_scans(tracks.sparkSession):
+        return materialize(by_listener.groupBy(*keys).agg(*totals))
 
 
 def added_totals() -> list[Column]:
