@@ -11,7 +11,7 @@ from tests.building import T1, T2, frame, settings, track
 from tests.comparing import assert_rows, rows_of, shuffle_keys, written_plans
 from tracklake.operators import joins, profiles
 from tracklake.operators.copies import distinct_rows
-from tracklake.plans import maintenance
+from tracklake.plans import erasure, maintenance
 from tracklake.sources import scratch
 from tracklake.sources.tables import Table
 
@@ -100,3 +100,11 @@ def test_a_listeners_rows_meet_before_they_are_summed(spark, profile):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
         assert_rows(profile(tracks, features), expected)
     assert shuffle_keys(plans)[1:3] == [["listener_id", "salt"], ["track_id", "salt"]]
+
+
+def test_an_erasure_leaves_the_tracks_and_the_models_compact(spark, lake):
+    lake.top_tracks.append(frame(spark, "top_tracks", skewed_tracks()))
+    erasure.erase_listeners(lake, frame(spark, "top_tracks", [track("a", listener_id=2)]))
+    for folder in (lake.top_tracks.path, lake.path("staging", "stg_top_tracks")):
+        footers = [pq.read_metadata(path) for path in Path(folder).rglob("*.parquet")]
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}

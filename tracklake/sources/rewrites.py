@@ -35,7 +35,7 @@ def _write_without(store: FileSystem, path: str, draft: str, key: str, values: p
     rows, waiting, waiting_bytes = 0, [], 0
     with (
         pq.ParquetFile(path, filesystem=store, buffer_size=1 << 20, coerce_int96_timestamp_unit="us") as source,
-        pq.ParquetWriter(draft, source.schema_arrow, filesystem=store) as writer,
+        pq.ParquetWriter(draft, source.schema_arrow, filesystem=store, compression="zstd") as writer,
     ):
         for batch in source.iter_batches(ROWS_PER_BATCH, use_threads=False):
             waiting.append(batch)
