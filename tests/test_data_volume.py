@@ -6,9 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import T1, T2, frame, settings, track
 from tests.comparing import assert_rows, rows_of, shuffle_keys, written_plans
+from tracklake.learning import linear
 from tracklake.operators import joins, profiles
 from tracklake.operators.copies import distinct_rows
 from tracklake.plans import erasure, maintenance
@@ -108,3 +110,19 @@ def test_an_erasure_leaves_the_tracks_and_the_models_compact(spark, lake):
     for folder in (lake.top_tracks.path, lake.path("staging", "stg_top_tracks")):
         footers = [pq.read_metadata(path) for path in Path(folder).rglob("*.parquet")]
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_more_examples_are_fitted_by_more_tasks(spark, monkeypatch):
+    tasks, fit = [], linear.LogisticRegression.fit
+
+    def counting_fit(estimator, examples):
+        tasks.append(examples.select(F.spark_partition_id()).distinct().count())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(linear.LogisticRegression, "fit", counting_fit)
+    monkeypatch.setattr(scratch, "TASK_BYTES", 4096)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "4096"}):
+        for files in (sizes := [spark.sparkContext.defaultParallelism * times for times in (1, 2)]):
+            rows = scratch.materialize(spark.range(0, 100 * files, 1, files))
+            linear.fit_logistic(rows, [F.col("id") % 10], F.col("id") % 2 == 0)
+    assert tasks == sizes

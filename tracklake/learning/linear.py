@@ -8,6 +8,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklake.sources.scratch import small_scans
+
 
 def is_held_out() -> Column:
     """Whether a track is kept from training to measure a model by: its id ends in a digit, about one in six."""
@@ -43,5 +45,7 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[Column], label: Column, ridge
     examples = _examples(rows, inputs, label)
     if (constant := _constant_label(examples)) is not None:
         return constant
-    model = LogisticRegression(regParam=ridge, maxIter=30, tol=1e-4).fit(examples)
+    # Every step of the fit reads a task's examples as dense vectors, which are many times the size of their files.
+    with small_scans(rows.sparkSession):
+        model = LogisticRegression(regParam=ridge, maxIter=30, tol=1e-4).fit(examples)
     return 1 / (1 + F.exp(-_weighted_sum(inputs, model.coefficients.toArray(), model.intercept)))
