@@ -126,3 +126,9 @@ def test_more_examples_are_fitted_by_more_tasks(spark, monkeypatch):
             rows = scratch.materialize(spark.range(0, 100 * files, 1, files))
             linear.fit_logistic(rows, [F.col("id") % 10], F.col("id") % 2 == 0)
     assert tasks == sizes
+
+
+def test_the_rows_of_a_track_travel_together_to_their_day(spark, lake):
+    with written_plans() as plans:
+        lake.top_tracks.replace_days(frame(spark, "top_tracks", skewed_tracks()))
+    assert "Sort [track_id" in plans[0].partition("Exchange hashpartitioning(load_date")[2]
