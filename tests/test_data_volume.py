@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import T1, T2, frame, settings, track
+from tests.building import T1, T2, frame, item, list_response, settings, track
 from tests.comparing import assert_rows, rows_of, shuffle_keys, written_plans
 from tracklake.learning import linear
 from tracklake.operators import joins, profiles
 from tracklake.operators.copies import distinct_rows
-from tracklake.plans import erasure, maintenance
+from tracklake.plans import daily, erasure, maintenance
 from tracklake.sources import scratch
 from tracklake.sources.tables import Table
 
@@ -132,3 +132,9 @@ def test_the_rows_of_a_track_travel_together_to_their_day(spark, lake):
     with written_plans() as plans:
         lake.top_tracks.replace_days(frame(spark, "top_tracks", skewed_tracks()))
     assert "Sort [track_id" in plans[0].partition("Exchange hashpartitioning(load_date")[2]
+
+
+def test_an_orchestrated_run_stages_the_rows_of_a_track_together(spark, lake):
+    responses = [list_response(number, [item(name, "Band") for name in "cab"]) for number in (1, 2)]
+    daily.run_orchestrated(lake, frame(spark, "list_responses", responses), T2)
+    assert [ids for ids in stored_ids(lake.path("staging", "stg_top_tracks")) if ids] == [list("aabbcc")]
