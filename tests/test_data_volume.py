@@ -93,7 +93,7 @@ def test_copies_are_counted_across_the_tiles_of_a_heavy_day(spark, lake, monkeyp
     assert_rows(compacted, [(*row, copies) for row, copies in Counter(rows_of(tracks)).items()])
 
 
-@pytest.mark.parametrize("profile", [profiles.profile_by_list, profiles.rolling_profile])
+@pytest.mark.parametrize("profile", [profiles.profile_by_list, profiles.rolling_profile, profiles.profile_by_week])
 @pytest.mark.usefixtures("early_hot_keys")
 def test_a_listeners_rows_meet_before_they_are_summed(spark, profile):
     tables = frame(spark, "top_tracks", skewed_tracks()), frame(spark, "audio_features", some_features())
