@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import T1, T2, frame, item, list_response, settings, track
 from tests.comparing import assert_rows, rows_of, shuffle_keys, written_plans
-from tracklake.learning import linear
+from tracklake.learning import communities, linear
 from tracklake.operators import joins, profiles
 from tracklake.operators.copies import distinct_rows
 from tracklake.plans import daily, erasure, maintenance
@@ -138,3 +138,13 @@ def test_an_orchestrated_run_stages_the_rows_of_a_track_together(spark, lake):
     responses = [list_response(number, [item(name, "Band") for name in "cab"]) for number in (1, 2)]
     daily.run_orchestrated(lake, frame(spark, "list_responses", responses), T2)
     assert [ids for ids in stored_ids(lake.path("staging", "stg_top_tracks")) if ids] == [list("aabbcc")]
+
+
+def test_offers_take_one_shuffle_and_hubs_change_no_community(spark, monkeypatch):
+    rows = [track(name, listener_id=number) for number in range(8) for name in ("hit", *"abc def".split()[number % 2])]
+    tracks = frame(spark, "top_tracks", rows + [track(name, listener_id=8) for name in "abcdxyz"])
+    with written_plans() as plans:
+        expected = rows_of(communities.find_communities(tracks))
+    assert ["listener_id", "offered"] not in shuffle_keys(plans)
+    monkeypatch.setattr(communities, "HOT_KEY_ROWS", 5)
+    assert_rows(communities.find_communities(tracks), expected)

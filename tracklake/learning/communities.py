@@ -6,10 +6,12 @@ A hit's listeners are a cross-section of everyone, so a hit has next to no voice
 number of communities is found, not given.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklake.operators.joins import HOT_KEY_ROWS, every_tile, lookup_join, own_tile, spread
+from tracklake.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, every_tile, lookup_join, own_tile, spread
 from tracklake.operators.lists import listener_tracks
 from tracklake.operators.ranking import greatest_row
 from tracklake.sources.catalog import read_source
@@ -43,25 +45,39 @@ def _to_edges(labels: DataFrame, sliced: DataFrame, node: str, degree: str) -> D
     return sliced.join(labels.withColumn("slice", every_tile(F.col(degree), HOT_KEY_ROWS)), [node, "slice"])
 
 
-def _track_voices(by_listener: DataFrame, members: DataFrame, links: int) -> DataFrame:
+def _hubs(edges: DataFrame, node: str, degree: str) -> list:
+    """The nodes that have too many edges for one task."""
+    large = edges.where(F.col(degree) > HOT_KEY_ROWS).select(node, degree).distinct()
+    return [row[node] for row in large.orderBy(F.desc(degree)).take(MAX_HOT_KEYS)]
+
+
+def _per_node(offers: DataFrame, node: str, hubs: list, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``choose`` add up each node's offers by community and pick one, for both of which one shuffle serves.
+
+    Only the offers to ``hubs`` are added up where they are, and so take a shuffle for each of the two steps.
+    """
+    is_hub = F.col(node).isin(hubs).eqNullSafe(True) if hubs else F.lit(False)
+    chosen = choose(offers.where(~is_hub).repartition(node))
+    return chosen.union(choose(offers.where(is_hub))) if hubs else chosen
+
+
+def _track_voices(by_listener: DataFrame, members: DataFrame, links: int, hits: list) -> DataFrame:
     """Per track: the community that it speaks for, ``offered``, and that one's ``excess`` share of its ``audience``."""
-    shares = members.groupBy("community").agg((F.sum("links") / links).alias("expected"))
-    present = _to_edges(lookup_join(members, shares, "community"), by_listener, "listener_id", "links")
-    counted = present.groupBy("track_id", "audience", F.col("community").alias("offered"), "expected").count()
-    excess = (F.col("count") / F.col("audience") - F.col("expected")).alias("excess")
-    order = [excess, F.xxhash64("offered").alias("draw"), "offered"]
-    return greatest_row(counted, ["track_id", "audience"], order).drop("draw")
 
+    def most_over_represented(present: DataFrame) -> DataFrame:
+        counted = present.groupBy("track_id", "audience", F.col("community").alias("offered"), "volume").count()
+        excess = (F.col("count") / F.col("audience") - F.col("volume") / links).alias("excess")
+        order = [excess, F.xxhash64("offered").alias("draw"), "offered"]
+        return greatest_row(counted, ["track_id", "audience"], order).drop("draw")
 
-def _move_listeners(by_track: DataFrame, members: DataFrame, voices: DataFrame) -> DataFrame:
-    """Each listener in the community with the most support."""
-    # A listener's own community enters as an offer without a voice, marked by their number of links.
-    memberships = members.select("listener_id", "links", F.col("community").alias("offered"))
-    heard = (
-        _to_edges(voices, by_track, "track_id", "audience")
-        .unionByName(memberships, allowMissingColumns=True)
-        .groupBy("listener_id", "offered")
-        .agg(F.sum("excess").alias("support"), F.sum(1 / F.col("audience")).alias("echo"), F.max("links").alias("own"))
+    volumes = members.groupBy("community").agg(F.sum("links").alias("volume"))
+    present = _to_edges(lookup_join(members, volumes, "community"), by_listener, "listener_id", "links")
+    return _per_node(present, "track_id", hits, most_over_represented)
+
+
+def _best_supported(offers: DataFrame) -> DataFrame:
+    heard = offers.groupBy("listener_id", "offered").agg(
+        F.sum("excess").alias("support"), F.sum(1 / F.col("audience")).alias("echo"), F.max("links").alias("own")
     )
     is_own = F.col("own").isNotNull()
     own_part = F.when(is_own, (1 - OWN_ECHO) * F.col("echo")).otherwise(0)
@@ -70,6 +86,14 @@ def _move_listeners(by_track: DataFrame, members: DataFrame, voices: DataFrame)
     return heard.groupBy("listener_id").agg(F.max("own").alias("links"), best["offered"].alias("community"))
 
 
+def _move_listeners(by_track: DataFrame, members: DataFrame, voices: DataFrame, collectors: list) -> DataFrame:
+    """Each listener in the community with the most support."""
+    # A listener's own community enters as an offer without a voice, marked by their number of links.
+    memberships = members.select("listener_id", "links", F.col("community").alias("offered"))
+    offers = _to_edges(voices, by_track, "track_id", "audience").unionByName(memberships, allowMissingColumns=True)
+    return _per_node(offers, "listener_id", collectors, _best_supported)
+
+
 def listener_communities(listed: DataFrame, max_steps: int = MAX_STEPS) -> DataFrame:
     """Each listener of some stored distinct pairs with their number of ``links`` and a ``community`` label.
 
@@ -80,18 +104,19 @@ def listener_communities(listed: DataFrame, max_steps: int = MAX_STEPS) -> DataF
     edges = _edges(listed).where(F.col("audience") > 1).withColumn("track_id", F.xxhash64("track_id"))
     alone = listed.groupBy("listener_id").agg(F.count("*").alias("links"), F.col("listener_id").alias("community"))
     members, links = materialize(alone), listed.count()
+    hits, collectors = _hubs(edges, "track_id", "audience"), _hubs(edges, "listener_id", "links")
     best, best_modularity = members, -1.0
     with (
         cached(_sliced(edges, "listener_id", "links", "track_id", "audience")) as by_listener,
         cached(_sliced(edges, "track_id", "audience", "listener_id")) as by_track,
     ):
         for _ in range(max_steps + 1):
-            with cached(_track_voices(by_listener, members, links)) as voices:
+            with cached(_track_voices(by_listener, members, links, hits)) as voices:
                 modularity = voices.agg(F.round(F.sum(F.col("audience") * F.col("excess") / links), 9)).first()[0] or 0
                 if modularity <= best_modularity:
                     return best
                 best, best_modularity = members, modularity
-                members = materialize(_move_listeners(by_track, members, voices))
+                members = materialize(_move_listeners(by_track, members, voices, collectors))
     raise NotSettled(f"The modularity of the communities still rose after {max_steps} steps.")
 
 
@@ -103,8 +128,10 @@ def find_communities(tracks: DataFrame) -> DataFrame:
     """
     listed = materialize(listener_tracks(tracks))
     members = listener_communities(listed)
-    by_listener = _sliced(_edges(listed), "listener_id", "links", "track_id", "audience")
-    voices = _track_voices(by_listener, members, listed.count()).select("track_id", "offered")
+    edges = _edges(listed)
+    hits = _hubs(edges, "track_id", "audience")
+    by_listener = _sliced(edges, "listener_id", "links", "track_id", "audience")
+    voices = _track_voices(by_listener, members, listed.count(), hits).select("track_id", "offered")
     labelled = lookup_join(materialize(lookup_join(listed, voices, "track_id")), members.drop("links"), "listener_id")
 
     counts = [F.count("*").alias("links"), F.count_if(F.col("community") == F.col("offered")).alias("inside_links")]
