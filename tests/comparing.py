@@ -2,13 +2,14 @@
 
 import math
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -83,3 +84,20 @@ def written_plans() -> Iterator[list[str]]:
 def shuffle_keys(plans: Iterable[str]) -> list[list[str]]:
     """The columns that each shuffle of some plans deals its rows by."""
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning(.*)", "\n".join(plans))]
+
+
+@contextmanager
+def shuffle_sizes(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """Gather the rows and bytes of each shuffle that runs within a block; they are there when it ends."""
+    context, tag, sizes = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield sizes
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    known = filter(tracker.getStageInfo, sorted({stage for job in jobs for stage in job.stageIds}))
+    stages = map(context.statusStore().lastStageAttempt, known)
+    sizes += [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in stages if stage.shuffleWriteBytes()]

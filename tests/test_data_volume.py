@@ -1,6 +1,8 @@
 """How much the jobs write and shuffle, and how much of it one task gets. All ids and rows are made up."""
 
 from collections import Counter
+from contextlib import ExitStack
+from datetime import timedelta
 from hashlib import sha1
 from pathlib import Path
 
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import T1, T2, frame, item, list_response, settings, track
-from tests.comparing import assert_rows, rows_of, shuffle_keys, written_plans
+from tests.comparing import assert_rows, rows_of, shuffle_keys, shuffle_sizes, written_plans
 from tracklake.learning import communities, linear
 from tracklake.operators import joins, profiles
 from tracklake.operators.copies import distinct_rows
@@ -148,3 +150,51 @@ def test_offers_take_one_shuffle_and_hubs_change_no_community(spark, monkeypatch
     assert ["listener_id", "offered"] not in shuffle_keys(plans)
     monkeypatch.setattr(communities, "HOT_KEY_ROWS", 5)
     assert_rows(communities.find_communities(tracks), expected)
+
+
+def steady_tables(spark) -> list:
+    """Stored tracks and features of twenty listeners, each of whom lists the same ten tracks for four weeks."""
+    times = [T1 + timedelta(days=day) for day in range(28)]
+    lists = [(listener, f"t{listener + rank}") for listener in range(20) for rank in range(10)]
+    rows = [track(name, time, listener, popularity=time.day % 3 or None) for time in times for listener, name in lists]
+    features = [{"track_id": f"t{number % 25}", "energy": number / 64} for number in range(40)]
+    tables = frame(spark, "top_tracks", rows), frame(spark, "audio_features", features)
+    return [scratch.materialize(table) for table in tables]
+
+
+def test_a_tracks_totals_travel_once_per_listener(spark):
+    tracks, features = steady_tables(spark)
+    expected = rows_of(profiles.rolling_profile(tracks, features))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffle_sizes(spark) as sizes:
+        assert_rows(profiles.rolling_profile(tracks, features), expected)
+    assert [rows for rows, _ in sizes if rows > len(expected)] == [tracks.count()]
+
+
+def test_only_the_rows_of_tracks_beyond_a_broadcast_are_shuffled(spark):
+    tracks, features = steady_tables(spark)
+    expected = rows_of(profiles.rolling_profile(tracks, features))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}), shuffle_sizes(spark) as sizes:
+        assert not joins.fits_broadcast(profiles.feature_totals(features))
+        assert_rows(profiles.rolling_profile(tracks, features), expected)
+    assert max(rows for rows, _ in sizes) < tracks.count() / 2
+
+
+@pytest.mark.parametrize("profile", [profiles.profile_by_list, profiles.rolling_profile, profiles.profile_by_week])
+@pytest.mark.usefixtures("early_hot_keys")
+def test_broadcasting_some_tracks_changes_no_profile(spark, profile):
+    tables = frame(spark, "top_tracks", skewed_tracks()), frame(spark, "audio_features", some_features())
+    tracks, features = map(scratch.materialize, tables)
+    expected = rows_of(profile(tracks, features))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50"}):
+        assert_rows(profile(tracks, features), expected)
+
+
+def test_overlapping_small_scans_keep_the_least_limit_and_may_end_in_any_order(spark):
+    before = spark.conf.get(setting := "spark.sql.files.maxPartitionBytes")
+    with ExitStack() as first:
+        first.enter_context(scratch.small_scans(spark))
+        with scratch.small_scans(spark, scratch.SORT_TASK_BYTES):
+            assert spark.conf.get(setting) == str(scratch.TASK_BYTES)
+            first.close()
+            assert spark.conf.get(setting) == str(scratch.SORT_TASK_BYTES)
+    assert spark.conf.get(setting) == before

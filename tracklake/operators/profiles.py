@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tracklake.functions.numbers import finite, seconds_from_ms
 from tracklake.functions.times import day_of, week_of
 from tracklake.operators.features import feature_periods
-from tracklake.operators.joins import SkewedRows, fits_broadcast
+from tracklake.operators.joins import SkewedRows, broadcast_bytes, fits_broadcast, frequent_keys, sorted_for_shuffle
 from tracklake.schemas import DOUBLE, LONG
 from tracklake.sources.catalog import tracks_and_features
-from tracklake.sources.scratch import materialize, small_scans
+from tracklake.sources.scratch import SORT_TASK_BYTES, materialize, small_scans
 
 # The features that a profile averages, in the order of its columns.
 PROFILE_FEATURES = ("danceability", "energy", "loudness", "speechiness", "tempo", "liveness", "duration_ms")
@@ -32,6 +32,9 @@ MEAN_TYPES = {f"avg_{name}": DOUBLE for name in (*PROFILE_MEASURES[:-1], "durati
 
 WATCHED_FEATURES = ("danceability", "energy", "tempo")
 
+# About what the totals of one track take in a Parquet file, which is the size that Spark decides a broadcast by.
+TRACK_TOTALS_BYTES = 50
+
 
 def feature_totals(features: DataFrame, names: Sequence[str] = PROFILE_FEATURES) -> DataFrame:
     """Per track: its number of feature rows, and the sum and count of each feature's non-null values."""
@@ -48,20 +51,67 @@ def _listings(tracks: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _single_listings(tracks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return tracks.select(
+        *keys,
+        "track_id",
+        F.lit(1).alias("rows"),
+        F.col("popularity").cast("double").alias("sum_popularity"),
+        F.col("popularity").isNotNull().cast("int").alias("n_popularity"),
+    )
+
+
 def _listings_with_totals(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not fits_broadcast(per_track):
         # One shuffle serves both for counting a track's rows per group and for the join.
         by_track = SkewedRows(tracks.select(*keys, "track_id", "popularity"), "track_id")
         listed = _listings(by_track.gathered(), [*keys, "salt"])
         return listed.join(by_track.replicated(per_track), ["track_id", "salt"], "left")
-    single_rows = tracks.select(
-        *keys,
-        "track_id",
-        F.lit(1).alias("rows"),
-        F.col("popularity").cast("double").alias("sum_popularity"),
-        F.col("popularity").isNotNull().cast("int").alias("n_popularity"),
+    return _single_listings(tracks, keys).join(per_track, "track_id", "left")
+
+
+def _listings_by_listener(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The listings with their tracks' totals, each listener's in one task unless they are very many.
+
+    A listener lists a track again and again. Those listings are bundled into one row for the join and for the way
+    back, so that the track's totals travel once per listener.
+    """
+    by_track, by_listener = SkewedRows(tracks, "track_id"), SkewedRows(tracks, "listener_id")
+    # Counting a hot listener's rows beforehand leaves a bundle one entry per group, however many copies there are.
+    counted = _listings(tracks.where(by_listener.is_hot), keys)
+    listed = _single_listings(tracks.where(~by_listener.is_hot), keys).unionByName(counted)
+    pair = ["track_id", "listener_id"]
+    bundled = [name for name in listed.columns if name not in pair]
+    totals = per_track.drop("track_id").columns
+    salted = listed.withColumn("salt", F.pmod(F.hash("listener_id"), by_track.salts))
+    return (
+        sorted_for_shuffle(salted, pair)
+        .repartition("track_id", "salt")
+        .groupBy(*pair, "salt")
+        .agg(F.sort_array(F.collect_list(F.struct(*bundled))).alias("bundle"))
+        # An array for each column is smaller than one of structs, and compresses better.
+        .select(*pair, "salt", *(F.col("bundle")[name].alias(name) for name in bundled))
+        .join(by_track.replicated(per_track), ["track_id", "salt"], "left")
+        .select("listener_id", F.pmod(F.hash("track_id"), by_listener.salts).alias("salt"), *totals, *bundled)
+        .repartition(*(["listener_id", "salt"] if by_listener.has_hot_keys else ["listener_id"]))
+        .select("listener_id", *totals, F.inline(F.arrays_zip(*bundled)).alias(*bundled))
     )
-    return single_rows.join(per_track, "track_id", "left")
+
+
+def _listings_of_large_catalog(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The listings with totals that are too many to broadcast, laid out so that partial sums per list are few.
+
+    As many of the most listed tracks as a broadcast holds are joined where their rows are read. Only the rows of
+    the other tracks are shuffled.
+    """
+    room = broadcast_bytes(tracks.sparkSession) // TRACK_TOTALS_BYTES
+    if room <= 0:
+        return _listings_by_listener(tracks, per_track, keys)
+    common_ids = F.broadcast(materialize(frequent_keys(tracks, "track_id", room)))
+    common, common_totals = (rows.join(common_ids, "track_id", "left_semi") for rows in (tracks, per_track))
+    rare, rare_totals = (rows.join(common_ids, "track_id", "left_anti") for rows in (tracks, per_track))
+    in_place = _single_listings(common, keys).join(F.broadcast(common_totals), "track_id", "left")
+    return _listings_by_listener(rare, rare_totals, keys).unionByName(in_place.drop("track_id"))
 
 
 def profile_totals(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,14 +127,11 @@ def profile_totals(tracks: DataFrame, per_track: DataFrame, keys: Sequence[str])
         *(F.sum(F.col(name) * weight).alias(name) for name in ("sum_popularity", "n_popularity")),
         *(F.sum(F.col(name) * rows).alias(name) for name in feature_columns),
     ]
-    listed = _listings_with_totals(tracks, per_track, keys)
     if "listener_id" not in keys or fits_broadcast(per_track):
-        return listed.groupBy(*keys).agg(*totals)
-    # The join scatters each list over the tasks, whose partial sums would be as many as the rows and would spill.
-    salt = F.pmod(F.xxhash64(*keys, "track_id", "salt"), SkewedRows(tracks, "listener_id").salts)
-    by_listener = listed.withColumn("salt", salt).repartition("listener_id", "salt")
-    with small_scans(tracks.sparkSession):
-        return materialize(by_listener.groupBy(*keys).agg(*totals))
+        return _listings_with_totals(tracks, per_track, keys).groupBy(*keys).agg(*totals)
+    # A plain join scatters each list over the tasks, whose partial sums would be as many as the rows and would spill.
+    with small_scans(tracks.sparkSession, SORT_TASK_BYTES):
+        return materialize(_listings_of_large_catalog(tracks, per_track, keys).groupBy(*keys).agg(*totals))
 
 
 def added_totals() -> list[Column]:
