@@ -15,8 +15,9 @@ from tests.comparing import assert_rows, rows_of, shuffle_keys, shuffle_sizes, w
 from tracklake.learning import communities, linear
 from tracklake.operators import joins, profiles
 from tracklake.operators.copies import distinct_rows
-from tracklake.plans import daily, erasure, maintenance
+from tracklake.plans import daily, erasure, ingest, maintenance
 from tracklake.sources import scratch
+from tracklake.sources.lake import Lake
 from tracklake.sources.tables import Table
 
 
@@ -198,3 +199,17 @@ def test_overlapping_small_scans_keep_the_least_limit_and_may_end_in_any_order(s
             first.close()
             assert spark.conf.get(setting) == str(scratch.SORT_TASK_BYTES)
     assert spark.conf.get(setting) == before
+
+
+def test_a_table_without_days_stores_each_track_in_one_file(spark):
+    lake, names = Lake.scratch(spark), list("abcdef")
+    tracks = frame(spark, "top_tracks", [track(name, listener_id=number) for number in range(8) for name in names])
+    lake.top_tracks.replace(scratch.materialize(tracks.repartition(4, "listener_id")))
+    assert sorted(name for ids in stored_ids(lake.top_tracks.path) for name in set(ids)) == names
+    assert_rows(lake.top_tracks.read(), rows_of(tracks))
+
+
+def test_the_rows_of_a_track_land_together(spark, lake):
+    responses = [list_response(number, [item(name, "Band") for name in "cab"]) for number in (1, 2)]
+    ingest.land_responses(lake, frame(spark, "list_responses", responses))
+    assert stored_ids(lake.stage) == [list("aabbcc")]

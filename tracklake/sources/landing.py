@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklake.functions.times import LANDING_PREFIX, format_token, landing_key, parse_token, token_folders
+from tracklake.operators.joins import sorted_for_shuffle
 from tracklake.schemas import LANDING_FILE, STRING, schema_of
 from tracklake.sources import files
 from tracklake.sources.catalog import read_source
-from tracklake.sources.scratch import scratch_folder
+from tracklake.sources.scratch import SORT_TASK_BYTES, scratch_folder, small_scans
+from tracklake.sources.tables import COMPACT_PARQUET
 
 log = logging.getLogger(__name__)
 
@@ -22,19 +24,21 @@ def write_snapshots(tracks: DataFrame, folder: str) -> None:
     """Write the rows that have a time below ``year=/month=/day=/snapshot=`` folders.
 
     Writing a snapshot again replaces it and leaves the others alone. A small snapshot becomes one file
-    and a large one is split over many tasks.
+    and a large one is split over many tasks. The rows of a track travel and lie side by side, where they compress.
     """
-    (
-        tracks.where(F.col("loaded_at").isNotNull())
-        .select(
-            *(F.col(field.name).cast(field.dataType) for field in LANDING_FILE),
-            format_token(F.col("loaded_at")).alias("snapshot"),
-        )
-        .hint("rebalance", "snapshot")
-        .withColumns(token_folders(F.col("snapshot")))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(folder, mode="overwrite", partitionBy=LANDING_FOLDERS.names)
+    rows = tracks.where(F.col("loaded_at").isNotNull()).select(
+        *(F.col(field.name).cast(field.dataType) for field in LANDING_FILE),
+        format_token(F.col("loaded_at")).alias("snapshot"),
     )
+    with small_scans(tracks.sparkSession, SORT_TASK_BYTES):
+        (
+            sorted_for_shuffle(rows, ["track_id"])
+            .hint("rebalance", "snapshot")
+            .withColumns(token_folders(F.col("snapshot")))
+            .sortWithinPartitions(*LANDING_FOLDERS.names, "track_id")
+            .write.options(partitionOverwriteMode="dynamic", **COMPACT_PARQUET)
+            .parquet(folder, mode="overwrite", partitionBy=LANDING_FOLDERS.names)
+        )
 
 
 def export_snapshots(tracks: DataFrame, stage: str, prefix: str = LANDING_PREFIX) -> int:
