@@ -213,3 +213,12 @@ def test_the_rows_of_a_track_land_together(spark, lake):
     responses = [list_response(number, [item(name, "Band") for name in "cab"]) for number in (1, 2)]
     ingest.land_responses(lake, frame(spark, "list_responses", responses))
     assert stored_ids(lake.stage) == [list("aabbcc")]
+
+
+def test_a_weekly_profile_of_a_large_catalog_leaves_most_rows_where_they_are(spark):
+    tracks, features = steady_tables(spark)
+    expected = rows_of(profiles.profile_by_week(tracks, features))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}), shuffle_sizes(spark) as sizes:
+        assert not joins.fits_broadcast(profiles.feature_totals(features))
+        assert_rows(profiles.profile_by_week(tracks, features), expected)
+    assert 0 < sum(rows for rows, _ in sizes) < tracks.count()
