@@ -1,14 +1,15 @@
 """Near-duplicate classes against comparing all pairs of texts."""
 
 import math
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, written_plans
 from tests.llm.corpus import documents, edited, with_clashing_columns, words
 from tracklake.llm import queries
 from tracklake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -90,3 +91,13 @@ def test_no_rows_give_no_classes(spark):
 def test_a_whole_table_is_classed_as_by_all_pairs(spark, small_dir):
     rows = rows_of(read_table(spark, small_dir, "documents").select("doc_id", "text"))
     assert_rows(queries.duplicate_classes(spark, small_dir), [row[:2] for row in plain_classes(rows)])
+
+
+def test_no_task_needs_a_second_python_worker(spark):
+    text = " ".join(words(Random(0), 100))
+    with written_plans() as plans:
+        classes = near_duplicate_classes(documents(spark, [(1, text), (2, f"{text} more"), (3, "another text")]))
+    assert_rows(classes, [(1, 1, 2), (2, 1, 2), (3, 3, 1)])
+    steps = [re.findall("InArrow|Exchange", plan) for plan in plans]
+    assert any("InArrow" in plan for plan in steps)
+    assert not any(("InArrow", "InArrow") in pairwise(plan) for plan in steps)

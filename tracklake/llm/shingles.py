@@ -7,7 +7,7 @@ one entry per chunk, like any other.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,7 @@ from tracklake.operators.joins import spread, task_count
 CHUNK_BYTES = 4 << 20
 VECTORS = (
     "text_key binary, features binary, weights binary, weight double, shared_weight double, "
-    "counts binary, count double, shared_count double"
+    "counts binary, count double, shared_count double, bands array<long>"
 )
 
 
@@ -118,7 +118,9 @@ def _weigh(chunk: pa.Table, totals: pa.Table, width: int, texts: int, min_shared
     return pa.table(columns)
 
 
-def shingle_vectors(texts: DataFrame, size: CorpusSize, width: int, min_shared: float = 0.0) -> DataFrame:
+def shingle_vectors(
+    texts: DataFrame, size: CorpusSize, width: int, sign: Callable[[pa.Table], pa.Array], min_shared: float = 0.0
+) -> DataFrame:
     """A sparse vector for each distinct ``(text_key, text)``, over its shingles of lower-case words.
 
     ``features`` packs unsigned 64-bit hashes and ``weights`` their doubles. These sum to ``weight``, of which
@@ -126,6 +128,9 @@ def shingle_vectors(texts: DataFrame, size: CorpusSize, width: int, min_shared:
     ``shared_count`` are the same without the IDF. The remaining shingles are lumped into one feature, which changes
     no similarity between two texts. A text that shares less than ``min_shared`` both of its weight and of its count
     cannot be that similar to any other, and gets no row.
+
+    ``sign`` gives the ``bands`` of a chunk's vectors. It runs in the call that weighs them: a Python step of its own
+    would give every task a second worker process, which stays in the executor's memory for all later jobs.
     """
     parts = max(math.ceil(size.bytes / CHUNK_BYTES), task_count(texts.sparkSession))
 
@@ -142,7 +147,8 @@ def shingle_vectors(texts: DataFrame, size: CorpusSize, width: int, min_shared:
         return pa.table(columns)
 
     def weigh(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        return _weigh(chunk, totals, width, size.texts, min_shared)
+        vectors = _weigh(chunk, totals, width, size.texts, min_shared)
+        return vectors.append_column("bands", sign(vectors))
 
     words = map_slices(texts.select("text_key", "text"), _hash_words, "text_key binary, words binary")
     words = words.withColumn("chunk", F.pmod(F.xxhash64("text_key"), F.lit(parts)))
