@@ -1,5 +1,6 @@
 """Packed sequences hold every token once and little else."""
 
+import json
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
@@ -54,6 +55,38 @@ def test_new_words_are_encoded_together_and_a_full_cache_keeps_the_first(tokeniz
     assert [len(call.args[0]) for call in asked.encode_batch_fast.call_args_list] == [1]
 
 
+def test_plain_words_are_merged_once_and_without_a_search_for_their_ends(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_FRAGMENTS", 1000)
+    encode = tokens.Encoder(tokenizer.to_str(), True)
+    encode._tokenizer = searched = mock.Mock(wraps=tokenizer)
+    invented = ["it's", "voilà", "Größe", "λόγος", "слово", *words(Random(0), 2000)]
+    text = " ".join(invented)
+    assert encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert [call.args[0] for call in searched.encode_batch_fast.call_args_list] == [["it's"]]
+
+    encode._merger = merged = mock.Mock()
+    text = " ".join(invented[:400])
+    assert encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert not merged.mock_calls
+
+
+def test_words_with_any_character_of_two_bytes_get_the_tokenizers_ids(tokenizer):
+    text = "".join(f" {letter} a{letter} {letter}s e{letter}{letter}n" for letter in map(chr, range(0x800)))
+    ids, _ = tokens.Encoder(tokenizer.to_str(), True)(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize(("token", "merges"), [("xĠ", [["x", "Ġ"]]), ("Ġzqx", [])])
+def test_words_stay_apart_if_a_token_could_span_them_or_needs_a_whole_word(tokenizer, token, merges):
+    definition = json.loads(tokenizer.to_str()) | {"added_tokens": []}
+    model = definition["model"]
+    model["vocab"][token] = len(model["vocab"])
+    model.update(merges=merges + model["merges"], ignore_merges=not merges)
+    text, definition = "a zqx box of wax", json.dumps(definition)
+    ids, _ = tokens.Encoder(definition, True)(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(HISTOGRAMS, st.integers(0, 60))
 def test_the_subset_is_the_fullest_of_all(counts, room):
