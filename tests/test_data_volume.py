@@ -222,3 +222,19 @@ def test_a_weekly_profile_of_a_large_catalog_leaves_most_rows_where_they_are(spa
         assert not joins.fits_broadcast(profiles.feature_totals(features))
         assert_rows(profiles.profile_by_week(tracks, features), expected)
     assert 0 < sum(rows for rows, _ in sizes) < tracks.count()
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "1000"])
+def test_a_weekly_profile_of_a_large_catalog_stores_totals_by_week_and_not_by_list(spark, monkeypatch, broadcast_bytes):
+    tracks, features = steady_tables(spark)
+    tracks = tracks.withColumn("listener_id", F.nullif("listener_id", F.lit(3)))
+    expected, stored = rows_of(profiles.profile_by_week(tracks, features)), []
+
+    def store(rows):
+        stored.append(scratch.materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(profiles, "materialize", store)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_rows(profiles.profile_by_week(tracks, features), expected)
+    assert 0 < stored[-1].count() < len(expected)

@@ -161,15 +161,27 @@ def profile_by_list(tracks: DataFrame, features: DataFrame) -> DataFrame:
     return totals.select(*keys, "track_rows", "paired_rows", *profile_means())
 
 
+def _per_week(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregates for each ``group``: a week with one listener, or with everyone."""
+    keys = ["week_start", "listener_id"]
+    grouped = rows.groupingSets([keys, keys[:1]], *keys).agg(F.grouping("listener_id").alias("everyone"), *aggregates)
+    return grouped.withColumn("group", F.struct(*keys, "everyone")).drop(*keys, "everyone")
+
+
 def profile_by_week(tracks: DataFrame, features: DataFrame) -> DataFrame:
     """One profile per week and listener, and one per week over everyone, whose ``listener_id`` is null."""
-    lists = profile_totals(tracks.dropna(subset="loaded_at"), feature_totals(features), ["listener_id", "loaded_at"])
-    return (
-        lists.withColumn("week_start", week_of("loaded_at"))
-        .groupingSets([["week_start", "listener_id"], ["week_start"]], "week_start", "listener_id")
-        .agg(F.count_distinct("loaded_at").alias("snapshots"), *added_totals())
-        .select("week_start", "listener_id", "snapshots", *profile_means())
-    )
+    dated, per_track = tracks.dropna(subset="loaded_at"), feature_totals(features)
+    week, snapshots = week_of("loaded_at"), F.count_distinct("loaded_at").alias("snapshots")
+    if fits_broadcast(per_track):
+        lists = profile_totals(dated, per_track, ["listener_id", "loaded_at"])
+        weeks = _per_week(lists.withColumn("week_start", week), snapshots, *added_totals())
+    else:
+        # A large catalog splits each list over tasks. Only the count of snapshots needs the lists, so the wide
+        # totals are summed by week at once, and are never shuffled or stored list by list.
+        dated = dated.withColumn("week_start", week)
+        totals = profile_totals(dated, per_track, ["listener_id", "week_start"])
+        weeks = _per_week(totals, *added_totals()).join(_per_week(dated, snapshots), "group")
+    return weeks.select("group.week_start", "group.listener_id", "snapshots", *profile_means())
 
 
 def _daily_totals(tracks: DataFrame, per_track: DataFrame) -> DataFrame:
