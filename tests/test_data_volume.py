@@ -238,3 +238,14 @@ def test_a_weekly_profile_of_a_large_catalog_stores_totals_by_week_and_not_by_li
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         assert_rows(profiles.profile_by_week(tracks, features), expected)
     assert 0 < stored[-1].count() < len(expected)
+
+
+def test_an_append_to_a_table_without_days_is_sorted_but_not_shuffled(spark):
+    lake, names = Lake.scratch(spark), list("fedcba")
+    tracks = frame(spark, "top_tracks", [track(name, listener_id=number) for number in range(8) for name in names])
+    tracks = scratch.materialize(tracks.repartition(4, "listener_id"))
+    with shuffle_sizes(spark) as sizes:
+        lake.top_tracks.append(tracks)
+    stored = stored_ids(lake.top_tracks.path)
+    assert sizes == [] and stored == list(map(sorted, stored))
+    assert_rows(lake.top_tracks.read(), rows_of(tracks))
